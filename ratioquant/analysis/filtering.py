@@ -15,9 +15,10 @@ from ratioquant.config import FenceRule
 from ratioquant.functions.numeric import coefficient_of_variation, is_positive, root_mean_square, varies
 from ratioquant.operators import fences
 from ratioquant.operators.fences import has_passed
-from ratioquant.operators.groups import Groups, group_by, join_dimension, top_per_group
+from ratioquant.operators.groups import Groups, group_by, join_dimension
 from ratioquant.operators.measures import median
 from ratioquant.operators.observations import is_fragment, source_order
+from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import POOL
 from ratioquant.session import materialize
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import HitRules
 from ratioquant.functions.numeric import is_finite, total
-from ratioquant.operators.groups import group_by, join_dimension, running_overall
+from ratioquant.operators.groups import join_dimension
 from ratioquant.operators.measures import running_min, running_sum
+from ratioquant.operators.ordered import running_overall
 from ratioquant.operators.quality import clean_peptides, drop_decoys, is_decoy, within
 from ratioquant.operators.sequences import occurrences
 from ratioquant.schema import ANNOTATION, POOL

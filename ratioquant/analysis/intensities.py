@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import HitRules
 from ratioquant.functions.numeric import is_positive, total
-from ratioquant.operators.groups import group_by, running_overall, top_per_group
+from ratioquant.operators.groups import group_by
 from ratioquant.operators.measures import Quantile, median, running_count
+from ratioquant.operators.ordered import running_overall, top_per_group
 from ratioquant.operators.quality import HEAVY, LIGHT, clean_fragments
 from ratioquant.schema import POOL, RUN
 from ratioquant.session import materialize
@@ -73,7 +74,8 @@ def spread_by_intensity(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
     )
     count = deviations.count()
     ranked = running_overall(deviations, ["weaker", "source_row"], position=running_count())
-    deciles = ranked.withColumn("decile", F.expr(f"cast(10 * (position - 1) div {max(count, 1)} + 1 as int)"))
+    decile = F.expr(f"cast(10 * (position - 1) div {max(count, 1)} + 1 as int)")
+    deciles = materialize(ranked.select(decile.alias("decile"), "weaker", "deviation"))
     summary = group_by(deciles, "decile", at_most=count // 10 + 1).aggregate(
         deciles,
         pairs=F.count("*"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ratioquant.analysis.robust import MAD_TO_DEVIATION
 from ratioquant.config import HitRules
-from ratioquant.functions.numeric import is_positive
-from ratioquant.operators.groups import group_by
+from ratioquant.functions.numeric import holds, is_positive
+from ratioquant.operators.groups import Groups, SmallGroups, group_by
 from ratioquant.operators.measures import median
 from ratioquant.operators.observations import combine, is_fragment
 from ratioquant.operators.pairing import compatible_pairs
@@ -19,15 +19,42 @@ def count_coeluting(hits: DataFrame, seconds: int = 30, drift_bins: int = 2) ->
     """For each peptide hit, the other peptides of its run that elute within ``seconds``.
 
     ``coeluting`` counts them all, and ``unresolved`` those that ion mobility does not separate
-    either. Hits are never compared with each other. Instead, a sweep along the time axis counts the
-    peptides within reach of each moment, in one lane per drift bin and in one lane that ignores drift.
+    either. Hits are never compared with each other. Instead, the reaches of a peptide's hits are
+    merged into spans of time, and a sweep counts the spans that are open at each hit: in one lane
+    per drift bin, and in one lane that ignores drift.
     """
+
+    def count(rows: DataFrame, runs: Groups) -> DataFrame:
+        if isinstance(runs, SmallGroups):
+            counted = _sweep_whole_runs(runs.colocate(rows), seconds, drift_bins)
+        else:
+            crowds = _sweep_in_blocks(rows.drop("source_row").distinct(), seconds, drift_bins)
+            counted = runs.refine(rows, "time", "drift").lookup(rows, crowds, "inner")
+        return counted.select("source_row", *RUN, "peptide_seq", "coeluting", "unresolved")
+
     used = drop_decoys(hits).dropna(subset=["peptide_seq", "retention_sec"])
-    placed = used.withColumns({"time": F.col("retention_sec").cast("long"), "drift": F.col("drift_bin").cast("long")})
-    spots = materialize(placed.select(*RUN, "peptide_seq", "time", "drift").distinct())
-    crowds = _peptides_in_reach(spots, seconds, drift_bins)
-    counted = group_by(placed, *RUN, "time", "drift").lookup(placed, crowds, "inner")
-    return counted.select("source_row", *RUN, "coeluting", "unresolved")
+    time, drift = F.col("retention_sec").cast("long"), F.col("drift_bin").cast("long")
+    placed = used.select("source_row", *RUN, "peptide_seq", time.alias("time"), drift.alias("drift"))
+    return group_by(placed, *RUN).apply(placed, count)
+
+
+def _sweep_whole_runs(hits: DataFrame, seconds: int, drift_bins: int) -> DataFrame:
+    """The two counts for the hits of runs that fit into a task."""
+    time, drift = F.col("time"), F.col("drift")
+
+    def with_count(rows: DataFrame, name: str, *lane: str) -> DataFrame:
+        peptide = Window.partitionBy(*lane, *RUN, "peptide_seq").orderBy(time)
+        axis = Window.partitionBy(*lane, *RUN).orderBy(time)
+        gaps = {"opens": time - F.lag(time).over(peptide), "closes": F.lead(time).over(peptide) - time}
+        opened = F.count_if("opens").over(axis.rangeBetween(Window.unboundedPreceding, seconds))
+        closed = F.count_if("closes").over(axis.rangeBetween(Window.unboundedPreceding, -seconds - 1))
+        marked = rows.withColumns({edge: ~holds(gap <= 2 * seconds) for edge, gap in gaps.items()})
+        return marked.withColumn(name, opened - closed - 1)
+
+    nearby = F.explode_outer(F.sequence(drift - drift_bins, drift + drift_bins))
+    lanes = with_count(with_count(hits, "coeluting").withColumn("lane", nearby), "unresolved", "lane")
+    own_lane = lanes.where(F.col("lane").eqNullSafe(drift))
+    return own_lane.withColumn("unresolved", F.when(drift.isNull(), 0).otherwise(F.col("unresolved")))
 
 
 def _lanes(reach: int) -> Column:
@@ -36,8 +63,8 @@ def _lanes(reach: int) -> Column:
     return F.explode(F.coalesce(F.concat(blind, F.sequence(F.col("drift") - reach, F.col("drift") + reach)), blind))
 
 
-def _peptides_in_reach(spots: DataFrame, seconds: int, drift_bins: int) -> DataFrame:
-    """The two counts for every run, time and drift bin at which there is a hit.
+def _sweep_in_blocks(spots: DataFrame, seconds: int, drift_bins: int) -> DataFrame:
+    """The two counts for every time and drift bin at which a run of any size has a hit.
 
     Time is cut into blocks as long as a hit's reach, so that a hit covers the end of one block and
     the start of the next. Within a block, all hits of a peptide thus merge into at most two spans,
@@ -123,12 +150,8 @@ def correct_fragments(
     )
     runs = group_by(deviations, *RUN)
     judged = runs.attach(deviations, typical=median(F.abs("deviation")))
-    crowding = (
-        count_coeluting(peptide_hits)
-        .join(peptide_hits.select("source_row", "peptide_seq"), "source_row")
-        .groupBy(*RUN, "peptide_seq")
-        .agg(F.max("coeluting").alias("coeluting"))
-    )
+    most_crowded = F.max("coeluting").alias("coeluting")
+    crowding = count_coeluting(peptide_hits, drift_bins=0).groupBy(*RUN, "peptide_seq").agg(most_crowded)
     judged = runs.refine(deviations, "peptide_seq").lookup(judged, crowding)
 
     light, heavy, expected = F.col("intensity_light"), F.col("intensity_heavy"), F.col("expected_ratio")

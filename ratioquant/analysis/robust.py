@@ -17,7 +17,7 @@ from ratioquant.operators.fences import fences, summary_measures
 from ratioquant.operators.groups import Groups, SmallGroups, group_by
 from ratioquant.operators.measures import Quantile, median, running_sum
 from ratioquant.schema import POOL
-from ratioquant.session import materialize, task_count
+from ratioquant.session import materialize
 
 # The factor that turns a median absolute deviation into the deviation of normal data.
 MAD_TO_DEVIATION = 1.4826
@@ -159,7 +159,7 @@ def polish_medians(values: DataFrame, sample_sheet: DataFrame, sweeps: int = 10)
 def _polish(cells: DataFrame, tables: Groups, sweeps: int) -> DataFrame:
     """Small tables are shuffled once and swept in place. Large ones are regrouped at every half sweep."""
     in_place = isinstance(tables, SmallGroups)
-    cells = cells.repartition(task_count(cells.sparkSession), *tables.keys) if in_place else materialize(cells)
+    cells = tables.colocate(cells) if in_place else materialize(cells)
     lines = {"sample_effect": tables.refine(cells, "sample"), "peptide_effect": tables.refine(cells, "peptide_seq")}
     cells = cells.withColumns({effect: F.lit(0.0) for effect in lines})
     for _ in range(sweeps):

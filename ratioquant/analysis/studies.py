@@ -7,8 +7,9 @@ from ratioquant.config import FenceRule
 from ratioquant.functions.distributions import hypergeometric_mass, student_t_two_sided
 from ratioquant.functions.numeric import holds, varies
 from ratioquant.operators import comoments
-from ratioquant.operators.groups import Groups, group_by, join_dimension, top_per_group
+from ratioquant.operators.groups import Groups, group_by, join_dimension
 from ratioquant.operators.measures import median, running_count, running_min
+from ratioquant.operators.ordered import top_per_group
 from ratioquant.operators.proteins import filtered_ratios
 from ratioquant.schema import POOL
 from ratioquant.session import materialize

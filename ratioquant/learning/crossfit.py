@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.functions.numeric import finite
-from ratioquant.operators.groups import running_overall
 from ratioquant.operators.measures import running_sum
+from ratioquant.operators.ordered import running_overall
 from ratioquant.session import concurrently, materialize
-from ratioquant.sources.tables import write_records
 from ratioquant.sources.store import Store
+from ratioquant.sources.tables import write_records
 
 Features = Mapping[str, Column]
 

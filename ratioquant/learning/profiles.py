@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 from ratioquant.operators.groups import join_dimension
 from ratioquant.schema import InputError
 from ratioquant.session import materialize
-from ratioquant.sources.tables import write_records, write_table
 from ratioquant.sources.store import Store
-from ratioquant.sources.tables import local_table
+from ratioquant.sources.tables import local_table, write_records, write_table
 
 MAX_PROTEINS = 500_000
 

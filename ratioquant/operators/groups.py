@@ -13,35 +13,26 @@ All three give the same results, so an algorithm is written once and holds for a
 """
 
 import math
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratioquant.functions.numeric import ColumnOrName, as_column, interpolate
-from ratioquant.operators.measures import Measure, Quantile, Running, running_sum
+from ratioquant.operators import quantiles
+from ratioquant.operators.joins import join_matching_nulls
+from ratioquant.operators.measures import Measure, Quantile, Running, running_count
+from ratioquant.operators.ordered import Order, running_in_chunks, running_in_windows
 from ratioquant.session import materialize, max_broadcast_rows, max_group_rows, task_count
 
-# A quantile sketch is off by at most 1 / accuracy of the rows, so in a group of the minimum size
-# the sketched quantiles a margin below and above a target enclose it with rows to spare.
-_SKETCH_ACCURACY = 1000
-_SKETCH_MARGIN = 3 / _SKETCH_ACCURACY
-_SKETCH_MIN_ROWS = 5 * _SKETCH_ACCURACY
-
-Order = Sequence[ColumnOrName]
-
-
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on shared column names in which a null key matches a null key."""
-    twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+# A few large groups are told from the rest by a filter, which reaches the file scan. More are joined
+# from a list inside the query plan, and still more from a materialized table.
+_MAX_FILTERED_GROUPS = 8
+_MAX_INLINE_GROUPS = 1000
 
 
 @dataclass(eq=False)
@@ -67,9 +58,9 @@ class Groups(ABC):
         reduced = materialize(reduced)
         return reduced, group_by(reduced, *self.keys)
 
-    def lay_out(self, rows: DataFrame, order: Order, /, **measures: Running) -> DataFrame:
-        """``arrange`` and ``running`` in one shuffle, for numbered rows that are written per group."""
-        return self.apply(rows, lambda part, groups: groups.running(groups.arrange(part, order), order, **measures))
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Inside ``apply``: gather small groups now, so that all later steps on finer keys need no shuffle."""
+        return rows
 
     @abstractmethod
     def aggregate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
@@ -81,7 +72,10 @@ class Groups(ABC):
 
     @abstractmethod
     def running(self, rows: DataFrame, order: Order, /, **measures: Running) -> DataFrame:
-        """Every row with running measures along ``order``, which must be unique within a group."""
+        """Every row with running measures along ``order``, which must be unique within a group.
+
+        The result is laid out as ``arrange`` would lay it out.
+        """
 
     @abstractmethod
     def arrange(self, rows: DataFrame, order: Order) -> DataFrame:
@@ -101,6 +95,9 @@ class SmallGroups(Groups):
     def recount(self, reduced):
         return reduced, self
 
+    def colocate(self, rows):
+        return rows.repartition(task_count(rows.sparkSession), *self.keys)
+
     def aggregate(self, rows, /, **measures):
         return rows.groupBy(*self.keys).agg(*(_in_memory(measure).alias(name) for name, measure in measures.items()))
 
@@ -109,11 +106,10 @@ class SmallGroups(Groups):
         return rows.withColumns({name: _in_memory(measure).over(group) for name, measure in measures.items()})
 
     def running(self, rows, order, /, **measures):
-        so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: each.reduce(each.value).over(so_far) for name, each in measures.items()})
+        return running_in_windows(rows, self.keys, order, measures)
 
     def arrange(self, rows, order):
-        return rows.repartition(task_count(rows.sparkSession), *self.keys)
+        return self.colocate(rows)
 
     def lookup(self, rows, table, how="left"):
         return join_matching_nulls(rows, table, self.keys, how)
@@ -123,37 +119,53 @@ class SmallGroups(Groups):
 class LargeGroups(Groups):
     """Groups that are worked on by many tasks each.
 
-    ``sizes`` lists their keys and ``_rows``; it has ``count`` rows, and the groups ``total_rows``.
+    ``sizes`` lists the keys and the ``_rows`` of all ``count`` of them. If they are few,
+    ``condition`` holds for exactly their rows.
     """
 
     sizes: DataFrame
     count: int
     total_rows: int
+    most_rows: int
+    condition: Column | None = None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows outside of these groups, and the rows in them."""
+        if self.condition is not None:
+            return rows.where(~self.condition), rows.where(self.condition)
+        return self.join_listed(rows, self.sizes, "anti"), self.join_listed(rows, self.sizes, "semi")
 
     def aggregate(self, rows, /, **measures):
-        quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-        additive = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
-        if not quantiles:
-            return rows.groupBy(*self.keys).agg(*additive)
-        outlines = [_outline(quantile).alias(name) for name, quantile in quantiles.items()]
-        first_pass = materialize(rows.groupBy(*self.keys).agg(*additive, *outlines))
-        result = first_pass.drop(*quantiles)
-        for name, quantile in quantiles.items():
-            exact = self._select(rows, quantile, first_pass.select(*self.keys, f"{name}.*"))
-            result = join_matching_nulls(result, exact.withColumnRenamed("_exact", name), self.keys, "left")
+        built_in = SmallGroups(self.keys)
+        wanted = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+        if not wanted:
+            return built_in.aggregate(rows, **measures)
+        outlines = F.struct(*(quantiles.outline(quantile).alias(name) for name, quantile in wanted.items()))
+        rows = self.join_listed(rows, materialize(built_in.aggregate(rows, _outlines=outlines)), "inner")
+        outline = F.col("_outlines")
+        narrowed = {name: quantiles.narrow(quantile, outline[name]) for name, quantile in wanted.items()}
+        if self.most_rows * max(map(quantiles.share_left, wanted.values())) <= max_group_rows(rows.sparkSession):
+            return built_in.aggregate(rows, **measures | narrowed)
+
+        additive = {name: measure for name, measure in measures.items() if name not in wanted}
+        result = built_in.aggregate(rows, _rows=F.count("*"), **additive)
+        for name, quantile in narrowed.items():
+            exact = quantiles.by_ranking(rows, self.keys, quantile, outline[name]["total"], self._chunks)
+            result = join_matching_nulls(result, exact.withColumnRenamed("quantile", name), self.keys, "left")
         return result.select(*self.keys, *measures)
 
     def attach(self, rows, /, **measures):
-        return self.lookup(rows.drop(*measures), self.aggregate(rows, **measures))
+        return self.join_listed(rows.drop(*measures), materialize(self.aggregate(rows, **measures)), "left")
 
     def running(self, rows, order, /, **measures):
-        return running_in_chunks(rows, self.keys, order, self._chunks, measures)
+        return running_in_chunks(rows, self.keys, order, measures, self._chunks)
 
     def arrange(self, rows, order):
         return rows.repartitionByRange(self._chunks, *self.keys, *order)
 
     def lookup(self, rows, table, how="left"):
-        return self.join_listed(rows, self.join_listed(table, self.sizes, "semi"), how)
+        _, listed = self.split(table)
+        return self.join_listed(rows, listed, how)
 
     def join_listed(self, rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         """Join a table with at most one row per large group and no other rows.
@@ -181,32 +193,6 @@ class LargeGroups(Groups):
         needed = math.ceil(self.total_rows / max_group_rows(spark))
         return min(max(needed, spark.sparkContext.defaultParallelism), task_count(spark))
 
-    def _select(self, rows: DataFrame, quantile: Quantile, outlines: DataFrame) -> DataFrame:
-        """Find exact quantiles by ranking only the values close to them.
-
-        Values outside the sketched brackets are counted at a bracket's edge. That moves no value
-        across a target, and lets the map side reduce nearly all rows to a few counts.
-        """
-        values = rows.select(
-            *self.keys, as_column(quantile.value).cast("double").alias("_value"), _weight(quantile).alias("_weight")
-        ).where(F.col("_value").isNotNull())
-        counts = (
-            self.join_listed(values, outlines, "inner")
-            .groupBy(*self.keys, "_total", _snap_to_brackets(len(quantile.probabilities)).alias("_value"))
-            .agg(F.sum("_weight").alias("_weight"))
-        )
-
-        def at(probability: float) -> Column:
-            position = (F.col("_total") - 1) * probability
-            below, above = (
-                F.min(F.when(F.col("_rank") > edge(position), F.col("_value"))) for edge in (F.floor, F.ceil)
-            )
-            return interpolate(below, above, position)
-
-        exact = F.array(*map(at, quantile.at)) if isinstance(quantile.at, tuple) else at(quantile.at)
-        ranked = self.running(counts, ["_value"], _rank=running_sum("_weight"))
-        return ranked.groupBy(*self.keys, "_total").agg(exact.alias("_exact")).drop("_total")
-
 
 @dataclass(eq=False)
 class MixedGroups(Groups):
@@ -214,12 +200,8 @@ class MixedGroups(Groups):
 
     large: LargeGroups
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the small groups and the rows of the large groups."""
-        return tuple(self.large.join_listed(rows, self.large.sizes, side) for side in ("anti", "semi"))
-
     def apply(self, rows, compute):
-        small, large = self.split(rows)
+        small, large = self.large.split(rows)
         return compute(small, SmallGroups(self.keys)).unionByName(compute(large, self.large))
 
     def aggregate(self, rows, /, **measures):
@@ -253,11 +235,24 @@ def group_by(rows: DataFrame, *keys: str, at_most: int | None = None) -> Groups:
 
 def list_large_groups(sizes: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
     """Compute a table of large groups and their ``_rows``; None if it is empty."""
+    listed = sizes.limit(_MAX_INLINE_GROUPS + 1).toArrow()
+    rows = listed["_rows"].to_pylist()
+    if not rows:
+        return None
+    if len(rows) <= _MAX_INLINE_GROUPS:
+        inline = sizes.sparkSession.createDataFrame(listed, sizes.schema)
+        return LargeGroups(tuple(keys), inline, len(rows), sum(rows), max(rows), _any_of(listed.select(keys)))
     sizes = materialize(sizes)
-    if sizes.isEmpty():
+    return LargeGroups(tuple(keys), sizes, *sizes.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).first())
+
+
+def _any_of(listed: pa.Table) -> Column | None:
+    """A filter for the listed keys; None if they are many, or of a type whose literals may not be exact."""
+    plain = all(pa.types.is_string(kind) or pa.types.is_integer(kind) for kind in listed.schema.types)
+    if not plain or listed.num_rows > _MAX_FILTERED_GROUPS:
         return None
-    count, total_rows = sizes.agg(F.count("*"), F.sum("_rows")).first()
-    return LargeGroups(tuple(keys), sizes, count, total_rows)
+    matches = ([F.col(key).eqNullSafe(value) for key, value in group.items()] for group in listed.to_pylist())
+    return reduce(operator.or_, (reduce(operator.and_, match) for match in matches))
 
 
 def join_dimension(
@@ -273,78 +268,11 @@ def join_dimension(
     return group_by(rows if counted is None else counted, *keys).lookup(rows, table, how)
 
 
-def running_overall(rows: DataFrame, order: Order, /, **measures: Running) -> DataFrame:
-    """Running measures along one unique order of a whole table, without a single partition."""
-    whole = rows.withColumn("_whole", F.lit(True))
-    return running_in_chunks(whole, ["_whole"], order, task_count(rows.sparkSession), measures).drop("_whole")
-
-
-def running_in_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Order, chunks: int, measures: dict[str, Running]
-) -> DataFrame:
-    """Cut the sorted rows into chunks, run within each, and carry totals from chunk to chunk.
-
-    Range boundaries come from a sample, so the chunks are materialized to keep them fixed when
-    tasks are retried. Only the first group of a chunk can continue from an earlier one, which
-    bounds the broadcast at one row per chunk.
-    """
-    chunked = materialize(rows.repartitionByRange(chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    pieces = ("_chunk", *keys)
-    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        chunked.groupBy(*pieces)
-        .agg(*(each.reduce(each.value).alias(name) for name, each in carried.items()))
-        .withColumn("_earlier_chunks", F.count("*").over(earlier))
-        .withColumns({name: each.reduce(F.col(name)).over(earlier) for name, each in carried.items()})
-        .where(F.col("_earlier_chunks") > 0)
-        .drop("_earlier_chunks")
-    )
-    within = SmallGroups(pieces).running(chunked.repartitionById(chunks, "_chunk"), order, **measures)
-    return (
-        join_matching_nulls(within, F.broadcast(carries), pieces, "left")
-        .withColumns({name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in measures.items()})
-        .drop("_chunk", *carried)
-    )
-
-
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str = "place") -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1.
-
-    Spark applies a rank limit of up to 1000 before the shuffle, so a large group sends only
-    ``count`` rows from each task.
-    """
-    ranking = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
+def enumerate_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> DataFrame:
+    """Number each group's rows from 1, and leave them arranged for writing by as many tasks as there are."""
+    position = {name: running_count()}
+    return groups.apply(rows, lambda part, sized: sized.running(sized.colocate(part), order, **position))
 
 
 def _in_memory(measure: Measure) -> Column:
     return measure.in_memory() if isinstance(measure, Quantile) else measure
-
-
-def _weight(quantile: Quantile) -> Column:
-    return F.lit(1) if quantile.weight is None else as_column(quantile.weight)
-
-
-def _outline(quantile: Quantile) -> Column:
-    """Aggregate: a group's number of values, and a lower and an upper edge around each target."""
-    value = as_column(quantile.value).cast("double")
-    total = F.sum(F.when(value.isNotNull(), _weight(quantile)))
-    edges = F.lit(None).cast("array<double>")
-    if quantile.weight is None:
-        around = [
-            min(max(probability + offset, 0.0), 1.0)
-            for probability in sorted(quantile.probabilities)
-            for offset in (-_SKETCH_MARGIN, _SKETCH_MARGIN)
-        ]
-        edges = F.when(total >= _SKETCH_MIN_ROWS, F.percentile_approx(value, around, _SKETCH_ACCURACY))
-    return F.struct(total.alias("_total"), edges.alias("_edges"))
-
-
-def _snap_to_brackets(brackets: int) -> Column:
-    """A value inside a bracket as it is, any other at the next edge; unchanged without edges."""
-    value, edges = F.col("_value"), F.col("_edges")
-    snapped = F.when(edges.isNull(), value)
-    for bracket in range(brackets):
-        snapped = snapped.when(value <= edges[2 * bracket + 1], F.greatest(value, edges[2 * bracket]))
-    return snapped.otherwise(edges[2 * brackets - 1])

@@ -25,10 +25,13 @@ class Quantile:
     def probabilities(self) -> tuple[float, ...]:
         return self.at if isinstance(self.at, tuple) else (self.at,)
 
+    @property
+    def copies(self) -> Column:
+        return F.lit(1) if self.weight is None else as_column(self.weight)
+
     def in_memory(self) -> Column:
         """Spark's own aggregate, which holds the distinct values of a group in one task."""
-        weight = 1 if self.weight is None else as_column(self.weight)
-        return F.percentile(as_column(self.value), self.at, weight)
+        return F.percentile(as_column(self.value), self.at, self.copies)
 
 
 def median(value: ColumnOrName, weight: ColumnOrName | None = None) -> Quantile:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.functions.numeric import as_long, finite, is_finite
-from ratioquant.operators.groups import Groups, group_by
+from ratioquant.operators.groups import Groups, enumerate_rows, group_by
 from ratioquant.operators.measures import running_count, running_sum
 from ratioquant.schema import POOL, require_columns
 
@@ -23,7 +23,7 @@ def source_order(table: DataFrame) -> list[str]:
 
 def stack_replicates(rows: DataFrame) -> DataFrame:
     """Arrange each sample's rows replicate after replicate, with a leading ``row_index`` from 0."""
-    numbered = group_by(rows, "sample").lay_out(rows, source_order(rows), _position=running_count())
+    numbered = enumerate_rows(rows, group_by(rows, "sample"), source_order(rows), "_position")
     return numbered.select((F.col("_position") - 1).alias("row_index"), "*").drop("_position")
 
 
@@ -63,7 +63,7 @@ def pooled(peptides: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def number(observations: DataFrame, samples: Groups) -> DataFrame:
     """Add ``report_position`` (from 1 per sample), ``ordinal`` (from 0 per type) and ``obs_id``."""
-    counted = samples.lay_out(
+    counted = samples.running(
         observations,
         report_order(observations),
         report_position=running_count(),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import HitRules
 from ratioquant.functions.numeric import finite, holds
-from ratioquant.operators.groups import LargeGroups, join_matching_nulls, list_large_groups
+from ratioquant.operators.groups import LargeGroups, list_large_groups
+from ratioquant.operators.joins import join_matching_nulls
 from ratioquant.operators.quality import HEAVY, LIGHT, clean_fragments
 from ratioquant.schema import ION
 from ratioquant.session import max_group_rows
@@ -123,7 +124,7 @@ def weighted_ratios(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:
     lines = clean_fragments(hits, rules).select(*alike, "source_row", F.lit(1).cast("long").alias("copies"))
     crowded = _crowded_ions(lines, ION)
     if crowded is not None:
-        ordinary, repeated = (crowded.join_listed(_hashed(lines, ION), crowded.sizes, how) for how in ("anti", "semi"))
+        ordinary, repeated = crowded.split(_hashed(lines, ION))
         collapsed = repeated.groupBy(*alike).agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
         lines = ordinary.drop("_ion").unionByName(collapsed)
         crowded = _crowded_ions(collapsed, ION)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratioquant.operators.groups import Order, group_by
+from ratioquant.operators.groups import group_by
 from ratioquant.operators.measures import running_count, running_max
+from ratioquant.operators.ordered import Order
 
 _BLOCK_ROWS = 1000
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from ratioquant.config import ExportNaming
 from ratioquant.operators.groups import group_by
 from ratioquant.schema import FRAGMENT, KINDS, PEPTIDE, InputError
-from ratioquant.session import concurrently, stage
+from ratioquant.session import concurrently, materialize, stage
 from ratioquant.sources import exports
 from ratioquant.sources.exports import OK
-from ratioquant.sources.tables import publish_table, write_table
 from ratioquant.sources.store import Store
+from ratioquant.sources.tables import publish_table, write_table
 
 HEADER_REPORT = ("file_path", "sample", "kind", "status", "missing_columns", "other_columns")
 
@@ -51,12 +51,11 @@ class ExportFolder:
     def manifest(self) -> DataFrame:
         """One row per export: its replicate, header and status, and its sample's usable files per kind."""
         found = exports.find_exports(self._files, self._naming)
-        checked = stage(exports.check_headers(found).select(*HEADER_REPORT, "header", "size_bytes"))
+        checked = materialize(exports.check_headers(found).select(*HEADER_REPORT, "header", "size_bytes"))
         samples = group_by(checked, "sample")
         usable = {f"{kind}_files": F.count_if((F.col("kind") == kind) & (F.col("status") == OK)) for kind in KINDS}
-        return samples.attach(exports.number_replicates(checked, samples), **usable).withColumn(
-            "has_both_kinds", F.least(*usable) > 0
-        )
+        counted = samples.attach(exports.number_replicates(checked, samples), **usable)
+        return materialize(counted.withColumn("has_both_kinds", F.least(*usable) > 0))
 
     @cached_property
     def records(self) -> DataFrame:

@@ -178,7 +178,7 @@ GROUP BY decile"""
 
 def coeluting_precursors(spark: SparkSession, folder: str) -> DataFrame:
     """The other peptides that elute with each hit, with and without separation by ion mobility."""
-    return interference.count_coeluting(read_table(spark, folder, "peptide_hits"))
+    return interference.count_coeluting(read_table(spark, folder, "peptide_hits")).drop("peptide_seq")
 
 
 COELUTING_PRECURSORS_SQL = f"""

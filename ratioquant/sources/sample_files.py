@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratioquant.functions.numeric import as_column
-from ratioquant.operators.groups import Order, group_by
+from ratioquant.operators.groups import group_by
+from ratioquant.operators.ordered import Order
 from ratioquant.schema import CSV_HEADERS
 
 FILE_FORMATS = ("csv", "parquet")

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratioquant.operators.groups import join_matching_nulls, top_per_group
+from ratioquant.operators.joins import join_matching_nulls
+from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import InputError
 from ratioquant.session import hadoop_path
 

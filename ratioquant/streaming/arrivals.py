@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratioquant.config import ExportNaming
-from ratioquant.operators.groups import top_per_group
+from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import KINDS
 from ratioquant.session import concurrently, materialize, stage
 from ratioquant.sources import exports

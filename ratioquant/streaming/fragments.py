@@ -8,11 +8,11 @@ from ratioquant.config import HitRules
 from ratioquant.operators import quality
 from ratioquant.operators.pairing import pair_compatible
 from ratioquant.operators.quality import HEAVY
-from ratioquant.operators.selection import restrict
+from ratioquant.operators.restriction import restrict
 from ratioquant.schema import ION, RUN
 from ratioquant.session import materialize
-from ratioquant.sources.tables import write_table
 from ratioquant.sources.store import Store
+from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
 
 

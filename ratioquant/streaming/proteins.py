@@ -9,11 +9,11 @@ from ratioquant.functions.numeric import coefficient_of_variation
 from ratioquant.operators.observations import pooled
 from ratioquant.operators.proteins import filtered_ratios
 from ratioquant.operators.quality import clean_peptides
-from ratioquant.operators.selection import restrict
+from ratioquant.operators.restriction import restrict
 from ratioquant.schema import POOL
 from ratioquant.session import materialize
-from ratioquant.sources.tables import write_table
 from ratioquant.sources.store import KeyedTable, Store
+from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
 
 
