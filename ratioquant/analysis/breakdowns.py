@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ratioquant.config import FenceRule, HitRules
 from ratioquant.functions.numeric import coefficient_of_variation
 from ratioquant.operators import fences
-from ratioquant.operators.fences import SUMMARY, has_passed
+from ratioquant.operators.fences import has_passed
 from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.operators.measures import median, running_count
 from ratioquant.operators.pairing import match_ok, weighted_ratios
 from ratioquant.operators.quality import clean_peptides
 from ratioquant.operators.sequences import proteins_containing
-from ratioquant.schema import POOL
+from ratioquant.schema import POOL, SUMMARY
 from ratioquant.session import materialize
 
 

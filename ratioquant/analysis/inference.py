@@ -1,12 +1,14 @@
 """Protein inference: what to make of peptides that several proteins share."""
 
+import heapq
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.operators.components import component_roots
-from ratioquant.operators.groups import group_by
+from ratioquant.operators.groups import MixedGroups, group_by
 from ratioquant.operators.quality import drop_decoys
 from ratioquant.session import materialize
 
@@ -18,21 +20,26 @@ def find_links(hits: DataFrame) -> DataFrame:
     return materialize(peptides.attach(links, candidates=F.count("*"), first_candidate=F.min("protein_entry")))
 
 
-def group_proteins(hits: DataFrame) -> DataFrame:
-    """Group the proteins that a chain of shared peptides connects; a group is named for its first protein.
+def _group_roots(links: DataFrame) -> DataFrame:
+    """The first protein of each other protein's group, as ``root``.
 
     A peptide ties each of its proteins to the first of them, which needs one edge per link rather
     than one for every two proteins.
     """
+    edges = links.select("protein_entry", "first_candidate").toDF("node", "neighbour")
+    return component_roots(edges).withColumnRenamed("node", "protein_entry")
+
+
+def group_proteins(hits: DataFrame) -> DataFrame:
+    """Group the proteins that a chain of shared peptides connects; a group is named for its first protein."""
     links = find_links(hits)
-    roots = component_roots(links.select("protein_entry", "first_candidate").toDF("node", "neighbour"))
     proteins = materialize(
         links.groupBy("protein_entry")
         .agg(
             F.count_if(F.col("candidates") == 1).alias("own_peptides"),
             F.count_if(F.col("protein_entry") == F.col("first_candidate")).alias("counted_peptides"),
         )
-        .join(roots.withColumnRenamed("node", "protein_entry"), "protein_entry", "left")
+        .join(_group_roots(links), "protein_entry", "left")
         .withColumn("group_entry", F.coalesce("root", "protein_entry"))
     )
     sized = group_by(proteins, "group_entry").attach(
@@ -47,17 +54,57 @@ def assign_peptides(hits: DataFrame) -> DataFrame:
     A protein's count only ever falls, so one that outranks all its rivals for every one of its
     peptides will get them whenever its turn comes. All such proteins therefore choose at once, and
     the result is that of choosing one by one. Ties go to the first name.
+
+    A few such steps usually settle everything. Along chains, where each choice waits for the one
+    before, they stall; the groups that are left are then finished inside tasks, if they fit.
     """
     remaining = find_links(hits).drop("first_candidate")
     count = remaining.count()
     assigned = []
     while count or not assigned:
-        proteins, peptides = (group_by(remaining, key, at_most=count) for key in ("protein_entry", "peptide_seq"))
-        links = proteins.attach(remaining, protein_peptides=F.count("*"))
-        links = peptides.attach(links, best=F.min(F.struct(-F.col("protein_peptides"), "protein_entry")))
-        links = proteins.attach(links, chosen=F.bool_and(F.col("best.protein_entry") == F.col("protein_entry")))
-        links = materialize(peptides.attach(links.drop("best"), taken=F.bool_or("chosen")))
-        assigned.append(links.where("chosen").select("peptide_seq", "protein_entry", "candidates", "protein_peptides"))
-        remaining = links.where(~F.col("taken")).select(*remaining.columns)
-        count = remaining.count()
+        chosen, remaining = _choose_at_once(remaining, count)
+        assigned.append(chosen)
+        before, count = count, remaining.count()
+        if count > before / 2:
+            chosen, remaining = _finish_small_groups(remaining, count)
+            assigned.append(chosen)
+            count = remaining.count()
     return reduce(DataFrame.union, assigned)
+
+
+def _choose_at_once(remaining: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The assignments of the proteins that outrank all their rivals, and the links still open after that."""
+    proteins, peptides = (group_by(remaining, key, at_most=count) for key in ("protein_entry", "peptide_seq"))
+    links = proteins.attach(remaining, protein_peptides=F.count("*"))
+    links = peptides.attach(links, best=F.min(F.struct(-F.col("protein_peptides"), "protein_entry")))
+    links = proteins.attach(links, chosen=F.bool_and(F.col("best.protein_entry") == F.col("protein_entry")))
+    links = materialize(peptides.attach(links.drop("best"), taken=F.bool_or("chosen")))
+    chosen = links.where("chosen").select("peptide_seq", "protein_entry", "candidates", "protein_peptides")
+    return chosen, links.where(~F.col("taken")).select(*remaining.columns)
+
+
+def _finish_small_groups(remaining: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """All assignments within the connected groups that fit into a task, and the links of the others."""
+
+    def choose_one_by_one(links: pd.DataFrame) -> pd.DataFrame:
+        open_peptides = {protein: set(own) for protein, own in links.groupby("protein_entry")["peptide_seq"]}
+        queue = sorted((-len(own), protein) for protein, own in open_peptides.items())
+        owners = {}
+        while queue:
+            claim, protein = heapq.heappop(queue)
+            own = open_peptides[protein] = {peptide for peptide in open_peptides[protein] if peptide not in owners}
+            if len(own) == -claim:
+                owners.update(dict.fromkeys(own, protein))
+            elif own:
+                heapq.heappush(queue, (-len(own), protein))
+        won = links[links["peptide_seq"].map(owners) == links["protein_entry"]].drop(columns="group_entry")
+        return won.assign(protein_peptides=won.groupby("protein_entry").transform("size"))
+
+    peptides = group_by(remaining, "peptide_seq", at_most=count)
+    roots = _group_roots(peptides.attach(remaining, first_candidate=F.min("protein_entry")))
+    rooted = group_by(remaining, "protein_entry", at_most=count).lookup(remaining, roots)
+    links = materialize(rooted.select(*remaining.columns, F.coalesce("root", "protein_entry").alias("group_entry")))
+    groups = group_by(links, "group_entry", at_most=count)
+    small, large = groups.large.split(links) if isinstance(groups, MixedGroups) else (links, links.limit(0))
+    schema = "peptide_seq string, protein_entry string, candidates bigint, protein_peptides bigint"
+    return small.groupBy("group_entry").applyInPandas(choose_one_by_one, schema), large.drop("group_entry")

@@ -1,4 +1,7 @@
-"""Linear models fitted so that no row is ever predicted by a model that has seen its unit."""
+"""Linear models fitted so that no row is ever predicted by a model that has seen its unit.
+
+Fitting reads its rows once or twice per fold, so pass a stored or materialized table.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,12 +17,15 @@ from pyspark.sql import functions as F
 from ratioquant.functions.numeric import finite
 from ratioquant.operators.measures import running_sum
 from ratioquant.operators.ordered import running_overall
-from ratioquant.session import concurrently, materialize
+from ratioquant.session import concurrently
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import write_records
 
 Features = Mapping[str, Column]
 
+# While a model is fitted, this column names the fold it is for, which features made of labels must leave out.
+HELD_OUT = "held_out"
+
 _INTERCEPT = "(intercept)"
 
 
@@ -69,7 +75,7 @@ class FoldModels:
 
 def fit_classifiers(rows: DataFrame, features: Features, label: Column, unit: str, folds: int = 3) -> FoldModels:
     """Logistic models of a boolean label. Without both classes to learn from, the probability is 0.5."""
-    estimator = partial(LogisticRegression, regParam=1e-4, tol=1e-4)
+    estimator = partial(LogisticRegression, regParam=3e-3, tol=1e-4)
     return _fit(rows, features, label, unit, folds, estimator, lambda count, label_sum: 0 < label_sum < count)
 
 
@@ -90,20 +96,16 @@ def _fit(
     estimator: Callable[[], Estimator],
     can_learn: Callable[[int, float], bool],
 ) -> FoldModels:
-    examples = materialize(
-        rows.where(label.isNotNull()).select(
-            fold_of(unit, folds).alias("fold"),
-            label.cast("double").alias("label"),
-            array_to_vector(F.array(*map(_as_number, features.values()))).alias("features"),
-        )
-    )
-    sizes = examples.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum")).collect()
+    labelled = rows.where(label.isNotNull()).withColumns({"fold": fold_of(unit, folds), "label": label.cast("double")})
+    sizes = labelled.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum")).collect()
+    vector = array_to_vector(F.array(*map(_as_number, features.values()))).alias("features")
 
     def fit_without(fold: int) -> dict[str, float]:
         others = [size for size in sizes if size.fold != fold]
         if not can_learn(sum(size.rows for size in others), sum(size.label_sum for size in others)):
             return {_INTERCEPT: 0.0}
-        model = estimator().fit(examples.where(F.col("fold") != fold))
+        examples = labelled.where(F.col("fold") != fold).withColumn(HELD_OUT, F.lit(fold))
+        model = estimator().fit(examples.select("label", vector))
         return {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
 
     return FoldModels(concurrently(rows.sparkSession, [partial(fit_without, fold) for fold in range(folds)]))

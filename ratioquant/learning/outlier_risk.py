@@ -1,19 +1,34 @@
 """The risk that a fragment pair is distorted, for proteins with too few ratios to tell by fences."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.functions.numeric import clip, finite, is_positive
-from ratioquant.learning.crossfit import Features, FoldModels, area_under_curve, fit_classifiers, write_metrics
-from ratioquant.operators.groups import group_by
+from ratioquant.functions.numeric import as_long, clip, finite, is_positive
+from ratioquant.learning.crossfit import (
+    HELD_OUT,
+    Features,
+    FoldModels,
+    area_under_curve,
+    fit_classifiers,
+    fold_of,
+    write_metrics,
+)
+from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.operators.measures import median
 from ratioquant.schema import POOL
 from ratioquant.session import materialize
 from ratioquant.sources.store import Store
+from ratioquant.sources.tables import write_table
+
+_FOLDS = 3
+_ION_NAME = ("peptide_seq", "fragment_str")
+
+# An ion's record starts as if ten pairs had been seen, with one in twenty distorted.
+_PRIOR_PAIRS, _PRIOR_SHARE = 10, 0.05
 
 
 def pair_features() -> Features:
-    """What a pair shows by itself: weak or lopsided signals, shifted masses and short, common fragments."""
+    """Weak or lopsided signals, shifted masses, short fragments, and ions that were often distorted elsewhere."""
     light, heavy = F.log2(finite("intensity_light")), F.log2(finite("intensity_heavy"))
     errors = [clip(F.abs(finite(f"product_ppm_{side}")), 0, 20) for side in ("light", "heavy")]
     imbalance = clip(light - heavy, -6, 6)
@@ -27,9 +42,24 @@ def pair_features() -> Features:
         "error_of_stronger_side": F.when(imbalance > 0, errors[0]).otherwise(errors[1]),
         "match_types_differ": F.col("match_type_heavy") != F.col("match_type_light"),
         "fragment_shortness": F.try_divide(F.lit(1), F.length("fragment_seq")),
+        "ion_record": (_elsewhere("outliers") + _PRIOR_PAIRS * _PRIOR_SHARE) / (_elsewhere("labelled") + _PRIOR_PAIRS),
     }
 
 
+def _ion_records(pairs: DataFrame) -> DataFrame:
+    """For each ion, its ``labelled`` pairs and its ``outliers`` in each fold of samples."""
+    labels = [F.when(fold_of("sample", _FOLDS) == fold, F.col("is_outlier")) for fold in range(_FOLDS)]
+    return pairs.groupBy(*_ION_NAME).agg(
+        F.array(*map(F.count, labels)).alias("labelled"), F.array(*map(F.count_if, labels)).alias("outliers")
+    )
+
+
+def _elsewhere(counts: str) -> Column:
+    """An ion's count over the folds that are neither the row's own nor the one being predicted."""
+    usable = [(fold_of("sample", _FOLDS) != fold) & (F.col(HELD_OUT) != fold) for fold in range(_FOLDS)]
+    return F.zeroifnull(sum(F.col(counts)[fold] * as_long(allowed) for fold, allowed in enumerate(usable)))
+
+
 def label_outliers(pairs: DataFrame, factor: float = 2.0, min_pairs: int = 3) -> DataFrame:
     """The usable pairs with ``is_outlier``: off their protein's median by more than ``factor``, if it is known."""
     usable = pairs.where(F.col("protein_entry").isNotNull() & is_positive("pair_ratio"))
@@ -39,9 +69,17 @@ def label_outliers(pairs: DataFrame, factor: float = 2.0, min_pairs: int = 3) ->
     return pooled.withColumn("is_outlier", label).drop("center", "pool_size")
 
 
-def add_risk(pairs: DataFrame, models: FoldModels) -> DataFrame:
-    """Add ``risk``, from 0 to 1, to pairs of any sample, old or new."""
-    return pairs.withColumn("risk", models.probability(pair_features(), "sample"))
+def _with_risk(recorded: DataFrame, models: FoldModels) -> DataFrame:
+    placed = recorded.withColumn(HELD_OUT, fold_of("sample", _FOLDS))
+    judged = placed.withColumn("risk", models.probability(pair_features(), "sample"))
+    return judged.drop(HELD_OUT, "labelled", "outliers")
+
+
+def add_risk(pairs: DataFrame, output: str) -> DataFrame:
+    """Add ``risk``, from 0 to 1, to the pairs of new samples, by the models stored in ``output``."""
+    spark = pairs.sparkSession
+    records = spark.read.parquet(f"{Store(spark, output).latest()}/ion_records")
+    return _with_risk(join_dimension(pairs, records, _ION_NAME), FoldModels.load(spark, output))
 
 
 def estimate_risk(pairs: DataFrame, output: str) -> DataFrame:
@@ -51,9 +89,10 @@ def estimate_risk(pairs: DataFrame, output: str) -> DataFrame:
     """
     spark, label = pairs.sparkSession, F.col("is_outlier")
     labelled = materialize(label_outliers(pairs))
-    models = fit_classifiers(labelled, pair_features(), label, "sample")
-    judged = add_risk(labelled, models)
     with Store(spark, output).commit() as folder:
+        recorded = join_dimension(labelled, write_table(_ion_records(labelled), f"{folder}/ion_records"), _ION_NAME)
+        models = fit_classifiers(recorded, pair_features(), label, "sample", _FOLDS)
+        judged = _with_risk(recorded, models)
         models.write(spark, folder)
         write_metrics(spark, folder, auc_risk=area_under_curve(judged, "risk", label))
     return judged

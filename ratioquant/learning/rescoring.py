@@ -13,8 +13,8 @@ def hit_features() -> Features:
     """What a hit measured, and nothing that gives away which database it was found in.
 
     True hits have small mass errors, tend to have a partner in the other channel, and keep to the
-    usual charges and to the mobility that their size and charge suggest. Squares and products let
-    a linear model see a deviation to either side.
+    usual charges and to the mobility and retention that their size suggests. Squares and products
+    let a linear model see a deviation to either side.
     """
     error = F.abs(finite("precursor_ppm"))
     length = F.log(F.length("peptide_seq") / 13)
@@ -34,6 +34,7 @@ def hit_features() -> Features:
         "charge_squared": charge * charge,
         "drift_squared": drift * drift,
         "retention_squared": hours * hours,
+        "retention_by_length": hours * length,
         "drift_by_length": drift * length,
         "drift_by_charge": drift * charge,
         "length_by_charge": length * charge,

@@ -15,10 +15,7 @@ from ratioquant.config import FenceRule
 from ratioquant.functions.numeric import ColumnOrName, as_column, coefficient_of_variation, holds, is_finite
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.measures import Measure, median, quartiles
-from ratioquant.schema import require_columns
-
-SUMMARY = ("median", "mean", "std", "cv", "num_obs")
-STATISTICS = (*SUMMARY, "q1", "q3", "iqr", "lower", "upper")
+from ratioquant.schema import STATISTICS, SUMMARY, require_columns
 
 
 def summary_measures(value: ColumnOrName) -> dict[str, Measure]:

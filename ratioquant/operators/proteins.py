@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import FenceRule, HitRules
 from ratioquant.operators import fences
-from ratioquant.operators.fences import SUMMARY
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.observations import pooled, source_order
 from ratioquant.operators.pairing import compatible_pairs
 from ratioquant.operators.quality import clean_peptides
-from ratioquant.schema import ANNOTATION, POOL
+from ratioquant.schema import ANNOTATION, POOL, SUMMARY
 from ratioquant.session import materialize
 
 PROTEIN_COLUMNS = (*POOL, *ANNOTATION, *SUMMARY)

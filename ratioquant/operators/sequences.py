@@ -36,7 +36,7 @@ def proteins_containing(peptides: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _seed(text: Column, start: Column, width: Column) -> Column:
-    return F.xxhash64(F.substring(text.cast("binary"), start, width))
+    return F.xxhash64(width, F.substring(text.cast("binary"), start, width))
 
 
 def occurrences(residues: str, peptide: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import ExportNaming
-from ratioquant.operators.groups import group_by
+from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.schema import FRAGMENT, KINDS, PEPTIDE, InputError
 from ratioquant.session import concurrently, materialize, stage
 from ratioquant.sources import exports
@@ -62,7 +62,9 @@ class ExportFolder:
         """Every record of every usable export, sound or bad."""
         carried = ("sample", "replicate", "has_both_kinds")
         usable = self.manifest.where((F.col("status") == OK) & F.col("kind").isin(*self._kinds))
-        content = self._files.select("file_path", "file_bytes").join(usable, "file_path")
+        named = exports.find_exports(self._files, self._naming).where(F.col("kind").isin(*self._kinds))
+        layouts = usable.select("file_path", "kind", "header", *carried)
+        content = join_dimension(named.select("file_path", "file_bytes"), layouts, ["file_path"], "inner")
         return stage(exports.parse_records(content, carried, spread=self._is_lumpy(usable)))
 
     def _is_lumpy(self, usable: DataFrame) -> bool:
@@ -78,9 +80,7 @@ class ExportFolder:
         """The peptide hits and the fragment hits of the samples that have a usable export of each kind."""
         records = self.records.where("has_both_kinds").drop("has_both_kinds", "file_path")
         numbered = records.withColumnRenamed("record_no", "source_row")
-        peptide_files = self.manifest.where((F.col("kind") == PEPTIDE) & (F.col("status") == OK))
-        further = peptide_files.select(F.explode(exports.further_headers()).alias("header"))
-        peptides = exports.widen_extras(exports.sound_records(numbered, PEPTIDE), further)
+        peptides = exports.extras_as_columns(exports.sound_records(numbered, PEPTIDE), self.manifest)
         return peptides, exports.sound_records(numbered, FRAGMENT)
 
     def problems(self) -> dict[str, DataFrame]:

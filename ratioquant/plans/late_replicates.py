@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import FenceRule, HitRules
 from ratioquant.functions.numeric import holds
-from ratioquant.operators.fences import SUMMARY
 from ratioquant.operators.groups import group_by
 from ratioquant.operators.proteins import quantify_hits
 from ratioquant.operators.restriction import restrict
-from ratioquant.schema import POOL
+from ratioquant.schema import POOL, SUMMARY
 from ratioquant.session import materialize
 from ratioquant.sources.store import KeyedTable, Store
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratioquant.functions.numeric import finite
 from ratioquant.operators import fences, observations, pairing
-from ratioquant.operators.fences import STATISTICS
 from ratioquant.operators.groups import group_by
 from ratioquant.operators.proteins import PROTEIN_COLUMNS
 from ratioquant.plans import late_replicates, preprocess, resume, validation
@@ -32,7 +31,7 @@ from ratioquant.queries.inputs import (
     scored_sql,
     survivors_summary_sql,
 )
-from ratioquant.schema import ANNOTATION, FRAGMENT, ION, KINDS, POOL, REQUIRED_COLUMNS, RUN
+from ratioquant.schema import ANNOTATION, FRAGMENT, ION, KINDS, POOL, REQUIRED_COLUMNS, RUN, STATISTICS
 from ratioquant.session import scratch_folder
 from ratioquant.sources.merged import read_merged
 from ratioquant.sources.tables import read_table, read_tables

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratioquant.config import FenceRule
 from ratioquant.operators import fences, observations, pairing, proteins, quality
-from ratioquant.operators.fences import STATISTICS, SUMMARY
 from ratioquant.operators.groups import group_by
 from ratioquant.operators.quality import HIT_IDENTITY
 from ratioquant.plans import preprocess
@@ -14,7 +13,7 @@ from ratioquant.plans.reports import OBSERVATION_REPORTS, PROTEIN_REPORTS, Repor
 from ratioquant.queries import inputs, quantification
 from ratioquant.queries import exports as export_queries
 from ratioquant.queries.inputs import NAMING, merged_observations, merged_tables, merged_values
-from ratioquant.schema import ANNOTATION, FRAGMENT, ION, PEPTIDE, POOL, RUN
+from ratioquant.schema import ANNOTATION, FRAGMENT, ION, PEPTIDE, POOL, RUN, STATISTICS, SUMMARY
 from ratioquant.session import materialize, scratch_folder
 from ratioquant.sources import exports
 from ratioquant.sources.merged import read_merged
@@ -103,15 +102,17 @@ FROM ({inputs.PAIRS_SQL}) WHERE match_ok"""
 
 
 def read_preprocessed(spark: SparkSession, folder: str) -> DataFrame:
-    """The observations that the filtering step finds in the CSV files of merged samples."""
-    exchange = scratch_folder(spark)
-    preprocess.write_merged_samples(*merged_tables(spark, folder), exchange)
-    found = observations.combine(read_merged(spark, exchange, PEPTIDE), read_merged(spark, exchange, FRAGMENT))
-    return found.select(*_OBSERVATION)
+    """The observations that the second step finds in the files that the first step leaves."""
+    store = Store(spark, scratch_folder(spark))
+    preprocess.preprocess_exports(read_table(spark, folder, "export_files"), store.root, NAMING)
+    found = observations.combine(*(read_merged(spark, store.latest(), kind) for kind in (PEPTIDE, FRAGMENT)))
+    return found.select("sample", "obs_type", "row_index", "protein_entry", "ratio")
 
 
 READ_PREPROCESSED_SQL = f"""
-SELECT obs_type, source_row, sample, nullif(protein_entry, '') AS protein_entry, ratio FROM ({inputs.OBSERVATIONS_SQL})"""
+SELECT sample, obs_type, protein_entry, ratio,
+    row_number() OVER (PARTITION BY sample, obs_type ORDER BY replicate, record_no, record_no_light) - 1 AS row_index
+FROM ({export_queries.PREPROCESS_EXPORT_FOLDER_SQL})"""
 
 
 def _as_written(spark: SparkSession, folder: str, names: tuple[str, str]) -> DataFrame:

@@ -11,6 +11,8 @@ RUN = ("sample", "replicate")
 POOL = ("sample", "protein_entry")
 ION = ("sample", "replicate", "protein_entry", "peptide_seq", "fragment_str", "fragment_seq")
 ANNOTATION = ("protein_accession", "protein_description")
+SUMMARY = ("median", "mean", "std", "cv", "num_obs")
+STATISTICS = (*SUMMARY, "q1", "q3", "iqr", "lower", "upper")
 
 # The header under which the search software exports each column.
 EXPORT_HEADERS = {
@@ -55,6 +57,16 @@ CSV_HEADERS = {
     for side, ending in {"": "", **SIDE_ENDINGS}.items()
 }
 
+# Names that the workflow gives a meaning, and that a file's own further columns therefore cannot take.
+RESERVED_NAMES = (
+    *RUN,
+    *STATISTICS,
+    *CSV_HEADERS,
+    *CSV_HEADERS.values(),
+    *(f"source_row{side}" for side in ("", *SIDE_ENDINGS)),
+    *("kind", "row_index", "ordinal", "report_position", "other_fields"),
+)
+
 REQUIRED_COLUMNS = {
     PEPTIDE: ("protein_entry", *ANNOTATION, "db_type", "precursor_ppm", "ratio"),
     FRAGMENT: (

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from ratioquant.config import ExportNaming
 from ratioquant.functions.csv_text import is_number_or_null, text_or_null
 from ratioquant.functions.numeric import total
-from ratioquant.operators.fences import STATISTICS
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.measures import running_count
 from ratioquant.schema import (
-    CSV_HEADERS,
-    DERIVED_HEADERS,
     EXPORT_HEADERS,
     FRAGMENT,
     KINDS,
@@ -28,15 +25,13 @@ from ratioquant.schema import (
     PEPTIDE,
     REQUIRED_COLUMNS,
 )
-from ratioquant.sources.files import header_names, split_records
+from ratioquant.sources.files import header_names, split_records, widen_extras
 
 CHARSET = "ISO-8859-1"
 OK, EMPTY, MISSING_COLUMNS = "ok", "empty", "missing_columns"
-MAX_EXTRA_COLUMNS = 200
 
 KNOWN_COLUMNS = {kind: (*REQUIRED_COLUMNS[kind], *OPTIONAL_COLUMNS[kind]) for kind in KINDS}
 _ALL_COLUMNS = tuple(dict.fromkeys(column for kind in KINDS for column in KNOWN_COLUMNS[kind]))
-_REPORT_COLUMNS = (*STATISTICS, *DERIVED_HEADERS, *DERIVED_HEADERS.values(), "row_index", "ordinal", "report_position")
 
 
 def name_files(files: DataFrame, naming: ExportNaming) -> DataFrame:
@@ -186,23 +181,8 @@ def list_extras(peptides: DataFrame) -> DataFrame:
     return peptides.withColumn("extra_fields", F.sort_array(listed)).drop("extras")
 
 
-def widen_extras(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Replace ``extras`` by one text column per further header, given the ``header`` names in use.
-
-    Nothing is lost if there are too many of them, or if a name is blank or taken: such values stay
-    together as JSON in ``other_fields``.
-    """
-    first_names = headers.distinct().orderBy("header").limit(MAX_EXTRA_COLUMNS + 1)
-    found = [row.header for row in first_names.collect()]
-    column_of = {header: column for column, header in CSV_HEADERS.items()}
-    taken = {name.lower() for name in ("", *rows.columns, *_REPORT_COLUMNS, *column_of)}
-    columns = {}
-    for header in found[:MAX_EXTRA_COLUMNS]:
-        name = column_of.get(header, header)
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            columns[header] = name
-    rows = rows.select("*", *(F.try_element_at("extras", F.lit(key)).alias(name) for key, name in columns.items()))
-    if len(columns) < len(found):
-        rows = rows.withColumn("other_fields", F.to_json(F.map_filter("extras", lambda key, _: ~key.isin(*columns))))
-    return rows.drop("extras")
+def extras_as_columns(peptides: DataFrame, checked: DataFrame) -> DataFrame:
+    """Replace ``extras`` by a text column for each further header of the ``checked`` peptide exports."""
+    usable = checked.where((F.col("kind") == PEPTIDE) & (F.col("status") == OK))
+    known = [column for column in EXPORT_HEADERS if column not in NUMERIC_COLUMNS]
+    return widen_extras(peptides, usable.select(F.explode(further_headers()).alias("header")), known)

@@ -4,23 +4,39 @@ A file table has ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes
 a folder, or from an archive that packs many small files into Parquet.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.functions.csv_text import quotes_are_closed, split_fields, split_lines
-from ratioquant.session import task_count
+from ratioquant.schema import CSV_HEADERS, RESERVED_NAMES
+from ratioquant.session import hadoop_path, task_count
 from ratioquant.sources.tables import local_table
 
 _LINES_PER_BLOCK = 5000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MAX_EXTRA_COLUMNS = 200
+
+# The recursive lookup keeps Spark from taking a subfolder named like key=value for a partition.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
 def _name_in(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _as_file_table(scan: DataFrame) -> DataFrame:
-    return scan.select(
+def _lies_directly_in(spark: SparkSession, folder: str, uri: Column) -> Column:
+    filesystem, path = hadoop_path(spark, folder)
+    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    return F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1
+
+
+def _as_file_table(scan: DataFrame, folder: str) -> DataFrame:
+    return scan.where(_lies_directly_in(scan.sparkSession, folder, F.col("_metadata.file_path"))).select(
         F.substring_index("path", "/", -1).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
@@ -34,17 +50,18 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's scan passes over files of no bytes. An empty export is a fault worth reporting, so
     those are added from the listing that Spark has already made.
     """
-    scan = spark.read.format("binaryFile").load(folder)
-    files = _as_file_table(scan)
+    scan = spark.read.load(folder, **_WHOLE_FILES)
+    files = _as_file_table(scan, folder)
     listed = local_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(_name_in(F.col("uri")).alias("file_path")).join(files, "file_path", "anti")
+    names = listed.where(_lies_directly_in(spark, folder, F.col("uri"))).select(_name_in(F.col("uri")))
+    empty = names.toDF("file_path").join(files, "file_path", "anti")
     blanks = {"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")}
     return files.unionByName(empty.withColumns(blanks), allowMissingColumns=True)
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of a folder as they arrive. Move a file in only when it is complete."""
-    return _as_file_table(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder))
+    return _as_file_table(spark.readStream.load(folder, **_WHOLE_FILES), folder)
 
 
 def header_names(charset: str) -> Column:
@@ -76,3 +93,25 @@ def split_records(files: DataFrame, charset: str, spread: bool = True) -> DataFr
         "line",
         F.explode(F.array(fields)).alias("fields"),
     )
+
+
+def widen_extras(rows: DataFrame, headers: DataFrame, known: Iterable[str]) -> DataFrame:
+    """Replace the map ``extras`` by one text column for each ``header`` in use.
+
+    The headers of the ``known`` columns are translated, and others are kept as they are. Nothing is
+    lost if there are too many, or if a name is blank or taken: such values stay together as JSON in
+    ``other_fields``.
+    """
+    column_of = {CSV_HEADERS[column]: column for column in known}
+    known_first = headers.distinct().orderBy(~F.col("header").isin(*column_of), "header")
+    found = [row.header for row in known_first.take(_MAX_EXTRA_COLUMNS + 1)]
+    taken = {name.lower() for name in ("", *rows.columns, *RESERVED_NAMES)}
+    columns = {}
+    for header in found[:_MAX_EXTRA_COLUMNS]:
+        if header in column_of or not (header.lower() in taken or header.startswith("_")):
+            taken.add(header.lower())
+            columns[header] = column_of.get(header, header)
+    rows = rows.select("*", *(F.try_element_at("extras", F.lit(key)).alias(name) for key, name in columns.items()))
+    if len(columns) < len(found):
+        rows = rows.withColumn("other_fields", F.to_json(F.map_filter("extras", lambda key, _: ~key.isin(*columns))))
+    return rows.drop("extras")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ratioquant.functions.csv_text import text_or_null
 from ratioquant.operators.observations import stack_replicates
 from ratioquant.schema import ANNOTATION, CSV_HEADERS, FRAGMENT, NUMERIC_COLUMNS, PEPTIDE, InputError
-from ratioquant.sources.exports import widen_extras
-from ratioquant.sources.files import header_names, split_records
+from ratioquant.sources.files import header_names, split_records, widen_extras
 from ratioquant.sources.sample_files import read_by_sample, write_arranged
 
 # How a merged sample's two files are named when they lie side by side in one folder.
@@ -54,7 +53,8 @@ def read_flat_merged(files: DataFrame, kind: str) -> DataFrame:
     records = split_records(merged, "UTF-8").select(
         "sample", F.col("record_no").alias("source_row"), _fields_by_header().alias("extras")
     )
-    rows = widen_extras(records, merged.select(F.explode(F.array_remove("header", "")).alias("header")))
+    headers = merged.select(F.explode(F.array_remove("header", "")).alias("header"))
+    rows = widen_extras(records, headers, known=CSV_HEADERS)
     types = {name: _FLAT_TYPES.get(name.removesuffix("_heavy").removesuffix("_light")) for name in rows.columns}
     return rows.withColumns({name: F.col(name).try_cast(declared) for name, declared in types.items() if declared})
 

@@ -1,7 +1,5 @@
 """Export files as they arrive: loading their records, and telling when a sample is complete."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratioquant.config import ExportNaming
 from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import KINDS
-from ratioquant.session import concurrently, materialize, stage
+from ratioquant.session import materialize
 from ratioquant.sources import exports
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.streaming import commits
@@ -34,7 +32,7 @@ class ExportIngest:
 
     def _load(self, files: DataFrame, folder: str) -> None:
         checked = exports.check_headers(files.where(F.col("kind").isNotNull()))
-        records = stage(exports.parse_records(checked.where(F.col("status") == exports.OK), ("sample", "injection")))
+        records = exports.parse_records(checked.where(F.col("status") == exports.OK), ("sample", "injection")).persist()
         counts = records.groupBy("file_path").agg(
             F.count_if(F.col("reason").isNull()).alias("loaded_records"), F.count("reason").alias("bad_records")
         )
@@ -45,8 +43,11 @@ class ExportIngest:
             "quarantine": exports.bad_records(records),
             "ledger": checked.select(*entry).union(ignored.select(*entry)).join(counts, "file_path", "left").fillna(0),
         }
-        writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
-        concurrently(files.sparkSession, writes)
+        try:
+            for name, table in tables.items():
+                table.write.parquet(f"{folder}/{name}")
+        finally:
+            records.unpersist()
 
 
 class SampleReadiness:

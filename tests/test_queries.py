@@ -54,16 +54,19 @@ def test_on_facility_tables(spark, medium_tables, name):
     assert check(spark, name, medium_tables) > 0
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_awkward_tables(spark, awkward_tables, name):
     assert check(spark, name, awkward_tables) > 0
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_empty_tables(spark, empty_tables, name):
     check(spark, name, empty_tables)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
 def test_with_large_groups_and_no_broadcasts(spark, awkward_tables, name):
     with settings(spark, {MAX_GROUP_ROWS: 5 if name == "discover_exports" else 20, MAX_BROADCAST_ROWS: 3}):
