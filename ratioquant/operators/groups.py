@@ -34,6 +34,9 @@ from ratioquant.session import materialize, max_broadcast_rows, max_group_rows,
 _MAX_FILTERED_GROUPS = 8
 _MAX_INLINE_GROUPS = 1000
 
+# Slices land in partitions by hash, so they are cut small enough for several to share one.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(eq=False)
 class Groups(ABC):
@@ -168,24 +171,39 @@ class LargeGroups(Groups):
         return self.join_listed(rows, listed, how)
 
     def join_listed(self, rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-        """Join a table with at most one row per large group and no other rows.
-
-        Such a table is broadcast if it is within the limit. Beyond it, only the largest groups are:
-        each of the others then holds so small a share of the rows that a shuffle stays balanced.
-        """
+        """Join a table with at most one row per large group and no others; by broadcast if within the limit."""
         if self.count <= max_broadcast_rows(rows.sparkSession):
             return join_matching_nulls(rows, F.broadcast(listed), self.keys, how)
+        return self.join_salted(rows, listed, how)
 
-        def part(table: DataFrame, side: str) -> DataFrame:
-            return join_matching_nulls(table, F.broadcast(self._largest), self.keys, side)
+    def join_salted(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """A shuffle join that cuts large groups into slices, each of which meets a copy of its ``table`` row.
+
+        A row's slice follows from the partition that it lies in. That separates even identical
+        rows and, unlike a random salt, stays the same when a task is retried.
+        """
 
-        broadcast = join_matching_nulls(part(rows, "semi"), F.broadcast(part(listed, "semi")), self.keys, how)
-        return broadcast.unionByName(join_matching_nulls(part(rows, "anti"), listed, self.keys, how))
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sliced = join_matching_nulls(side, F.broadcast(self._slices), self.keys, "left")
+            return sliced.withColumn("_salt", salt).drop("_slices")
+
+        slices = F.coalesce("_slices", F.lit(1))
+        spread = salted(rows, F.pmod(F.spark_partition_id(), slices))
+        copies = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return join_matching_nulls(spread, copies, (*self.keys, "_salt"), how).drop("_salt")
 
     @cached_property
-    def _largest(self) -> DataFrame:
-        limit = max_broadcast_rows(self.sizes.sparkSession)
-        return materialize(self.sizes.orderBy(F.desc("_rows")).limit(limit).select(*self.keys))
+    def _slices(self) -> DataFrame:
+        """The slices of as many of the largest groups as may be broadcast.
+
+        Any other group holds so small a share of the rows that it cannot unbalance a shuffle.
+        """
+        spark = self.sizes.sparkSession
+        largest = self.sizes
+        if self.count > max_broadcast_rows(spark):
+            largest = materialize(largest.orderBy(F.desc("_rows")).limit(max_broadcast_rows(spark)))
+        needed = F.ceil(F.col("_rows") * _SLICES_PER_TASK / max_group_rows(spark))
+        return largest.select(*self.keys, needed.alias("_slices"))
 
     @property
     def _chunks(self) -> int:
@@ -217,7 +235,7 @@ class MixedGroups(Groups):
         return self.apply(rows, lambda part, groups: groups.arrange(part, order))
 
     def lookup(self, rows, table, how="left"):
-        return self.apply(rows, lambda part, groups: groups.lookup(part, table, how))
+        return self.large.join_salted(rows, table, how)
 
 
 def group_by(rows: DataFrame, *keys: str, at_most: int | None = None) -> Groups:

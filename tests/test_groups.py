@@ -1,5 +1,7 @@
 """Per-group work gives the same exact results whatever the size of the groups."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from ratioquant.operators.ordered import running_overall
 from ratioquant.operators.timelines import over_preceding
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, materialize
 from ratioquant.sources.tables import local_table
-from tests.builders import keyed, settings
+from tests.builders import column, keyed, settings
 from tests.comparison import assert_same_rows, plan_of
 
 LIMITS = {
@@ -92,6 +94,22 @@ def test_lookup_equals_a_join_in_which_nulls_match(spark, rows, groups, how):
     assert_same_rows(groups.lookup(rows, names, how), expected)
 
 
+def test_chained_lookups_read_their_input_once(spark, rows, groups):
+    joined = rows
+    for name in "abcd":
+        joined = groups.lookup(joined, local_table(spark, [("smooth", 1)], f"key string, {name} int"))
+    assert len(re.findall(r"Scan ExistingRDD\[key#\d+,id#", plan_of(joined))) == 1
+
+
+def test_a_lookup_spreads_a_large_group(spark, rows, pools, groups):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, shuffled):
+        joined = groups.lookup(rows, local_table(spark, [("smooth", 1)], "key string, code int"), "inner")
+        shares = column(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(shares) == len(pools["smooth"])
+    assert len(shares) > 2
+
+
 def test_no_partition_holds_a_large_group(rows, pools, groups):
     numbered = groups.running(rows, ["id"], place=running_count()).withColumn("partition", F.spark_partition_id())
     pieces = numbered.where(F.col("key") == "smooth").groupBy("partition").agg(F.count("place"), F.min("place"))
