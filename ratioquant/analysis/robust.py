@@ -131,7 +131,8 @@ def huber_ratios(values: DataFrame, clip_at: float = 1.345) -> DataFrame:
         # Beyond a bend, the pull at location t is level - free * t, where free values are unclipped.
         level = F.col("num_obs") * reach + F.col("offset")
         still_pulled_up = F.when(level > F.col("free") * F.col("at"), F.col("at"))
-        return swept.groupBy(*POOL, *constants).agg(F.max_by(F.try_divide(level, "free"), still_pulled_up).alias("root"))
+        root = F.max_by(F.try_divide(level, "free"), still_pulled_up)
+        return swept.groupBy(*POOL, *constants).agg(root.alias("root"))
 
     logs = values.where(F.col("ratio") > 0).select(*POOL, F.log2("ratio").alias("log_ratio"))
     location = F.col("center") + F.coalesce(clip("root", -reach, reach), F.lit(0.0))

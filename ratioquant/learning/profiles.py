@@ -32,7 +32,7 @@ _NEGLIGIBLE = 1e-12
 
 @dataclass(frozen=True)
 class Profiles:
-    """``cells`` has ``sample``, ``protein_entry``, ``centered``; ``vectors`` has ``sample``, ``indices``, ``values``."""
+    """The same matrix twice: ``cells`` with one row per value, and ``vectors`` with one row per sample."""
 
     proteins: list[str]
     cells: DataFrame
@@ -61,8 +61,9 @@ class Profiles:
 def _distance_to(center: str, squared_length: Column) -> Column:
     """Aggregate over a sample's cells: its distance to a dense vector, without visiting its zeros."""
     value, center = F.col("centered"), F.col(center)
-    elsewhere = F.greatest(squared_length - F.sum(center * center), F.lit(0.0))
-    return F.sqrt(F.sum((value - center) ** 2) + F.when(elsewhere > _NEGLIGIBLE * squared_length, elsewhere).otherwise(0))
+    remainder = squared_length - F.sum(center * center)
+    at_zeros = F.when(remainder > _NEGLIGIBLE * squared_length, remainder).otherwise(0.0)
+    return F.sqrt(F.sum((value - center) ** 2) + at_zeros)
 
 
 def cluster(normalized: DataFrame, output: str, clusters: int = 4, seed: int = 0) -> DataFrame:

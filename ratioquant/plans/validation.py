@@ -1,12 +1,15 @@
 """Checks of loaded fragment hits: is each complete, and does all that it refers to exist?"""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.functions.numeric import holds, is_finite, is_positive
 from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.operators.quality import is_decoy
-from ratioquant.schema import RUN
+from ratioquant.schema import ION, RUN
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import write_table
 
@@ -23,8 +26,7 @@ def find_problems(
     def known(table: DataFrame, flag: str, *keys: str) -> DataFrame:
         return table.select(*keys).distinct().withColumn(flag, F.lit(True))
 
-    peptide = (*RUN, "peptide_seq")
-    hits = group_by(fragment_hits, *peptide).lookup(fragment_hits, known(peptide_hits, "_peptide", *peptide))
+    hits = fragment_hits
     for table, flag, keys in (
         (sample_sheet, "_sample", ["sample"]),
         (injections, "_run", RUN),
@@ -34,17 +36,21 @@ def find_problems(
 
     absent, present = F.isnull, F.isnotnull
     problems = {
-        "missing_key": absent("protein_entry") | absent("peptide_seq") | absent("fragment_str") | absent("fragment_seq"),
+        "missing_key": reduce(operator.or_, (absent(part) for part in ION if part not in RUN)),
         "missing_label": absent("modification"),
         "bad_intensity": ~holds(is_positive("intensity")),
         "missing_error": ~holds(is_finite("product_ppm") & is_finite("precursor_ppm")),
         "unknown_sample": absent("_sample"),
         "unknown_run": absent("_run"),
         "unknown_protein": absent("_protein") & present("protein_entry") & ~is_decoy(),
-        "unknown_peptide": absent("_peptide") & present("peptide_seq"),
     }
-    found = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items())))
-    return hits.select("source_row", found.alias("problem"), *RUN).where(present("problem"))
+    # The one large join comes last, when a hit has shrunk to its key and a few flags.
+    peptide = (*RUN, "peptide_seq")
+    flagged = hits.withColumns(problems).select("source_row", *peptide, *problems)
+    flagged = group_by(fragment_hits, *peptide).lookup(flagged, known(peptide_hits, "_peptide", *peptide))
+    flagged = flagged.withColumn("unknown_peptide", absent("_peptide") & present("peptide_seq"))
+    found = F.explode(F.array(*(F.when(F.col(name), name) for name in (*problems, "unknown_peptide"))))
+    return flagged.select("source_row", found.alias("problem"), *RUN).where(present("problem"))
 
 
 def write_problems(problems: DataFrame, output: str) -> DataFrame:

@@ -56,7 +56,8 @@ SELECT CASE grouping(study, sample, replicate) WHEN 0 THEN 'run' WHEN 1 THEN 'sa
     count(DISTINCT protein_entry) FILTER (fate = 'kept') AS proteins,
     count(DISTINCT peptide_seq) FILTER (fate = 'kept') AS peptides
 FROM (
-    SELECT *, CASE WHEN db_type = 'Reverse' THEN 'decoy' WHEN (abs(precursor_ppm) < 10) IS NOT TRUE THEN 'precursor_error'
+    SELECT *, CASE WHEN db_type = 'Reverse' THEN 'decoy'
+        WHEN (abs(precursor_ppm) < 10) IS NOT TRUE THEN 'precursor_error'
         WHEN isfinite(ratio) THEN 'kept' ELSE 'no_ratio' END AS fate
     FROM peptide_hits LEFT JOIN sample_sheet USING (sample))
 GROUP BY ROLLUP (study, sample, replicate) HAVING count(*) > 0"""
@@ -68,8 +69,10 @@ def pairing_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAIRING_YIELD_SQL = f"""
-SELECT sample, replicate, count(DISTINCT source_row_heavy) AS heavy_hits, count(DISTINCT source_row_light) AS light_hits,
-    count(*) FILTER (source_row_light IS NULL) AS heavy_unpaired, count(*) FILTER (source_row_heavy IS NULL) AS light_unpaired,
+SELECT sample, replicate, count(DISTINCT source_row_heavy) AS heavy_hits,
+    count(DISTINCT source_row_light) AS light_hits,
+    count(*) FILTER (source_row_light IS NULL) AS heavy_unpaired,
+    count(*) FILTER (source_row_heavy IS NULL) AS light_unpaired,
     count(source_row_heavy + source_row_light) AS pairs, count(*) FILTER (match_ok) AS compatible_pairs,
     count(DISTINCT ({ION_SQL})) FILTER (ion_pairs > 1) AS multiplied_ions, max(ion_pairs) AS most_pairs
 FROM (
@@ -155,7 +158,8 @@ FROM (
     SELECT sample, replicate, protein_entry, peptide_seq, fragment_str,
         sum(intensity) FILTER (channel = 'Light') AS light, sum(intensity) FILTER (channel = 'Heavy') AS heavy
     FROM ({CLEAN_FRAGMENTS_SQL})
-    WHERE protein_entry || peptide_seq || fragment_str IS NOT NULL AND isfinite(intensity) AND intensity > 0 GROUP BY ALL)
+    WHERE protein_entry || peptide_seq || fragment_str IS NOT NULL AND isfinite(intensity) AND intensity > 0
+    GROUP BY ALL)
 GROUP BY ALL HAVING count(light) > 0 AND count(heavy) > 0"""
 
 
@@ -166,13 +170,15 @@ def ratio_spread_by_intensity(spark: SparkSession, folder: str) -> DataFrame:
 
 RATIO_SPREAD_BY_INTENSITY_SQL = f"""
 WITH used AS (
-    SELECT source_row, least(light, heavy) AS weaker, abs(log2(pair_ratio) - median(log2(pair_ratio)) OVER pool) AS deviation
+    SELECT source_row, least(light, heavy) AS weaker,
+        abs(log2(pair_ratio) - median(log2(pair_ratio)) OVER pool) AS deviation
     FROM ({_PAIRS_WITH_SIGNAL_SQL}) WHERE isfinite(pair_ratio) AND pair_ratio > 0
     WINDOW pool AS (PARTITION BY sample, protein_entry) QUALIFY count(*) OVER pool >= 3)
 SELECT decile, count(*) AS pairs, min(weaker) AS min_intensity, max(weaker) AS max_intensity,
     median(deviation) AS median_deviation, quantile_cont(deviation, 0.9) AS p90_deviation
 FROM (
-    SELECT *, (10 * (row_number() OVER (ORDER BY weaker, source_row) - 1) // count(*) OVER () + 1)::INT AS decile FROM used)
+    SELECT *, (10 * (row_number() OVER (ORDER BY weaker, source_row) - 1) // count(*) OVER () + 1)::INT AS decile
+    FROM used)
 GROUP BY decile"""
 
 
@@ -203,7 +209,8 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
 REJECTION_REASONS_SQL = f"""
 SELECT sample, obs_type,
     CASE WHEN protein_entry IS NULL THEN 'no_protein' WHEN ratio IS NULL THEN 'no_ratio' WHEN num_obs = 1 THEN 'lone'
-        WHEN num_obs = 2 AND cv <= 0.2 THEN 'rescued' WHEN num_obs = 2 THEN 'two_disagree' WHEN ratio < 0 THEN 'negative'
+        WHEN num_obs = 2 AND cv <= 0.2 THEN 'rescued' WHEN num_obs = 2 THEN 'two_disagree'
+        WHEN ratio < 0 THEN 'negative'
         WHEN ratio < lower THEN 'below' WHEN ratio > upper THEN 'above' ELSE 'inside' END AS outcome,
     count(*) AS observations, count(*) / sum(count(*)) OVER (PARTITION BY sample, obs_type) AS share
 FROM ({SCORED_SQL}) GROUP BY sample, obs_type, outcome"""
@@ -215,7 +222,8 @@ def fence_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FENCE_PARAMETER_SWEEP_SQL = f"""
-WITH settings AS (SELECT iqr_factor, unnest([3, 5, 10]) AS min_obs FROM unnest([0.1, 0.2, 0.5, 1.5]::DOUBLE[]) t(iqr_factor)),
+WITH settings AS (SELECT iqr_factor, unnest([3, 5, 10]) AS min_obs
+FROM unnest([0.1, 0.2, 0.5, 1.5]::DOUBLE[]) t(iqr_factor)),
 kept AS (
     SELECT iqr_factor, min_obs, count(*) AS survivors, stddev_pop(ratio) / nullif(avg(ratio), 0) AS survivor_cv
     FROM ({SCORED_VALUES_SQL}) JOIN settings ON num_obs = 2 AND cv <= 0.2
@@ -265,14 +273,17 @@ def precursor_fragment_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRECURSOR_FRAGMENT_AGREEMENT_SQL = f"""
-SELECT * EXCLUDE (fits) REPLACE (CASE WHEN fits THEN correlation END AS correlation, CASE WHEN fits THEN slope END AS slope)
+SELECT * EXCLUDE (fits) REPLACE (CASE WHEN fits THEN correlation END AS correlation, CASE
+    WHEN fits THEN slope END AS slope)
 FROM (
-    SELECT sample, count(f - p) AS both_kinds, count(*) - count(f) AS peptide_only, count(*) - count(p) AS fragment_only,
+    SELECT sample, count(f - p) AS both_kinds, count(*) - count(f) AS peptide_only,
+        count(*) - count(p) AS fragment_only,
         avg(f - p) AS mean_difference, stddev_samp(f - p) AS difference_std, corr(p, f) AS correlation,
         regr_slope(f, p) AS slope, both_kinds >= 3 AND count(DISTINCT p) FILTER (f IS NOT NULL) > 1
             AND count(DISTINCT f) FILTER (p IS NOT NULL) > 1 AS fits
     FROM (
-        SELECT sample, median(log2(ratio)) FILTER (obs_type = 'P') AS p, median(log2(ratio)) FILTER (obs_type = 'F') AS f
+        SELECT sample, median(log2(ratio)) FILTER (obs_type = 'P') AS p,
+            median(log2(ratio)) FILTER (obs_type = 'F') AS f
         FROM ({VALUES_SQL}) WHERE ratio > 0 GROUP BY sample, protein_entry)
     GROUP BY sample)"""
 

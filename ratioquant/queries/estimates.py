@@ -73,7 +73,8 @@ WITH RECURSIVE steps AS (
     SELECT sample, protein_entry, num_start, rounds + 1,
         list_filter(ratios, lambda r: r BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS kept
     FROM (
-        SELECT *, list_aggregate(ratios, 'quantile_cont', 0.25) AS q1, list_aggregate(ratios, 'quantile_cont', 0.75) AS q3
+        SELECT *, list_aggregate(ratios, 'quantile_cont', 0.25) AS q1,
+            list_aggregate(ratios, 'quantile_cont', 0.75) AS q3
         FROM steps)
     WHERE len(kept) < len(ratios))
 SELECT sample, protein_entry, num_start, rounds, {SUMMARY_SQL} FROM (
@@ -94,9 +95,11 @@ WITH RECURSIVE bisection AS (
     FROM ({VALUES_SQL}) WHERE ratio > 0 GROUP BY sample, protein_entry HAVING count(*) >= 2
     UNION ALL
     SELECT sample, protein_entry, logs, scale, level + stride * sign(list_sum(
-        list_transform(logs, lambda x: greatest(least(x - level, 1.345 * scale), -1.345 * scale)))), stride / 2, step + 1
+        list_transform(logs, lambda x: greatest(least(x - level, 1.345 * scale), -1.345 * scale)))), stride / 2,
+            step + 1
     FROM bisection WHERE step < 50)
-SELECT sample, protein_entry, len(logs) AS num_obs, scale, pow(2, level) AS robust_ratio FROM bisection WHERE step = 50"""
+SELECT sample, protein_entry, len(logs) AS num_obs, scale, pow(2, level) AS robust_ratio FROM bisection
+WHERE step = 50"""
 
 
 def median_polish(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +109,8 @@ def median_polish(spark: SparkSession, folder: str) -> DataFrame:
 
 MEDIAN_POLISH_SQL = f"""
 WITH RECURSIVE sweeps AS (
-    SELECT study, protein_entry, sample, peptide_seq, median(CASE WHEN label_swap THEN -1 ELSE 1 END * log2(ratio)) AS cell,
+    SELECT study, protein_entry, sample, peptide_seq,
+        median(CASE WHEN label_swap THEN -1 ELSE 1 END * log2(ratio)) AS cell,
         0::DOUBLE AS sample_effect, 0::DOUBLE AS peptide_effect, true AS by_sample, 0 AS step
     FROM ({VALUES_SQL}) JOIN sample_sheet USING (sample)
     WHERE ratio > 0 AND peptide_seq IS NOT NULL AND study IS NOT NULL GROUP BY study, protein_entry, sample, peptide_seq

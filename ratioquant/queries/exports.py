@@ -48,7 +48,8 @@ def sample_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SAMPLE_INVENTORY_SQL = f"""
-SELECT sample, count(*) FILTER (kind = 'peptide') AS peptide_files, count(*) FILTER (kind = 'fragment') AS fragment_files,
+SELECT sample, count(*) FILTER (kind = 'peptide') AS peptide_files,
+    count(*) FILTER (kind = 'fragment') AS fragment_files,
     count(*) FILTER (kinds = 1) AS unmatched_files, sum(size_bytes)::BIGINT AS total_bytes,
     CASE WHEN peptide_files = 0 THEN 'no_peptide' WHEN fragment_files = 0 THEN 'no_fragment'
         WHEN peptide_files < 3 OR fragment_files < 3 THEN 'short'
@@ -80,7 +81,8 @@ headed AS (
     FROM decoded)
 SELECT file_path, sample, kind, replicate, lines, header,
     list_sort(list_filter(required, lambda n: NOT list_contains(header, n))) AS missing_columns,
-    list_sort(list_distinct(list_filter(header, lambda n: n <> '' AND NOT list_contains(required, n)))) AS other_columns,
+    list_sort(list_distinct(list_filter(header, lambda n: n <> ''
+        AND NOT list_contains(required, n)))) AS other_columns,
     CASE WHEN octet_length(file_bytes) = 0 THEN 'empty'
         WHEN len(missing_columns) > 0 THEN 'missing_columns' ELSE 'ok' END AS status
 FROM headed"""
@@ -106,7 +108,8 @@ EXPORT_RECORDS_SQL = f"""
 WITH bodies AS (
     SELECT *, list_filter(lines[2:], lambda l: l <> '') AS body FROM ({CHECKED_EXPORTS_SQL}) WHERE status = 'ok'),
 numbered AS (
-    SELECT file_path, sample, kind, replicate, header, unnest(body) AS raw_text, generate_subscripts(body, 1) AS record_no
+    SELECT file_path, sample, kind, replicate, header, unnest(body) AS raw_text,
+        generate_subscripts(body, 1) AS record_no
     FROM bodies),
 split AS MATERIALIZED (
     SELECT *, list_transform({_fields_sql("raw_text")},
@@ -135,10 +138,12 @@ def _typed_cells_sql(kind: str) -> str:
     )
 
 
+_KNOWN_PEPTIDE_HEADERS = tuple(EXPORT_HEADERS[name] for name in exports.KNOWN_COLUMNS[PEPTIDE])
+
 READ_PEPTIDE_EXPORTS_SQL = f"""
 SELECT file_path, record_no, sample, replicate, {_typed_cells_sql(PEPTIDE)},
     list_sort(list_distinct(list_transform(
-        list_filter(header, lambda n: n NOT IN {tuple(EXPORT_HEADERS[name] for name in exports.KNOWN_COLUMNS[PEPTIDE])}),
+        list_filter(header, lambda n: n NOT IN {_KNOWN_PEPTIDE_HEADERS}),
         lambda n: n || '=' || cells[list_position(header, n)]))) AS extra_fields
 FROM ({EXPORT_RECORDS_SQL}) WHERE kind = 'peptide' AND reason IS NULL"""
 

@@ -17,7 +17,8 @@ def decoy_q_values(spark: SparkSession, folder: str) -> DataFrame:
 
 DECOY_Q_VALUES_SQL = f"""
 SELECT source_row, sample, score, is_decoy, min(rate) OVER (ORDER BY score) AS q_value FROM (
-    SELECT *, least(count(*) FILTER (is_decoy) OVER better / nullif(count(*) FILTER (NOT is_decoy) OVER better, 0), 1) AS rate
+    SELECT *, least(count(*) FILTER (is_decoy) OVER better / nullif(count(*) FILTER (NOT is_decoy) OVER better, 0),
+        1) AS rate
     FROM (SELECT *, NOT ({NOT_DECOY_SQL}) AS is_decoy FROM peptide_hits WHERE isfinite(score))
     WINDOW better AS (ORDER BY score DESC))"""
 
@@ -33,7 +34,8 @@ WITH found AS (
     WHERE {NOT_DECOY_SQL} AND abs(precursor_ppm) < 10 AND peptide_seq <> ''),
 located AS (
     SELECT protein_entry, peptide_seq, length(residues) AS letters, flatten(list_transform(
-        list_filter(generate_series(1, length(residues)), lambda i: substr(residues, i, length(peptide_seq)) = peptide_seq),
+        list_filter(generate_series(1, length(residues)),
+            lambda i: substr(residues, i, length(peptide_seq)) = peptide_seq),
         lambda i: range(i, i + length(peptide_seq)))) AS places
     FROM (SELECT DISTINCT protein_entry, peptide_seq FROM found) JOIN protein_catalog USING (protein_entry))
 SELECT sample, protein_entry, count(*) AS peptides, count(*) FILTER (len(places) = 0) AS unplaced,
@@ -55,7 +57,8 @@ proteins AS (
     SELECT sample, protein_entry, count(*) AS annotations, first(annotation ORDER BY first_seen) AS earliest,
         first(annotation ORDER BY hits DESC, first_seen) AS usual
     FROM variants GROUP BY ALL HAVING count(*) > 1)
-SELECT sample, protein_entry, annotations, earliest.accession AS first_accession, earliest.description AS first_description,
+SELECT sample, protein_entry, annotations, earliest.accession AS first_accession,
+    earliest.description AS first_description,
     usual.accession AS usual_accession, usual.description AS usual_description,
     earliest IS NOT DISTINCT FROM usual AS first_is_usual, protein_accession AS catalog_accession
 FROM proteins LEFT JOIN protein_catalog USING (protein_entry)"""

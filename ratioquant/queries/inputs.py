@@ -48,7 +48,8 @@ OBSERVATIONS_SQL = """
 SELECT * REPLACE (CASE WHEN isfinite(ratio) THEN ratio END AS ratio) FROM (
     SELECT 'P' AS obs_type, * FROM merged_peptides
     UNION ALL BY NAME
-    SELECT 'F' AS obs_type, * EXCLUDE (pair_ratio), pair_ratio AS ratio, fragment_str AS peptide_mhp FROM merged_pairs)"""
+    SELECT 'F' AS obs_type, * EXCLUDE (pair_ratio), pair_ratio AS ratio, fragment_str AS peptide_mhp
+    FROM merged_pairs)"""
 
 VALUES_SQL = f"SELECT * FROM ({OBSERVATIONS_SQL}) WHERE protein_entry IS NOT NULL AND ratio IS NOT NULL"
 

@@ -24,7 +24,8 @@ def recalibrate_mass_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECALIBRATE_MASS_ERRORS_SQL = f"""
-SELECT source_row, sample, replicate, coalesce(median_ppm, 0) AS offset_ppm, precursor_ppm - offset_ppm AS corrected_ppm,
+SELECT source_row, sample, replicate, coalesce(median_ppm, 0) AS offset_ppm,
+    precursor_ppm - offset_ppm AS corrected_ppm,
     CASE WHEN round(abs(corrected_ppm), 6) < 10 THEN if(abs(precursor_ppm) < 10, 'kept', 'gained')
         ELSE if(abs(precursor_ppm) < 10, 'lost', 'outside') END AS outcome
 FROM fragment_hits LEFT JOIN ({_RUN_ERRORS_SQL}) USING (sample, replicate) WHERE isfinite(precursor_ppm)"""
@@ -37,7 +38,8 @@ def mass_error_since_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MASS_ERROR_SINCE_CALIBRATION_SQL = f"""
-SELECT sample, replicate, run.instrument, calibration_id, (epoch_us(started_at) - epoch_us(calibrated_at)) / 3.6e9 AS age_hours,
+SELECT sample, replicate, run.instrument, calibration_id,
+    (epoch_us(started_at) - epoch_us(calibrated_at)) / 3.6e9 AS age_hours,
     coalesce(hits, 0) AS hits, median_ppm, outside_share
 FROM ({LOGGED_RUNS_SQL}) run LEFT JOIN ({_RUN_ERRORS_SQL}) USING (sample, replicate)
 LEFT JOIN calibrations ON calibrations.instrument = run.instrument AND calibrated_at <= started_at
@@ -50,7 +52,8 @@ def standard_control_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STANDARD_CONTROL_CHART_SQL = f"""
-SELECT replicate, instrument, log_ratio, count(*) OVER recent AS baseline_runs, avg(log_ratio) OVER recent AS baseline_mean,
+SELECT replicate, instrument, log_ratio, count(*) OVER recent AS baseline_runs,
+    avg(log_ratio) OVER recent AS baseline_mean,
     stddev_samp(log_ratio) OVER recent AS baseline_std,
     coalesce(baseline_runs >= 5 AND abs(log_ratio - baseline_mean) > 3 * baseline_std, false) AS out_of_control
 FROM (

@@ -205,8 +205,9 @@ FROM ({OBSERVATIONS_SQL})"""
 
 def validate_loaded_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment hits that are incomplete or name an unknown sample, run, protein or peptide."""
-    tables = read_tables(spark, folder, "fragment_hits", "peptide_hits", "sample_sheet", "injections", "protein_catalog")
-    return validation.write_problems(validation.find_problems(*tables), scratch_folder(spark))
+    names = ("fragment_hits", "peptide_hits", "sample_sheet", "injections", "protein_catalog")
+    problems = validation.find_problems(*read_tables(spark, folder, *names))
+    return validation.write_problems(problems, scratch_folder(spark))
 
 
 VALIDATE_LOADED_HITS_SQL = f"""
@@ -221,7 +222,8 @@ SELECT source_row, problem, sample, replicate FROM (UNPIVOT (
         protein_entry IS NOT NULL AND {NOT_DECOY_SQL}
             AND NOT EXISTS (FROM protein_catalog c WHERE c.protein_entry = f.protein_entry) AS unknown_protein,
         peptide_seq IS NOT NULL AND NOT EXISTS (FROM peptide_hits p
-            WHERE p.sample = f.sample AND p.replicate = f.replicate AND p.peptide_seq = f.peptide_seq) AS unknown_peptide
+            WHERE p.sample = f.sample AND p.replicate = f.replicate
+                AND p.peptide_seq = f.peptide_seq) AS unknown_peptide
     FROM fragment_hits f
 ) ON COLUMNS(* EXCLUDE (source_row, sample, replicate)) INTO NAME problem VALUE applies) WHERE applies"""
 
@@ -235,7 +237,8 @@ def resume_quantification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RESUME_QUANTIFICATION_SQL = f"""
-SELECT sample, count(ratio) FILTER (obs_type = 'P') AS peptide_ratios, count(ratio) FILTER (obs_type = 'F') AS pair_ratios,
+SELECT sample, count(ratio) FILTER (obs_type = 'P') AS peptide_ratios,
+    count(ratio) FILTER (obs_type = 'F') AS pair_ratios,
     count(*) FILTER (passed = 1) AS survivors, count(DISTINCT protein_entry) FILTER (num_obs >= 2) AS proteins_before,
     count(DISTINCT protein_entry) FILTER (passed = 1) AS proteins_after
 FROM (SELECT sample FROM peptide_hits UNION SELECT sample FROM fragment_hits)
@@ -260,7 +263,8 @@ SELECT sample, protein_entry,
     CASE WHEN earlier.num_obs IS NULL THEN 'insert' WHEN later.num_obs IS NULL THEN 'delete'
         WHEN sample IN (SELECT sample FROM peptide_hits WHERE {_IS_LATE_SQL}
             UNION SELECT sample FROM fragment_hits WHERE {_IS_LATE_SQL}) THEN 'update' ELSE 'keep' END AS action,
-    earlier.median AS old_median, earlier.num_obs AS old_num_obs, later.median, later.mean, later.std, later.cv, later.num_obs
+    earlier.median AS old_median, earlier.num_obs AS old_num_obs, later.median, later.mean, later.std, later.cv,
+    later.num_obs
 FROM ({survivors_summary_sql(hit_ratios_sql(f"NOT {_IS_LATE_SQL}"))}) earlier
 FULL JOIN ({survivors_summary_sql(hit_ratios_sql())}) later USING (sample, protein_entry)"""
 

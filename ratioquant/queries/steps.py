@@ -504,7 +504,8 @@ def first_per_protein(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FIRST_PER_PROTEIN_SQL = """
-SELECT sample, protein_entry, protein_accession, protein_description FROM merged_peptides WHERE protein_entry IS NOT NULL
+SELECT sample, protein_entry, protein_accession, protein_description FROM merged_peptides
+WHERE protein_entry IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY sample, protein_entry ORDER BY source_row) = 1"""
 
 

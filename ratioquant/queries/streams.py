@@ -48,10 +48,12 @@ def stream_sample_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_SAMPLE_READINESS_SQL = f"""
-SELECT sample, count(*) FILTER (kind = 'peptide') AS peptide_files, count(*) FILTER (kind = 'fragment') AS fragment_files,
+SELECT sample, count(*) FILTER (kind = 'peptide') AS peptide_files,
+    count(*) FILTER (kind = 'fragment') AS fragment_files,
     peptide_files >= 3 AND fragment_files >= 3 AS ready, min(modified_at) AS first_at,
     CASE WHEN ready THEN max(modified_at) FILTER (arrival = 3) END AS ready_at
-FROM (SELECT *, row_number() OVER (PARTITION BY sample, kind ORDER BY modified_at) AS arrival FROM ({NAMED_EXPORTS_SQL}))
+FROM (SELECT *, row_number() OVER (PARTITION BY sample, kind ORDER BY modified_at) AS arrival
+FROM ({NAMED_EXPORTS_SQL}))
 GROUP BY sample"""
 
 
@@ -86,7 +88,8 @@ def stream_protein_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_PROTEIN_MOMENTS_SQL = f"""
 SELECT * EXCLUDE (median) FROM (
-    SELECT sample, protein_entry, {SUMMARY_SQL}, min(ratio) AS lowest, max(ratio) AS highest, max(loaded_at) AS last_loaded_at
+    SELECT sample, protein_entry, {SUMMARY_SQL}, min(ratio) AS lowest, max(ratio) AS highest,
+        max(loaded_at) AS last_loaded_at
     FROM ({CLEAN_PEPTIDES_SQL}) WHERE protein_entry IS NOT NULL GROUP BY sample, protein_entry)"""
 
 

@@ -55,7 +55,8 @@ def top_changed_proteins(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_CHANGED_PROTEINS_SQL = f"""
 SELECT sample, if(median > 1, 'up', 'down') AS direction, row_number() OVER (
-        PARTITION BY sample, direction ORDER BY if(median > 1, -median, median), num_obs DESC, protein_entry)::INT AS place,
+        PARTITION BY sample, direction ORDER BY if(median > 1, -median, median), num_obs DESC,
+        protein_entry)::INT AS place,
     protein_entry, protein_description, median, num_obs
 FROM ({QUANTIFY_PROJECT_SQL}) WHERE median >= 0 AND median <> 1 QUALIFY place <= 5"""
 

@@ -58,7 +58,9 @@ def write_by_sample(rows: DataFrame, path: str, order: Order, file_format: str =
     write_arranged(group_by(rows, "sample").arrange(rows, order), path, order, file_format)
 
 
-def read_by_sample(spark: SparkSession, path: str, file_format: str = "csv", parent_key: str | None = None) -> DataFrame:
+def read_by_sample(
+    spark: SparkSession, path: str, file_format: str = "csv", parent_key: str | None = None
+) -> DataFrame:
     """Read such a table back with its own column names and types. In CSV, empty text returns as null.
 
     If ``path`` itself is named ``<parent_key>=<value>``, that value becomes a column too.

@@ -14,6 +14,8 @@ SAMPLES = ["QCSTD", "QCSTD", "S1", "S10", "s1", "007", "a b=c%20+d", "µ/😀",
 PROTEINS = ["P1", "P1", "P1", "P2", "P3", "p1", "P1 ", "é", "😀", "￮", "", None]
 PEPTIDES = ["AAA", "AAA", "LVEAAK", "GGR", "K", "é.*", "WWWWWWWWW", "", None]
 TEXTS = ["plain", ' spaces, "quotes" ', "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "None", "µ", None]
+SIDES = ["", "_heavy", "_light"]
+PATHWAYS = [None, [], ["x", "x", None, "y"], ["y"]]
 RESIDUES = ["MAAAAALVEAAKGGR", "LVEAAKé.*", "GGRGGR", "", "WWWWWWWWWW", "WWWWWWWA"]
 
 
@@ -40,15 +42,15 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
             "protein_accession": mostly("ACC", None, "other"),
             "protein_description": pick.choice(TEXTS),
             "db_type": mostly("Regular", "Reverse", "reverse", None),
-            **{f"match_type{side}": mostly("PepFrag1", "PepFrag2", "VarMod", None) for side in ("", "_heavy", "_light")},
+            **{f"match_type{side}": mostly("PepFrag1", "PepFrag2", "VarMod", None) for side in SIDES},
             "modification": pick.choice(["None", "SILAC K+8", "Ox;SILAC", "silac", None]),
             "peptide_seq": pick.choice(PEPTIDES),
             "fragment_type": mostly("y", "b", "B", None),
             "loss_type": mostly("None", "none", "H2O", None),
             "fragment_str": mostly("y3", "y4", None),
             "fragment_seq": mostly("AAK", None),
-            **{f"intensity{side}": number(50, 500, -5.0) for side in ("", "_heavy", "_light")},
-            **{f"product_ppm{side}": number(-22, 22, 20.0, -20.0) for side in ("", "_heavy", "_light")},
+            **{f"intensity{side}": number(50, 500, -5.0) for side in SIDES},
+            **{f"product_ppm{side}": number(-22, 22, 20.0, -20.0) for side in SIDES},
             "precursor_ppm": number(-11, 11, 10.0, -10.0),
             **{ratio: number(0.2, 4, -1.0, 100.0) for ratio in ("ratio", "pair_ratio")},
             "score": number(5, 9, 7.0, -0.0),
@@ -82,7 +84,7 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
         }
         for review in range(size // 10)
     ]
-    names = [export_name(sample, injection, kind) for sample in SAMPLES[1:] for injection in (1, 9, 10) for kind in KINDS]
+    names = [export_name(sample, run, kind) for sample in SAMPLES[1:] for run in (1, 9, 10) for kind in KINDS]
     contents = {
         "fragment_hits": with_copies(size),
         "peptide_hits": with_copies(size // 2),
@@ -106,7 +108,7 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
         "calibrations": [{"calibration_id": n, "instrument": "A", "calibrated_at": moment()} for n in range(9)],
         "ratio_reviews": reviews + reviews[:5],
         "protein_catalog": [
-            {"protein_entry": entry, "residues": residues, "pathways": pick.choice([None, [], ["x", "x", None, "y"], ["y"]])}
+            {"protein_entry": entry, "residues": residues, "pathways": pick.choice(PATHWAYS)}
             for entry, residues in zip(["P1", "P2", "P3", "é", "😀", "unseen"], RESIDUES)
         ],
         "events": [{"event_type": pick.choice(PROTEINS), "value": number(-1, 9)} for _ in range(size // 40)],

@@ -70,7 +70,8 @@ def test_ingest_loads_only_what_is_new(spark, run, project, tmp_path):
 
 def test_a_named_query_and_a_fenced_table_are_stored(spark, run, small_tables, tmp_path):
     named = run("query", small_tables, tmp_path / "named", "--name", "fence_any_table")
-    fenced = run("fence", f"{small_tables}/events.parquet", tmp_path / "fenced", "--by", "event_type", "--value", "value")
+    events = f"{small_tables}/events.parquet"
+    fenced = run("fence", events, tmp_path / "fenced", "--by", "event_type", "--value", "value")
     counts = [column(spark.read.parquet(path), "num_obs") for path in (f"{named}/fence_any_table", f"{fenced}/pools")]
     assert counts[0] == counts[1] != []
 

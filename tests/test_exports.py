@@ -68,7 +68,7 @@ def test_bad_records_are_set_aside_with_their_number(spark):
     bad = keyed(project.problems()["bad_records"], "record_no")
     expected = {number: (reason, line) for number, (line, reason) in enumerate(lines.items(), start=1) if reason}
     assert {number: (record.reason, record.raw_text) for number, record in bad.items()} == expected
-    sound = project.sound_records(PEPTIDE).select("record_no", "protein_description", "db_type", "precursor_ppm", "ratio")
+    sound = project.sound_records(PEPTIDE).select("record_no", *REQUIRED_COLUMNS[PEPTIDE][2:])
     assert sorted(map(tuple, sound.collect())) == [(1, None, "None", -1.5, None), (11, '5" gap\x85', "Regular", 0.5, 7)]
 
 

@@ -103,12 +103,13 @@ POOL_LISTS = strategies.lists(
 @settings(max_examples=5, deadline=None, derandomize=True)
 @given(POOL_LISTS)
 def test_survivors_follow_the_rule_at_any_scale_and_factor(spark, lists):
-    pools = {f"{index} x {scale}": [scale * r for r in ratios] for index, ratios in enumerate(lists) for scale in (1, 8)}
+    pools = {f"{n} x {scale}": [scale * r for r in ratios] for n, ratios in enumerate(lists) for scale in (1, 8)}
     for factor in (0.25, 2.0):
         expected = {}
         for name, ratios in pools.items():
             q1, q3 = np.percentile(ratios, [25, 75])
-            expected[name] = sorted(r for r in ratios if max(q1 - factor * (q3 - q1), 0) <= r <= q3 + factor * (q3 - q1))
+            margin = factor * (q3 - q1)
+            expected[name] = sorted(ratio for ratio in ratios if max(q1 - margin, 0) <= ratio <= q3 + margin)
         assert survivors(spark, pools, FenceRule(iqr_factor=factor)) == expected
 
 

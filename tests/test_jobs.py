@@ -106,8 +106,8 @@ def test_late_hits_change_only_their_samples(spark, tmp_path):
 
 def test_decisions_may_arrive_in_any_order_and_repeatedly(spark, tmp_path):
     def decision(review_id, source_row, hour, verdict, new_ratio=None):
-        moment = START + timedelta(hours=hour)
-        return dict(review_id=review_id, source_row=source_row, reviewed_at=moment, verdict=verdict, new_ratio=new_ratio)
+        time = START + timedelta(hours=hour)
+        return dict(review_id=review_id, source_row=source_row, reviewed_at=time, verdict=verdict, new_ratio=new_ratio)
 
     first = [decision(1, 1, 1, "reject"), decision(2, 2, 5, "correct", 7.0), decision(3, 9, 1, "correct", 9.0)]
     second = [
@@ -134,8 +134,10 @@ def test_decisions_may_arrive_in_any_order_and_repeatedly(spark, tmp_path):
 
 
 def test_problems_are_stored_and_counted(spark, tmp_path):
-    fragments = [{}, {"intensity": 0.0}, {"sample": "new", "intensity": NAN}, {"protein_entry": "X", "db_type": "Reverse"}]
-    others = (table(spark, name, [{}, {}]) for name in ("peptide_hits", "sample_sheet", "injections", "protein_catalog"))
-    validation.write_problems(validation.find_problems(table(spark, "fragment_hits", fragments), *others), str(tmp_path))
+    unlisted_decoy = {"protein_entry": "X", "db_type": "Reverse"}
+    hits = table(spark, "fragment_hits", [{}, {"intensity": 0.0}, {"sample": "new", "intensity": NAN}, unlisted_decoy])
+    names = ("peptide_hits", "sample_sheet", "injections", "protein_catalog")
+    problems = validation.find_problems(hits, *(table(spark, name, [{}, {}]) for name in names))
+    validation.write_problems(problems, str(tmp_path))
     counts = spark.read.parquet(f"{Store(spark, str(tmp_path)).latest()}/problem_counts")
     assert dict(counts.collect()) == {"bad_intensity": 2, "unknown_sample": 1, "unknown_run": 1, "unknown_peptide": 1}

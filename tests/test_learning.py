@@ -85,7 +85,7 @@ def test_retention_follows_from_the_sequence_alone(spark, tmp_path):
     delays = dict(zip(retention.AMINO_ACIDS, generator.uniform(0, 300, 20)))
     sequences = ["".join(generator.choice(list(delays), generator.integers(7, 20))) for _ in range(200)]
     times = {sequence: round(sum(map(delays.get, sequence))) for sequence in sequences}
-    rows = [{"peptide_seq": each, "retention_sec": time + shift} for each, time in times.items() for shift in (-4, 0, 50)]
+    rows = [{"peptide_seq": each, "retention_sec": time + lag} for each, time in times.items() for lag in (-4, 0, 50)]
     ignored = [{"score": 6.9}, {"score": NAN}, {"db_type": "Reverse"}, {"peptide_seq": ""}, {"retention_sec": None}]
     stray = {"peptide_seq": sequences[0][::-1], "retention_sec": times[sequences[0]] + 900}
     hits = table(spark, "peptide_hits", [*rows, stray, *({"retention_sec": 5, **row} for row in ignored)])
@@ -101,7 +101,7 @@ def test_gaps_are_filled_without_a_cell_informing_itself(spark, tmp_path):
     generator = np.random.default_rng(8)
     truth = generator.normal(size=(6, 1, 12, 1)) + generator.normal(size=(6, 2, 12, 1))
     cells = [
-        {"study": f"ST{s}", "arm": ("Control ", None)[a], "protein_entry": f"P{p}", "sample": f"{s}{a}{n}", "centered": value}
+        dict(study=f"ST{s}", arm=("Control ", None)[a], protein_entry=f"P{p}", sample=f"{s}{a}{n}", centered=value)
         for (s, a, p, n), value in np.ndenumerate(truth + generator.normal(0, 0.2, (6, 2, 12, 20)))
     ]
     shown = [cell for cell in cells if generator.random() < 0.5]
@@ -117,7 +117,8 @@ def test_gaps_are_filled_without_a_cell_informing_itself(spark, tmp_path):
     assert np.mean(errors) < 0.2
     assert dict(stored(spark, tmp_path, "metrics").collect())["withheld_cells"] == len(shown)
     first = shown[0]["sample"], shown[0]["protein_entry"]
-    assert impute([{**shown[0], "centered": 500.0}, *shown[1:]])[first].predicted == pytest.approx(found[first].predicted)
+    altered = impute([{**shown[0], "centered": 500.0}, *shown[1:]])
+    assert altered[first].predicted == pytest.approx(found[first].predicted)
 
 
 def test_planted_clusters_are_found_again_and_again(spark, tmp_path):

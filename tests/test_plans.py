@@ -48,12 +48,16 @@ def test_listing_exports_does_not_read_their_content(spark, small_tables):
     assert "file_bytes" not in plan_of(steps.assign_replicates(spark, small_tables))
 
 
-@pytest.mark.parametrize("query", [diagnostics.pairing_yield, diagnostics.ppm_limit_sweep, diagnostics.coeluting_precursors])
+@pytest.mark.parametrize(
+    "query", [diagnostics.pairing_yield, diagnostics.ppm_limit_sweep, diagnostics.coeluting_precursors]
+)
 def test_counts_of_pairs_need_no_join(spark, small_tables, query):
     assert "Join" not in plan_of(query(spark, small_tables))
 
 
-@pytest.mark.parametrize("query", [diagnostics.summed_intensity_ratios, diagnostics.review_sample, studies.top_changed_proteins])
+@pytest.mark.parametrize(
+    "query", [diagnostics.summed_intensity_ratios, diagnostics.review_sample, studies.top_changed_proteins]
+)
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_tables, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_tables)))
 

@@ -138,7 +138,8 @@ def test_the_mixed_model_recovers_effects_and_variances(spark, generator):
         {"protein_entry": str(p), "sample": str(s), "replicate": r, "peptide_seq": "K" * k or None, "ratio": 2.0**log}
         for (p, s, r, k, _), log in np.ndenumerate(logs)
     ]
-    rows += ratio_rows({"one arm only": [1, 2, 0, -1, NAN]}, sample="0") + ratio_rows({"0": [99]}, sample="unregistered")
+    rows += ratio_rows({"one arm only": [1, 2, 0, -1, NAN]}, sample="0")
+    rows += ratio_rows({"0": [99]}, sample="unregistered")
     design = [{"sample": str(s), "arm": "Treated" if s < 4 else "control", "label_swap": s % 2 == 1} for s in range(8)]
     fits = mixed_model.estimate_changes(values(spark, rows), table(spark, "sample_sheet", design)).toPandas()
     fits = fits.set_index(fits["protein_entry"].astype(int)).sort_index()
@@ -163,8 +164,8 @@ def test_planted_interference_is_subtracted_from_the_right_channel(spark, genera
     fragments += [heavy(0, peptide_seq="zero"), light(peptide_seq="zero")]
     fragments += [heavy(1, peptide_seq=None), light(peptide_seq=None)]
     peptides = [{"peptide_seq": f"PEP{n}", "ratio": 2.0, "retention_sec": 100 * (n // 2)} for n in range(30)]
-    corrected = interference.correct_fragments(table(spark, "peptide_hits", peptides), table(spark, "fragment_hits", fragments))
-    found = keyed(corrected, "peptide_seq", "fragment_str")
+    hits = table(spark, "peptide_hits", peptides), table(spark, "fragment_hits", fragments)
+    found = keyed(interference.correct_fragments(*hits), "peptide_seq", "fragment_str")
 
     assert (found["zero", "y3"].corrected_ratio, found[None, "y3"].corrected_ratio) == (None, 100)
     assert (found["PEP0", "y0"].coeluting, found["PEP39", "y0"].coeluting) == (1, None)
@@ -172,8 +173,8 @@ def test_planted_interference_is_subtracted_from_the_right_channel(spark, genera
         if added.any():
             assert [found[ion].interference_heavy, found[ion].interference_light] == pytest.approx(added, rel=0.1)
         assert found[ion].corrected_ratio == pytest.approx(2, rel=0.12)
-    untouched = [found[ion].corrected_ratio == found[ion].pair_ratio for ion, added in planted.items() if not added.any()]
-    assert np.mean(untouched) > 0.9
+    sound = [found[ion] for ion, added in planted.items() if not added.any()]
+    assert np.mean([pair.corrected_ratio == pair.pair_ratio for pair in sound]) > 0.9
 
 
 def test_the_draw_is_complete_even_and_repeatable(spark):
@@ -204,7 +205,8 @@ def test_sketched_counts_are_close(spark):
     odd = [{"sample": "unregistered", "protein_entry": None, "peptide_seq": "", "fragment_str": None}]
     many = spark.range(60_000).select(
         F.lit("S1").alias("sample"),
-        *(F.pmod("id", F.lit(n)).cast("string").alias(name) for name, n in (("protein_entry", 700), ("peptide_seq", 20_000))),
+        F.pmod("id", F.lit(700)).cast("string").alias("protein_entry"),
+        F.pmod("id", F.lit(20_000)).cast("string").alias("peptide_seq"),
         F.col("id").cast("string").alias("fragment_str"),
     )
     hits = table(spark, "fragment_hits", [*odd, {"db_type": "Reverse"}]).unionByName(many, allowMissingColumns=True)

@@ -35,7 +35,13 @@ def test_an_interrupted_commit_is_invisible(spark, tmp_path):
 
 def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
     stored = KeyedTable(Store(spark, str(tmp_path)), "letters", ["key"], snapshot_every=3)
-    history = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2}, ["b"]), ({"b": 3, None: 3}, ["a"]), ({"c": 4}, []), ({}, [None])]
+    history = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({"a": 2}, ["b"]),
+        ({"b": 3, None: 3}, ["a"]),
+        ({"c": 4}, []),
+        ({}, [None]),
+    ]
     expected = {}
     for upserts, deletes in history:
         with stored.store.commit() as folder:
@@ -72,7 +78,7 @@ def test_merged_files_have_an_index_and_the_export_headers(spark, tmp_path, any_
     assert [(int(row["row_index"]), float(row["L/H Ratios"])) for row in records] == [(n, 29 - n) for n in range(30)]
     assert next(iter(records[0])) == "row_index"
     assert {"protein.Entry", "product.inten_x", "product.inten_y"} <= records[0].keys()
-    assert read_merged(spark, str(tmp_path), FRAGMENT).select("kind", "sample").distinct().collect() == [(FRAGMENT, "S1")]
+    assert set(read_merged(spark, str(tmp_path), FRAGMENT).select("kind", "sample").collect()) == {(FRAGMENT, "S1")}
 
 
 def test_a_large_sample_is_written_by_several_tasks(spark, tmp_path, nothing_fits):
@@ -90,7 +96,8 @@ def test_flat_merged_files_of_other_labs(spark):
     found = keyed(read_flat_merged(table(spark, "export_files", file_rows(texts, "utf-8")), FRAGMENT), "fragment_str")
     first = found["y3"]
     assert (first.sample, first.protein_entry, first.intensity_heavy, first.match_ok) == ("A_1", "Pµ", 10, True)
-    assert [(found[ion].source_row, found[ion].pair_ratio) for ion in ("y3", "y4", "y5")] == [(1, 0.5), (1, None), (2, INF)]
+    places = [(found[ion].source_row, found[ion].pair_ratio) for ion in ("y3", "y4", "y5")]
+    assert places == [(1, 0.5), (1, None), (2, INF)]
 
 
 def test_faulty_flat_files_are_named(spark):
