@@ -9,8 +9,7 @@ from ratioquant.operators import fences
 from ratioquant.operators.fences import has_passed
 from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.operators.measures import median, running_count
-from ratioquant.operators.pairing import match_ok, weighted_ratios
-from ratioquant.operators.quality import clean_peptides
+from ratioquant.operators.proteins import pooled_hit_ratios
 from ratioquant.operators.sequences import proteins_containing
 from ratioquant.schema import POOL, SUMMARY
 from ratioquant.session import materialize
@@ -28,13 +27,10 @@ def ratios_by_peptide(values: DataFrame, rule: FenceRule = FenceRule()) -> DataF
 
 def ratios_by_replicate(peptide_hits: DataFrame, fragment_hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:
     """Each protein's median ratio in its first three replicates, and the spread over all of them."""
-    run_pool = (*POOL, "replicate")
-    precursors = clean_peptides(peptide_hits, rules).select(*run_pool, "ratio", F.lit(1).alias("weight"))
-    products = weighted_ratios(fragment_hits, rules).where(match_ok(rules)).select(*run_pool, "pair_ratio", "pairs")
-    ratios = materialize(precursors.union(products).dropna(subset=["protein_entry", "ratio"]))
-
+    values, weight = pooled_hit_ratios(peptide_hits, fragment_hits, rules)
+    ratios = materialize(values.select(*POOL, "replicate", "ratio", "copies"))
     proteins = group_by(ratios, *POOL)
-    medians = proteins.refine(ratios, "replicate").aggregate(ratios, value=median("ratio", "weight"))
+    medians = proteins.refine(ratios, "replicate").aggregate(ratios, value=median("ratio", weight))
     medians, proteins = proteins.recount(medians)
     side_by_side = (
         F.max(F.when(F.col("place") == place, F.col("value"))).alias(f"{name}_median")

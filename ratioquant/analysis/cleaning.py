@@ -87,11 +87,12 @@ def pairing_yield(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:
 def match_type_table(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:
     """Pairs, samples and median ratio for each combination of heavy and light match type."""
     types = ("match_type_heavy", "match_type_light")
-    ratios = materialize(weighted_ratios(hits, rules).select(*types, "sample", "pair_ratio", "pairs"))
+    ratios, weight = weighted_ratios(hits, rules)
+    ratios = materialize(ratios.select(*types, "sample", "pair_ratio", "copies"))
     cells = group_by(ratios, *types).aggregate(
-        ratios, pairs=F.sum("pairs"), samples=F.count_distinct("sample"), median_ratio=median("pair_ratio", "pairs")
+        ratios, pairs=F.sum("copies"), samples=F.count_distinct("sample"), median_ratio=median("pair_ratio", weight)
     )
-    share = F.col("pairs") / ratios.agg(F.sum("pairs")).scalar()
+    share = F.col("pairs") / ratios.agg(F.sum("copies")).scalar()
     return cells.select(
         *types, match_ok(rules).alias("match_ok"), "pairs", "samples", share.alias("share"), "median_ratio"
     )

@@ -37,19 +37,22 @@ _ARM = (*STUDY_PROTEIN, "arm")
 _COMPONENTS = ("sample_variance", "replicate_variance", "peptide_variance", "error_variance")
 
 
-def estimate_changes(values: DataFrame, sample_sheet: DataFrame) -> DataFrame:
+def estimate_changes(values: DataFrame, sample_sheet: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per study and protein seen in both arms, from pooled observations that have a replicate.
 
     ``effect`` is the log2 change of treated over control, after label swaps are undone and each
     sample's mixing error is removed. It is tested on ``n_treated + n_control - 2`` degrees of freedom,
     so three samples are needed. The four variances tell where the protein's scatter arises.
+    ``weight`` may name a column that tells how many equal observations a row stands for.
     """
     compared = sample_sheet.where(F.col("study").isNotNull() & arm().isin(TREATED, CONTROL))
-    log_ratio = unswapped_log("ratio")
+    log_ratio, copies = unswapped_log("ratio"), F.col(weight) if weight else F.lit(1)
+    level = F.sum(copies * log_ratio) / F.sum(copies)
+    scatter = F.sum(copies * log_ratio * log_ratio) / F.sum(copies) - level * level
     peptides = materialize(
         with_design(values.where(F.col("ratio") > 0), compared.withColumn("arm", arm()), "inner")
         .groupBy(*_ARM, "sample", "replicate", "peptide_seq")
-        .agg(F.count("*").alias("num_obs"), F.avg(log_ratio).alias("level"), F.var_pop(log_ratio).alias("scatter"))
+        .agg(F.sum(copies).alias("num_obs"), level.alias("level"), scatter.alias("scatter"))
     )
     proteins = group_by(peptides, *STUDY_PROTEIN)
     count = F.col("num_obs")

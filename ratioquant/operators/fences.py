@@ -2,6 +2,7 @@
 
 The functions work on any grouping of any table. The value column must be null where it is not
 finite. ``std`` is the sample deviation, whereas ``cv`` is the population deviation over the mean.
+Where a ``weight`` column is named, each row stands for that many equal values.
 """
 
 import operator
@@ -12,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import FenceRule
-from ratioquant.functions.numeric import ColumnOrName, as_column, coefficient_of_variation, holds, is_finite
+from ratioquant.functions.numeric import (
+    ColumnOrName,
+    as_column,
+    coefficient_of_variation,
+    holds,
+    is_finite,
+    total,
+    varies,
+)
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.measures import Measure, median, quartiles
 from ratioquant.schema import STATISTICS, SUMMARY, require_columns
@@ -29,6 +38,21 @@ def summary_measures(value: ColumnOrName) -> dict[str, Measure]:
     }
 
 
+def _weighted_summary_measures(value: Column, weight: str, center: Column) -> dict[str, Measure]:
+    """Sums are taken around a ``center`` close to the values, so that the variance loses no precision."""
+    copies, offset = F.when(value.isNotNull(), F.col(weight)), value - center
+    mean = F.sum(copies * value) / F.sum(copies)
+    squares = F.sum(copies * offset * offset) - F.sum(copies * offset) ** 2 / F.sum(copies)
+    squares = F.when(varies(value) & (squares > 0), squares).otherwise(0.0)
+    return {
+        "median": median(value, weight),
+        "mean": mean,
+        "std": F.sqrt(F.try_divide(squares, F.sum(copies) - 1)),
+        "cv": F.try_divide(F.sqrt(squares / F.sum(copies)), mean),
+        "num_obs": total(copies),
+    }
+
+
 def fences(q1: Column, q3: Column, iqr_factor: float) -> tuple[Column, Column]:
     """The lowest and the highest acceptable value."""
     margin = iqr_factor * (q3 - q1)
@@ -45,6 +69,17 @@ def _pool_measures(value: str) -> dict[str, Measure]:
     }
 
 
+def _attach_weighted_pool_measures(rows: DataFrame, pools: Groups, value: str, weight: str) -> DataFrame:
+    copies, count = F.when(F.col(value).isNotNull(), F.col(weight)).otherwise(0), F.col("_count")
+    sums = {"_count": F.sum(copies), "_sum": F.sum(copies * F.col(value))}
+    rows = pools.attach(rows, _quartiles=quartiles(value, weight), **sums)
+    rows = rows.withColumn("_mean", F.try_divide("_sum", count))
+    rows = pools.attach(rows, _squares=F.sum(copies * (F.col(value) - F.col("_mean")) ** 2))
+    freedom = {"_std": count - 1, "_population_std": count}
+    deviations = {name: F.sqrt(F.try_divide("_squares", divisor)) for name, divisor in freedom.items()}
+    return rows.withColumns(deviations).drop("_sum", "_squares")
+
+
 def _statistics(rule: FenceRule) -> dict[str, Column]:
     q1, middle, q3 = (F.col("_quartiles")[index] for index in range(3))
     lower, upper = fences(q1, q3, rule.iqr_factor)
@@ -91,34 +126,37 @@ def pool_statistics(rows: DataFrame, pools: Groups, rule: FenceRule = FenceRule(
     return pools.aggregate(rows, **_pool_measures(value)).select(*pools.keys, *statistics)
 
 
-def score(rows: DataFrame, pools: Groups, rule: FenceRule = FenceRule(), value: str = "ratio") -> DataFrame:
+def score(
+    rows: DataFrame, pools: Groups, rule: FenceRule = FenceRule(), value: str = "ratio", weight: str | None = None
+) -> DataFrame:
     """Every row with the ten statistics of its pool and ``passed``, which is 1 or 0.
 
     A row with a null key belongs to no pool: its statistics are null and it fails.
     """
     measures = _pool_measures(value)
     in_pool = _has_keys(pools.keys)
+    measured = _attach_weighted_pool_measures(rows, pools, value, weight) if weight else pools.attach(rows, **measures)
     return (
-        pools.attach(rows, **measures)
-        .withColumns({name: F.when(in_pool, column) for name, column in _statistics(rule).items()})
+        measured.withColumns({name: F.when(in_pool, column) for name, column in _statistics(rule).items()})
         .drop(*measures)
         .withColumn("passed", survives(rule, value).cast("int"))
     )
 
 
 def summarize(
-    rows: DataFrame, pools: Groups, rule: FenceRule = FenceRule(), value: str = "ratio", **further: Measure
+    rows: DataFrame, pools: Groups, rule: FenceRule = FenceRule(), weight: str | None = None, **further: Measure
 ) -> DataFrame:
-    """One row per pool: the summary of its survivors, and as ``pool_*`` its statistics before filtering.
+    """One row per pool: the summary of its surviving ratios, and as ``pool_*`` its statistics before filtering.
 
     The filter is applied once. A pool without survivors has ``num_obs`` 0. ``further`` measures are
     taken over the pool's scored rows.
     """
-    survivor = F.when(has_passed(), F.col(value))
+    survivor = F.when(has_passed(), F.col("ratio"))
+    after = _weighted_summary_measures(survivor, weight, F.col("median")) if weight else summary_measures(survivor)
     before = {f"pool_{name}": F.first(name) for name in STATISTICS}
 
     def compute(part: DataFrame, groups: Groups) -> DataFrame:
-        return groups.aggregate(score(part, groups, rule, value), **summary_measures(survivor), **before, **further)
+        return groups.aggregate(score(part, groups, rule, weight=weight), **after, **before, **further)
 
     return pools.apply(rows, compute)
 

@@ -38,8 +38,8 @@ def median(value: ColumnOrName, weight: ColumnOrName | None = None) -> Quantile:
     return Quantile(value, 0.5, weight)
 
 
-def quartiles(value: ColumnOrName) -> Quantile:
-    return Quantile(value, (0.25, 0.5, 0.75))
+def quartiles(value: ColumnOrName, weight: ColumnOrName | None = None) -> Quantile:
+    return Quantile(value, (0.25, 0.5, 0.75), weight)
 
 
 Measure = Column | Quantile

@@ -15,7 +15,7 @@ from ratioquant.operators.groups import LargeGroups, list_large_groups
 from ratioquant.operators.joins import join_matching_nulls
 from ratioquant.operators.quality import HEAVY, LIGHT, clean_fragments
 from ratioquant.schema import ION
-from ratioquant.session import max_group_rows
+from ratioquant.session import materialize, max_group_rows
 
 _TILE = ("_heavy_slice", "_light_slice")
 
@@ -114,24 +114,28 @@ def compatible_pairs(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame
     return pair_compatible(clean_fragments(hits, rules), rules)
 
 
-def weighted_ratios(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:
-    """The ratios of all pairs, compatible or not, where a row stands for ``pairs`` equal ones.
+def weighted_ratios(hits: DataFrame, rules: HitRules = HitRules()) -> tuple[DataFrame, str | None]:
+    """The ratios of all pairs, compatible or not, where a row stands for ``copies`` equal ones.
 
     This is for results that need only the distribution of ratios. Repeated lines of a crowded ion
-    are collapsed before pairing, so that copies do not multiply the work.
+    are collapsed before pairing, so that they do not multiply the work. The second value is the
+    column to weigh by, or None if every row stands for one pair and cheaper methods will do.
     """
     alike = (*ION, "channel", "match_type", "intensity")
     lines = clean_fragments(hits, rules).select(*alike, "source_row", F.lit(1).cast("long").alias("copies"))
-    crowded = _crowded_ions(lines, ION)
+    crowded, weight = _crowded_ions(lines, ION), None
     if crowded is not None:
         ordinary, repeated = crowded.split(_hashed(lines, ION))
-        collapsed = repeated.groupBy(*alike).agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
+        collapsed = materialize(
+            repeated.groupBy(*alike).agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
+        )
         lines = ordinary.drop("_ion").unionByName(collapsed)
-        crowded = _crowded_ions(collapsed, ION)
-    return _join_channels(lines, crowded, "inner", ION).select(
+        crowded, weight = _crowded_ions(collapsed, ION), "copies"
+    ratios = _join_channels(lines, crowded, "inner", ION).select(
         *ION,
         "match_type_heavy",
         "match_type_light",
         light_heavy_ratio().alias("pair_ratio"),
-        (F.col("copies_heavy") * F.col("copies_light")).alias("pairs"),
+        (F.col("copies_heavy") * F.col("copies_light")).alias("copies"),
     )
+    return ratios, weight

@@ -7,7 +7,7 @@ from ratioquant.config import FenceRule, HitRules
 from ratioquant.operators import fences
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.observations import pooled, source_order
-from ratioquant.operators.pairing import compatible_pairs
+from ratioquant.operators.pairing import match_ok, weighted_ratios
 from ratioquant.operators.quality import clean_peptides
 from ratioquant.schema import ANNOTATION, POOL, SUMMARY
 from ratioquant.session import materialize
@@ -31,10 +31,22 @@ def annotate(proteins: DataFrame, peptides: DataFrame) -> DataFrame:
     return proteins.join(first_annotations(peptides), list(POOL), "left")
 
 
-def filtered_ratios(values: DataFrame, rule: FenceRule = FenceRule(), pools: Groups | None = None) -> DataFrame:
+def filtered_ratios(
+    values: DataFrame, rule: FenceRule = FenceRule(), pools: Groups | None = None, weight: str | None = None
+) -> DataFrame:
     """The summary of the survivors of each reportable protein, from pooled observations."""
+    summaries = fences.summarize(values, pools or group_by(values, *POOL), rule, weight)
     reportable = (F.col("num_obs") > 0) & (F.col("pool_num_obs") >= rule.min_report_obs)
-    return fences.summarize(values, pools or group_by(values, *POOL), rule).where(reportable).select(*POOL, *SUMMARY)
+    return summaries.where(reportable).select(*POOL, *SUMMARY)
+
+
+def pooled_hit_ratios(
+    peptide_hits: DataFrame, fragment_hits: DataFrame, rules: HitRules = HitRules()
+) -> tuple[DataFrame, str | None]:
+    """The pooled observations of search hits with their ``copies``; see ``pairing.weighted_ratios``."""
+    peptides = clean_peptides(peptide_hits, rules).withColumn("copies", F.lit(1))
+    pairs, weight = weighted_ratios(fragment_hits, rules)
+    return pooled(peptides, pairs.where(match_ok(rules))), weight
 
 
 def quantify_hits(
@@ -45,6 +57,6 @@ def quantify_hits(
     Only a pool's key and its ratios leave the pairing join, which makes this the cheap way to the
     table when the observations themselves are not wanted.
     """
-    peptides = clean_peptides(peptide_hits, rules)
-    values = materialize(pooled(peptides, compatible_pairs(fragment_hits, rules)).select(*POOL, "ratio"))
-    return annotate(filtered_ratios(values, rule), peptides).select(*PROTEIN_COLUMNS)
+    values, weight = pooled_hit_ratios(peptide_hits, fragment_hits, rules)
+    ratios = filtered_ratios(materialize(values.select(*POOL, "ratio", "copies")), rule, weight=weight)
+    return annotate(ratios, clean_peptides(peptide_hits, rules)).select(*PROTEIN_COLUMNS)

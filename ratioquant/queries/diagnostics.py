@@ -222,8 +222,8 @@ def fence_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FENCE_PARAMETER_SWEEP_SQL = f"""
-WITH settings AS (SELECT iqr_factor, unnest([3, 5, 10]) AS min_obs
-FROM unnest([0.1, 0.2, 0.5, 1.5]::DOUBLE[]) t(iqr_factor)),
+WITH settings AS (
+    SELECT iqr_factor, unnest([3, 5, 10]) AS min_obs FROM unnest([0.1, 0.2, 0.5, 1.5]::DOUBLE[]) t(iqr_factor)),
 kept AS (
     SELECT iqr_factor, min_obs, count(*) AS survivors, stddev_pop(ratio) / nullif(avg(ratio), 0) AS survivor_cv
     FROM ({SCORED_VALUES_SQL}) JOIN settings ON num_obs = 2 AND cv <= 0.2
@@ -273,8 +273,8 @@ def precursor_fragment_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRECURSOR_FRAGMENT_AGREEMENT_SQL = f"""
-SELECT * EXCLUDE (fits) REPLACE (CASE WHEN fits THEN correlation END AS correlation, CASE
-    WHEN fits THEN slope END AS slope)
+SELECT * EXCLUDE (fits)
+    REPLACE (CASE WHEN fits THEN correlation END AS correlation, CASE WHEN fits THEN slope END AS slope)
 FROM (
     SELECT sample, count(f - p) AS both_kinds, count(*) - count(f) AS peptide_only,
         count(*) - count(p) AS fragment_only,

@@ -95,8 +95,8 @@ WITH RECURSIVE bisection AS (
     FROM ({VALUES_SQL}) WHERE ratio > 0 GROUP BY sample, protein_entry HAVING count(*) >= 2
     UNION ALL
     SELECT sample, protein_entry, logs, scale, level + stride * sign(list_sum(
-        list_transform(logs, lambda x: greatest(least(x - level, 1.345 * scale), -1.345 * scale)))), stride / 2,
-            step + 1
+        list_transform(logs, lambda x: greatest(least(x - level, 1.345 * scale), -1.345 * scale)))),
+        stride / 2, step + 1
     FROM bisection WHERE step < 50)
 SELECT sample, protein_entry, len(logs) AS num_obs, scale, pow(2, level) AS robust_ratio FROM bisection
 WHERE step = 50"""

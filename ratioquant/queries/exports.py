@@ -81,8 +81,8 @@ headed AS (
     FROM decoded)
 SELECT file_path, sample, kind, replicate, lines, header,
     list_sort(list_filter(required, lambda n: NOT list_contains(header, n))) AS missing_columns,
-    list_sort(list_distinct(list_filter(header, lambda n: n <> ''
-        AND NOT list_contains(required, n)))) AS other_columns,
+    list_sort(list_distinct(list_filter(header, lambda n: n <> '' AND NOT list_contains(required, n))))
+        AS other_columns,
     CASE WHEN octet_length(file_bytes) = 0 THEN 'empty'
         WHEN len(missing_columns) > 0 THEN 'missing_columns' ELSE 'ok' END AS status
 FROM headed"""

@@ -17,8 +17,8 @@ def decoy_q_values(spark: SparkSession, folder: str) -> DataFrame:
 
 DECOY_Q_VALUES_SQL = f"""
 SELECT source_row, sample, score, is_decoy, min(rate) OVER (ORDER BY score) AS q_value FROM (
-    SELECT *, least(count(*) FILTER (is_decoy) OVER better / nullif(count(*) FILTER (NOT is_decoy) OVER better, 0),
-        1) AS rate
+    SELECT *, least(1,
+        count(*) FILTER (is_decoy) OVER better / nullif(count(*) FILTER (NOT is_decoy) OVER better, 0)) AS rate
     FROM (SELECT *, NOT ({NOT_DECOY_SQL}) AS is_decoy FROM peptide_hits WHERE isfinite(score))
     WINDOW better AS (ORDER BY score DESC))"""
 

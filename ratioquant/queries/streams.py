@@ -52,8 +52,8 @@ SELECT sample, count(*) FILTER (kind = 'peptide') AS peptide_files,
     count(*) FILTER (kind = 'fragment') AS fragment_files,
     peptide_files >= 3 AND fragment_files >= 3 AS ready, min(modified_at) AS first_at,
     CASE WHEN ready THEN max(modified_at) FILTER (arrival = 3) END AS ready_at
-FROM (SELECT *, row_number() OVER (PARTITION BY sample, kind ORDER BY modified_at) AS arrival
-FROM ({NAMED_EXPORTS_SQL}))
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sample, kind ORDER BY modified_at) AS arrival FROM ({NAMED_EXPORTS_SQL}))
 GROUP BY sample"""
 
 

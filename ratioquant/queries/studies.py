@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratioquant.analysis import mixed_model, studies
 from ratioquant.learning import imputation, profiles
-from ratioquant.operators.observations import pooled
-from ratioquant.operators.pairing import compatible_pairs
-from ratioquant.operators.proteins import quantify_hits
-from ratioquant.operators.quality import clean_peptides
+from ratioquant.operators.proteins import pooled_hit_ratios, quantify_hits
 from ratioquant.queries.inputs import FILTERED_RATIOS_SQL, hit_tables, merged_values
 from ratioquant.queries.quantification import QUANTIFY_PROJECT_SQL
 from ratioquant.session import scratch_folder
@@ -68,9 +65,8 @@ def differential_proteins(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_model_protein_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Treatment effects from all ratios, allowing for their nesting in peptides, replicates and samples."""
-    peptide_hits, fragment_hits = hit_tables(spark, folder)
-    values = pooled(clean_peptides(peptide_hits), compatible_pairs(fragment_hits))
-    return mixed_model.estimate_changes(values, read_table(spark, folder, "sample_sheet"))
+    values, weight = pooled_hit_ratios(*hit_tables(spark, folder))
+    return mixed_model.estimate_changes(values, read_table(spark, folder, "sample_sheet"), weight)
 
 
 def label_swap_consistency(spark: SparkSession, folder: str) -> DataFrame:

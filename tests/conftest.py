@@ -29,7 +29,11 @@ def spark() -> Iterator[SparkSession]:
             # Thousands of short queries repay neither large memory pages nor the optimizing compiler.
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+                " -Djdk.lang.Process.launchMechanism=vfork"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

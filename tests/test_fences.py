@@ -12,6 +12,7 @@ from ratioquant.operators.proteins import filtered_ratios
 from ratioquant.schema import POOL, SUMMARY, InputError
 from ratioquant.sources.tables import local_table
 from tests.builders import INF, NAN, keyed, ratio_rows, table, values
+from tests.comparison import assert_same_rows
 
 # Ratios, then q1, q3, lower, upper, std and cv, then the survivors.
 CASES = {
@@ -63,6 +64,13 @@ def test_survivors_are_summarised_once(spark, any_group_size):
         assert tuple(found[protein][name] for name in SUMMARY) == pytest.approx(summary, abs=1e-6), protein
 
 
+def test_a_weighted_row_counts_like_its_copies(spark, any_group_size):
+    rows = values(spark, ratio_rows(RATIOS | {"TWINS": [3, 3], "MANY": [0.1] * 7 + [0.2] * 4 + [0.3, 0.4, 9]}))
+    collapsed = rows.groupBy(*POOL, "ratio").count()
+    weighted = fences.summarize(collapsed, group_by(collapsed, *POOL), weight="count")
+    assert_same_rows(weighted, fences.summarize(rows, SmallGroups(POOL)), 1e-12)
+
+
 def test_rows_without_a_protein_or_ratio_stay_and_fail(spark, any_group_size):
     pools = {None: [2, 2, 2, 2], "GAPS": [1, 1, NAN, INF, None], "EMPTY": [None]}
     rows = combine(table(spark, "merged_peptides"), table(spark, "merged_pairs", ratio_rows(pools)))

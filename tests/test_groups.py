@@ -69,6 +69,13 @@ def test_quantiles_equal_those_of_numpy(rows, pools, groups):
         assert found[key].spread == pytest.approx(np.nanquantile(pool, at).tolist(), rel=1e-10)
 
 
+def test_quantiles_stay_exact_over_many_sorted_partitions(spark):
+    count = 1_000_003
+    ordered = spark.range(count, numPartitions=200).select(F.lit("one").alias("key"), F.col("id").alias("value"))
+    found = group_by(ordered, "key").aggregate(ordered, spread=quartiles("value")).first()
+    assert found.spread == [(count - 1) * share for share in (0.25, 0.5, 0.75)]
+
+
 def test_weights_count_as_repeated_rows(rows, groups):
     weighted = rows.withColumn("copies", F.pmod("id", F.lit(3)) + 1)
     repeated = weighted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratioquant import HitRules
 from ratioquant.analysis.cleaning import match_type_table, pairing_yield
 from ratioquant.operators import pairing, quality
+from ratioquant.operators.proteins import quantify_hits
 from ratioquant.schema import InputError
 from ratioquant.session import MAX_GROUP_ROWS
 from tests.builders import INF, NAN, column, heavy, light, settings, table
@@ -101,3 +102,5 @@ def test_copies_are_counted_without_building_their_pairs(spark):
     assert pairing_yield(hits).first().compatible_pairs == 3 * 10**10
     crosstab = match_type_table(hits).first()
     assert (crosstab.pairs, crosstab.median_ratio) == (3 * 10**10, 5)
+    protein = quantify_hits(table(spark, "peptide_hits", [{"ratio": 99.0}]), hits).first()
+    assert (protein.num_obs, protein.median, protein.mean) == (3 * 10**10, 5, pytest.approx(14 / 3))
