@@ -154,7 +154,10 @@ def gain_from_fragments(observations: DataFrame, rule: FenceRule = FenceRule())
 
 
 def rank_rejected_ions(values: DataFrame, rule: FenceRule = FenceRule()) -> DataFrame:
-    """How often the fences reject each fragment ion over all samples, ranked within its peptide."""
+    """How often the fences reject each fragment ion over all samples, ranked within its peptide.
+
+    Ranking comes after counting, when a peptide has shrunk to one row for each of its few ions.
+    """
     tested = _scored(values, rule).where(is_fragment() & (F.col("num_obs") >= rule.min_obs))
     ions = (
         tested.dropna(subset=["peptide_seq", "fragment_str"])

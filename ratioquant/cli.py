@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratioquant.config import ExportNaming, FenceRule, HitRules
@@ -162,6 +163,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"error: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
+        return 1
     store = Store(spark, arguments.output)
     print(store.latest() if store.commits() else "nothing to do")
     return 0

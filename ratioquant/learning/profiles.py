@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 
 from ratioquant.operators.groups import join_dimension
 from ratioquant.schema import InputError
-from ratioquant.session import materialize
+from ratioquant.session import materialize, task_count
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import local_table, write_records, write_table
 
 MAX_PROTEINS = 500_000
 
-_CELLS_PER_PARTITION = 1_000_000
+_MIN_CELLS_PER_TASK = 5000
 _KMEANS_ATTEMPTS = 10
 _SPARE_AXES = 13
 _AXIS_TOLERANCE = 1e-5
@@ -40,16 +40,17 @@ class Profiles:
 
     @classmethod
     def of(cls, normalized: DataFrame) -> "Profiles":
-        """The layout of ``vectors`` depends on the data alone, so that seeded methods repeat their results."""
+        """``vectors`` is laid out independently of the input's order, so that seeded methods repeat their results."""
         cells = materialize(normalized.select("sample", "protein_entry", "centered"))
         counts = cells.groupBy("protein_entry").count().take(MAX_PROTEINS + 1)
         if len(counts) > MAX_PROTEINS:
             raise InputError(f"more than {MAX_PROTEINS} distinct proteins; group them before comparing profiles")
         proteins = sorted(protein for protein, _ in counts)
         numbers = local_table(cells.sparkSession, list(enumerate(proteins)), "index int, protein_entry string")
+        tasks = min(sum(count for _, count in counts) // _MIN_CELLS_PER_TASK + 1, task_count(cells.sparkSession))
         vectors = (
             join_dimension(cells, numbers, ["protein_entry"], "inner")
-            .repartition(sum(count for _, count in counts) // _CELLS_PER_PARTITION + 1, "sample")
+            .repartition(tasks, "sample")
             .groupBy("sample")
             .agg(F.sort_array(F.collect_list(F.struct("index", "centered"))).alias("cells"))
             .select("sample", F.col("cells.index").alias("indices"), F.col("cells.centered").alias("values"))

@@ -94,6 +94,8 @@ class ExportFolder:
 
     def write_problems(self, folder: str) -> None:
         """Write the problems below ``folder/problems``, and warn of each kind that occurs."""
+        if self.manifest.isEmpty():
+            logger.warning("no file is named like an export; check the prefix and suffixes: %s", self._naming)
 
         def write(name: str, table: DataFrame) -> None:
             path = f"{folder}/problems/{name}"

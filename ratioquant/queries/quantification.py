@@ -31,7 +31,18 @@ from ratioquant.queries.inputs import (
     scored_sql,
     survivors_summary_sql,
 )
-from ratioquant.schema import ANNOTATION, FRAGMENT, ION, KINDS, POOL, REQUIRED_COLUMNS, RUN, STATISTICS
+from ratioquant.schema import (
+    ANNOTATION,
+    FRAGMENT,
+    ION,
+    KINDS,
+    OPTIONAL_COLUMNS,
+    PEPTIDE,
+    POOL,
+    REQUIRED_COLUMNS,
+    RUN,
+    STATISTICS,
+)
 from ratioquant.session import scratch_folder
 from ratioquant.sources.merged import read_merged
 from ratioquant.sources.tables import read_table, read_tables
@@ -40,7 +51,8 @@ from ratioquant.sources.tables import read_table, read_tables
 def preprocess_peptides(spark: SparkSession, folder: str) -> DataFrame:
     """The peptide hits of all replicates that carry a usable precursor ratio."""
     peptides = preprocess.merge_peptides(read_table(spark, folder, "peptide_hits"), scratch_folder(spark))
-    return peptides.drop("acquired_at", "loaded_at")
+    measured = ("modification", "match_type", "score", "charge", "retention_sec", "drift_bin")
+    return peptides.select("source_row", *RUN, *REQUIRED_COLUMNS[PEPTIDE], *OPTIONAL_COLUMNS[PEPTIDE], *measured)
 
 
 PREPROCESS_PEPTIDES_SQL = f"SELECT * EXCLUDE (acquired_at, loaded_at) FROM ({CLEAN_PEPTIDES_SQL})"

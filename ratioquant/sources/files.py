@@ -14,6 +14,7 @@ from ratioquant.schema import CSV_HEADERS, RESERVED_NAMES
 from ratioquant.session import hadoop_path, task_count
 from ratioquant.sources.tables import local_table
 
+_USUAL_HEADER_BYTES = 8192
 _LINES_PER_BLOCK = 5000
 _MAX_EXTRA_COLUMNS = 200
 
@@ -65,8 +66,10 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_names(charset: str) -> Column:
-    """The fields of a file's first line."""
-    return split_fields(split_lines(F.decode("file_bytes", charset), 2)[0])
+    """The fields of a file's first line. The rest is decoded only if that line is unusually long."""
+    line_end = F.instr(F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), "ISO-8859-1"), "\n")
+    start = F.when(line_end > 0, F.substring("file_bytes", F.lit(1), line_end)).otherwise(F.col("file_bytes"))
+    return split_fields(split_lines(F.decode(start, charset), 2)[0])
 
 
 def split_records(files: DataFrame, charset: str, spread: bool = True) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratioquant.functions.numeric import as_column
-from ratioquant.operators.groups import group_by
 from ratioquant.operators.ordered import Order
 from ratioquant.schema import CSV_HEADERS
 
@@ -24,6 +23,10 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# On a local disk, Hadoop would put a hidden checksum beside each CSV file. That doubles the files to
+# create, and makes a file unreadable once someone has edited it. Other storage ignores these options.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 # An empty Parquet table beside the samples declares the columns and their types, which CSV cannot.
 _SCHEMA = "_schema/columns"
 
@@ -43,7 +46,8 @@ def write_arranged(
     if file_format == "parquet":
         ordered.write.partitionBy("sample").parquet(path)
     else:
-        _as_csv_columns(ordered).write.partitionBy("sample").options(**_CSV_OPTIONS, emptyValue="").csv(path)
+        writer = _as_csv_columns(ordered).write.options(**_CSV_OPTIONS, **_NO_CHECKSUM_FILES, emptyValue="")
+        writer.partitionBy("sample").csv(path)
     ordered.limit(0).write.parquet(f"{path}/{_SCHEMA}")
 
 
@@ -53,11 +57,6 @@ def _as_csv_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(CSV_HEADERS.get(column, column) for column in rows.columns))
 
 
-def write_by_sample(rows: DataFrame, path: str, order: Order, file_format: str = "csv") -> None:
-    """Arrange rows by sample and write them as ``write_arranged`` does."""
-    write_arranged(group_by(rows, "sample").arrange(rows, order), path, order, file_format)
-
-
 def read_by_sample(
     spark: SparkSession, path: str, file_format: str = "csv", parent_key: str | None = None
 ) -> DataFrame:

@@ -79,6 +79,8 @@ def test_a_named_query_and_a_fenced_table_are_stored(spark, run, small_tables, t
 def test_faulty_input_ends_with_a_message(project, tmp_path, capsys):
     assert main(["validate", str(project), str(tmp_path / "report"), "--prefix", "EXP_", "--strict"]) == 1
     assert export_name("S 10", 1, PEPTIDE) in capsys.readouterr().err
+    assert main(["quantify", str(tmp_path / "nowhere"), str(tmp_path / "results")]) == 1
+    assert "nowhere does not exist" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         main(["filter", "in", "out", "--min-obs", "0"])
 

@@ -26,6 +26,12 @@ def one_sample(spark, *peptide_texts: str) -> ExportFolder:
     return ExportFolder(files(spark, {**texts, export_name("S1", 1, FRAGMENT): export_text(FRAGMENT, [])}), NAMING)
 
 
+def test_replicates_are_numbered_by_name_within_their_kind(spark, any_group_size):
+    names = {export_name("STD", 3 * place, kind): place for place in range(12, 0, -1) for kind in (PEPTIDE, FRAGMENT)}
+    numbered = exports.number_replicates(exports.find_exports(files(spark, dict.fromkeys(names, "")), NAMING))
+    assert dict(numbered.select("file_path", "replicate").collect()) == names
+
+
 def test_names_match_in_full_and_samples_by_equality(spark):
     real = [export_name("S1", 10, PEPTIDE), export_name("S1", 9, PEPTIDE), export_name("S10", 4, PEPTIDE)]
     strays = [f"old/{real[0]}", f"Copy of {real[0]}", f"{real[0]}.bak", f"{real[0]}\n", export_name("", 1, PEPTIDE)]
@@ -80,6 +86,13 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert column(records.where("record_no = 12001"), "protein_description") == [long_text]
 
 
+def test_a_very_long_header_is_read_whole(spark):
+    columns = [*(f"further column {number:04d}" for number in range(600)), *REQUIRED_COLUMNS[PEPTIDE]]
+    text = export_text(PEPTIDE, [{columns[0]: "first", columns[599]: "last"}], columns)
+    hit = one_sample(spark, text).hits()[0].first()
+    assert (hit.ratio, hit[columns[0]], json.loads(hit.other_fields)) == (1, "first", {columns[599]: "last"})
+
+
 def test_further_columns_are_never_lost(spark):
     header = f"{HEADER},lab.note,peptide.score,median,SAMPLE,lab.note,protein.Entry,empty"
     project = one_sample(spark, f"{header}\nP,A,D,Regular,1,2,first,7.5,m,s,second,other,NULL")

@@ -14,7 +14,6 @@ WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != ste
 
 # Between them, these take every path by which the library splits a group or avoids a broadcast.
 SKEW_SENSITIVE = [
-    "discover_exports",
     "filter_merged_samples",
     "proteins_unfiltered",
     "validate_loaded_hits",
@@ -69,5 +68,5 @@ def test_on_empty_tables(spark, empty_tables, name):
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
 def test_with_large_groups_and_no_broadcasts(spark, awkward_tables, name):
-    with settings(spark, {MAX_GROUP_ROWS: 5 if name == "discover_exports" else 20, MAX_BROADCAST_ROWS: 3}):
+    with settings(spark, {MAX_GROUP_ROWS: 20, MAX_BROADCAST_ROWS: 3}):
         check(spark, name, awkward_tables)

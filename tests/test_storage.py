@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratioquant.schema import FRAGMENT, PEPTIDE, InputError
-from ratioquant.session import CHECKPOINT_DIR, scratch_folder
+from ratioquant.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from ratioquant.sources.merged import FLAT_SUFFIXES, read_flat_merged, read_merged, write_merged
-from ratioquant.sources.sample_files import FILE_FORMATS, read_by_sample, write_by_sample
+from ratioquant.sources.sample_files import FILE_FORMATS, read_by_sample, write_arranged
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.sources.tables import local_table
 from tests.builders import INF, NAN, START, column, csv_records, file_rows, keyed, table
@@ -60,6 +61,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert second.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_value_returns_from_its_files(spark, tmp_path, file_format):
     rows = [{"protein_description": text, "match_type": text} for text in TEXTS]
@@ -67,7 +74,7 @@ def test_every_value_returns_from_its_files(spark, tmp_path, file_format):
     rows += [{"ratio": ratio} for ratio in (0.1 + 0.2, 5e-324, NAN, INF, -INF, None)]
     rows += [{"loaded_at": START + timedelta(microseconds=1), "protein_entry": None}]
     written = table(spark, "peptide_hits", rows).withColumn("lab.note", F.col("match_type"))
-    write_by_sample(written, f"{tmp_path}/hits", ["source_row"], file_format)
+    write_arranged(written, f"{tmp_path}/hits", ["source_row"], file_format)
     assert_same_rows(read_by_sample(spark, f"{tmp_path}/hits", file_format), written, tolerance=0)
 
 
