@@ -9,7 +9,7 @@ from tests.builders import settings
 
 
 def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run every query on awkward and empty tables")
+    parser.addoption("--exhaustive", action="store_true", help="also run the slow sweeps and variants")
 
 
 def pytest_collection_modifyitems(config, items):
@@ -26,14 +26,13 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Thousands of short queries repay neither large memory pages nor the optimizing compiler.
+            # These suit thousands of short queries that write small local files.
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
-                " -Djdk.lang.Process.launchMechanism=vfork"
-            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,10 +50,20 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(params=["whole", "split"])
+GROUP_LIMITS = {"whole": {}, "split": {MAX_GROUP_ROWS: 3}}
+
+
+@pytest.fixture(params=GROUP_LIMITS)
 def any_group_size(request, spark) -> Iterator[None]:
     """Run a test twice: with groups that fit a task, and with all of more than three rows counted as large."""
-    with settings(spark, {MAX_GROUP_ROWS: 3} if request.param == "split" else {}):
+    with settings(spark, GROUP_LIMITS[request.param]):
+        yield
+
+
+@pytest.fixture(params=["whole", pytest.param("split", marks=pytest.mark.exhaustive)])
+def split_if_exhaustive(request, spark) -> Iterator[None]:
+    """The same for methods of many steps, whose second run is slow."""
+    with settings(spark, GROUP_LIMITS[request.param]):
         yield
 
 

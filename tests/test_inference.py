@@ -30,7 +30,7 @@ def hits(spark, links):
     return table(spark, "peptide_hits", [*rows, *rows[:9], *ignored, {"protein_entry": None}, {"peptide_seq": None}])
 
 
-def test_groups_are_the_connected_components(hits, links, any_group_size):
+def test_groups_are_the_connected_components(hits, links, split_if_exhaustive):
     found = keyed(inference.group_proteins(hits), "protein_entry")
     assert found.keys() == {protein for protein, _ in links}
     owners = Counter(peptide for _, peptide in links)
@@ -43,7 +43,7 @@ def test_groups_are_the_connected_components(hits, links, any_group_size):
         assert row[1:] == (min(members), len(members), len(peptides), own)
 
 
-def test_choosing_at_once_equals_choosing_one_by_one(hits, links, any_group_size):
+def test_choosing_at_once_equals_choosing_one_by_one(hits, links, split_if_exhaustive):
     owners, remaining, expected = Counter(peptide for _, peptide in links), set(links), []
     while remaining:
         counts = Counter(protein for protein, _ in remaining)

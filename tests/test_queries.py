@@ -1,5 +1,8 @@
 """Every named query against its SQL: on the facility's tables, on awkward ones and on empty ones."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ratioquant.queries import steps
@@ -48,21 +51,39 @@ def check(spark, name: str, folder: str) -> int:
     return result.num_rows
 
 
+@pytest.fixture(scope="module")
+def sweep(spark) -> Iterator[Callable[[pytest.FixtureRequest, str], int]]:
+    """Small queries leave most cores idle, so a test's first case starts all its selected cases together."""
+    outcomes = {}
+
+    def checked_rows(request: pytest.FixtureRequest, folder: str) -> int:
+        if request.node not in outcomes:
+            for case in request.session.items:
+                if case.function is request.function:
+                    outcomes[case] = pool.submit(check, spark, case.callspec.params["name"], folder)
+        return outcomes[request.node].result()
+
+    pool = ThreadPoolExecutor(5)
+    yield checked_rows
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_on_facility_tables(spark, medium_tables, name):
-    assert check(spark, name, medium_tables) > 0
+def test_on_facility_tables(request, sweep, medium_tables, name):
+    assert sweep(request, medium_tables) > 0
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert check(spark, name, awkward_tables) > 0
+def test_on_awkward_tables(request, sweep, awkward_tables, name):
+    assert sweep(request, awkward_tables) > 0
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(request, sweep, empty_tables, name):
+    settings_swept = {"ppm_limit_sweep": 9, "fence_parameter_sweep": 12}
+    assert sweep(request, empty_tables) == settings_swept.get(name, 0)
 
 
 @pytest.mark.exhaustive

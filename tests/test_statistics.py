@@ -20,7 +20,7 @@ def generator() -> np.random.Generator:
     return np.random.default_rng(11)
 
 
-def test_repeated_trimming(spark, generator, any_group_size):
+def test_repeated_trimming(spark, generator, split_if_exhaustive):
     pools = {f"P{size}": generator.lognormal(size=size).tolist() for size in (2, 3, 4, 9, 20)}
     pools |= {"masked": [1, 1.1, 1.2, 1.3, 1.4, 2.5, 4, 90, -5], "flat": [2, 2, 2, 2], "too few": [1, 2, -1]}
     found = keyed(robust.trim_until_stable(values(spark, ratio_rows(pools) + UNUSABLE)), "protein_entry")
@@ -35,7 +35,7 @@ def test_repeated_trimming(spark, generator, any_group_size):
         assert (row.num_start, row.rounds, row.num_obs, row.median, row.mean) == pytest.approx(expected)
 
 
-def test_the_huber_location_balances_the_clipped_deviations(spark, generator, any_group_size):
+def test_the_huber_location_balances_the_clipped_deviations(spark, generator, split_if_exhaustive):
     pools = {f"P{size}": np.exp2(generator.standard_t(2, size)).tolist() for size in (2, 3, 4, 7, 50, 400)}
     pools |= {"ties": [1, 1, 2, 2, 4, 4, 900], "tight": [3, 3 + 1e-13, 3 + 2e-13, 80], "flat": [2, 2, 2, 64]}
     rows = ratio_rows(pools | {"one positive": [4, 0, -1]}) + UNUSABLE
@@ -50,7 +50,7 @@ def test_the_huber_location_balances_the_clipped_deviations(spark, generator, an
     assert found["flat"].robust_ratio == 2
 
 
-def test_the_polish_removes_the_bias_of_peptides(spark, any_group_size):
+def test_the_polish_removes_the_bias_of_peptides(spark, split_if_exhaustive):
     levels, biases = {"A": 1, "B": 2, "C": 8, "D": 0.5}, {"low": 0.5, "plain": 1, "high": 2}
     rows = [
         {"sample": sample, "peptide_seq": peptide, "ratio": (level * bias) ** (-1 if sample == "D" else 1)}
@@ -62,7 +62,7 @@ def test_the_polish_removes_the_bias_of_peptides(spark, any_group_size):
     assert dict(polished.select("sample", "polished_ratio").collect()) == pytest.approx(levels)
 
 
-def test_bootstrap_intervals_match_actual_resampling(spark, generator, any_group_size):
+def test_bootstrap_intervals_match_actual_resampling(spark, generator, split_if_exhaustive):
     pools = {f"P{size}": generator.lognormal(size=size) for size in (*range(3, 13), 25, 40, 301)}
     pools |= {"ties": np.array([-1.0, 0, 0, 2, 2, 2, 2, 9]), "flat": np.ones(4)}
     rows = ratio_rows({name: pool.tolist() for name, pool in pools.items()} | {"two": [1, 2]}) + UNUSABLE
@@ -82,7 +82,7 @@ def two_sided_p(t_value: float, degrees: float) -> float:
     return 1 - 2 * np.trapezoid(scale * (1 + grid**2 / degrees) ** (-(degrees + 1) / 2), grid)
 
 
-def test_welch_tests_and_their_adjustment(spark, generator, any_group_size):
+def test_welch_tests_and_their_adjustment(spark, generator, split_if_exhaustive):
     arms = {f"P{n}": (generator.normal(n / 3, 1, 2 + n % 4), generator.normal(0, 2, 5 - n % 3)) for n in range(9)}
     arms |= {"copy": arms["P8"], "one constant": ([0.1] * 3, [1.0, 2.0]), "equal": ([1.0, 3.0], [0.0, 4.0])}
     untestable = {"constant": ([0.1] * 3, [0.7] * 3), "thin": ([1.0], [1.0, 2.0])}
