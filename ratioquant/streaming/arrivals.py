@@ -31,17 +31,17 @@ class ExportIngest:
         return self._store.appended(name)
 
     def _load(self, files: DataFrame, folder: str) -> None:
-        checked = exports.check_headers(files.where(F.col("kind").isNotNull()))
+        status = F.when(F.col("kind").isNull(), "ignored").otherwise(F.col("status"))
+        checked = exports.check_headers(files).withColumn("status", status)
         records = exports.parse_records(checked.where(F.col("status") == exports.OK), ("sample", "injection")).persist()
         counts = records.groupBy("file_path").agg(
             F.count_if(F.col("reason").isNull()).alias("loaded_records"), F.count("reason").alias("bad_records")
         )
-        entry = ("file_path", "sample", "kind", "status")
-        ignored = files.where(F.col("kind").isNull()).withColumn("status", F.lit("ignored"))
+        entries = checked.select("file_path", "sample", "kind", "status")
         tables = {
             **{kind: exports.sound_records(records, kind) for kind in KINDS},
             "quarantine": exports.bad_records(records),
-            "ledger": checked.select(*entry).union(ignored.select(*entry)).join(counts, "file_path", "left").fillna(0),
+            "ledger": entries.join(counts, "file_path", "left").fillna(0),
         }
         try:
             for name, table in tables.items():
