@@ -81,3 +81,14 @@ def piece_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each piece of an integer array; 0 for an empty piece."""
     totals = np.cumulative_sum(values, include_initial=True)
     return np.diff(totals[offsets(lengths)])
+
+
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest one that the edges from ``left`` to ``right`` connect it with."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root

@@ -2,13 +2,13 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratioquant.operators.ordered import top_per_group
-from ratioquant.session import materialize, max_group_rows, task_count
+from ratioquant.session import materialize, max_broadcast_rows, max_group_rows, task_count
 
 # Lanes land in partitions by hash, so they are cut small enough for several to share one.
 _LANES_PER_TASK = 8
@@ -66,6 +66,33 @@ def with_offsets(rows: DataFrame, key: str, ties: Column, largest_group: int, to
     )
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
+    """Give every row totals of its group, each a sum, minimum or maximum and its argument. ``rows`` is read twice.
+
+    Groups are salted by ``spread_by`` throughout, so only one partial result per task ever meets the others.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    partial = salted.groupBy(*keys, "salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    complete = partial.withColumns({name: total(F.col(name)).over(group) for name, (total, _) in totals.items()})
+    return salted.join(complete, [*keys, "salt"]).drop("salt")
+
+
+def select_by_id(docs: DataFrame, listed: DataFrame, how: str = "semi") -> DataFrame:
+    """The documents whose ``doc_id`` is listed or, with ``anti``, is not. A short list moves no text."""
+    ids = materialize(listed.select("doc_id").distinct())
+    if ids.count() <= max_broadcast_rows(docs.sparkSession):
+        ids = F.broadcast(ids)
+    return docs.select(whole_row()).join(ids, F.col("row.doc_id") == F.col("doc_id"), how).select("row.*")
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is not evaluated again for each element of an array that ``use`` visits."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def interval_cells(intervals: DataFrame, extent: int) -> DataFrame:
     """Disjoint intervals ``[low, high)`` below ``extent``, listed under each cell that they touch.
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratioquant.llm.characters import WHITE_SPACE, WORD
-from ratioquant.llm.frames import interval_cells, locate, one_row_per_id, sum_before, whole_row, with_offsets
+from ratioquant.llm.frames import (
+    computed_once,
+    interval_cells,
+    locate,
+    one_row_per_id,
+    sum_before,
+    whole_row,
+    with_offsets,
+)
 from ratioquant.operators.groups import join_dimension
 from ratioquant.operators.joins import join_matching_nulls
 from ratioquant.session import materialize
@@ -240,13 +248,13 @@ def _one_row_each(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _with_texts(pieces: Column, words: Column, separator: str) -> Column:
-    """Give each piece its ``text``. Passing ``words`` through an array has it computed once, not per piece."""
+    """Give each piece of a document its ``text``."""
 
     def cut(listed: Column, piece: Column) -> Column:
         own = F.slice(listed, (piece["first"] + 1).cast("int"), piece["length"].cast("int"))
         return piece.withField("text", F.array_join(own, separator))
 
-    return F.transform(F.array(words), lambda listed: F.transform(pieces, lambda piece: cut(listed, piece)))[0]
+    return computed_once(words, lambda listed: F.transform(pieces, lambda piece: cut(listed, piece)))
 
 
 def _divide(whole: Column, part: Column) -> Column:
