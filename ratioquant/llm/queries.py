@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratioquant.llm import decontamination, language, mixing, quality, sharding, tokens
+from ratioquant.llm import chat, decontamination, jaccard, language, lines, mixing, neighbours, quality, sharding, tokens
 from ratioquant.llm.boosting import Forest
 from ratioquant.sources.tables import read_table, read_tables
 
@@ -20,6 +20,8 @@ WEIGHT_CYCLE = (3, 1, 2)
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 RECORD_HEADER_BYTES = 8
+CLOSE_COPIES = jaccard.Similarity(shingle_words=4, percent=85)
+QUERY_EVERY = 100
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -37,6 +39,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation that no longer one repeats, as a training text with the spans of its replies."""
+    return chat.format_chats(read_table(spark, folder, "conversations"))
+
+
+FORMATTED_CHATS_SQL = """
+WITH turns AS (
+    SELECT *, '<|im_start|>' || coalesce(role, 'unknown') || chr(10) AS header,
+        coalesce(text, '') || '<|im_end|>' || chr(10) AS body,
+        row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, sha256(text)) AS position
+    FROM (SELECT DISTINCT conv_id, turn, role, text FROM conversations)
+), placed AS (
+    SELECT *, (sum(length(header || body)) OVER (PARTITION BY conv_id ORDER BY position))::BIGINT AS stop FROM turns
+), whole AS (
+    SELECT conv_id, count(*) AS n_turns, list(to_json([role, text])::VARCHAR ORDER BY position) AS content,
+        string_agg(header || body, '' ORDER BY position) AS text,
+        list({'start': stop - length(body), 'end': stop} ORDER BY position) FILTER (role = 'assistant') AS spans
+    FROM placed GROUP BY conv_id
+)
+SELECT conv_id, 0 AS part, n_turns, count(*) OVER (PARTITION BY content) AS n_copies, text, coalesce(spans, []) AS spans
+FROM whole
+WHERE NOT EXISTS (FROM whole longer WHERE longer.n_turns > whole.n_turns AND longer.content[:whole.n_turns] = whole.content)
+QUALIFY conv_id = min(conv_id) OVER (PARTITION BY content)
+"""
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, with the size and checksum of its record. Rows are what is balanced."""
     records = read_table(spark, folder, "documents").select(
@@ -49,6 +77,43 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by ``QUERY_EVERY``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), count=10)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of close copies that every document belongs to, named after its first member."""
+    return jaccard.jaccard_join(read_table(spark, folder, "documents"), CLOSE_COPIES).components()
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_sort(list_distinct(
+        [array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, sign(len(words))))]
+    )) AS shingles
+    FROM worded
+), entries AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+    if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS representative
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def training_mix(docs: DataFrame) -> mixing.Mix:
     """The production mix, in which the sources take their weights from ``WEIGHT_CYCLE`` in order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
@@ -61,6 +126,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return training_mix(read_table(spark, folder, "documents")).usage()
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line resembles, and which lines those were."""
+    return lines.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> Forest:
     """The production classifier, which never sees the labels of one quarter of the documents."""
     return quality.learn_quality(docs, labels.where(~_in_fold(4, 2)))
