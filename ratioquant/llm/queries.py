@@ -10,7 +10,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratioquant.llm import chat, decontamination, jaccard, language, lines, mixing, neighbours, quality, sharding, tokens
+from ratioquant.llm import (
+    chat,
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    tokens,
+)
 from ratioquant.llm.boosting import Forest
 from ratioquant.sources.tables import read_table, read_tables
 
@@ -60,17 +71,18 @@ WITH turns AS (
 )
 SELECT conv_id, 0 AS part, n_turns, count(*) OVER (PARTITION BY content) AS n_copies, text, coalesce(spans, []) AS spans
 FROM whole
-WHERE NOT EXISTS (FROM whole longer WHERE longer.n_turns > whole.n_turns AND longer.content[:whole.n_turns] = whole.content)
+WHERE NOT EXISTS (
+    FROM whole longer WHERE longer.n_turns > whole.n_turns AND longer.content[:whole.n_turns] = whole.content)
 QUALIFY conv_id = min(conv_id) OVER (PARTITION BY content)
 """
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document, with the size and checksum of its record. Rows are what is balanced."""
+    """The shard and slot of every document, balanced by rows, with its size and checksum. Null text has no bytes."""
     records = read_table(spark, folder, "documents").select(
         "doc_id",
         (_text_bytes() + RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
     )
     return sharding.assign_shards(records, TRAINING_RING).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
