@@ -74,8 +74,9 @@ class Blocks:
         bands = materialize(chosen.groupBy("block").agg(_slices_for(F.sum("bytes")).alias("bands")))
         left = side(chosen, _own_slice("bands"), F.explode(_all_slices("slices")), True)
         right = side(self.members, F.explode(_all_slices("bands")), _own_slice("slices"), False)
-        tiles = left.unionByName(right).join(self.payloads, "node").repartition(task_count(spark), "block", "row", "column")
-        return tiles.groupBy("block", "row", "column").applyInArrow(on_sides, schema)
+        tile = ("block", "row", "column")
+        tiles = left.unionByName(right).join(self.payloads, "node").repartition(task_count(spark), *tile)
+        return tiles.groupBy(*tile).applyInArrow(on_sides, schema)
 
     def _within_slices(self, compare: Compare) -> DataFrame:
         described = self.members.select("block", "node", "bytes", "slices")

@@ -26,7 +26,7 @@ class Boosting:
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Row ``t`` of each array is tree ``t``. Node ``n`` has the children ``2n + 1`` and, above its threshold, ``2n + 2``."""
+    """Row ``t`` of each array is tree ``t``. Node ``n`` leads to ``2n + 1`` or, above its threshold, ``2n + 2``."""
 
     bias: float
     features: np.ndarray

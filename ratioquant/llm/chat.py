@@ -49,7 +49,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     prefixes = materialize(prefixes.select("conv_id", "position", "n_turns", *_HASHES))
     complete = F.col("position") == F.col("n_turns")
     whole = prefixes.where(complete).groupBy(*_HASHES)
-    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.max("n_turns").alias("n_turns"), F.count("*").alias("n_copies"))
+    first, length = F.min("conv_id").alias("conv_id"), F.max("n_turns").alias("n_turns")
+    distinct = whole.agg(first, length, F.count("*").alias("n_copies"))
     continued = prefixes.where(~complete).select(*_HASHES).distinct()
     return distinct.join(continued, list(_HASHES), "anti").drop(*_HASHES)
 
@@ -62,7 +63,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     beyond ``part_chars`` characters; these go into further parts, so that no row grows without bound.
     """
     maximal = materialize(maximal_conversations(turns))
-    header = F.concat(F.lit(template.before_role), F.coalesce("role", F.lit(template.missing_role)), F.lit(template.after_role))
+    role = F.coalesce("role", F.lit(template.missing_role))
+    header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
     body = F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text))
 
     def rendered(rows: DataFrame, groups: Groups) -> DataFrame:

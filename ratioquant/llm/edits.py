@@ -40,7 +40,9 @@ def _edits_word_by_word(first: list[str], second: list[str]) -> int:
     while here < len(first) and there < len(second):
         ours = theirs = 1
         if first[here] != second[there]:
-            agreeing = ((a, b) for a, b in _SKIPS if first[here + a : here + a + 2] == second[there + b : there + b + 2])
+            agreeing = (
+                (a, b) for a, b in _SKIPS if first[here + a : here + a + 2] == second[there + b : there + b + 2]
+            )
             ours, theirs = next(agreeing, (1, 1))
             edits += max(characters(first[here : here + ours]), characters(second[there : there + theirs]))
         here, there = here + ours, there + theirs

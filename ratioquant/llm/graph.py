@@ -25,7 +25,7 @@ _NODE_MASK = (1 << 31) - 1
 
 @dataclass(frozen=True)
 class GraphRule:
-    """A node keeps up to ``degree`` edges. It drops one if a kept neighbour is ``relaxation`` times nearer to its end."""
+    """A node keeps up to ``degree`` edges, but none whose end is ``relaxation`` times nearer to a kept neighbour."""
 
     degree: int = 32
     build_beam: int = 48

@@ -144,11 +144,11 @@ def _candidate_blocks(classes: DataFrame, texts: DataFrame, rule: LineRule) -> B
     groups = materialize(close_groups(prints, rule.max_bits).union(same_print).distinct())
     candidates = materialize(classes.join(groups, "simhash"))
 
+    def with_text(lines: Column, one: Column) -> Column:
+        return one.withField("text", lines[one["node"]["line"]].cast("binary"))
+
     wanted = candidates.groupBy("node.doc_id").agg(F.collect_set(F.struct("node", "simhash")).alias("wanted"))
-    fetched = computed_once(
-        _split(F.col("text")),
-        lambda lines: F.transform("wanted", lambda one: one.withField("text", lines[one["node"]["line"]].cast("binary"))),
-    )
+    fetched = computed_once(_split("text"), lambda lines: F.transform("wanted", lambda one: with_text(lines, one)))
     payloads = select_by_id(texts, candidates.select("node.*")).join(wanted, "doc_id").select(F.inline(fetched))
     return Blocks(slice_blocks(candidates), stage(payloads))
 
@@ -163,8 +163,8 @@ def _rewritten(rows: DataFrame) -> DataFrame:
         .withField("n_lines", F.size(numbers))
         .withField("removed_lines", F.array_except(numbers, kept))
     )
-    return rows.withColumn("lines", _split(F.col("row.text"))).select(row.alias("row")).select("row.*")
+    return rows.withColumn("lines", _split("row.text")).select(row.alias("row")).select("row.*")
 
 
-def _split(text: Column) -> Column:
+def _split(text: str) -> Column:
     return F.split(text, "\n")

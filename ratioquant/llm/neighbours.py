@@ -50,7 +50,8 @@ class VectorIndex:
         )
         visited = self.nodes.withColumn("block", F.explode(_below(blocks)))
         graphs, visitors = (side.repartition(task_count(spark), *tile).groupBy(*tile) for side in (visited, visiting))
-        found = graphs.cogroup(visitors).applyInArrow(lambda shard, some: _search_shard(shard, some, count, beam), _FOUND)
+        meetings = graphs.cogroup(visitors)
+        found = meetings.applyInArrow(lambda shard, block: _search_shard(shard, block, count, beam), _FOUND)
         best = top_per_group(found, ["query_id"], ["score", "vec_id"], count, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 

@@ -8,7 +8,14 @@ from ratioquant.llm import decontamination
 from ratioquant.llm.decontamination import LeakRule, PassageIndex, drop_contaminated, find_leaks
 from ratioquant.sources.tables import local_table
 from tests.comparison import plan_of
-from tests.llm.corpus import clashing_columns_survive, documents, identified, last_table_row, prose, with_clashing_columns
+from tests.llm.corpus import (
+    clashing_columns_survive,
+    documents,
+    identified,
+    last_table_row,
+    prose,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id bigint, text string"
 

@@ -61,7 +61,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, s
         assert sorted(join.components().collect()) == [
             (doc, len(own), roots[doc], sets.index(own) if own else doc) for doc, own in enumerate(sets)
         ]
-        assert sorted(join.pairs().collect()) == [link for link in links if all(sets.index(sets[n]) == n for n in link[:2])]
+        representatives = set(map(sets.index, sets))
+        assert sorted(join.pairs().collect()) == [link for link in links if set(link[:2]) <= representatives]
 
 
 def test_a_large_group_of_near_copies_is_joined_without_comparing_its_slices(spark, monkeypatch):

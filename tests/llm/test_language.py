@@ -40,7 +40,8 @@ def test_the_same_letters_in_another_order_give_an_unrelated_vector():
 
 def test_unseen_texts_get_their_language_without_a_shuffle(spark, model):
     names = [name for name in ALPHABETS for _ in range(10)]
-    judged = identify_languages(documents(spark, [prose(40, n, ALPHABETS[name]) for n, name in enumerate(names)]), model)
+    unseen = documents(spark, [prose(40, n, ALPHABETS[name]) for n, name in enumerate(names)])
+    judged = identify_languages(unseen, model)
     assert [row.lang_pred for row in sorted(judged.collect())] == names
     assert "Exchange" not in plan_of(judged)
 

@@ -60,7 +60,8 @@ def test_sources_give_their_targets_after_the_excess_is_shared_again(rows, usage
 def test_blocks_and_documents_hold_exactly_the_words_taken(mix, usage, blocks):
     in_blocks = Counter(word for block in blocks for word in block.text.split())
     assert Counter(word for row in mix.documents().collect() for word in row.text.split()) == in_blocks
-    assert Counter(int(word.split(":")[0]) for word in in_blocks.elements()) == +Counter({r.doc_id: r.taken for r in usage})
+    per_document = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
+    assert per_document == {row.doc_id: row.taken for row in usage if row.taken}
     assert set(in_blocks.values()) == {1, 2}
     assert sum(len(block.text.split()) != RULE.block_words for block in blocks) <= 2 * len(WEIGHTS)
 
@@ -73,7 +74,8 @@ def test_shards_are_full_and_their_counts_scatter_like_multinomial_draws(blocks)
 
 
 def test_the_mix_ignores_partitioning_and_limits_and_needs_no_python(spark, rows, blocks, nothing_fits):
-    again = plan_mix(local_table(spark, rows[::-1], DOCS).repartition(5), weights(spark, WEIGHTS.items()), RULE).blocks()
+    reordered = local_table(spark, rows[::-1], DOCS).repartition(5)
+    again = plan_mix(reordered, weights(spark, WEIGHTS.items()), RULE).blocks()
     assert sorted(again.collect()) == blocks
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(again))
 
@@ -86,7 +88,8 @@ def test_indices_are_permuted(spark, count):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", None), (2, "blank", " "), (3, "a", "x y"), (3, "a", "x y"), (None, "a", "z"), (4, "a", "w " * 200_000)]
+    long = "w " * 200_000
+    rows = [(1, "a", None), (2, "blank", " "), (3, "a", "x y"), (3, "a", "x y"), (None, "a", "z"), (4, "a", long)]
     listed = weights(spark, [("a", None), ("a", 1.0), ("blank", 1.0), ("absent", 9.0)])
     mix = plan_mix(with_clashing_columns(local_table(spark, rows, DOCS)), listed, MixRule(volume=5, max_epochs=2))
     assert {row.doc_id: row.taken for row in mix.usage().collect()} == {1: 0, 2: 0, 3: 4, 4: 400_000}

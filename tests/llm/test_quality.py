@@ -32,7 +32,8 @@ def test_statistics_of_a_known_text():
     features = statistics(["", "A b.\nA b.\nc 12#"])
     assert not any(values[0] for values in features.values())
     expected = {"capitals": 2 / 15, "digits": 2 / 15, "symbols": 1 / 15, "word_length": 10 / 6, "top_word": 2 / 6}
-    expected |= {"repeated_words": 2 / 6, "repeated_word_pairs": 1 / 5, "finished_lines": 2 / 3, "repeated_lines": 1 / 3}
+    expected |= {"repeated_words": 2 / 6, "repeated_word_pairs": 1 / 5}
+    expected |= {"finished_lines": 2 / 3, "repeated_lines": 1 / 3}
     assert {name: features[name][1] for name in expected} == pytest.approx(expected)
 
 
