@@ -41,7 +41,7 @@ def learn_quality(
 
     At most ``max_training_rows`` labelled documents are used: those whose ids have the smallest
     hashes. Other label values, null ids and labels of unknown documents are ignored, and repeated
-    rows count once. Without any label, every score is one half.
+    rows count once. Without any label, every text with a word scores one half.
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     by_chance = [F.xxhash64("doc_id"), "doc_id", "quality"]
@@ -61,7 +61,10 @@ def learn_quality(
 
 
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Add or replace ``score``, the probability of quality 1. Each row's whole text is judged; null counts as empty."""
+    """Add or replace ``score``, the probability of quality 1.
+
+    Each row is judged by its whole text alone, so equal texts tie. A text that is null or has no word scores 0.
+    """
     return docs.withColumn("score", _score(docs.sparkSession, forest))
 
 
@@ -71,7 +74,10 @@ def keep_good(docs: DataFrame, forest: Forest, min_score: float = ACCEPTED_SCORE
 
 
 def _score(spark: SparkSession, forest: Forest) -> Column:
-    return per_text(spark, lambda texts: pa.array(forest.probabilities(_features(texts))), "double")
+    def scores(texts: Sequence[str]) -> pa.Array:
+        return pa.array(forest.probabilities(_features(texts)) * [bool(text) and not text.isspace() for text in texts])
+
+    return per_text(spark, scores, "double")
 
 
 def _features(texts: Sequence[str]) -> np.ndarray:

@@ -70,7 +70,7 @@ def test_odd_rows(spark, forest):
     good, junk_at_the_end = example(300), prose(100, 1) + example(301) * 3000
     rows = [(1, None), (2, ""), (3, junk_at_the_end), (None, good), (4, good), (4, good)]
     scored = score_quality(with_clashing_columns(identified(spark, rows)), forest).collect()
-    assert 0 <= scored[0].score == scored[1].score <= 1 and scored[2].score < 0.3
+    assert scored[0].score == scored[1].score == 0 and scored[2].score < 0.3
     assert scored[3].score == scored[4].score == scored[5].score > 0.7 and clashing_columns_survive(scored)
 
 
