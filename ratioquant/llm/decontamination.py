@@ -51,7 +51,7 @@ class LeakRule:
     """
 
     edit_percent: int = 10
-    passage_chars: int = 100
+    passage_chars: int = 64
     min_chars: int = 20
     longest_gram: int = 8
 

@@ -58,7 +58,7 @@ def test_matches_are_those_of_aligning_every_passage_with_every_text(monkeypatch
 def test_reformatted_and_partial_leaks_are_found_but_none_across_two_texts():
     question, essay = "Which river, if any, runs through Éxample Town?", prose(100, "essay")
     reformatted = "WHICH  river if any runs\nthrough éxample-town"
-    texts = [f"«Q»: {reformatted}!", essay[150:420], essay[150:200], question[:22], question[22:]]
+    texts = [f"«Q»: {reformatted}!", essay[150:260], essay[150:200], question[:22], question[22:]]
     found = PassageIndex([(1, question), (2, essay)], LeakRule()).search(texts).to_pylist()
     assert [{leak["item_id"] for leak in leaks} for leaks in found] == [{1}, {2}, set(), set(), set()]
     assert texts[0][found[0][0]["start"] : found[0][0]["end"]] == reformatted
