@@ -32,9 +32,9 @@ from ratioquant.llm.characters import words_of
 from ratioquant.llm.frames import one_row_per_id, select_by_id, with_group_totals
 from ratioquant.llm.workers import map_batches, text_batches
 from ratioquant.operators.groups import join_dimension
-from ratioquant.session import materialize, max_broadcast_rows, stage
+from ratioquant.session import materialize, max_broadcast_rows, stage, task_count
 
-_COLUMN_BLOCK_ENTRIES = 1 << 21
+_COLUMN_BLOCK_ENTRIES = 3_000_000
 _BYTES_PER_SHINGLE = 8
 
 # A batch reports the columns that this many of its documents have; a column reported for this many in all is hot.
@@ -45,8 +45,9 @@ _DENSE_SHARE = 1 / 256
 _DENSE_SLAB_COLUMNS = 2048
 _SPARSE_SLAB_PRODUCTS = 1 << 20
 
-_PROFILE = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, reported array<bigint>, copies array<int>"
-_PACKED = "column_block bigint, doc_ids array<bigint>, entries array<int>, columns array<int>"
+_PROFILE = """doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint,
+    reported array<bigint>, copies array<int>"""
+_PACKED = "column_block int, doc_ids array<bigint>, entries array<int>, columns array<int>"
 _SHARED = "doc_id bigint, commonness int, leader bigint, entries bigint"
 
 
@@ -104,7 +105,8 @@ class JaccardJoin:
         def listed(left: pa.Table, right: pa.Table) -> pa.Table:
             first, second, overlap, union = _links(left, right, similarity)
             ids, others = left["node"].to_numpy()[first], right["node"].to_numpy()[second]
-            return pa.table({"doc_id": ids, "other_id": others, "overlap": overlap, "union": union}).filter(ids < others)
+            links = pa.table({"doc_id": ids, "other_id": others, "overlap": overlap, "union": union})
+            return links.filter(ids < others)
 
         schema = "doc_id bigint, other_id bigint, overlap bigint, union bigint"
         return self.blocks.against_all(self.blocks.members, listed, schema).distinct()
@@ -254,8 +256,8 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
     The entries of hot columns are spread by document instead, and answered from a broadcast table.
     """
     hot = texts.sparkSession.sparkContext.broadcast(_hot_columns(profiles))
-    entries = profiles.agg(F.sum("n_shingles")).first()[0] or 1
-    column_blocks = np.uint64(math.ceil(entries / _COLUMN_BLOCK_ENTRIES))
+    entries, tasks = profiles.agg(F.sum("n_shingles")).first()[0] or 1, task_count(texts.sparkSession)
+    column_blocks = np.uint64(tasks * math.ceil(entries / tasks / _COLUMN_BLOCK_ENTRIES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_hashes = pd.Index(hot.value.hashes)
@@ -271,7 +273,7 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
             block_starts, block_docs = runs(blocks[first])
             yield pa.record_batch(
                 {
-                    "column_block": blocks[first[block_starts]].astype(np.int64),
+                    "column_block": blocks[first[block_starts]].astype(np.int32),
                     "doc_ids": nested(docs[first], block_docs),
                     "entries": nested(doc_entries.astype(np.int32), block_docs),
                     "columns": nested(codes[order], piece_sums(doc_entries, block_docs)),
@@ -279,7 +281,8 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
             )
 
     def count(block: pa.Table) -> pa.Table:
-        codes, starts, counts, rows = Incidence(flattened(block["columns"])[0], flattened(block["entries"])[0]).by_column()
+        matrix = Incidence(flattened(block["columns"])[0], flattened(block["entries"])[0])
+        codes, starts, counts, rows = matrix.by_column()
         docs, is_hot = flattened(block["doc_ids"])[0][rows], codes < 0
         totals, leaders = counts.copy(), np.minimum.reduceat(docs, starts)
         totals[is_hot], leaders[is_hot] = hot.value.counts[~codes[is_hot]], hot.value.leaders[~codes[is_hot]]
@@ -292,7 +295,8 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
         tally = pa.table(shared).group_by(list(shared), use_threads=False).aggregate([([], "count_all")])
         return tally.rename_columns({"count_all": "entries"})
 
-    return stage(map_batches(texts, pack, _PACKED).groupBy("column_block").applyInArrow(count, _SHARED))
+    packed = map_batches(texts, pack, _PACKED).repartitionById(tasks, "column_block")
+    return packed.groupBy("column_block").applyInArrow(count, _SHARED)
 
 
 def _row_blocks(shared: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -302,10 +306,9 @@ def _row_blocks(shared: DataFrame, sizes: DataFrame, similarity: Similarity) ->
     with any document whose first common column is that one.
     """
     can_link = F.col("reach") * 100 >= F.col("n_shingles") * similarity.percent
-    hopeful = shared.groupBy("doc_id").agg(F.sum("entries").alias("reach")).join(sizes, "doc_id").where(can_link)
     from_here = Window.partitionBy("doc_id").orderBy(F.desc("commonness"), F.desc("leader"))
     prefixes = (
-        select_by_id(shared, hopeful)
+        shared.repartition("doc_id")
         .groupBy("doc_id", "commonness", "leader")
         .agg(F.sum("entries").alias("entries"))
         .withColumn("reach", F.sum("entries").over(from_here))
