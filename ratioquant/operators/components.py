@@ -8,7 +8,7 @@ the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.operators.groups import group_by
+from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.session import materialize
 
 
@@ -23,7 +23,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         count, unsettled = _progress(edges)
         if not unsettled:
             return edges.withColumnRenamed("neighbour", "root")
-        edges = materialize(_small_star(_large_star(edges, count), count))
+        edges = materialize(_small_star(_large_star(edges), count))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,19 +37,18 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
     return nodes.agg(F.sum("downward"), F.count_if((F.col("downward") > 0) & (F.col("degree") > 1))).first()
 
 
-def _with_smallest(edges: DataFrame, at_most: int) -> DataFrame:
-    nodes = group_by(edges, "node", at_most=at_most)
-    return nodes.attach(edges, smallest=F.min(F.least("node", "neighbour")))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest node in its neighbourhood.
 
-
-def _large_star(edges: DataFrame, count: int) -> DataFrame:
-    """Link the larger neighbours of each node to the smallest node in its neighbourhood."""
-    larger = _with_smallest(_both_ways(edges), count).where(F.col("neighbour") > F.col("node"))
-    return larger.select(F.col("neighbour").alias("node"), F.col("smallest").alias("neighbour"))
+    Edges point downwards, so this is a look-up of their lower end, and the centre of a star never gathers its edges.
+    """
+    lowest = edges.groupBy(F.col("node").alias("neighbour")).agg(F.min("neighbour").alias("smallest"))
+    linked = join_dimension(edges, lowest, ["neighbour"])
+    return linked.select("node", F.coalesce("smallest", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    ends = F.explode(F.array("node", "neighbour"))
-    linked = _with_smallest(edges, count).select(ends.alias("node"), F.col("smallest").alias("neighbour"))
+    lowest = group_by(edges, "node", at_most=count).attach(edges, smallest=F.min("neighbour"))
+    linked = lowest.select(F.explode(F.array("node", "neighbour")).alias("node"), F.col("smallest").alias("neighbour"))
     return linked.where(F.col("node") != F.col("neighbour")).distinct()
