@@ -20,9 +20,10 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratioquant.functions.numeric import total
 from ratioquant.operators import quantiles
 from ratioquant.operators.joins import join_matching_nulls
 from ratioquant.operators.measures import Measure, Quantile, Running, running_count
@@ -37,6 +38,9 @@ _MAX_INLINE_GROUPS = 1000
 # Slices land in partitions by hash, so they are cut small enough for several to share one.
 _SLICES_PER_TASK = 4
 
+# Fewer rows than this are not worth a task, however low the limit on groups is set.
+_MIN_TASK_ROWS = 500
+
 
 @dataclass(eq=False)
 class Groups(ABC):
@@ -61,9 +65,12 @@ class Groups(ABC):
         reduced = materialize(reduced)
         return reduced, group_by(reduced, *self.keys)
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Inside ``apply``: gather small groups now, so that all later steps on finer keys need no shuffle."""
-        return rows
+    def colocate(self, rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
+        """Inside ``apply``: gather small groups now, so that all later steps on finer keys need no shuffle.
+
+        A ``table`` with at most one row per group, and no null key, is joined at no further shuffle of the rows.
+        """
+        return rows if table is None else self.lookup(rows, table)
 
     @abstractmethod
     def aggregate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
@@ -89,17 +96,22 @@ class Groups(ABC):
         """Join a table that has at most one row per group. Null keys match each other."""
 
 
+@dataclass(eq=False)
 class SmallGroups(Groups):
-    """Groups that each fit into a task."""
+    """Groups that each fit into a task; together they have ``total_rows``, if that is known."""
+
+    total_rows: int = 0
 
     def refine(self, rows, *keys):
-        return SmallGroups((*self.keys, *keys))
+        return SmallGroups((*self.keys, *keys), self.total_rows)
 
     def recount(self, reduced):
         return reduced, self
 
-    def colocate(self, rows):
-        return rows.repartition(task_count(rows.sparkSession), *self.keys)
+    def colocate(self, rows, table=None):
+        spark = rows.sparkSession
+        rows = rows.repartition(max(task_count(spark), _tasks_for(spark, self.total_rows)), *self.keys)
+        return rows if table is None else rows.join(table, list(self.keys), "left")
 
     def aggregate(self, rows, /, **measures):
         return rows.groupBy(*self.keys).agg(*(_in_memory(measure).alias(name) for name, measure in measures.items()))
@@ -208,19 +220,19 @@ class LargeGroups(Groups):
     @property
     def _chunks(self) -> int:
         spark = self.sizes.sparkSession
-        needed = math.ceil(self.total_rows / max_group_rows(spark))
-        return min(max(needed, spark.sparkContext.defaultParallelism), task_count(spark))
+        return max(_tasks_for(spark, self.total_rows), spark.sparkContext.defaultParallelism)
 
 
 @dataclass(eq=False)
 class MixedGroups(Groups):
-    """Mostly small groups, and the ``large`` ones."""
+    """Mostly ``small`` groups, and the ``large`` ones."""
 
+    small: SmallGroups
     large: LargeGroups
 
     def apply(self, rows, compute):
         small, large = self.large.split(rows)
-        return compute(small, SmallGroups(self.keys)).unionByName(compute(large, self.large))
+        return compute(small, self.small).unionByName(compute(large, self.large))
 
     def aggregate(self, rows, /, **measures):
         return self.apply(rows, lambda part, groups: groups.aggregate(part, **measures))
@@ -247,13 +259,19 @@ def group_by(rows: DataFrame, *keys: str, at_most: int | None = None) -> Groups:
     if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
         return SmallGroups(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = list_large_groups(sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession)), keys)
-    return MixedGroups(keys, large) if large else SmallGroups(keys)
-
-
-def list_large_groups(sizes: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-    """Compute a table of large groups and their ``_rows``; None if it is empty."""
-    listed = sizes.limit(_MAX_INLINE_GROUPS + 1).toArrow()
+    is_large = F.col("_rows") > max_group_rows(rows.sparkSession)
+    # The same job adds up all small groups into one row.
+    merged = sizes.groupBy(is_large.alias("_large"), *(F.when(is_large, F.col(key)).alias(key) for key in keys))
+    listed = merged.agg(F.sum("_rows").alias("_rows")).orderBy("_large").limit(_MAX_INLINE_GROUPS + 2).toArrow()
+    small = SmallGroups(keys, sum(row["_rows"] for row in listed[:1].to_pylist() if not row["_large"]))
+    large = list_large_groups(sizes.where(is_large), keys, listed.filter(listed["_large"]).drop_columns("_large"))
+    return MixedGroups(keys, small, large) if large else small
+
+
+def list_large_groups(sizes: DataFrame, keys: Sequence[str], listed: pa.Table | None = None) -> LargeGroups | None:
+    """Compute a table of large groups and their ``_rows``, unless its start is ``listed``; None if it is empty."""
+    if listed is None:
+        listed = sizes.limit(_MAX_INLINE_GROUPS + 1).toArrow()
     rows = listed["_rows"].to_pylist()
     if not rows:
         return None
@@ -278,18 +296,26 @@ def join_dimension(
 ) -> DataFrame:
     """Join a narrow table with one row per key: by broadcast if it is small, else by ``Groups.lookup``.
 
-    ``counted`` is a cheaper table to count the groups in, one with at least the keys of ``rows``.
+    Each element of an array weighs as much as a row. ``counted`` is a cheaper table to count the
+    groups in, one with at least the keys of ``rows``.
     """
-    limit = max_broadcast_rows(rows.sparkSession)
-    if table.count() <= limit:
+    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
+    weight = sum((total(F.array_size(name)) for name in arrays), F.count("*"))
+    if table.agg(weight).first()[0] <= max_broadcast_rows(rows.sparkSession):
         return join_matching_nulls(rows, F.broadcast(table), keys, how)
     return group_by(rows if counted is None else counted, *keys).lookup(rows, table, how)
 
 
-def enumerate_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1, and leave them arranged for writing by as many tasks as there are."""
-    position = {name: running_count()}
-    return groups.apply(rows, lambda part, sized: sized.running(sized.colocate(part), order, **position))
+def enumerate_rows(
+    rows: DataFrame, groups: Groups, order: Order, name: str, table: DataFrame | None = None, **further: Running
+) -> DataFrame:
+    """Number each group's rows from 1, and leave them arranged for writing; for ``table``, see ``colocate``."""
+    measures = {name: running_count(), **further}
+    return groups.apply(rows, lambda part, sized: sized.running(sized.colocate(part, table), order, **measures))
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return math.ceil(rows / max(max_group_rows(spark), _MIN_TASK_ROWS))
 
 
 def _in_memory(measure: Measure) -> Column:

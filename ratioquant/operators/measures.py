@@ -1,7 +1,7 @@
 """Descriptions of per-group results that cannot be added up from partial results."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ class Running:
     value: Column
     reduce: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    counts_rows: bool = False
 
 
 def running_sum(value: ColumnOrName) -> Running:
@@ -63,7 +64,7 @@ def running_sum(value: ColumnOrName) -> Running:
 
 def running_count() -> Running:
     """The row's position in its group, from 1."""
-    return running_sum(F.lit(1))
+    return replace(running_sum(F.lit(1)), counts_rows=True)
 
 
 def running_min(value: ColumnOrName) -> Running:

@@ -27,26 +27,28 @@ def running_in_chunks(
     """Cut the sorted rows into chunks, run within each, and carry totals from chunk to chunk.
 
     Range boundaries come from a sample, so the chunks are materialized to keep them fixed when
-    tasks are retried. Only the first group of a chunk can continue from an earlier one, which
-    bounds the broadcast at one row per chunk. The result's partitions are the chunks, in order.
+    tasks are retried. This is for groups at least as large as a chunk, which bounds the broadcast at
+    two rows per chunk. The result's partitions are the chunks, in order. Counts follow from the rows'
+    places in their chunks; only other measures need a window, and with it a second shuffle.
     """
-    chunked = materialize(rows.repartitionByRange(chunks, *keys, *order).withColumn("_chunk", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(chunks, *keys, *order).sortWithinPartitions(*keys, *order)
+    where = {"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    chunked = materialize(in_order.withColumns(where))
     pieces = ("_chunk", *keys)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         chunked.groupBy(*pieces)
-        .agg(*(each.reduce(each.value).alias(name) for name, each in carried.items()))
-        .withColumn("_earlier_chunks", F.count("*").over(earlier))
+        .agg(F.min("_place").alias("_first"), *(each.reduce(each.value).alias(name) for name, each in carried.items()))
         .withColumns({name: each.reduce(F.col(name)).over(earlier) for name, each in carried.items()})
-        .where(F.col("_earlier_chunks") > 0)
-        .drop("_earlier_chunks")
     )
-    within = running_in_windows(chunked.repartitionById(chunks, "_chunk"), pieces, order, measures)
+    if windowed := {name: measure for name, measure in measures.items() if not measure.counts_rows}:
+        chunked = running_in_windows(chunked.repartitionById(chunks, "_chunk"), pieces, ["_place"], windowed)
+    within = {name: F.col(name) if name in windowed else F.col("_place") - F.col("_first") + 1 for name in measures}
     return (
-        join_matching_nulls(within, F.broadcast(carries), pieces, "left")
-        .withColumns({name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in measures.items()})
-        .drop("_chunk", *carried)
+        join_matching_nulls(chunked, F.broadcast(carries), pieces, "left")
+        .withColumns({name: each.combine(F.col(f"_carried_{name}"), within[name]) for name, each in measures.items()})
+        .drop("_chunk", "_place", "_first", *carried)
     )
 
 

@@ -14,7 +14,7 @@ from ratioquant.functions.numeric import finite, holds
 from ratioquant.operators.groups import LargeGroups, list_large_groups
 from ratioquant.operators.joins import join_matching_nulls
 from ratioquant.operators.quality import HEAVY, LIGHT, clean_fragments
-from ratioquant.schema import ION
+from ratioquant.schema import ION, RUN
 from ratioquant.session import materialize, max_group_rows
 
 _TILE = ("_heavy_slice", "_light_slice")
@@ -61,8 +61,13 @@ def _hashed(hits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def _crowded_ions(hits: DataFrame, keys: tuple[str, ...]) -> LargeGroups | None:
     """The ions with too many hits or pairs for one task, and their hits per channel.
 
-    Ions are counted by a 64-bit hash of their name, which keeps that shuffle narrow.
+    Such an ion needs a peptide with at least as many hits in its run. Peptides are far fewer than
+    ions, so they are counted first. Both are counted by a 64-bit hash, which keeps the shuffles narrow.
     """
+    limit = max_group_rows(hits.sparkSession)
+    peptides = _hashed(hits, tuple(key for key in keys if key in (*RUN, "peptide_seq"))).groupBy("_ion").count()
+    if peptides.where(F.col("count") > min(limit, 2 * math.isqrt(limit))).isEmpty():
+        return None
     sizes = (
         _hashed(hits, keys)
         .groupBy("_ion")
@@ -70,7 +75,7 @@ def _crowded_ions(hits: DataFrame, keys: tuple[str, ...]) -> LargeGroups | None:
         .withColumn("_light", F.col("_rows") - F.col("_heavy"))
     )
     work = F.greatest(F.col("_heavy").cast("double") * F.col("_light"), F.col("_rows"))
-    return list_large_groups(sizes.where(work > max_group_rows(hits.sparkSession)), ["_ion"])
+    return list_large_groups(sizes.where(work > limit), ["_ion"])
 
 
 def _join_channels(hits: DataFrame, crowded: LargeGroups | None, how: str, keys: tuple[str, ...]) -> DataFrame:

@@ -125,6 +125,26 @@ def test_no_partition_holds_a_large_group(rows, pools, groups):
     assert list(starts) == sorted(starts)
 
 
+def test_the_chunks_of_a_hot_group_stay_near_the_limit(spark):
+    hot = spark.range(30_000).withColumn("key", F.lit("hot"))
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
+        numbered = group_by(hot, "key").running(hot, ["id"], position=running_count())
+    assert "Exchange shuffle" not in plan_of(numbered) and numbered.where("position != id + 1").isEmpty()
+    assert max(column(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
+def test_many_small_groups_get_as_many_tasks_as_their_rows_need(spark):
+    many = spark.range(60_000).withColumn("key", F.col("id") % 500)
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
+        assert group_by(many, "key").colocate(many).rdd.getNumPartitions() >= 60
+
+
+def test_a_short_dimension_with_long_arrays_is_not_broadcast(spark):
+    dimension = spark.range(2).withColumn("list", F.sequence(F.lit(1), F.lit(100)))
+    with settings(spark, {MAX_BROADCAST_ROWS: 50, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in plan_of(join_dimension(spark.range(9), dimension, ["id"]))
+
+
 def test_narrowing_leaves_few_distinct_values(rows, pools):
     smooth, wanted = rows.where(F.col("key") == "smooth"), quartiles("value")
     outlined = smooth.join(smooth.groupBy("key").agg(quantiles.outline(wanted).alias("outline")), "key")
