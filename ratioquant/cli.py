@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ratioquant.config import ExportNaming, FenceRule, HitRules
 from ratioquant.operators.fences import fence_table
@@ -16,9 +16,9 @@ from ratioquant.plans import ingest, quantify, resume
 from ratioquant.plans.preprocess import preprocess_exports
 from ratioquant.queries.catalog import all_queries
 from ratioquant.schema import KINDS, InputError
-from ratioquant.session import build_session
-from ratioquant.sources.files import read_folder, stream_folder
-from ratioquant.sources.merged import read_flat_merged, read_merged
+from ratioquant.session import OUTPUT_DIR, build_session
+from ratioquant.sources.files import read_folder
+from ratioquant.sources.merged import FLAT_LAYOUT, read_merged, read_merged_headers
 from ratioquant.sources.sample_files import FILE_FORMATS
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import publish_table, read_tables
@@ -58,16 +58,15 @@ def _preprocess(spark: SparkSession, arguments: Arguments) -> None:
 
 def _filter(spark: SparkSession, arguments: Arguments) -> None:
     """Step 2: reject each protein's outlying ratios in merged samples and write the four reports."""
-    quantify.filter_merged(*_merged_input(spark, arguments), arguments.output, arguments.rule, arguments.format)
-
-
-def _merged_input(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
-    if arguments.tables:
-        return read_tables(spark, arguments.input, "merged_peptides", "merged_pairs")
+    settings = (arguments.output, arguments.rule, arguments.format)
     preprocessed = Store(spark, arguments.input)
-    if preprocessed.commits():
-        return [read_merged(spark, preprocessed.latest(), kind).drop("kind", "row_index") for kind in KINDS]
-    return [read_flat_merged(read_folder(spark, arguments.input), kind) for kind in KINDS]
+    if arguments.tables:
+        quantify.filter_merged(*read_tables(spark, arguments.input, "merged_peptides", "merged_pairs"), *settings)
+    elif preprocessed.count():
+        merged = (read_merged(spark, preprocessed.latest(), kind).drop("kind", "row_index") for kind in KINDS)
+        quantify.filter_merged(*merged, *settings, extra_headers=read_merged_headers(spark, preprocessed.latest()))
+    else:
+        quantify.filter_merged_files(read_folder(spark, arguments.input, FLAT_LAYOUT.dialect), *settings)
 
 
 def _quantify(spark: SparkSession, arguments: Arguments) -> None:
@@ -90,7 +89,7 @@ def _resume(spark: SparkSession, arguments: Arguments) -> None:
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load the exports that have arrived in a folder since the last time, each exactly once."""
     job = ExportIngest(spark, arguments.output, arguments.naming)
-    job.start(stream_folder(spark, arguments.input), arguments.every).awaitTermination()
+    job.watch(arguments.input, arguments.every).awaitTermination()
 
 
 def _fence(spark: SparkSession, arguments: Arguments) -> None:
@@ -100,8 +99,13 @@ def _fence(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a named query on a folder of Parquet tables and store its result."""
-    publish_table(all_queries()[arguments.name](spark, arguments.input), arguments.output, arguments.name)
+    """Run a named query on a folder of Parquet tables and store its result, with any reports and models."""
+    with Store(spark, arguments.output).commit() as folder:
+        spark.conf.set(OUTPUT_DIR, f"{folder}/outputs")
+        try:
+            all_queries()[arguments.name](spark, arguments.input).write.parquet(f"{folder}/{arguments.name}")
+        finally:
+            spark.conf.unset(OUTPUT_DIR)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -169,5 +173,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"error: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
         return 1
     store = Store(spark, arguments.output)
-    print(store.latest() if store.commits() else "nothing to do")
+    print(store.latest() if store.count() else "nothing to do")
     return 0

@@ -4,25 +4,46 @@ Spark's CSV scan binds all files to one layout by position and tells no record's
 cannot read thousands of exports by their own headers. These expressions can.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LATIN_1 = "ISO-8859-1"
+
 # The spellings of a missing value in export files. "None" is not one: it means "no neutral loss".
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_ANY_FIELD = rf"(?:{_QUOTED})?(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def split_lines(text: Column, limit: int = -1) -> Column:
-    """The lines of a text without their ends, which may be LF or CRLF."""
-    return F.split(text, r"\r?\n", limit)
+@dataclass(frozen=True)
+class Dialect:
+    """How bytes become records, which end in LF or CRLF. Without ``quoted_line_breaks``, every line is one."""
+
+    charset: str = LATIN_1
+    quoted_line_breaks: bool = False
+
+    def decode(self, data: Column) -> Column:
+        """In UTF-8, a byte order mark is dropped and invalid bytes become U+FFFD."""
+        if self.charset != "UTF-8":
+            return F.decode(data, self.charset)
+        return F.ltrim(F.make_valid_utf8(data.cast("string")), F.lit("\ufeff"))
+
+    def records(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(_RECORD)) if self.quoted_line_breaks else F.split(text, r"\r?\n")
+
+    def first_record(self, text: Column) -> Column:
+        return F.regexp_extract(text, _RECORD, 1) if self.quoted_line_breaks else F.split(text, r"\r?\n", 2)[0]
 
 
-def quotes_are_closed(line: Column) -> Column:
+def quotes_are_closed(text: Column) -> Column:
     """Whether every field that opens with a quote also closes it."""
-    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return ~text.contains('"') | text.rlike(rf"\A{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z")
 
 
 def split_fields(line: Column) -> Column:

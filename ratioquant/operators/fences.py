@@ -151,16 +151,21 @@ def summarize(
     The filter is applied once. A pool without survivors has ``num_obs`` 0. ``further`` measures are
     taken over the pool's scored rows.
     """
-    survivor = F.when(has_passed(), F.col("ratio"))
-    after = _weighted_summary_measures(survivor, weight, F.col("median")) if weight else summary_measures(survivor)
-    before = {f"pool_{name}": F.first(name) for name in STATISTICS}
 
     def compute(part: DataFrame, groups: Groups) -> DataFrame:
-        return groups.aggregate(score(part, groups, rule, weight=weight), **after, **before, **further)
+        return summarize_scored(score(part, groups, rule, weight=weight), groups, weight, **further)
 
     return pools.apply(rows, compute)
 
 
+def summarize_scored(scored: DataFrame, pools: Groups, weight: str | None = None, **further: Measure) -> DataFrame:
+    """The same from rows that are already scored."""
+    survivor = F.when(has_passed(), F.col("ratio"))
+    after = _weighted_summary_measures(survivor, weight, F.col("median")) if weight else summary_measures(survivor)
+    before = {f"pool_{name}": F.first(name) for name in STATISTICS}
+    return pools.aggregate(scored, **after, **before, **further)
+
+
 def fence_table(table: DataFrame, keys: Sequence[str], value: str, rule: FenceRule = FenceRule()) -> DataFrame:
     """Apply the filter to the finite numbers in any column of any table, pooled by non-null ``keys``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratioquant.functions.numeric import as_long, finite, is_finite
 from ratioquant.operators.groups import Groups, enumerate_rows, group_by
-from ratioquant.operators.measures import running_count, running_sum
+from ratioquant.operators.measures import Running, running_count, running_sum
 from ratioquant.schema import POOL, require_columns
 
 PRECURSOR, PRODUCT = "P", "F"
@@ -21,9 +21,9 @@ def source_order(table: DataFrame) -> list[str]:
     return [column for column in _SOURCE_ORDER if column in present]
 
 
-def stack_replicates(rows: DataFrame) -> DataFrame:
+def stack_replicates(rows: DataFrame, per_sample: DataFrame | None = None, **further: Running) -> DataFrame:
     """Arrange each sample's rows replicate after replicate, with a leading ``row_index`` from 0."""
-    numbered = enumerate_rows(rows, group_by(rows, "sample"), source_order(rows), "_position")
+    numbered = enumerate_rows(rows, group_by(rows, "sample"), source_order(rows), "_position", per_sample, **further)
     return numbered.select((F.col("_position") - 1).alias("row_index"), "*").drop("_position")
 
 
@@ -61,13 +61,14 @@ def pooled(peptides: DataFrame, pairs: DataFrame) -> DataFrame:
     return _stack(peptides, pairs).where(F.col("protein_entry").isNotNull() & is_finite("ratio"))
 
 
-def number(observations: DataFrame, samples: Groups) -> DataFrame:
+def number(observations: DataFrame, samples: Groups, **further: Running) -> DataFrame:
     """Add ``report_position`` (from 1 per sample), ``ordinal`` (from 0 per type) and ``obs_id``."""
     counted = samples.running(
         observations,
         report_order(observations),
         report_position=running_count(),
         ordinal=running_sum(as_long(is_fragment())),
+        **further,
     )
     ordinal = F.when(is_fragment(), F.col("ordinal")).otherwise(F.col("report_position")) - 1
     return counted.withColumn("ordinal", ordinal).withColumn("obs_id", F.concat_ws("_", "obs_type", "ordinal"))

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import ExportNaming
+from ratioquant.functions.numeric import total
 from ratioquant.operators.groups import group_by, join_dimension
-from ratioquant.schema import FRAGMENT, KINDS, PEPTIDE, InputError
-from ratioquant.session import concurrently, materialize, stage
+from ratioquant.schema import KINDS, RUN, InputError
+from ratioquant.session import concurrently, materialize, split_bytes, stage
 from ratioquant.sources import exports
-from ratioquant.sources.exports import OK
+from ratioquant.sources.exports import EXPORT_LAYOUT, OK, FileLayout
+from ratioquant.sources.files import first_pieces
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import publish_table, write_table
 
 HEADER_REPORT = ("file_path", "sample", "kind", "status", "missing_columns", "other_columns")
 
-# About as much text as one task should parse.
-_TASK_BYTES = 128 * 1024 * 1024
-
 logger = logging.getLogger(__name__)
 
 
@@ -28,7 +27,7 @@ def validate_headers(files: DataFrame, output: str, naming: ExportNaming, strict
 
     With ``strict``, an unusable export then raises an error that names it and what it lacks.
     """
-    checked = exports.check_headers(exports.find_exports(files, naming)).select(*HEADER_REPORT)
+    checked = exports.check_headers(exports.find_exports(first_pieces(files), naming)).select(*HEADER_REPORT)
     report = publish_table(checked, output, "header_report")
     unusable = report.where(F.col("status") != OK).orderBy("file_path").first() if strict else None
     if unusable:
@@ -40,48 +39,55 @@ class ExportFolder:
     """The exports of a file table. Each part is computed when first needed, and only once.
 
     ``kinds`` limits whose records are read; files and samples are judged on both kinds regardless.
+    Files are parsed where they are read, each by its own header. What depends on other files, such
+    as the replicate number, is joined to the records afterwards, once filters have thinned them out.
     """
 
-    def __init__(self, files: DataFrame, naming: ExportNaming, kinds: tuple[str, ...] = KINDS) -> None:
-        self._files = files
+    def __init__(
+        self, files: DataFrame, naming: ExportNaming, kinds: tuple[str, ...] = KINDS, layout: FileLayout = EXPORT_LAYOUT
+    ) -> None:
+        self._checked = exports.check_headers(exports.find_exports(files, naming), layout)
         self._naming = naming
         self._kinds = kinds
+        self._layout = layout
 
     @cached_property
     def manifest(self) -> DataFrame:
         """One row per export: its replicate, header and status, and its sample's usable files per kind."""
-        found = exports.find_exports(self._files, self._naming)
-        checked = materialize(exports.check_headers(found).select(*HEADER_REPORT, "header", "size_bytes"))
+        checked = materialize(first_pieces(self._checked).select(*HEADER_REPORT, "header", "size_bytes"))
         samples = group_by(checked, "sample")
         usable = {f"{kind}_files": F.count_if((F.col("kind") == kind) & (F.col("status") == OK)) for kind in KINDS}
         counted = samples.attach(exports.number_replicates(checked, samples), **usable)
         return materialize(counted.withColumn("has_both_kinds", F.least(*usable) > 0))
 
+    @cached_property
+    def extra_headers(self) -> DataFrame:
+        """The further columns that each sample's own files have."""
+        return materialize(exports.extra_headers(self.manifest, self._layout))
+
     @cached_property
     def records(self) -> DataFrame:
         """Every record of every usable export, sound or bad."""
-        carried = ("sample", "replicate", "has_both_kinds")
-        usable = self.manifest.where((F.col("status") == OK) & F.col("kind").isin(*self._kinds))
-        named = exports.find_exports(self._files, self._naming).where(F.col("kind").isin(*self._kinds))
-        layouts = usable.select("file_path", "kind", "header", *carried)
-        content = join_dimension(named.select("file_path", "file_bytes"), layouts, ["file_path"], "inner")
-        return stage(exports.parse_records(content, carried, spread=self._is_lumpy(usable)))
-
-    def _is_lumpy(self, usable: DataFrame) -> bool:
-        """Whether one file outgrows a task, or all of them are too few to give every core a task."""
-        largest, together = usable.agg(F.max("size_bytes"), F.sum("size_bytes")).first()
-        cores = self._files.sparkSession.sparkContext.defaultParallelism
-        return bool(together) and (largest > _TASK_BYTES or together < 8 * cores * _TASK_BYTES)
-
-    def sound_records(self, kind: str) -> DataFrame:
-        return exports.sound_records(self.records, kind).drop("has_both_kinds")
+        return stage(self.parse(), "kind")
+
+    def parse(self) -> DataFrame:
+        """The plan behind ``records``. Records are spread only if the files are too few to give every core work."""
+        spark = self._checked.sparkSession
+        usable = (F.col("status") == OK) & F.col("kind").isin(*self._kinds)
+        together = self.manifest.where(usable).agg(total("size_bytes")).first()[0]
+        spread = together < spark.sparkContext.defaultParallelism * split_bytes(spark)
+        return exports.parse_records(self._checked.where(usable), ["sample"], spread, self._layout)
+
+    def sound_records(self, kind: str, complete_samples_only: bool = False) -> DataFrame:
+        files = self.manifest.where((F.col("kind") == kind) & (F.col("has_both_kinds") | (not complete_samples_only)))
+        records = exports.sound_records(self.records, kind, self._layout)
+        numbered = join_dimension(records, files.select("file_path", "replicate"), ["file_path"], "inner")
+        return numbered.select(*dict.fromkeys(["file_path", "record_no", *RUN, *records.columns]))
 
     def hits(self) -> tuple[DataFrame, DataFrame]:
         """The peptide hits and the fragment hits of the samples that have a usable export of each kind."""
-        records = self.records.where("has_both_kinds").drop("has_both_kinds", "file_path")
-        numbered = records.withColumnRenamed("record_no", "source_row")
-        peptides = exports.extras_as_columns(exports.sound_records(numbered, PEPTIDE), self.manifest)
-        return peptides, exports.sound_records(numbered, FRAGMENT)
+        complete = (self.sound_records(kind, complete_samples_only=True) for kind in KINDS)
+        return tuple(records.drop("file_path").withColumnRenamed("record_no", "source_row") for records in complete)
 
     def problems(self) -> dict[str, DataFrame]:
         """Everything that was left out: unusable files, bad records, and samples that lack a kind."""
@@ -103,7 +109,7 @@ class ExportFolder:
             if count:
                 logger.warning("%s: %d, listed in %s", name.replace("_", " "), count, path)
 
-        concurrently(self._files.sparkSession, [partial(write, *problem) for problem in self.problems().items()])
+        concurrently(self._checked.sparkSession, [partial(write, *problem) for problem in self.problems().items()])
 
 
 def load_exports(files: DataFrame, output: str, naming: ExportNaming, kind: str) -> DataFrame:

@@ -55,7 +55,7 @@ class ProteinTable:
 
         fresh = quantify_hits(chosen(peptide_hits), chosen(fragment_hits), self._rules, self._rule)
         gone = None
-        if self._store.commits():
+        if self._store.count():
             fresh = materialize(fresh)
             gone = chosen(self.read()).join(fresh, list(POOL), "anti")
         with self._store.commit() as folder:

@@ -4,6 +4,7 @@ Each publishes its reports as one commit of ``output``, in place of those of any
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,8 @@ from ratioquant.config import ExportNaming, FenceRule, HitRules
 from ratioquant.plans.ingest import ExportFolder
 from ratioquant.plans.preprocess import preprocess
 from ratioquant.plans.reports import ALL_REPORTS, Reports
+from ratioquant.session import concurrently
+from ratioquant.sources.merged import FLAT_LAYOUT, FLAT_NAMING
 from ratioquant.sources.store import Store
 
 
@@ -21,14 +24,24 @@ def filter_merged(
     rule: FenceRule = FenceRule(),
     file_format: str = "csv",
     names: Sequence[str] = ALL_REPORTS,
+    extra_headers: DataFrame | None = None,
 ) -> Reports:
     """The second step of a project: reject each protein's outlying ratios and write the named reports."""
-    reports = Reports(peptides, pairs, rule)
+    reports = Reports(peptides, pairs, rule, extra_headers)
     with Store(peptides.sparkSession, output).commit() as folder:
         reports.write(folder, names, file_format)
     return reports
 
 
+def filter_merged_files(
+    files: DataFrame, output: str, rule: FenceRule = FenceRule(), file_format: str = "csv"
+) -> Reports:
+    """The second step over the flat CSV files in which labs deliver merged samples, with what was left out."""
+    delivery = ExportFolder(files, FLAT_NAMING, layout=FLAT_LAYOUT)
+    peptides, pairs = (records.drop("replicate") for records in delivery.hits())
+    return _publish(delivery, Reports(peptides, pairs, rule, delivery.extra_headers), output, file_format)
+
+
 def quantify_loaded_hits(
     peptide_hits: DataFrame,
     fragment_hits: DataFrame,
@@ -51,8 +64,13 @@ def quantify_exports(
 ) -> Reports:
     """Both steps over export files. Files, records and samples that were left out are written as well."""
     project = ExportFolder(files, naming)
-    reports = Reports(*preprocess(*project.hits(), rules), rule)
-    with Store(files.sparkSession, output).commit() as folder:
-        project.write_problems(folder)
-        reports.write(folder, file_format=file_format)
+    reports = Reports(*preprocess(*project.hits(), rules), rule, project.extra_headers)
+    return _publish(project, reports, output, file_format)
+
+
+def _publish(project: ExportFolder, reports: Reports, output: str, file_format: str) -> Reports:
+    spark = project.manifest.sparkSession
+    with Store(spark, output).commit() as folder:
+        write_reports = partial(reports.write, folder, file_format=file_format)
+        concurrently(spark, [write_reports, partial(project.write_problems, folder)])
     return reports

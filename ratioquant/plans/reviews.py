@@ -27,7 +27,7 @@ class ReviewedHits:
     def add_hits(self, hits: DataFrame) -> None:
         """Store the hits that are not stored yet. Known hits keep their decisions."""
         require_columns(hits, ("source_row", "ratio"), "peptide hits")
-        if self._hits.store.commits():
+        if self._hits.store.count():
             hits = hits.join(self._hits.read(), "source_row", "anti")
         with self._hits.store.commit() as folder:
             self._hits.merge(folder, hits.withColumn("decision", F.lit(None).cast(_DECISION_TYPE)))
@@ -50,7 +50,7 @@ class ReviewedHits:
 
         placed = group_by(feed, "source_row").lookup(feed, stored.select("source_row", F.lit(True).alias("known")))
         resolved = None
-        if self._unmatched.store.commits():
+        if self._unmatched.store.count():
             resolved = placed.where("known").join(self.unmatched(), "review_id", "semi")
         with self._unmatched.store.commit() as folder:
             self._unmatched.merge(folder, placed.where(F.col("known").isNull()).drop("known"), resolved)

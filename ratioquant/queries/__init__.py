@@ -1,7 +1,7 @@
 """Named queries over a folder of the facility's Parquet tables.
 
-Each takes ``(spark, folder)`` and returns a table. Queries that store outputs on the way do so in a
-scratch folder; call the job in ``ratioquant.plans`` or ``ratioquant.streaming`` to keep them. Where SQL can
+Each takes ``(spark, folder)`` and returns a table. Queries that store outputs on the way do so in the
+folder ``spark.ratioquant.outputDir``, or in a scratch folder if the session names none. Where SQL can
 state a result, a constant ``<NAME>_SQL`` in DuckDB's dialect stands beside the query, and the tests
 compare the two.
 """

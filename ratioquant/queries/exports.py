@@ -1,4 +1,4 @@
-"""Queries on raw export files."""
+"""Queries on files: raw exports, and the merged samples that labs deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from ratioquant.operators.observations import combine, is_fragment
 from ratioquant.operators.proteins import PROTEIN_COLUMNS
 from ratioquant.plans import ingest
 from ratioquant.plans.preprocess import preprocess_exports
-from ratioquant.plans.quantify import quantify_exports
+from ratioquant.plans.quantify import filter_merged_files, quantify_exports
 from ratioquant.queries.inputs import (
     CLEAN_FRAGMENTS_SQL,
     CLEAN_PEPTIDES_SQL,
@@ -16,8 +16,8 @@ from ratioquant.queries.inputs import (
     paired_sql,
     survivors_summary_sql,
 )
-from ratioquant.schema import ANNOTATION, EXPORT_HEADERS, FRAGMENT, NUMERIC_COLUMNS, PEPTIDE, REQUIRED_COLUMNS
-from ratioquant.session import scratch_folder
+from ratioquant.schema import ANNOTATION, EXPORT_HEADERS, FRAGMENT, NUMERIC_COLUMNS, PEPTIDE, POOL, REQUIRED_COLUMNS
+from ratioquant.session import output_folder
 from ratioquant.sources import exports
 from ratioquant.sources.tables import read_table
 
@@ -60,7 +60,7 @@ GROUP BY sample"""
 
 def validate_export_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Which required columns each export lacks, and which others it has."""
-    return ingest.validate_headers(_files(spark, folder), scratch_folder(spark), NAMING)
+    return ingest.validate_headers(_files(spark, folder), output_folder(spark), NAMING)
 
 
 def _fields_sql(line: str) -> str:
@@ -93,7 +93,7 @@ SELECT file_path, sample, kind, status, missing_columns, other_columns FROM ({CH
 
 def quarantine_export_records(spark: SparkSession, folder: str) -> DataFrame:
     """The export records that cannot be read, with their place, reason and text."""
-    return ingest.quarantine_records(_files(spark, folder), scratch_folder(spark), NAMING)
+    return ingest.quarantine_records(_files(spark, folder), output_folder(spark), NAMING)
 
 
 def _cell_sql(column: str) -> str:
@@ -128,7 +128,7 @@ SELECT file_path, record_no, reason, raw_text FROM ({EXPORT_RECORDS_SQL}) WHERE
 
 def read_peptide_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All peptide exports as one typed table that keeps their further columns."""
-    return exports.list_extras(ingest.load_exports(_files(spark, folder), scratch_folder(spark), NAMING, PEPTIDE))
+    return exports.list_extras(ingest.load_exports(_files(spark, folder), output_folder(spark), NAMING, PEPTIDE))
 
 
 def _typed_cells_sql(kind: str) -> str:
@@ -150,7 +150,7 @@ FROM ({EXPORT_RECORDS_SQL}) WHERE kind = 'peptide' AND reason IS NULL"""
 
 def read_fragment_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All fragment exports as one typed table of the 14 required columns."""
-    return ingest.load_exports(_files(spark, folder), scratch_folder(spark), NAMING, FRAGMENT)
+    return ingest.load_exports(_files(spark, folder), output_folder(spark), NAMING, FRAGMENT)
 
 
 READ_FRAGMENT_EXPORTS_SQL = f"""
@@ -160,7 +160,7 @@ FROM ({EXPORT_RECORDS_SQL}) WHERE kind = 'fragment' AND reason IS NULL"""
 
 def preprocess_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The first step from files: every clean peptide ratio and fragment pair ratio, merged per sample."""
-    merged = combine(*preprocess_exports(_files(spark, folder), scratch_folder(spark), NAMING))
+    merged = combine(*preprocess_exports(_files(spark, folder), output_folder(spark), NAMING))
     return merged.select(
         "sample",
         "obs_type",
@@ -189,10 +189,18 @@ FROM ({paired_sql(CLEAN_FRAGMENTS_SQL)}) WHERE match_ok"""
 
 def quantify_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Both steps from files: each protein's ratio in each sample after outlier removal."""
-    reports = quantify_exports(_files(spark, folder), scratch_folder(spark), NAMING)
+    reports = quantify_exports(_files(spark, folder), output_folder(spark), NAMING)
     return reports.proteins_filtered.select(*PROTEIN_COLUMNS)
 
 
 QUANTIFY_EXPORT_FOLDER_SQL = f"""
 WITH merged AS MATERIALIZED ({PREPROCESS_EXPORT_FOLDER_SQL})
 {annotated_sql(survivors_summary_sql("FROM merged"), "FROM merged WHERE obs_type = 'P'", "replicate, record_no")}"""
+
+
+def filter_merged_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The second step from flat merged files: each protein's ratio after outlier removal, beside that before."""
+    reports = filter_merged_files(read_table(spark, folder, "merged_files"), output_folder(spark))
+    before = (F.col(name).alias(f"{name}_before") for name in ("median", "num_obs"))
+    unfiltered = reports.proteins_unfiltered.select(*POOL, *before)
+    return reports.proteins_filtered.select(*PROTEIN_COLUMNS).join(unfiltered, list(POOL))

@@ -6,7 +6,7 @@ from ratioquant.analysis import archive, identifications, inference
 from ratioquant.learning import outlier_risk, rescoring, retention
 from ratioquant.queries.inputs import CLEAN_PEPTIDES_SQL, NOT_DECOY_SQL
 from ratioquant.schema import POOL
-from ratioquant.session import scratch_folder
+from ratioquant.session import output_folder
 from ratioquant.sources.tables import read_table, read_tables
 
 
@@ -107,16 +107,16 @@ FROM fragment_hits WHERE peptide_seq IS NOT NULL GROUP BY peptide_seq QUALIFY es
 
 def rescore_peptide_hits(spark: SparkSession, folder: str) -> DataFrame:
     """A confidence for every scored peptide hit that tells decoys apart better than its score does."""
-    rescored = rescoring.rescore(read_table(spark, folder, "peptide_hits"), scratch_folder(spark))
+    rescored = rescoring.rescore(read_table(spark, folder, "peptide_hits"), output_folder(spark))
     return rescored.select("source_row", "sample", "is_decoy", "confidence")
 
 
 def predict_outlier_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that each merged fragment pair is distorted, judged from the pair alone."""
-    judged = outlier_risk.estimate_risk(read_table(spark, folder, "merged_pairs"), scratch_folder(spark))
+    judged = outlier_risk.estimate_risk(read_table(spark, folder, "merged_pairs"), output_folder(spark))
     return judged.select("source_row", *POOL, "is_outlier", "risk")
 
 
 def predict_retention_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each confident peptide's observed elution time and the time that its sequence predicts."""
-    return retention.learn_retention(read_table(spark, folder, "peptide_hits"), scratch_folder(spark))
+    return retention.learn_retention(read_table(spark, folder, "peptide_hits"), output_folder(spark))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratioquant.analysis import instruments
 from ratioquant.queries.inputs import CLEAN_PEPTIDES_SQL, NOT_DECOY_SQL, STANDARD_SAMPLE, hit_tables
 from ratioquant.schema import RUN
-from ratioquant.session import scratch_folder
+from ratioquant.session import output_folder
 from ratioquant.sources.tables import publish_table, read_tables
 
 LOGGED_RUNS_SQL = "SELECT DISTINCT sample, replicate, instrument, started_at FROM injections"
@@ -19,7 +19,7 @@ FROM peptide_hits WHERE {NOT_DECOY_SQL} AND isfinite(precursor_ppm) GROUP BY sam
 def recalibrate_mass_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment hits without their run's systematic mass error, and which then enter or leave the limit."""
     corrected = instruments.recalibrate(*hit_tables(spark, folder))
-    stored = publish_table(corrected, scratch_folder(spark), "recalibrated_hits")
+    stored = publish_table(corrected, output_folder(spark), "recalibrated_hits")
     return stored.select("source_row", *RUN, "offset_ppm", "corrected_ppm", "outcome")
 
 

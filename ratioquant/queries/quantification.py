@@ -43,14 +43,14 @@ from ratioquant.schema import (
     RUN,
     STATISTICS,
 )
-from ratioquant.session import scratch_folder
+from ratioquant.session import output_folder
 from ratioquant.sources.merged import read_merged
 from ratioquant.sources.tables import read_table, read_tables
 
 
 def preprocess_peptides(spark: SparkSession, folder: str) -> DataFrame:
     """The peptide hits of all replicates that carry a usable precursor ratio."""
-    peptides = preprocess.merge_peptides(read_table(spark, folder, "peptide_hits"), scratch_folder(spark))
+    peptides = preprocess.merge_peptides(read_table(spark, folder, "peptide_hits"), output_folder(spark))
     measured = ("modification", "match_type", "score", "charge", "retention_sec", "drift_bin")
     return peptides.select("source_row", *RUN, *REQUIRED_COLUMNS[PEPTIDE], *OPTIONAL_COLUMNS[PEPTIDE], *measured)
 
@@ -60,7 +60,7 @@ PREPROCESS_PEPTIDES_SQL = f"SELECT * EXCLUDE (acquired_at, loaded_at) FROM ({CLE
 
 def preprocess_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """The compatible pairs of clean heavy and light fragment hits, with their ratios."""
-    pairs = preprocess.merge_pairs(read_table(spark, folder, "fragment_hits"), scratch_folder(spark))
+    pairs = preprocess.merge_pairs(read_table(spark, folder, "fragment_hits"), output_folder(spark))
     sides = [f"{name}_{side}" for side in ("heavy", "light") for name in REQUIRED_COLUMNS[FRAGMENT] if name not in ION]
     return pairs.select("source_row_heavy", "source_row_light", *ION, *sides, "pair_ratio")
 
@@ -91,7 +91,7 @@ FROM ({paired_sql(CLEAN_FRAGMENTS_SQL, "FULL JOIN")})"""
 
 def quantify_project(spark: SparkSession, folder: str) -> DataFrame:
     """Both steps over the loaded hits: each protein's ratio in each sample after outlier removal."""
-    reports = quantify_loaded_hits(*hit_tables(spark, folder), scratch_folder(spark))
+    reports = quantify_loaded_hits(*hit_tables(spark, folder), output_folder(spark))
     return reports.proteins_filtered.select(*PROTEIN_COLUMNS)
 
 
@@ -138,7 +138,7 @@ PROTEIN_STATISTICS_SQL = f"SELECT DISTINCT sample, protein_entry, {STATISTICS_SQ
 
 
 def _written_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return getattr(filter_merged(*merged_tables(spark, folder), scratch_folder(spark), names=[name]), name)
+    return getattr(filter_merged(*merged_tables(spark, folder), output_folder(spark), names=[name]), name)
 
 
 def score_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ SELECT obs_type, source_row, sample, protein_entry, ratio, {STATISTICS_SQL}, pas
 
 def filter_merged_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The second step on merged samples: writes all four reports and returns the surviving observations."""
-    reports = filter_merged(*merged_tables(spark, folder), scratch_folder(spark))
+    reports = filter_merged(*merged_tables(spark, folder), output_folder(spark))
     return reports.survivors.select("obs_type", "source_row", *POOL, "peptide_seq", "ratio", *STATISTICS)
 
 
@@ -199,7 +199,7 @@ GROUP BY event_type, lower, upper"""
 
 def merged_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Merged samples written as the CSV files that pass between the two steps, and read back."""
-    exchange = scratch_folder(spark)
+    exchange = output_folder(spark)
     preprocess.write_merged_samples(*merged_tables(spark, folder), exchange)
     peptides, pairs = (read_merged(spark, exchange, kind) for kind in KINDS)
     both = peptides.unionByName(pairs.withColumnRenamed("pair_ratio", "ratio"), allowMissingColumns=True)
@@ -219,7 +219,7 @@ def validate_loaded_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment hits that are incomplete or name an unknown sample, run, protein or peptide."""
     names = ("fragment_hits", "peptide_hits", "sample_sheet", "injections", "protein_catalog")
     problems = validation.find_problems(*read_tables(spark, folder, *names))
-    return validation.write_problems(problems, scratch_folder(spark))
+    return validation.write_problems(problems, output_folder(spark))
 
 
 VALIDATE_LOADED_HITS_SQL = f"""
@@ -242,7 +242,7 @@ SELECT source_row, problem, sample, replicate FROM (UNPIVOT (
 
 def resume_quantification(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of a quantification that was stopped after half of its samples and started again."""
-    hits, output = hit_tables(spark, folder), scratch_folder(spark)
+    hits, output = hit_tables(spark, folder), output_folder(spark)
     resume.quantify_pending(*hits, output, batches=2, stop_after=1)
     resume.quantify_pending(*hits, output, batches=1)
     return resume.read_ledger(spark, output)
@@ -260,7 +260,7 @@ LEFT JOIN ({scored_sql(hit_ratios_sql())}) USING (sample) GROUP BY sample"""
 def upsert_late_replicates(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in a stored protein table when the hits that came over a day late are merged in."""
     hits = hit_tables(spark, folder)
-    table = late_replicates.ProteinTable(spark, scratch_folder(spark))
+    table = late_replicates.ProteinTable(spark, output_folder(spark))
     table.requantify(*(each.where(~late_replicates.is_late()) for each in hits))
     before = table.read()
     touched = late_replicates.samples_with_late_hits(*hits)
@@ -283,7 +283,7 @@ FULL JOIN ({survivors_summary_sql(hit_ratios_sql())}) later USING (sample, prote
 
 def merge_ratio_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The stored peptide hits once analysts' rejections and corrections are applied."""
-    hits = ReviewedHits(spark, scratch_folder(spark))
+    hits = ReviewedHits(spark, output_folder(spark))
     hits.add_hits(read_table(spark, folder, "peptide_hits"))
     hits.merge(read_table(spark, folder, "ratio_reviews"))
     return hits.read().select("source_row", *RUN, "protein_entry", "ratio", "review_id", "verdict")

@@ -14,7 +14,7 @@ from ratioquant.queries import inputs, quantification
 from ratioquant.queries import exports as export_queries
 from ratioquant.queries.inputs import NAMING, merged_observations, merged_tables, merged_values
 from ratioquant.schema import ANNOTATION, FRAGMENT, ION, PEPTIDE, POOL, RUN, STATISTICS, SUMMARY
-from ratioquant.session import materialize, scratch_folder
+from ratioquant.session import materialize, output_folder
 from ratioquant.sources import exports
 from ratioquant.sources.merged import read_merged
 from ratioquant.sources.sample_files import read_by_sample
@@ -78,7 +78,7 @@ READ_FRAGMENTS_SQL = f"SELECT * EXCLUDE (file_path) FROM ({export_queries.READ_F
 
 def write_peptides(spark: SparkSession, folder: str) -> DataFrame:
     """The clean peptide hits as they stand in their merged CSV files."""
-    store = Store(spark, scratch_folder(spark))
+    store = Store(spark, output_folder(spark))
     preprocess.merge_peptides(read_table(spark, folder, "peptide_hits"), store.root)
     return read_merged(spark, store.latest(), PEPTIDE).drop("kind")
 
@@ -90,7 +90,7 @@ FROM ({inputs.CLEAN_PEPTIDES_SQL})"""
 
 def write_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The compatible fragment pairs as they stand in their merged CSV files."""
-    store = Store(spark, scratch_folder(spark))
+    store = Store(spark, output_folder(spark))
     preprocess.merge_pairs(read_table(spark, folder, "fragment_hits"), store.root)
     return read_merged(spark, store.latest(), FRAGMENT).drop("kind")
 
@@ -103,7 +103,7 @@ FROM ({inputs.PAIRS_SQL}) WHERE match_ok"""
 
 def read_preprocessed(spark: SparkSession, folder: str) -> DataFrame:
     """The observations that the second step finds in the files that the first step leaves."""
-    store = Store(spark, scratch_folder(spark))
+    store = Store(spark, output_folder(spark))
     preprocess.preprocess_exports(read_table(spark, folder, "export_files"), store.root, NAMING)
     found = observations.combine(*(read_merged(spark, store.latest(), kind) for kind in (PEPTIDE, FRAGMENT)))
     return found.select("sample", "obs_type", "row_index", "protein_entry", "ratio")
@@ -116,7 +116,7 @@ FROM ({export_queries.PREPROCESS_EXPORT_FOLDER_SQL})"""
 
 
 def _as_written(spark: SparkSession, folder: str, names: tuple[str, str]) -> DataFrame:
-    output = scratch_folder(spark)
+    output = output_folder(spark)
     Reports(*merged_tables(spark, folder)).write(output, names)
     first, second = (read_by_sample(spark, f"{output}/{name}").withColumn("report", F.lit(name)) for name in names)
     return first.unionByName(second)

@@ -17,7 +17,7 @@ from ratioquant.queries.inputs import (
 )
 from ratioquant.queries.instruments import LOGGED_RUNS_SQL
 from ratioquant.schema import FRAGMENT, REQUIRED_COLUMNS
-from ratioquant.session import scratch_folder
+from ratioquant.session import output_folder
 from ratioquant.sources.tables import read_table, stream_table
 from ratioquant.streaming.arrivals import ExportIngest, SampleReadiness
 from ratioquant.streaming.fragments import FragmentCleaning, FragmentPairing
@@ -27,7 +27,7 @@ from ratioquant.streaming.proteins import ProteinMoments, Requantification
 
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of files loaded as they arrived, each exactly once."""
-    job = ExportIngest(spark, scratch_folder(spark), NAMING)
+    job = ExportIngest(spark, output_folder(spark), NAMING)
     job.start(stream_table(spark, folder, "export_files")).awaitTermination()
     return job.table("ledger")
 
@@ -42,7 +42,7 @@ LEFT JOIN (SELECT file_path, count(*) AS records, count(reason) AS bad FROM ({EX
 
 def stream_sample_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, and since when, each sample has three exports of each kind."""
-    job = SampleReadiness(spark, scratch_folder(spark), NAMING)
+    job = SampleReadiness(spark, output_folder(spark), NAMING)
     job.start(stream_table(spark, folder, "export_files")).awaitTermination()
     return job.samples()
 
@@ -59,7 +59,7 @@ GROUP BY sample"""
 
 def stream_clean_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment hits cleaned and labelled as they arrived; the rejected ones are stored apart."""
-    job = FragmentCleaning(spark, scratch_folder(spark))
+    job = FragmentCleaning(spark, output_folder(spark))
     job.start(stream_table(spark, folder, "fragment_hits")).awaitTermination()
     return job.clean().select(*HIT_IDENTITY, "channel", *REQUIRED_COLUMNS[FRAGMENT])
 
@@ -70,7 +70,7 @@ SELECT source_row, sample, replicate, channel, {FRAGMENT_COLUMNS_SQL} FROM ({CLE
 
 def stream_pair_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment ratios, each emitted once both of its hits had arrived."""
-    job = FragmentPairing(spark, scratch_folder(spark))
+    job = FragmentPairing(spark, output_folder(spark))
     job.start(stream_table(spark, folder, "fragment_hits")).awaitTermination()
     return job.pairs()
 
@@ -81,7 +81,7 @@ SELECT source_row_heavy, source_row_light, {ION_SQL}, pair_ratio FROM ({PAIRS_SQ
 
 def stream_protein_moments(spark: SparkSession, folder: str) -> DataFrame:
     """The live, unfiltered estimate of each protein's precursor ratio."""
-    job = ProteinMoments(spark, scratch_folder(spark))
+    job = ProteinMoments(spark, output_folder(spark))
     job.start(stream_table(spark, folder, "peptide_hits")).awaitTermination()
     return job.read()
 
@@ -95,7 +95,7 @@ SELECT * EXCLUDE (median) FROM (
 
 def stream_requantify(spark: SparkSession, folder: str) -> DataFrame:
     """The filtered protein table, kept current while merged ratios arrived."""
-    job = Requantification(spark, scratch_folder(spark))
+    job = Requantification(spark, output_folder(spark))
     job.start(*(stream_table(spark, folder, name) for name in ("merged_peptides", "merged_pairs"))).awaitTermination()
     return job.read()
 
@@ -105,7 +105,7 @@ STREAM_REQUANTIFY_SQL = FILTERED_RATIOS_SQL
 
 def stream_mass_error_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's mass errors and decoys in windows of a day that start every six hours."""
-    job = MassErrorMonitor(spark, scratch_folder(spark))
+    job = MassErrorMonitor(spark, output_folder(spark))
     job.start(stream_table(spark, folder, "peptide_hits"), read_table(spark, folder, "injections")).awaitTermination()
     return job.read()
 

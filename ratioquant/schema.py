@@ -57,16 +57,6 @@ CSV_HEADERS = {
     for side, ending in {"": "", **SIDE_ENDINGS}.items()
 }
 
-# Names that the workflow gives a meaning, and that a file's own further columns therefore cannot take.
-RESERVED_NAMES = (
-    *RUN,
-    *STATISTICS,
-    *CSV_HEADERS,
-    *CSV_HEADERS.values(),
-    *(f"source_row{side}" for side in ("", *SIDE_ENDINGS)),
-    *("kind", "row_index", "ordinal", "report_position", "other_fields"),
-)
-
 REQUIRED_COLUMNS = {
     PEPTIDE: ("protein_entry", *ANNOTATION, "db_type", "precursor_ppm", "ratio"),
     FRAGMENT: (

@@ -14,6 +14,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.ratioquant.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.ratioquant.maxBroadcastRows"
+OUTPUT_DIR = "spark.ratioquant.outputDir"
 
 Result = TypeVar("Result")
 
@@ -51,6 +52,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
@@ -77,6 +83,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where a named query stores its reports and models: the folder that the session names, or else a scratch one."""
+    return spark.conf.get(OUTPUT_DIR, None) or scratch_folder(spark)
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any storage Spark can read will do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -89,10 +100,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for wide tables of which each reader needs only a part."""
+def stage(table: DataFrame, *folders: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide tables of which each reader needs only a part.
+
+    Columns with few values may be named as ``folders``, so that a reader of one value skips the others.
+    """
     path = f"{scratch_folder(table.sparkSession)}/table"
-    table.write.parquet(path)
+    table.write.partitionBy(*folders).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

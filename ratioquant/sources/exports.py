@@ -1,37 +1,56 @@
 """Peptide and fragment exports: which files they are, whether they are usable, and their records.
 
 Exports are Latin-1 CSV files, one per sample, replicate and kind, each with a header of its own.
+A ``FileLayout`` lets the same functions read other files that come in these two kinds.
 """
 
 import operator
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import ExportNaming
-from ratioquant.functions.csv_text import is_number_or_null, text_or_null
+from ratioquant.functions.csv_text import Dialect, is_number_or_null, text_or_null
 from ratioquant.functions.numeric import total
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.measures import running_count
-from ratioquant.schema import (
-    EXPORT_HEADERS,
-    FRAGMENT,
-    KINDS,
-    NUMERIC_COLUMNS,
-    OPTIONAL_COLUMNS,
-    PEPTIDE,
-    REQUIRED_COLUMNS,
-)
-from ratioquant.sources.files import header_names, split_records, widen_extras
-
-CHARSET = "ISO-8859-1"
+from ratioquant.schema import CSV_HEADERS, FRAGMENT, KINDS, NUMERIC_COLUMNS, OPTIONAL_COLUMNS, PEPTIDE, REQUIRED_COLUMNS
+from ratioquant.sources.files import first_pieces, header_names, split_records
+
 OK, EMPTY, MISSING_COLUMNS = "ok", "empty", "missing_columns"
 
-KNOWN_COLUMNS = {kind: (*REQUIRED_COLUMNS[kind], *OPTIONAL_COLUMNS[kind]) for kind in KINDS}
-_ALL_COLUMNS = tuple(dict.fromkeys(column for kind in KINDS for column in KNOWN_COLUMNS[kind]))
+
+@dataclass(frozen=True)
+class FileLayout:
+    """The columns of each kind of file. Files of the ``open_kinds`` keep all further columns, in the map ``extras``."""
+
+    dialect: Dialect
+    required: Mapping[str, Sequence[str]]
+    optional: Mapping[str, Sequence[str]]
+    open_kinds: Sequence[str]
+    rejects_bad_numbers: bool = True
+    also_as_text: Sequence[str] = ()
+
+    @property
+    def known(self) -> dict[str, tuple[str, ...]]:
+        return {kind: (*self.required[kind], *self.optional[kind]) for kind in KINDS}
+
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys(column for known in self.known.values() for column in known))
+
+    def further_headers(self) -> Column:
+        """The distinct names in ``header`` whose values go into ``extras``."""
+        typed = {kind: [name for name in known if name not in self.also_as_text] for kind, known in self.known.items()}
+        return F.when(F.col("kind").isin(*self.open_kinds), F.array_except("header", _headers_of(typed)))
+
+
+EXPORT_LAYOUT = FileLayout(Dialect(), REQUIRED_COLUMNS, OPTIONAL_COLUMNS, open_kinds=(PEPTIDE,))
+KNOWN_COLUMNS = EXPORT_LAYOUT.known
 
 
 def name_files(files: DataFrame, naming: ExportNaming) -> DataFrame:
@@ -57,6 +76,7 @@ def find_exports(files: DataFrame, naming: ExportNaming) -> DataFrame:
 
 def number_replicates(exports: DataFrame, samples: Groups | None = None) -> DataFrame:
     """Add ``replicate``: the position, by name, among the exports of the same sample and kind."""
+    exports = first_pieces(exports)
     samples = samples or group_by(exports, "sample")
     return samples.refine(exports, "kind").running(exports, ["file_path"], replicate=running_count())
 
@@ -72,7 +92,7 @@ def inventory(exports: DataFrame, expected_replicates: int) -> DataFrame:
         .when(more > expected_replicates, "extra")
         .otherwise("complete")
     )
-    injections = exports.groupBy("sample", "injection").agg(
+    injections = first_pieces(exports).groupBy("sample", "injection").agg(
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_files") for kind in KINDS),
         F.sum("size_bytes").alias("size_bytes"),
     )
@@ -86,35 +106,31 @@ def inventory(exports: DataFrame, expected_replicates: int) -> DataFrame:
 
 
 def _headers_of(columns: Mapping[str, Sequence[str]]) -> Column:
-    peptide, fragment = (F.lit([EXPORT_HEADERS[column] for column in columns[kind]]) for kind in KINDS)
+    peptide, fragment = (F.lit([CSV_HEADERS[column] for column in columns[kind]]) for kind in KINDS)
     return F.when(F.col("kind") == PEPTIDE, peptide).otherwise(fragment)
 
 
-def check_headers(exports: DataFrame) -> DataFrame:
+def check_headers(exports: DataFrame, layout: FileLayout = EXPORT_LAYOUT) -> DataFrame:
     """Add ``header``, ``missing_columns``, ``other_columns`` and the ``status`` that follows from them."""
-    required = _headers_of(REQUIRED_COLUMNS)
+    required = _headers_of(layout.required)
     status = (
         F.when(F.length("file_bytes") == 0, EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMNS).otherwise(OK)
     )
     return (
-        exports.withColumn("header", F.explode(F.array(header_names(CHARSET))))
+        exports.withColumn("header", F.explode(F.array(header_names(layout.dialect))))
         .withColumn("missing_columns", F.sort_array(F.array_except(required, "header")))
         .withColumn("other_columns", F.sort_array(F.array_remove(F.array_except("header", required), "")))
         .withColumn("status", status)
     )
 
 
-def further_headers() -> Column:
-    """The distinct names in ``header`` that the workflow has no use for."""
-    return F.array_except("header", _headers_of(KNOWN_COLUMNS))
-
-
-def parse_records(exports: DataFrame, carried: Sequence[str], spread: bool = True) -> DataFrame:
+def parse_records(
+    exports: DataFrame, carried: Sequence[str], spread: bool = True, layout: FileLayout = EXPORT_LAYOUT
+) -> DataFrame:
     """The records of usable exports of both kinds, typed and judged.
 
-    ``exports`` needs ``file_path``, ``kind``, ``header``, ``file_bytes`` and the ``carried`` columns.
-    A bad record has a ``reason`` and its ``raw_text``. Where each column lies is worked out once
-    per file; a peptide's further columns go into the map ``extras``.
+    ``exports`` is a file table with ``kind``, ``header`` and the ``carried`` columns. A bad record
+    has a ``reason`` and its ``raw_text``. Where each column lies is worked out once per file.
     """
     header = F.col("header")
 
@@ -122,27 +138,27 @@ def parse_records(exports: DataFrame, carried: Sequence[str], spread: bool = Tru
         return (F.array_position(header, name) - 1).cast("int")
 
     def known_place(column: str) -> Column:
-        kinds = [kind for kind in KINDS if column in KNOWN_COLUMNS[kind]]
-        return F.when(F.col("kind").isin(kinds), place(EXPORT_HEADERS[column]))
-
-    further = F.when(F.col("kind") == PEPTIDE, further_headers())
-    layouts = exports.select(
-        "file_path",
-        "kind",
-        *carried,
-        "file_bytes",
+        kinds = [kind for kind in KINDS if column in layout.known[kind]]
+        return F.when(F.col("kind").isin(kinds), place(CSV_HEADERS[column]))
+
+    further = layout.further_headers()
+    placed = exports.select(
+        *(name for name in exports.columns if name in ("file_path", "file_bytes", "records_before", "kind", *carried)),
         F.size(header).alias("_width"),
-        F.array(*map(known_place, _ALL_COLUMNS)).alias("_places"),
+        F.array(*map(known_place, layout.columns)).alias("_places"),
         F.map_from_arrays(further, F.transform(further, place)).alias("_extra_places"),
     )
 
-    fields = {column: F.get("fields", F.col("_places")[index]) for index, column in enumerate(_ALL_COLUMNS)}
-    junk = [~is_number_or_null(field) for column, field in fields.items() if column in NUMERIC_COLUMNS]
-    misshapen = F.col("fields").isNull() | (F.size("fields") != F.col("_width"))
-    reason = F.when(misshapen, "field_count").when(reduce(operator.or_, junk), "bad_number")
+    fields = {column: F.get("fields", F.col("_places")[index]) for index, column in enumerate(layout.columns)}
+    is_number = {column: is_number_or_null(field) for column, field in fields.items() if column in NUMERIC_COLUMNS}
+    reason = F.when(F.col("fields").isNull() | (F.size("fields") != F.col("_width")), "field_count")
+    if layout.rejects_bad_numbers:
+        reason = reason.when(~reduce(operator.and_, is_number.values()), "bad_number")
+    else:
+        fields |= {column: F.when(sound, fields[column]) for column, sound in is_number.items()}
     extras = F.transform_values("_extra_places", lambda _, at: text_or_null(F.get("fields", at)))
     return (
-        split_records(layouts, CHARSET, spread)
+        split_records(placed, layout.dialect, spread)
         .withColumn("reason", reason)
         .select(
             "file_path",
@@ -166,13 +182,13 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", "raw_text")
 
 
-def sound_records(records: DataFrame, kind: str) -> DataFrame:
+def sound_records(records: DataFrame, kind: str, layout: FileLayout = EXPORT_LAYOUT) -> DataFrame:
     """The readable records of one kind, with that kind's columns."""
-    parsed = {"kind", "reason", "raw_text", "extras", *_ALL_COLUMNS}
+    parsed = {"kind", "reason", "raw_text", "extras", *layout.columns}
     identity = [column for column in records.columns if column not in parsed]
-    extras = ["extras"] if kind == PEPTIDE else []
+    extras = ["extras"] if kind in layout.open_kinds else []
     sound = records.where((F.col("kind") == kind) & F.col("reason").isNull())
-    return sound.select(*identity, *KNOWN_COLUMNS[kind], *extras)
+    return sound.select(*identity, *layout.known[kind], *extras)
 
 
 def list_extras(peptides: DataFrame) -> DataFrame:
@@ -181,8 +197,10 @@ def list_extras(peptides: DataFrame) -> DataFrame:
     return peptides.withColumn("extra_fields", F.sort_array(listed)).drop("extras")
 
 
-def extras_as_columns(peptides: DataFrame, checked: DataFrame) -> DataFrame:
-    """Replace ``extras`` by a text column for each further header of the ``checked`` peptide exports."""
-    usable = checked.where((F.col("kind") == PEPTIDE) & (F.col("status") == OK))
-    known = [column for column in EXPORT_HEADERS if column not in NUMERIC_COLUMNS]
-    return widen_extras(peptides, usable.select(F.explode(further_headers()).alias("header")), known)
+def extra_headers(checked: DataFrame, layout: FileLayout = EXPORT_LAYOUT) -> DataFrame:
+    """Each sample's ``extra_headers``: the named further columns of its own usable files, in the files' order."""
+    named = F.posexplode(F.array_remove(layout.further_headers(), "")).alias("place", "name")
+    headers = checked.where(F.col("status") == OK).select("sample", "kind", named)
+    first_seen = F.min(F.struct(F.col("kind") != PEPTIDE, "place")).alias("first_seen")
+    in_order = F.sort_array(F.collect_list(F.struct("first_seen", "name")))["name"]
+    return headers.groupBy("sample", "name").agg(first_seen).groupBy("sample").agg(in_order.alias("extra_headers"))

@@ -1,22 +1,20 @@
-"""Whole files as table rows, and their lines as numbered records.
+"""Files as table rows, and their content as numbered records.
 
 A file table has ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``. It may come from
-a folder, or from an archive that packs many small files into Parquet.
+a folder, or from an archive that packs many small files into Parquet. A large file may fill several
+rows, each with the header and some whole records; all but the first tell the ``records_before`` them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratioquant.functions.csv_text import quotes_are_closed, split_fields, split_lines
-from ratioquant.schema import CSV_HEADERS, RESERVED_NAMES
-from ratioquant.session import hadoop_path, task_count
-from ratioquant.sources.tables import local_table
+from ratioquant.functions.csv_text import LATIN_1, Dialect, quotes_are_closed, split_fields
+from ratioquant.session import hadoop_path, split_bytes, stage, task_count
 
 _USUAL_HEADER_BYTES = 8192
 _LINES_PER_BLOCK = 5000
-_MAX_EXTRA_COLUMNS = 200
 
 # The recursive lookup keeps Spark from taking a subfolder named like key=value for a partition.
 _WHOLE_FILES = {
@@ -26,95 +24,156 @@ _WHOLE_FILES = {
 }
 
 
-def _name_in(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def read_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """All files that lie directly in a folder."""
+    return read_files(spark, folder, dialect).unionByName(empty_files(spark, folder), allowMissingColumns=True)
 
 
-def _lies_directly_in(spark: SparkSession, folder: str, uri: Column) -> Column:
-    filesystem, path = hadoop_path(spark, folder)
-    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    return F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1
+def read_files(
+    spark: SparkSession, folder: str, dialect: Dialect = Dialect(), names: Sequence[str] | None = None
+) -> DataFrame:
+    """A folder's files that have content, or only the named ones. Several tasks read a file larger than a split."""
+    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    modified = F.col("_metadata.file_modification_time")
+    described = (_name_in(uri).alias("file_path"), modified.alias("modified_at"), size.alias("size_bytes"))
+    wanted = _lies_directly_in(spark, folder, uri) & (names is None or _name_in(uri).isin(list(names)))
+    scan, is_large = spark.read.load(folder, **_WHOLE_FILES).where(wanted), size > split_bytes(spark)
+    files = scan.where(~is_large).select(*described, F.col("content").alias("file_bytes"))
+    if scan.where(is_large).isEmpty():
+        return files
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(wanted & is_large)
+    pieces = _pieces(lines.select(*described, "_metadata.file_block_start", "value"), dialect)
+    return files.unionByName(pieces, allowMissingColumns=True)
 
 
-def _as_file_table(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.where(_lies_directly_in(scan.sparkSession, folder, F.col("_metadata.file_path"))).select(
-        F.substring_index("path", "/", -1).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files of no bytes. A scan lists them but passes them over, though an empty export is a fault."""
+    scan = spark.read.load(folder, **_WHOLE_FILES)
+    unread = _names_in(_listing(scan), folder, "value").join(_names_in(scan, folder), "file_path", "anti")
+    return unread.withColumns({"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")})
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie directly in a folder.
+def stream_names(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``file_path`` of each file that arrives directly in a folder with any content."""
+    return _names_in(spark.readStream.load(folder, **_WHOLE_FILES, maxFilesPerTrigger=files_per_batch), folder)
 
-    Spark's scan passes over files of no bytes. An empty export is a fault worth reporting, so
-    those are added from the listing that Spark has already made.
-    """
-    scan = spark.read.load(folder, **_WHOLE_FILES)
-    files = _as_file_table(scan, folder)
-    listed = local_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    names = listed.where(_lies_directly_in(spark, folder, F.col("uri"))).select(_name_in(F.col("uri")))
-    empty = names.toDF("file_path").join(files, "file_path", "anti")
-    blanks = {"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")}
-    return files.unionByName(empty.withColumns(blanks), allowMissingColumns=True)
 
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file."""
+    return files.where(_records_before(files).isNull())
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of a folder as they arrive. Move a file in only when it is complete."""
-    return _as_file_table(spark.readStream.load(folder, **_WHOLE_FILES), folder)
 
+def header_names(dialect: Dialect) -> Column:
+    """The fields of a file's first record. The rest is decoded only if that record is unusually long."""
+    line_end = F.instr(F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), LATIN_1), "\n")
+    line = dialect.decode(F.substring("file_bytes", F.lit(1), line_end))
+    start = F.when((line_end > 0) & quotes_are_closed(line), line).otherwise(dialect.decode(F.col("file_bytes")))
+    return split_fields(dialect.first_record(start))
 
-def header_names(charset: str) -> Column:
-    """The fields of a file's first line. The rest is decoded only if that line is unusually long."""
-    line_end = F.instr(F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), "ISO-8859-1"), "\n")
-    start = F.when(line_end > 0, F.substring("file_bytes", F.lit(1), line_end)).otherwise(F.col("file_bytes"))
-    return split_fields(split_lines(F.decode(start, charset), 2)[0])
 
+def split_records(files: DataFrame, dialect: Dialect, spread: bool = True) -> DataFrame:
+    """One row per non-empty record after the header, with ``record_no`` from 1, its ``line`` and ``fields``.
 
-def split_records(files: DataFrame, charset: str, spread: bool = True) -> DataFrame:
-    """One row per non-empty line after the header, with ``record_no`` from 1, ``line`` and ``fields``.
-
-    ``fields`` is null for a line with an unclosed quote. Lines are numbered inside their file's
-    row, which needs no window. With ``spread``, blocks of lines are shuffled before the costly
-    parsing, so that one huge file, or a few files, still occupy the whole cluster.
+    ``fields`` is null for a record with an unclosed quote. Records are numbered inside their file's
+    row, which needs no window. With ``spread``, blocks of records are shuffled before the costly
+    parsing, so that a few files still occupy the whole cluster.
     """
-    carried = [column for column in files.columns if column != "file_bytes"]
-    lines = F.filter(split_lines(F.decode("file_bytes", charset)), lambda line, index: (index > 0) & (line != ""))
+    carried = [column for column in files.columns if column not in ("file_bytes", "records_before")]
+    earlier = F.coalesce(_records_before(files), F.lit(0)).alias("_earlier")
     # Exploding an array of one keeps Spark from copying a costly expression into each place that uses it.
+    lines = F.explode(F.array(_body(dialect.decode(F.col("file_bytes")), dialect)))
     blocks = (
-        files.select(*carried, F.explode(F.array(lines)).alias("_lines"))
+        files.select(*carried, earlier, lines.alias("_lines"))
         .withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.size("_lines"), F.lit(_LINES_PER_BLOCK))))
         .withColumn("_lines", F.slice("_lines", F.col("_skipped") + 1, _LINES_PER_BLOCK))
+        .withColumn("_earlier", F.col("_earlier") + F.col("_skipped"))
     )
     if spread:
-        blocks = blocks.repartition(task_count(files.sparkSession), "file_path", "_skipped")
+        blocks = blocks.repartition(task_count(files.sparkSession), "file_path", "_earlier")
     fields = F.when(quotes_are_closed(F.col("line")), split_fields(F.col("line")))
-    return blocks.select(*carried, "_skipped", F.posexplode("_lines").alias("_index", "line")).select(
+    return blocks.select(*carried, "_earlier", F.posexplode("_lines").alias("_index", "line")).select(
         *carried,
-        (F.col("_skipped") + F.col("_index") + 1).cast("long").alias("record_no"),
+        (F.col("_earlier") + F.col("_index") + 1).alias("record_no"),
         "line",
         F.explode(F.array(fields)).alias("fields"),
     )
 
 
-def widen_extras(rows: DataFrame, headers: DataFrame, known: Iterable[str]) -> DataFrame:
-    """Replace the map ``extras`` by one text column for each ``header`` in use.
+def _records_before(files: DataFrame) -> Column:
+    return F.col("records_before") if "records_before" in files.columns else F.lit(None).cast("long")
+
+
+def _body(text: Column, dialect: Dialect) -> Column:
+    return F.filter(dialect.records(text), lambda record, index: (index > 0) & (record != ""))
 
-    The headers of the ``known`` columns are translated, and others are kept as they are. Nothing is
-    lost if there are too many, or if a name is blank or taken: such values stay together as JSON in
-    ``other_fields``.
+
+def _name_in(uri: Column) -> Column:
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _lies_directly_in(spark: SparkSession, folder: str, uri: Column) -> Column:
+    filesystem, path = hadoop_path(spark, folder)
+    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    return F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1
+
+
+def _names_in(rows: DataFrame, folder: str, uri: str = "_metadata.file_path") -> DataFrame:
+    direct = rows.where(_lies_directly_in(rows.sparkSession, folder, F.col(uri)))
+    return direct.select(_name_in(F.col(uri)).alias("file_path"))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The addresses that Spark has listed for a scan, made into a table without leaving the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
+def _pieces(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """File-table rows from the lines of large files. Only one count per block passes through a file's window.
+
+    Bytes are read as Latin-1 here, which keeps them as they are whatever their true encoding.
     """
-    column_of = {CSV_HEADERS[column]: column for column in known}
-    known_first = headers.distinct().orderBy(~F.col("header").isin(*column_of), "header")
-    found = [row.header for row in known_first.take(_MAX_EXTRA_COLUMNS + 1)]
-    taken = {name.lower() for name in ("", *rows.columns, *RESERVED_NAMES)}
-    columns = {}
-    for header in found[:_MAX_EXTRA_COLUMNS]:
-        if header in column_of or not (header.lower() in taken or header.startswith("_")):
-            taken.add(header.lower())
-            columns[header] = column_of.get(header, header)
-    rows = rows.select("*", *(F.try_element_at("extras", F.lit(key)).alias(name) for key, name in columns.items()))
-    if len(columns) < len(found):
-        rows = rows.withColumn("other_fields", F.to_json(F.map_filter("extras", lambda key, _: ~key.isin(*columns))))
-    return rows.drop("extras")
+    file, number = ("file_path", "modified_at", "size_bytes"), F.col("number")
+    line = F.decode(F.col("value").cast("binary"), LATIN_1).alias("text")
+    place = F.struct("file_block_start", (number - number % _LINES_PER_BLOCK).alias("number")).alias("place")
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    blocks = stage(numbered.groupBy(*file, place).agg(_in_order(number, line)))
+    if dialect.quoted_line_breaks:
+        mended = blocks.join(_record_starts(blocks), ["file_path", "place"]).groupBy(*file, "start")
+        blocks = stage(mended.agg(_in_order(F.col("place"), F.col("text"))).withColumnRenamed("start", "place"))
+
+    text, along = F.concat("text", F.lit("\n")), Window.partitionBy("file_path").orderBy("place")
+    opening = dialect.first_record(text)
+    own_records = F.col("later") + ((F.row_number().over(along) > 1) & (F.col("opening") != "")).cast("int")
+    counted = (
+        blocks.select("file_path", "place", opening.alias("opening"), F.size(_body(text, dialect)).alias("later"))
+        .withColumns({"records": own_records, "header": F.concat(F.first("opening").over(along), F.lit("\n"))})
+        .withColumn("records_before", F.sum("records").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    content = F.when(F.col("records_before").isNull(), text).otherwise(F.concat("header", text))
+    placed = blocks.join(counted, ["file_path", "place"])
+    return placed.select(*file, F.encode(content, LATIN_1).alias("file_bytes"), "records_before")
+
+
+def _in_order(order: Column, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))["text"], "\n").alias("text")
+
+
+def _record_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, the place of the last one up to it that does not begin inside a quoted field.
+
+    Each block is read twice, as if it began outside and inside of quotes. If both readings end
+    alike, that settles the state; otherwise the block either keeps the state or flips it.
+    """
+    along = Window.partitionBy("file_path").orderBy("place")
+    opens, stays_open = ~quotes_are_closed(F.col("text")), ~quotes_are_closed(F.concat(F.lit('"'), "text"))
+    readings = blocks.select("file_path", "place", opens.alias("opens"), (opens == stays_open).alias("settles"))
+    settled = F.last(F.when(F.col("settles"), F.col("opens") != F.col("flipped")), ignorenulls=True).over(along)
+    return (
+        readings.withColumn("flipped", F.count_if(F.col("opens") & ~F.col("settles")).over(along) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("start", F.when(~F.lag("ends_open", 1, False).over(along), F.col("place")))
+        .select("file_path", "place", F.last("start", ignorenulls=True).over(along).alias("start"))
+    )

@@ -1,27 +1,33 @@
 """Merged samples as CSV files: what preprocessing hands to filtering, and what labs exchange."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ratioquant.functions.csv_text import text_or_null
+from ratioquant.config import ExportNaming
+from ratioquant.functions.csv_text import Dialect
 from ratioquant.operators.observations import stack_replicates
-from ratioquant.schema import ANNOTATION, CSV_HEADERS, FRAGMENT, NUMERIC_COLUMNS, PEPTIDE, InputError
-from ratioquant.sources.files import header_names, split_records, widen_extras
-from ratioquant.sources.sample_files import read_by_sample, write_arranged
+from ratioquant.schema import ANNOTATION, FRAGMENT, PEPTIDE
+from ratioquant.sources.exports import FileLayout
+from ratioquant.sources.sample_files import file_line, read_by_sample, read_extra_headers, write_arranged
 
-# How a merged sample's two files are named when they lie side by side in one folder.
+# How a merged sample's two files are named when they lie side by side in one folder, as labs deliver them.
 FLAT_SUFFIXES = {PEPTIDE: "_peptideMergedAndPreprocessed.csv", FRAGMENT: "_fragmentMergedAndPreprocessed.csv"}
+FLAT_NAMING = ExportNaming("", "(.+)", FLAT_SUFFIXES[PEPTIDE], FLAT_SUFFIXES[FRAGMENT], expected_replicates=1)
 
-_NEEDED_COLUMNS = {
-    PEPTIDE: ("protein_entry", *ANNOTATION, "ratio"),
-    FRAGMENT: ("protein_entry", "fragment_str", "pair_ratio"),
-}
-_FLAT_TYPES = {**dict.fromkeys(NUMERIC_COLUMNS, "double"), "match_ok": "boolean"}
+# A ratio that is no number leaves its record in the reports, where the delivered text stands beside it.
+FLAT_LAYOUT = FileLayout(
+    dialect=Dialect(charset="UTF-8", quoted_line_breaks=True),
+    required={PEPTIDE: ("protein_entry", *ANNOTATION, "ratio"), FRAGMENT: ("protein_entry", "pair_ratio")},
+    optional={PEPTIDE: ("peptide_mhp",), FRAGMENT: ("fragment_str",)},
+    open_kinds=(PEPTIDE, FRAGMENT),
+    rejects_bad_numbers=False,
+    also_as_text=("pair_ratio",),
+)
 
 
-def write_merged(rows: DataFrame, folder: str, kind: str) -> None:
+def write_merged(rows: DataFrame, folder: str, kind: str, extra_headers: DataFrame | None = None) -> None:
     """Write ``folder/kind=<kind>/sample=<name>`` in source order, with a leading ``row_index`` from 0."""
-    write_arranged(stack_replicates(rows), f"{folder}/kind={kind}", ["row_index"])
+    stacked = stack_replicates(rows, extra_headers, file_line=file_line())
+    write_arranged(stacked, f"{folder}/kind={kind}", ["row_index"], extra_headers=extra_headers)
 
 
 def read_merged(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -29,40 +35,6 @@ def read_merged(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return read_by_sample(spark, f"{folder}/kind={kind}", parent_key="kind")
 
 
-def read_flat_merged(files: DataFrame, kind: str) -> DataFrame:
-    """Read the UTF-8 files ``<sample><suffix>`` of a file table, each by its own header.
-
-    Their unnamed index column is dropped, and ``source_row`` is the record's number in its file.
-    A file that lacks a needed column, or a record of the wrong shape, is an error that names it.
-    """
-    suffix = FLAT_SUFFIXES[kind]
-    path = F.col("file_path")
-    merged = files.where(path.endswith(suffix) & (path != suffix)).select(
-        "file_path",
-        "file_bytes",
-        F.left(path, F.length(path) - len(suffix)).alias("sample"),
-        F.explode(F.array(header_names("UTF-8"))).alias("header"),
-    )
-    needed = F.lit([CSV_HEADERS[column] for column in _NEEDED_COLUMNS[kind]])
-    worst = merged.select(path, F.array_except(needed, "header").alias("missing")).orderBy(F.desc("missing")).first()
-    if worst is None:
-        raise InputError(f"no file is named <sample>{suffix}")
-    if worst.missing:
-        raise InputError(f"{worst.file_path}: missing required columns: {', '.join(worst.missing)}")
-
-    records = split_records(merged, "UTF-8").select(
-        "sample", F.col("record_no").alias("source_row"), _fields_by_header().alias("extras")
-    )
-    headers = merged.select(F.explode(F.array_remove("header", "")).alias("header"))
-    rows = widen_extras(records, headers, known=CSV_HEADERS)
-    types = {name: _FLAT_TYPES.get(name.removesuffix("_heavy").removesuffix("_light")) for name in rows.columns}
-    return rows.withColumns({name: F.col(name).try_cast(declared) for name, declared in types.items() if declared})
-
-
-def _fields_by_header() -> Column:
-    names = F.array_remove(F.array_distinct("header"), "")
-    values = F.transform(names, lambda name: text_or_null(F.col("fields")[F.array_position("header", name) - 1]))
-    complaint = F.format_string("%s: record %d does not match the header", "file_path", "record_no")
-    return F.when(F.size("fields") == F.size("header"), F.map_from_arrays(names, values)).otherwise(
-        F.raise_error(complaint)
-    )
+def read_merged_headers(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The further columns of each sample's merged peptides, if they came from files."""
+    return read_extra_headers(spark, f"{folder}/kind={PEPTIDE}")

@@ -1,14 +1,18 @@
 """Tables stored with one folder per sample, as CSV for the lab or as Parquet for further jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratioquant.functions.numeric import as_column
+from ratioquant.functions.numeric import as_column, as_long
+from ratioquant.operators.groups import join_dimension
+from ratioquant.operators.measures import Running, running_count, running_sum
 from ratioquant.operators.ordered import Order
 from ratioquant.schema import CSV_HEADERS
+from ratioquant.session import hadoop_path
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -29,26 +33,50 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 # An empty Parquet table beside the samples declares the columns and their types, which CSV cannot.
 _SCHEMA = "_schema/columns"
+_EXTRA_HEADERS = "_schema/extra_headers"
+
+# What a further column gets appended to its name if the table has a column of that name already.
+_CLASH_SUFFIX = ".1"
+
+
+def file_line(written: Column | None = None) -> Running:
+    """A row's line in its file: a count of the ``written`` rows that starts anew in each chunk of a large sample."""
+    count = running_count() if written is None else running_sum(as_long(written))
+    return replace(count, combine=lambda _, within_chunk: within_chunk)
 
 
 def write_arranged(
-    rows: DataFrame, path: str, order: Order, file_format: str = "csv", omit: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    order: Order,
+    file_format: str = "csv",
+    omit: Sequence[str] = (),
+    extra_headers: DataFrame | None = None,
 ) -> None:
     """Write rows that are already arranged by sample into ``path/sample=<name>``, without a shuffle.
 
     A sample's files, taken in order of their names, hold its rows in ``order``. Only a very large
     sample has more than one. CSV files carry the export headers. The columns in ``omit`` may serve
     the order but are not written.
+
+    With a table of ``extra_headers``, a sample's CSV files end in one column for each of its own,
+    filled from the map ``extras``. The rows must then carry their sample's list and their ``file_line``.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
     ordered = rows.sortWithinPartitions("sample", *order).drop(*omit)
+    declared = ordered.drop("extra_headers", "file_line")
     if file_format == "parquet":
-        ordered.write.partitionBy("sample").parquet(path)
-    else:
-        writer = _as_csv_columns(ordered).write.options(**_CSV_OPTIONS, **_NO_CHECKSUM_FILES, emptyValue="")
+        declared.write.partitionBy("sample").parquet(path)
+    elif extra_headers is None:
+        writer = _as_csv_columns(declared).write.options(**_CSV_OPTIONS, **_NO_CHECKSUM_FILES, emptyValue="")
         writer.partitionBy("sample").csv(path)
-    ordered.limit(0).write.parquet(f"{path}/{_SCHEMA}")
+    else:
+        declared = declared.drop("extras")
+        _as_lines(ordered).write.options(**_NO_CHECKSUM_FILES, maxRecordsPerFile=0).partitionBy("sample").text(path)
+        _name_as_csv(rows.sparkSession, path)
+        extra_headers.write.parquet(f"{path}/{_EXTRA_HEADERS}")
+    declared.limit(0).write.parquet(f"{path}/{_SCHEMA}")
 
 
 def _as_csv_columns(rows: DataFrame) -> DataFrame:
@@ -57,6 +85,44 @@ def _as_csv_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(CSV_HEADERS.get(column, column) for column in rows.columns))
 
 
+def _as_lines(rows: DataFrame) -> DataFrame:
+    """CSV text whose header differs from sample to sample, which Spark's CSV writer cannot produce."""
+    rows = _as_csv_columns(rows)
+    fixed = [name for name in rows.columns if name not in ("sample", "extras", "extra_headers", "file_line")]
+    options = {name: str(value) for name, value in _CSV_OPTIONS.items()} | {"emptyValue": ""}
+
+    def line(start: list[Column], further: Callable[[Column], Column]) -> Column:
+        fields = F.transform("extra_headers", lambda name: _quoted(further(name)))
+        return F.concat_ws(",", F.to_csv(F.struct(*start), options), fields)
+
+    def unique(name: Column) -> Column:
+        return F.when(name.isin(fixed), F.concat(name, F.lit(_CLASH_SUFFIX))).otherwise(name)
+
+    header = F.when(F.col("file_line") == 1, line([F.lit(name) for name in fixed], unique))
+    record = line([as_column(name) for name in fixed], lambda name: F.try_element_at("extras", name))
+    return rows.select("sample", F.concat_ws("\n", header, record))
+
+
+def _name_as_csv(spark: SparkSession, path: str) -> None:
+    """Spark's text writer has no setting for the extension of the files that it has just made."""
+    filesystem, written = hadoop_path(spark, path)
+    for sample in filter(lambda entry: entry.isDirectory(), filesystem.listStatus(written)):
+        for file in filesystem.listStatus(folder := sample.getPath()):
+            name = file.getPath().getName().removesuffix(".txt")
+            filesystem.rename(file.getPath(), folder.suffix(f"/{name}.csv"))
+
+
+def _quoted(text: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+
+def read_extra_headers(spark: SparkSession, path: str) -> DataFrame | None:
+    """The further columns of each sample of such a table; None if it was written without any."""
+    filesystem, listed = hadoop_path(spark, f"{path}/{_EXTRA_HEADERS}")
+    return spark.read.parquet(f"{path}/{_EXTRA_HEADERS}") if filesystem.exists(listed) else None
+
+
 def read_by_sample(
     spark: SparkSession, path: str, file_format: str = "csv", parent_key: str | None = None
 ) -> DataFrame:
@@ -68,15 +134,28 @@ def read_by_sample(
     reader = spark.read
     if parent_key:
         declared, reader = declared.add(parent_key, "string"), reader.option("basePath", path.rpartition("/")[0])
-    if file_format == "parquet":
-        rows = reader.schema(declared).parquet(path).select(*map(as_column, declared.names))
-    else:
-        on_disk, columns = StructType(), []
-        for field in declared:
-            header = CSV_HEADERS.get(field.name, field.name)
-            on_disk.add(header, "string" if field.name == "match_ok" else field.dataType)
-            columns.append(as_column(header).cast(field.dataType).alias(field.name))
-        reader = reader.schema(on_disk).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-        rows = reader.csv(path).select(*columns)
     # A folder name cannot tell an empty sample name from a null one, and samples are never null.
-    return rows.withColumn("sample", F.coalesce("sample", F.lit("")))
+    sample = F.coalesce("sample", F.lit(""))
+    if file_format == "parquet":
+        rows = reader.schema(declared).parquet(path)
+        return rows.select(*map(as_column, declared.names)).withColumn("sample", sample)
+
+    on_disk, columns = StructType(), []
+    for field in declared:
+        header = CSV_HEADERS.get(field.name, field.name)
+        on_disk.add(header, "string" if field.name == "match_ok" else field.dataType)
+        columns.append(as_column(header).cast(field.dataType).alias(field.name))
+    reader = reader.options(**_CSV_OPTIONS, multiLine=True)
+    headers = read_extra_headers(spark, path)
+    if headers is None:
+        return reader.csv(path, on_disk, mode="FAILFAST").select(*columns).withColumn("sample", sample)
+
+    # Further columns are read by position, as many as the widest sample has, and then named.
+    widest = headers.agg(F.max(F.size("extra_headers"))).first()[0] or 1
+    further = [f"_further_{place}" for place in range(widest)]
+    for name in further:
+        on_disk.add(name, "string")
+    rows = reader.csv(path, on_disk, maxColumns=len(on_disk)).withColumn("sample", sample)
+    named = F.map_from_arrays("extra_headers", F.slice(F.array(*further), 1, F.size("extra_headers")))
+    extras = F.map_filter(named, lambda _, value: value.isNotNull()).alias("extras")
+    return join_dimension(rows, headers, ["sample"]).select(*columns, extras)

@@ -2,13 +2,14 @@
 
 A job writes all its tables into a new numbered subfolder and then marks that subfolder as
 committed. Readers see marked subfolders only, so a job that stops midway leaves nothing half
-written, and a rerun takes the place of earlier results at one stroke. Nothing is ever deleted:
-how long superseded subfolders are kept is up to their owner. A folder has one writer at a time.
+written, and a rerun takes the place of earlier results at one stroke. The file ``_latest`` then
+names the current subfolder. Nothing is ever deleted: how long superseded subfolders are kept is up
+to their owner. A folder has one writer at a time.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from ratioquant.schema import InputError
 from ratioquant.session import hadoop_path
 
 _MARKS = "_committed"
+_POINTER = "_latest"
 
 
 @dataclass(frozen=True)
@@ -29,34 +31,42 @@ class Store:
     spark: SparkSession
     root: str
 
-    def commits(self) -> dict[int, str]:
-        """The folder of each commit by its number, oldest first."""
-        filesystem, marks = hadoop_path(self.spark, f"{self.root}/{_MARKS}")
-        if not filesystem.exists(marks):
-            return {}
-        names = sorted(status.getPath().getName() for status in filesystem.listStatus(marks))
-        return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
+    def count(self) -> int:
+        """The number of commits. The pointer tells where to start looking, so this costs the same at any age."""
+        filesystem, pointer = hadoop_path(self.spark, f"{self.root}/{_POINTER}")
+        count = 0
+        if filesystem.exists(pointer):
+            with closing(filesystem.open(pointer)) as stream:
+                count = int(stream.readAllBytes().partition(b"-")[0] or 0)
+        while self.folder(count):
+            count += 1
+        return count
+
+    def folder(self, number: int) -> str | None:
+        """The folder of a commit, counting from 0; None if there is no such commit."""
+        filesystem, marks = hadoop_path(self.spark, f"{self.root}/{_MARKS}/{number:08d}")
+        found = filesystem.listStatus(marks) if filesystem.exists(marks) else []
+        return f"{self.root}/{number:08d}-{found[0].getPath().getName()}" if len(found) else None
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[str]:
+    def commit(self) -> Iterator[str]:
         """Give a new folder to write into, and publish it if the block ends without an error."""
-        if number is None:
-            number = max(self.commits(), default=-1) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield f"{self.root}/{name}"
-        filesystem, mark = hadoop_path(self.spark, f"{self.root}/{_MARKS}/{name}")
+        number, token = f"{self.count():08d}", uuid.uuid4().hex[:8]
+        yield f"{self.root}/{number}-{token}"
+        filesystem, mark = hadoop_path(self.spark, f"{self.root}/{_MARKS}/{number}/{token}")
         filesystem.create(mark, False).close()
+        with closing(filesystem.create(hadoop_path(self.spark, f"{self.root}/{_POINTER}")[1], True)) as stream:
+            stream.write(f"{number}-{token}".encode())
 
-    def folders(self) -> list[str]:
-        """The committed folders, oldest first. There must be at least one."""
-        folders = list(self.commits().values())
-        if not folders:
-            raise InputError(f"{self.root}: nothing has been stored here yet")
-        return folders
+    def folders(self, first: int = 0) -> list[str]:
+        """The committed folders from number ``first`` on. There must be at least one."""
+        return [*map(self.folder, range(first, self.count() - 1)), self.latest()]
 
     def latest(self) -> str:
         """The folder with the current results of a job whose every run replaces the one before."""
-        return self.folders()[-1]
+        if not (count := self.count()):
+            raise InputError(f"{self.root}: nothing has been stored here yet")
+        return self.folder(count - 1)
 
     def appended(self, table: str) -> DataFrame:
         """A Parquet table to which every commit adds rows."""
@@ -77,8 +87,8 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def read(self) -> DataFrame:
-        paths = [f"{folder}/{self.name}" for folder in self.store.folders()]
-        snapshot, *later = paths[(len(paths) - 1) // self.snapshot_every * self.snapshot_every :]
+        last_snapshot = max(self.store.count() - 1, 0) // self.snapshot_every * self.snapshot_every
+        snapshot, *later = (f"{folder}/{self.name}" for folder in self.store.folders(last_snapshot))
         rows = self.store.spark.read.parquet(snapshot)
         if later:
             changes = self.store.spark.read.schema(rows.schema).parquet(*later)
@@ -93,7 +103,7 @@ class KeyedTable:
         if deletes is not None:
             removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        earlier = len(self.store.commits())
+        earlier = self.store.count()
         if earlier and earlier % self.snapshot_every == 0:
             changes = self._overlay(self.read().withColumn("_deleted", F.lit(False)), changes)
         changes.write.parquet(f"{folder}/{self.name}")

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratioquant.session import split_bytes, task_count
 from ratioquant.sources.store import Store
 
 _RUN_FIELDS = "source_row bigint, sample string, replicate bigint, acquired_at timestamp, loaded_at timestamp"
@@ -38,11 +39,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream, to which every new file adds its rows."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """The same table as a stream, to which every new file adds its rows.
+
+    A backlog is worked off in batches of at least one file and otherwise at most ``batch_bytes``,
+    by default as much as all tasks read in one go.
+    """
+    limit = batch_bytes or task_count(spark) * split_bytes(spark)
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", limit)
     # A file stream accepts a single file only by way of a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

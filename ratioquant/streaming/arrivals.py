@@ -9,7 +9,9 @@ from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import KINDS
 from ratioquant.session import materialize
 from ratioquant.sources import exports
+from ratioquant.sources.files import empty_files, first_pieces, read_files, stream_names
 from ratioquant.sources.store import KeyedTable, Store
+from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
 
 
@@ -27,6 +29,19 @@ class ExportIngest:
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         return commits.start(exports.name_files(files, self._naming), self._store, self._load, every)
 
+    def watch(self, inbox: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+        """The same for the files of a folder. Move a file in only when it is complete."""
+        spark = self._store.spark
+
+        def load(arrived: DataFrame, folder: str) -> None:
+            empty = write_table(empty_files(spark, inbox), f"{folder}/empty_files")
+            if self._store.count():
+                empty = empty.join(spark.read.parquet(f"{self._store.latest()}/empty_files"), "file_path", "anti")
+            files = read_files(spark, inbox, names=[row.file_path for row in arrived.collect()])
+            self._load(exports.name_files(files.unionByName(empty, allowMissingColumns=True), self._naming), folder)
+
+        return commits.start(stream_names(spark, inbox, files_per_batch), self._store, load, every)
+
     def table(self, name: str) -> DataFrame:
         return self._store.appended(name)
 
@@ -37,7 +52,7 @@ class ExportIngest:
         counts = records.groupBy("file_path").agg(
             F.count_if(F.col("reason").isNull()).alias("loaded_records"), F.count("reason").alias("bad_records")
         )
-        entries = checked.select("file_path", "sample", "kind", "status")
+        entries = first_pieces(checked).select("file_path", "sample", "kind", "status")
         tables = {
             **{kind: exports.sound_records(records, kind) for kind in KINDS},
             "quarantine": exports.bad_records(records),
@@ -96,7 +111,7 @@ class SampleReadiness:
             .agg(*(F.collect_list(of_kind[kind]).alias(f"{kind}_times") for kind in KINDS))
         )
         parts = counts.join(earliest, "sample").withColumn("announced", F.lit(False))
-        if self._store.commits():
+        if self._store.count():
             known = self._state.read().join(counts, "sample", "semi")
             parts = parts.unionByName(known.withColumn("announced", F.least(*counts.columns[1:]) >= needed))
         times = {f"{kind}_times": F.sort_array(F.flatten(F.collect_list(f"{kind}_times"))) for kind in KINDS}

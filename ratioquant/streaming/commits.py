@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratioquant.sources.store import KeyedTable, Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     stream: DataFrame,
@@ -23,11 +26,11 @@ def start(
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        if number in store.commits():
+        if store.folder(number):
             # A stateful stream only advances its state if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.commit(number) as folder:
+        with store.commit() as folder:
             write_batch(rows, folder)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress")
@@ -36,5 +39,10 @@ def start(
 
 
 def start_upserts(aggregates: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, by merging the rows that each batch changes."""
+    """Keep a table equal to a streaming aggregation, by merging the rows that each batch changes.
+
+    The state grows with the keys, so it is kept in RocksDB, off the heap, unless the session chooses otherwise.
+    """
+    settings = aggregates.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ON_DISK))
     return start(aggregates, table.store, lambda rows, folder: table.merge(folder, rows), every, "update")

@@ -8,12 +8,11 @@ from ratioquant.config import HitRules
 from ratioquant.operators import quality
 from ratioquant.operators.pairing import pair_compatible
 from ratioquant.operators.quality import HEAVY
-from ratioquant.operators.restriction import restrict
 from ratioquant.schema import ION, RUN
 from ratioquant.session import materialize
 from ratioquant.sources.store import Store
-from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
+from ratioquant.streaming.history import History
 
 
 class FragmentCleaning:
@@ -44,12 +43,13 @@ class FragmentPairing:
     """Appends each compatible pair in the batch that brings the later of its two hits.
 
     A counterpart may be months late, so a stream-stream join could never drop any state and would
-    end up holding the whole archive. The hits are kept in Parquet instead, where a batch reads
+    end up holding the whole archive. The hits are kept in a ``History`` instead, where a batch reads
     only the runs that it touches and crowded ions are tiled as in batch pairing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rules: HitRules = HitRules()) -> None:
+    def __init__(self, spark: SparkSession, output: str, rules: HitRules = HitRules(), buckets: int = 32) -> None:
         self._store = Store(spark, output)
+        self._history = History(self._store, "hits", RUN, buckets)
         self._rules = rules
 
     def start(self, hits: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,9 +60,10 @@ class FragmentPairing:
         return self._store.appended("pairs")
 
     def _pair(self, hits: DataFrame, folder: str) -> None:
-        new = write_table(hits, f"{folder}/hits")
-        if self._store.commits():
-            old = materialize(restrict(self._store.appended("hits"), materialize(new.select(*RUN).distinct())))
+        new = materialize(hits)
+        self._history.add(folder, new)
+        if self._store.count():
+            old = materialize(self._history.related(new))
             heavy = F.col("channel") == HEAVY
             with_new_heavy = pair_compatible(new.unionByName(old.where(~heavy)), self._rules)
             with_old_heavy = pair_compatible(new.where(~heavy).unionByName(old.where(heavy)), self._rules)

@@ -9,12 +9,11 @@ from ratioquant.functions.numeric import coefficient_of_variation
 from ratioquant.operators.observations import pooled
 from ratioquant.operators.proteins import filtered_ratios
 from ratioquant.operators.quality import clean_peptides
-from ratioquant.operators.restriction import restrict
 from ratioquant.schema import POOL
 from ratioquant.session import materialize
 from ratioquant.sources.store import KeyedTable, Store
-from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
+from ratioquant.streaming.history import History
 
 
 class ProteinMoments:
@@ -53,12 +52,13 @@ class Requantification:
     """The filtered protein table, judged on every ratio received so far.
 
     A new ratio can move the fences and overturn earlier decisions, and exact quartiles cannot be
-    updated from a summary. So the ratios are kept in Parquet, and each batch requantifies the
+    updated from a summary. So the ratios are kept in a ``History``, and each batch requantifies the
     proteins that it touches; those left without survivors are deleted.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rule: FenceRule = FenceRule()) -> None:
+    def __init__(self, spark: SparkSession, output: str, rule: FenceRule = FenceRule(), buckets: int = 32) -> None:
         self._store = Store(spark, output)
+        self._history = History(self._store, "ratios", POOL, buckets)
         self._table = KeyedTable(self._store, "proteins", POOL)
         self._rule = rule
 
@@ -69,11 +69,12 @@ class Requantification:
         return self._table.read()
 
     def _requantify(self, values: DataFrame, folder: str) -> None:
-        new = write_table(values, f"{folder}/ratios")
-        if not self._store.commits():
+        new = materialize(values)
+        self._history.add(folder, new)
+        if not self._store.count():
             self._table.merge(folder, filtered_ratios(new, self._rule))
             return
-        touched = materialize(new.select(*POOL).distinct())
-        earlier = materialize(restrict(self._store.appended("ratios"), touched))
+        touched = new.select(*POOL).distinct()
+        earlier = materialize(self._history.related(new))
         proteins = materialize(filtered_ratios(new.unionByName(earlier), self._rule))
         self._table.merge(folder, proteins, deletes=touched.join(proteins, list(POOL), "anti"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from ratioquant.operators.observations import pooled
-from ratioquant.schema import EXPORT_HEADERS, REQUIRED_COLUMNS
+from ratioquant.schema import CSV_HEADERS, REQUIRED_COLUMNS
 from ratioquant.sources.tables import STREAM_SCHEMAS, local_table
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -24,6 +24,10 @@ SCHEMAS = {
     "calibrations": "calibration_id bigint, instrument string, calibrated_at timestamp",
     "ratio_reviews": "review_id bigint, source_row bigint, reviewed_at timestamp, verdict string, new_ratio double",
     "protein_catalog": "protein_entry string, protein_accession string, residues string, pathways array<string>",
+    "merged_files": STREAM_SCHEMAS["export_files"],
+    "fragment_positions": "source_row bigint, mz double, elution_sec int, drift_bin int",
+    "background_peaks": """peak_id bigint, sample string, replicate bigint, mz double, elution_sec int, drift_bin int,
+        intensity double""",
     "events": "event_type string, value double",
     "normalized": "sample string, protein_entry string, study string, arm string, label_swap boolean, centered double",
 }
@@ -93,7 +97,7 @@ def export_text(kind: str, rows: Iterable[Mapping], columns: Sequence[str] | Non
     columns = columns or REQUIRED_COLUMNS[kind]
     text = io.StringIO()
     writer = csv.writer(text)
-    writer.writerow(EXPORT_HEADERS.get(column, column) for column in columns)
+    writer.writerow(CSV_HEADERS.get(column, column) for column in columns)
     writer.writerows([{**DEFAULTS, **row}.get(column) for column in columns] for row in rows)
     return text.getvalue()
 

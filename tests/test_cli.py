@@ -7,6 +7,7 @@ import pytest
 from ratioquant.cli import main
 from ratioquant.schema import FRAGMENT, PEPTIDE, REQUIRED_COLUMNS
 from ratioquant.sources.merged import FLAT_SUFFIXES
+from ratioquant.sources.store import Store
 from tests.builders import column, csv_records, export_name, export_text, heavy, light
 
 
@@ -76,6 +77,12 @@ def test_a_named_query_and_a_fenced_table_are_stored(spark, run, small_tables, t
     assert counts[0] == counts[1] != []
 
 
+def test_what_a_named_query_stores_lies_beside_its_result(spark, run, small_tables, tmp_path):
+    folder = run("query", small_tables, tmp_path, "--name", "build_spectral_library")
+    stored = spark.read.parquet(f"{Store(spark, f'{folder}/outputs').latest()}/library")
+    assert stored.count() == spark.read.parquet(f"{folder}/build_spectral_library").count() > 0
+
+
 def test_faulty_input_ends_with_a_message(project, tmp_path, capsys):
     assert main(["validate", str(project), str(tmp_path / "report"), "--prefix", "EXP_", "--strict"]) == 1
     assert export_name("S 10", 1, PEPTIDE) in capsys.readouterr().err

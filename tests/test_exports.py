@@ -1,17 +1,23 @@
 """Reading export files. The damaged files and records here are made up for the tests."""
 
-import json
+import csv
+import io
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratioquant import ExportNaming
+from ratioquant.functions.csv_text import Dialect
 from ratioquant.plans import ingest
 from ratioquant.plans.ingest import ExportFolder
+from ratioquant.plans.preprocess import preprocess_exports
 from ratioquant.schema import FRAGMENT, PEPTIDE, REQUIRED_COLUMNS, InputError
 from ratioquant.sources import exports
-from ratioquant.sources.files import read_folder
+from ratioquant.sources.files import read_folder, split_records
+from ratioquant.sources.merged import read_merged
 from ratioquant.sources.store import Store
-from tests.builders import column, export_name, export_text, file_rows, keyed, table
+from tests.builders import column, csv_records, export_name, export_text, file_rows, keyed, settings, table
 
 NAMING = ExportNaming(prefix="EXP_")
 HEADER = export_text(PEPTIDE, []).strip()
@@ -86,11 +92,21 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert column(records.where("record_no = 12001"), "protein_description") == [long_text]
 
 
-def test_a_very_long_header_is_read_whole(spark):
-    columns = [*(f"further column {number:04d}" for number in range(600)), *REQUIRED_COLUMNS[PEPTIDE]]
-    text = export_text(PEPTIDE, [{columns[0]: "first", columns[599]: "last"}], columns)
-    hit = one_sample(spark, text).hits()[0].first()
-    assert (hit.ratio, hit[columns[0]], json.loads(hit.other_fields)) == (1, "first", {columns[599]: "last"})
+def test_each_sample_is_written_with_all_its_own_columns_and_no_others(spark, tmp_path):
+    further = {"wide": [f"further column {number:04d}" for number in range(600)], "narrow": ["zz.note"], "bare": []}
+    texts = {export_name(sample, 1, FRAGMENT): export_text(FRAGMENT, []) for sample in further}
+    for sample, names in further.items():
+        row = {name: f'"{name}", µ' for name in names}
+        texts[export_name(sample, 1, PEPTIDE)] = export_text(PEPTIDE, [row], [*names, *REQUIRED_COLUMNS[PEPTIDE]])
+    preprocess_exports(files(spark, texts), str(tmp_path), NAMING)
+
+    folder = Store(spark, str(tmp_path)).latest()
+    written = {sample: csv_records(f"{folder}/kind=peptide/sample={sample}")[0] for sample in further}
+    returned = keyed(read_merged(spark, folder, PEPTIDE), "sample")
+    for sample, names in further.items():
+        assert list(written[sample]) == [*written["bare"], *names]
+        assert (returned[sample].extras or {}) == {name: written[sample][name] for name in names}
+        assert returned[sample].ratio == 1 and all(written[sample][name] == f'"{name}", µ' for name in names)
 
 
 def test_further_columns_are_never_lost(spark):
@@ -99,8 +115,8 @@ def test_further_columns_are_never_lost(spark):
     listed = exports.list_extras(project.sound_records(PEPTIDE)).first()
     assert listed.extra_fields == ["SAMPLE=s", "lab.note=first", "median=m", "peptide.score=7.5"]
     hit = project.hits()[0].first()
-    assert (hit.sample, hit.protein_entry, hit["lab.note"], hit.score, hit.empty) == ("S1", "P", "first", "7.5", None)
-    assert json.loads(hit.other_fields) == {"median": "m", "SAMPLE": "s"}
+    assert (hit.sample, hit.protein_entry, hit.extras["lab.note"]) == ("S1", "P", "first")
+    assert project.extra_headers.first() == ("S1", ["lab.note", "peptide.score", "median", "SAMPLE", "empty"])
 
 
 def test_unusable_files_and_incomplete_samples_are_named(spark):
@@ -135,3 +151,21 @@ def test_a_folder_gives_its_own_files_including_empty_ones(spark, tmp_path):
         (tmp_path / subfolder / "below.csv").write_text("text")
     found = keyed(read_folder(spark, str(tmp_path)), "file_path")
     assert {name: bytes(row.file_bytes) for name, row in found.items()} == contents
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("UTF-8", quoted_line_breaks=True)])
+def test_a_large_file_is_read_by_several_tasks_with_the_right_record_numbers(spark, tmp_path, dialect):
+    pick, text = random.Random(4), io.StringIO()
+    values = ["plain", "µ", 'a,"b"', "", *(["one\ntwo", '",\r\n\n"', "\n"] * dialect.quoted_line_breaks)]
+    records = [[str(number), *pick.choices(values, k=2)] for number in range(1, 151)]
+    records[70][1] = values[-1].join(["long"] * 100)
+    for record in [["number", "first", "second"], *records]:
+        csv.writer(text, lineterminator=pick.choice(["\n", "\r\n", "\r\n\r\n"])).writerow(record)
+    (tmp_path / "large.csv").write_bytes(text.getvalue().rstrip().encode(dialect.charset))
+    (tmp_path / "small.csv").write_text("header\nonly\n")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": len(text.getvalue()) // 40}):
+        folder = read_folder(spark, str(tmp_path), dialect)
+        found = split_records(folder, dialect).select("file_path", "record_no", "fields").collect()
+        assert folder.agg(F.max(F.length("file_bytes"))).first()[0] < len(text.getvalue()) / 2
+    assert sorted(found) == [*(("large.csv", int(record[0]), record) for record in records), ("small.csv", 1, ["only"])]

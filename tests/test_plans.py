@@ -5,8 +5,11 @@ import re
 import pytest
 
 from ratioquant.operators.pairing import compatible_pairs
+from ratioquant.plans import reports
+from ratioquant.plans.ingest import ExportFolder
 from ratioquant.queries import diagnostics, identifications, instruments, steps, studies
-from ratioquant.session import MAX_GROUP_ROWS
+from ratioquant.queries.inputs import NAMING, merged_tables
+from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, materialize
 from ratioquant.sources.tables import read_table
 from tests.builders import settings
 from tests.comparison import plan_of
@@ -44,6 +47,19 @@ def test_the_rows_of_a_large_pool_are_scored_without_a_shuffle(spark, medium_tab
     assert "EqualNullSafe(sample,REFSTD)" in plan
 
 
+def test_no_exchange_carries_the_content_of_files(spark, small_tables):
+    with settings(spark, {MAX_BROADCAST_ROWS: 1, "spark.sql.files.maxPartitionBytes": 100}):
+        plan = plan_of(ExportFolder(read_table(spark, small_tables, "export_files").coalesce(1), NAMING).parse())
+    assert "file_bytes" in plan and "Exchange" not in plan
+
+
+def test_the_four_reports_score_each_pool_once(spark, small_tables, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    reports.Reports(*merged_tables(spark, small_tables)).write(str(tmp_path))
+    assert [(plan.count("FileScan"), "Join" in plan) for plan in plans] == [(2, False), (0, False)]
+
+
 def test_listing_exports_does_not_read_their_content(spark, small_tables):
     assert "file_bytes" not in plan_of(steps.assign_replicates(spark, small_tables))
 

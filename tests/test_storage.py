@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ratioquant.schema import FRAGMENT, PEPTIDE, InputError
 from ratioquant.session import CHECKPOINT_DIR, scratch_folder, shared_folder
-from ratioquant.sources.merged import FLAT_SUFFIXES, read_flat_merged, read_merged, write_merged
+from ratioquant.sources.merged import read_merged, write_merged
 from ratioquant.sources.sample_files import FILE_FORMATS, read_by_sample, write_arranged
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.sources.tables import local_table
-from tests.builders import INF, NAN, START, column, csv_records, file_rows, keyed, table
+from tests.builders import INF, NAN, START, column, csv_records, table
 from tests.comparison import assert_same_rows
 
 # Made up to break CSV files and folder names.
@@ -30,10 +30,19 @@ def test_an_interrupted_commit_is_invisible(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), store.commit() as second:
         spark.range(5).write.parquet(f"{second}/numbers")
         raise KeyboardInterrupt
-    assert store.latest() == first
+    assert store.latest() == first == f"{tmp_path}/{(tmp_path / '_latest').read_text()}"
     assert column(store.appended("numbers"), "id") == [0, 1]
 
 
+def test_a_commit_counts_even_if_the_pointer_lags_behind(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for _ in range(3):
+        with store.commit() as folder:
+            pass
+    (tmp_path / "_latest").write_text("")
+    assert (store.count(), store.latest()) == (3, folder)
+
+
 def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
     stored = KeyedTable(Store(spark, str(tmp_path)), "letters", ["key"], snapshot_every=3)
     history = [
@@ -91,26 +100,3 @@ def test_merged_files_have_an_index_and_the_export_headers(spark, tmp_path, any_
 def test_a_large_sample_is_written_by_several_tasks(spark, tmp_path, nothing_fits):
     write_merged(table(spark, "merged_peptides", [{}] * 40), str(tmp_path), PEPTIDE)
     assert len(list(Path(tmp_path, "kind=peptide", "sample=S1").glob("*.csv"))) > 1
-
-
-def test_flat_merged_files_of_other_labs(spark):
-    suffix = FLAT_SUFFIXES[FRAGMENT]
-    texts = {
-        f"A_1{suffix}": ",protein.Entry,fragment.str,product.inten_x,L/H Ratios,matchType Match?\n7,Pµ,y3,10,0.5,Yes\n",
-        f"B{suffix}": ",L/H Ratios,fragment.str,protein.Entry\n0,,y4,P2\n0,inf,y5,P2\n",
-        "notes.csv": "anything",
-    }
-    found = keyed(read_flat_merged(table(spark, "export_files", file_rows(texts, "utf-8")), FRAGMENT), "fragment_str")
-    first = found["y3"]
-    assert (first.sample, first.protein_entry, first.intensity_heavy, first.match_ok) == ("A_1", "Pµ", 10, True)
-    places = [(found[ion].source_row, found[ion].pair_ratio) for ion in ("y3", "y4", "y5")]
-    assert places == [(1, 0.5), (1, None), (2, INF)]
-
-
-def test_faulty_flat_files_are_named(spark):
-    name = f"A{FLAT_SUFFIXES[FRAGMENT]}"
-    with pytest.raises(InputError, match=f"{name}.*L/H Ratios"):
-        read_flat_merged(table(spark, "export_files", file_rows({name: "protein.Entry,fragment.str"})), FRAGMENT)
-    short = table(spark, "export_files", file_rows({name: "protein.Entry,fragment.str,L/H Ratios\nP,y3"}))
-    with pytest.raises(Exception, match=f"{name}: record 1"):
-        read_flat_merged(short, FRAGMENT).collect()

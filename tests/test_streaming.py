@@ -1,5 +1,6 @@
 """Streams give the results of their batch forms, across batches, restarts and failures."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,14 +13,15 @@ from ratioquant.queries import streams
 from ratioquant.queries.inputs import NAMING
 from ratioquant.schema import FRAGMENT, KINDS, PEPTIDE
 from ratioquant.sources.store import Store
-from ratioquant.sources.tables import read_table, stream_table
+from ratioquant.sources.tables import local_table, read_table, stream_table
 from ratioquant.streaming import commits
 from ratioquant.streaming.arrivals import ExportIngest, SampleReadiness
 from ratioquant.streaming.fragments import FragmentCleaning, FragmentPairing
+from ratioquant.streaming.history import History
 from ratioquant.streaming.instruments import MassErrorMonitor
 from ratioquant.streaming.proteins import ProteinMoments, Requantification
-from tests.builders import START, column, export_name, file_rows, ratio_rows, table
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import START, column, export_name, export_text, file_rows, ratio_rows, table
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
 class Feed:
@@ -34,7 +36,7 @@ class Feed:
         pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
 
     def stream(self, name: str):
-        return stream_table(self.spark, str(self.inbox), name, files_per_batch=1)
+        return stream_table(self.spark, str(self.inbox), name, batch_bytes=1)
 
     def play(self, start, *names: str) -> None:
         """Deliver the tables shuffled in thirds: one before the job's first start, two before its second."""
@@ -47,7 +49,7 @@ class Feed:
             start(*map(self.stream, names)).awaitTermination()
             if pieces == [0]:
                 self.forget_first_batch()
-        assert len(Store(self.spark, self.output).commits()) == 3
+        assert Store(self.spark, self.output).count() == 3
 
     def forget_first_batch(self) -> None:
         """As if the job had died after storing the batch, but before Spark noted that."""
@@ -72,6 +74,31 @@ def test_each_file_is_loaded_once(spark, feed):
     assert job.table("quarantine").count() == sum(column(ledger, "bad_records"))
 
 
+def test_a_watched_folder_is_worked_off_in_batches_and_its_empty_files_reach_the_ledger_once(spark, feed):
+    job = ExportIngest(spark, feed.output, NAMING)
+    texts = [export_text(PEPTIDE, [{}]), "", export_text(PEPTIDE, []), ""]
+    feed.inbox.mkdir()
+    for injections in ([0, 1, 2], [3]):
+        for injection in injections:
+            (feed.inbox / export_name("S 1", injection, PEPTIDE)).write_text(texts[injection])
+        job.watch(str(feed.inbox), files_per_batch=2).awaitTermination()
+    ledger = job.table("ledger").orderBy("file_path").select("status", "loaded_records").collect()
+    assert ledger == [("ok", 1), ("empty", 0), ("ok", 0), ("empty", 0)] and Store(spark, feed.output).count() == 3
+
+
+def test_a_batch_opens_few_files_of_the_history_however_long_that_is(spark, tmp_path):
+    history = History(Store(spark, str(tmp_path)), "rows", ["sample"], buckets=4, fan_in=2, tiers=2)
+    wanted = local_table(spark, [("A", 0)], "sample string, batch int")
+    for batch in range(9):
+        with history.store.commit() as folder:
+            history.add(folder, local_table(spark, [(sample, batch) for sample in "ABCDEF"], wanted.schema))
+        if batch >= 5:
+            related = history.related(wanted)
+            assert column(related, "batch") == list(range(batch + 1))
+            assert len({Path(file).parents[1] for file in related.inputFiles()}) <= 3
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = \d", plan_of(related))
+
+
 def test_every_hit_is_either_clean_or_rejected(spark, feed):
     job = FragmentCleaning(spark, feed.output)
     feed.play(job.start, "fragment_hits")
@@ -90,6 +117,7 @@ def test_moments_accumulate(spark, feed):
     job = ProteinMoments(spark, feed.output)
     feed.play(job.start, "peptide_hits")
     feed.expect(job.read(), streams.STREAM_PROTEIN_MOMENTS_SQL)
+    assert "RocksDB" in Path(feed.output, "_progress", "offsets", "0").read_text()
 
 
 def test_late_hits_revise_their_windows(spark, feed):
