@@ -80,11 +80,14 @@ def fit_classifiers(rows: DataFrame, features: Features, label: Column, unit: st
 
 
 def fit_regressions(
-    rows: DataFrame, features: Features, label: Column, unit: str, folds: int = 5, min_rows: int = 1
+    rows: DataFrame, features: Features, label: Column, unit: str, folds: int = 5, prior_rows: int = 0
 ) -> FoldModels:
-    """Slightly ridged least squares, in one pass per fold. With too few rows, the prediction is 0."""
+    """Slightly ridged least squares, in one pass per fold.
+
+    Weights shrink as if ``prior_rows`` more rows with the label 0 had been seen, so thin data predicts little.
+    """
     estimator = partial(LinearRegression, solver="normal", regParam=0.01)
-    return _fit(rows, features, label, unit, folds, estimator, lambda count, _: count >= min_rows)
+    return _fit(rows, features, label, unit, folds, estimator, lambda count, _: count > 0, prior_rows)
 
 
 def _fit(
@@ -95,6 +98,7 @@ def _fit(
     folds: int,
     estimator: Callable[[], Estimator],
     can_learn: Callable[[int, float], bool],
+    prior_rows: int = 0,
 ) -> FoldModels:
     labelled = rows.where(label.isNotNull()).withColumns({"fold": fold_of(unit, folds), "label": label.cast("double")})
     sizes = labelled.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum")).collect()
@@ -102,11 +106,13 @@ def _fit(
 
     def fit_without(fold: int) -> dict[str, float]:
         others = [size for size in sizes if size.fold != fold]
-        if not can_learn(sum(size.rows for size in others), sum(size.label_sum for size in others)):
+        count = sum(size.rows for size in others)
+        if not can_learn(count, sum(size.label_sum for size in others)):
             return {_INTERCEPT: 0.0}
         examples = labelled.where(F.col("fold") != fold).withColumn(HELD_OUT, F.lit(fold))
         model = estimator().fit(examples.select("label", vector))
-        return {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+        weights = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+        return {name: weight * count / (count + prior_rows) for name, weight in weights.items()}
 
     return FoldModels(concurrently(rows.sparkSession, [partial(fit_without, fold) for fold in range(folds)]))
 

@@ -14,7 +14,9 @@ from ratioquant.sources.store import Store
 # Means are taken as if this many more values of zero had been seen, since most proteins do not change.
 _SHRINKAGE = 0.3
 _SAMPLES_PER_SLICE = 32
-_MIN_TRAINING_CELLS = 100
+
+# The learned correction counts half if it rests on this many cells.
+_PRIOR_CELLS = 100
 
 
 def impute(normalized: DataFrame, output: str) -> DataFrame:
@@ -44,7 +46,7 @@ def impute(normalized: DataFrame, output: str) -> DataFrame:
         "other_arms": other_arms * comparable,
         "other_arms_if_thin": other_arms * comparable * doubt,
     }
-    models = fit_regressions(grid, features, observed - own_arm, "study", folds=3, min_rows=_MIN_TRAINING_CELLS)
+    models = fit_regressions(grid, features, observed - own_arm, "study", folds=3, prior_rows=_PRIOR_CELLS)
     predicted = grid.withColumn("predicted", own_arm + models.predict(features, "study"))
     errors = predicted.agg(
         F.count(observed).cast("double").alias("withheld_cells"),

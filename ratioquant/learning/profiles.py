@@ -1,117 +1,146 @@
 """Samples as sparse vectors of protein ratios: their clusters and their principal components.
 
-The samples stay distributed. Only model parameters are held centrally, a few numbers for each
-protein, and proteins are bounded by the search database however many samples there are.
+The matrix stays a table of cells, and whatever is known per sample or per protein stays a table too.
+Both methods alternate between summing cells by sample and summing them by protein.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratioquant.operators.groups import join_dimension
-from ratioquant.schema import InputError
-from ratioquant.session import materialize, task_count
+from ratioquant.functions.numeric import total, varies
+from ratioquant.operators.groups import group_by
+from ratioquant.session import materialize, max_broadcast_rows
 from ratioquant.sources.store import Store
-from ratioquant.sources.tables import local_table, write_records, write_table
+from ratioquant.sources.tables import write_records, write_table
 
-MAX_PROTEINS = 500_000
-
-_MIN_CELLS_PER_TASK = 5000
-_KMEANS_ATTEMPTS = 10
 _SPARE_AXES = 13
-_AXIS_TOLERANCE = 1e-5
+_RESIDUAL_TOLERANCE = 2e-3
 _NEGLIGIBLE = 1e-12
 
+# A sample changes cluster only for a gain beyond rounding error, so that it cannot go back and forth.
+_CLEAR_GAIN = 1e-10
+
 
 @dataclass(frozen=True)
-class Profiles:
-    """The same matrix twice: ``cells`` with one row per value, and ``vectors`` with one row per sample."""
+class Axis:
+    """The samples or the proteins of the matrix. ``spread`` joins a table with one row for each to the cells."""
 
-    proteins: list[str]
-    cells: DataFrame
-    vectors: DataFrame
+    members: DataFrame
+    count: int
+    spread: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of(cls, normalized: DataFrame) -> "Profiles":
-        """``vectors`` is laid out independently of the input's order, so that seeded methods repeat their results."""
-        cells = materialize(normalized.select("sample", "protein_entry", "centered"))
-        counts = cells.groupBy("protein_entry").count().take(MAX_PROTEINS + 1)
-        if len(counts) > MAX_PROTEINS:
-            raise InputError(f"more than {MAX_PROTEINS} distinct proteins; group them before comparing profiles")
-        proteins = sorted(protein for protein, _ in counts)
-        numbers = local_table(cells.sparkSession, list(enumerate(proteins)), "index int, protein_entry string")
-        tasks = min(sum(count for _, count in counts) // _MIN_CELLS_PER_TASK + 1, task_count(cells.sparkSession))
-        vectors = (
-            join_dimension(cells, numbers, ["protein_entry"], "inner")
-            .repartition(tasks, "sample")
-            .groupBy("sample")
-            .agg(F.sort_array(F.collect_list(F.struct("index", "centered"))).alias("cells"))
-            .select("sample", F.col("cells.index").alias("indices"), F.col("cells.centered").alias("values"))
-            .sortWithinPartitions("sample")
-        )
-        return cls(proteins, cells, materialize(vectors))
+    def of(cls, cells: DataFrame, key: str, **measures: Column) -> "Axis":
+        members = materialize(cells.groupBy(key).agg(*(measure.alias(name) for name, measure in measures.items())))
+        count = members.count()
+        if count <= max_broadcast_rows(cells.sparkSession):
+            return cls(members, count, lambda table: cells.join(F.broadcast(table), key))
+        groups = group_by(cells, key)
+        return cls(members, count, lambda table: groups.lookup(cells, table, "inner"))
+
 
+def _cells(normalized: DataFrame) -> DataFrame:
+    return materialize(normalized.select("sample", "protein_entry", "centered"))
 
-def _distance_to(center: str, squared_length: Column) -> Column:
+
+def _exact_sum(value: Column) -> Column:
+    """Aggregate: a sum in fixed point, which unlike one of doubles does not depend on the order of the rows."""
+    return F.coalesce(F.sum(value.cast("decimal(38, 20)")).cast("double"), F.lit(0.0))
+
+
+def _distance_to(center: Column, squared_length: Column) -> Column:
     """Aggregate over a sample's cells: its distance to a dense vector, without visiting its zeros."""
-    value, center = F.col("centered"), F.col(center)
     remainder = squared_length - F.sum(center * center)
     at_zeros = F.when(remainder > _NEGLIGIBLE * squared_length, remainder).otherwise(0.0)
-    return F.sqrt(F.sum((value - center) ** 2) + at_zeros)
+    return F.sqrt(F.sum((F.col("centered") - center) ** 2) + at_zeros)
 
 
 def cluster(normalized: DataFrame, output: str, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Divide the samples by k-means, and write each cluster's mean profile to ``output``.
 
-    Clusters are numbered from 1 by their first sample; ``distance`` is that to the cluster's mean.
+    Samples start in clusters by a hash of their profile, and move to the nearest mean until none
+    does. An empty cluster takes the profile that lies furthest from its mean. The result depends on
+    the data alone. Clusters are numbered from 1 by their first sample; ``distance`` is that to the mean.
     """
-    profiles = Profiles.of(normalized)
-    labels = _kmeans_labels(profiles, clusters, seed)
-    found = sorted(labels.groupBy("label").agg(F.min("sample"), F.count("*")).collect(), key=lambda row: row[1])
-    numbers = [(label, number, size) for number, (label, _, size) in enumerate(found, start=1)]
-    numbering = local_table(normalized.sparkSession, numbers, "label int, cluster int, members bigint")
-    cells = join_dimension(profiles.cells, labels.join(numbering, "label"), ["sample"], "inner")
-
-    mean = (F.sum("centered") / F.max("members")).alias("mean")
-    with Store(normalized.sparkSession, output).commit() as folder:
-        means = write_table(cells.groupBy("cluster", "protein_entry").agg(mean), f"{folder}/cluster_means")
-    lengths = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
+    cells, value, label = _cells(normalized), F.col("centered"), F.col("label")
+    signature = F.bit_xor(F.when(value != 0, F.xxhash64(F.lit(seed), "protein_entry", value)).otherwise(0))
+    samples = Axis.of(cells, "sample", signature=signature)
+    proteins = Axis.of(cells, "protein_entry", samples=F.count("*"))
+
+    start = {"label": F.pmod("signature", F.lit(clusters)).cast("int"), "gap": F.lit(0.0), "moved": F.lit(True)}
+    labels, slots = samples.members.withColumns(start), range(clusters)
+    while True:
+        labels, census = _without_empty_clusters(labels, clusters)
+        means = materialize(_means(samples.spread(labels), [census[own].size if own in census else 0 for own in slots]))
+        means = materialize(samples.spread(labels).groupBy("protein_entry").agg(F.array(*totals).alias("means")))
+        lengths = means.agg(*(_exact_sum(F.col("means")[own] ** 2) for own in slots)).first()
+        if not any(own.moved for own in census.values()):
+            break
+        labels = materialize(_moved_to_nearest(labels, proteins.spread(means), {own: lengths[own] for own in census}))
+
+    by_first_sample = sorted(census, key=lambda own: census[own].first)
+    number = F.array_position(F.lit(by_first_sample).cast("array<int>"), label).cast("int")
+    placed = materialize(samples.spread(labels.select("sample", "label", number.alias("cluster"))))
+    own_means = placed.select("cluster", "protein_entry", "label").distinct().join(means, "protein_entry")
+    with Store(cells.sparkSession, output).commit() as folder:
+        stored = own_means.select("cluster", "protein_entry", F.col("means")[label].alias("mean"))
+        stored.write.parquet(f"{folder}/cluster_means")
+    distance = _distance_to(F.col("means")[label], F.max(F.lit(list(lengths))[label]))
     return (
-        join_dimension(cells, means.join(lengths, "cluster"), ["cluster", "protein_entry"], "inner")
+        group_by(placed, "protein_entry")
+        .lookup(placed, means, "inner")
         .groupBy("sample")
-        .agg(
-            F.count("*").alias("proteins"),
-            F.max("cluster").alias("cluster"),
-            _distance_to("mean", F.max("squared_length")).alias("distance"),
-        )
+        .agg(F.count("*").alias("proteins"), F.max("cluster").alias("cluster"), distance.alias("distance"))
     )
 
 
-def _kmeans_labels(profiles: Profiles, clusters: int, seed: int) -> DataFrame:
-    """Each sample's ``label``. A run that leaves a cluster empty is repeated with the next seed."""
-    entries = F.filter(F.arrays_zip("indices", "values"), lambda entry: entry["values"] != 0)
-    wanted = profiles.vectors.select(F.xxhash64(entries)).distinct().limit(clusters).count()
-    if wanted < 2:
-        return profiles.vectors.select("sample", F.lit(0).alias("label"))
-
-    # No function builds a sparse vector from arrays, but its JSON form can be parsed into one.
-    stored_form = F.struct(F.lit(0).alias("type"), F.lit(len(profiles.proteins)).alias("size"), "indices", "values")
-    parsed = F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT()))
-    points = materialize(profiles.vectors.select("sample", parsed.alias("parsed")))
-    points = points.select("sample", F.col("parsed.vector").alias("features"))
-    for attempt in range(_KMEANS_ATTEMPTS):
-        kmeans = KMeans(k=wanted, seed=seed + attempt, initSteps=5, maxIter=200, tol=1e-6, predictionCol="label")
-        model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return materialize(model.transform(points).select("sample", "label"))
+def _without_empty_clusters(labels: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, Row]]:
+    """The labels once every cluster has members, if there are enough distinct profiles; and figures by label."""
+    while True:
+        figures = labels.groupBy("label").agg(
+            F.count("*").alias("size"),
+            F.min("sample").alias("first"),
+            F.bool_or("moved").alias("moved"),
+            F.when(varies("signature"), F.max(F.struct("gap", "signature"))).alias("furthest"),
+        )
+        census = {row.label: row for row in figures.collect()}
+        empty, spare = set(range(clusters)) - census.keys(), [row.furthest for row in census.values() if row.furthest]
+        if not (empty and spare):
+            return labels, census
+        leaves = F.col("signature") == max(spare).signature
+        relabelled = F.when(leaves, min(empty)).otherwise(F.col("label"))
+        labels = labels.withColumns({"label": relabelled, "moved": F.lit(True)})
+
+
+def _means(labelled_cells: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each protein's ``means``, one per label."""
+    sums = (_exact_sum(F.when(F.col("label") == label, F.col("centered"))) for label in range(len(sizes)))
+    means = F.array(*(own / max(size, 1) for own, size in zip(sums, sizes)))
+    return labelled_cells.groupBy("protein_entry").agg(means.alias("means"))
+
+
+def _moved_to_nearest(labels: DataFrame, cells_with_means: DataFrame, squared_lengths: dict[int, float]) -> DataFrame:
+    """The labels after one step, each with the ``gap``, or squared distance, to the mean that it names."""
+
+    def option(label: int) -> Column:
+        value = F.col("centered")
+        gap = squared_lengths[label] + _exact_sum(value * (value - 2 * F.col("means")[label]))
+        return F.struct(gap.alias("gap"), F.lit(label).alias("label"))
+
+    gaps = map(option, squared_lengths)
+    best, present = F.array_min("gaps"), F.filter("gaps", lambda each: each["label"] == F.col("label"))[0]
+    moved = best["gap"] < present["gap"] - _CLEAR_GAIN
+    return (
+        labels.join(cells_with_means.groupBy("sample").agg(F.array(*gaps).alias("gaps")), "sample")
+        .select("sample", "signature", moved.alias("moved"), F.when(moved, best).otherwise(present).alias("choice"))
+        .select("sample", "signature", "moved", "choice.*")
+    )
 
 
 def principal_components(normalized: DataFrame, output: str, components: int = 3, seed: int = 0) -> DataFrame:
@@ -119,77 +148,104 @@ def principal_components(normalized: DataFrame, output: str, components: int = 3
 
     The protein loadings and the variance that each axis explains go to ``output``.
     """
-    spark = normalized.sparkSession
-    profiles = Profiles.of(normalized)
-    samples = profiles.vectors.count()
-    sums = profiles.cells.groupBy("protein_entry").agg(F.sum("centered"), F.sum(F.col("centered") ** 2)).collect()
-    mean = np.array([total for _, total, _ in sorted(sums)]) / max(samples, 1)
-    squares = sum(squares for _, _, squares in sums)
-    scatter, axes = _leading_axes(profiles.vectors, mean, samples, components, _NEGLIGIBLE * squares, seed)
+    spark, cells, value, mean = normalized.sparkSession, _cells(normalized), F.col("centered"), F.col("mean")
+    samples = Axis.of(cells, "sample", proteins=F.count("*"))
+    proteins = Axis.of(cells, "protein_entry", mean=F.sum(value) / max(samples.count, 1), squares=F.sum(value**2))
+    squares, mean_length = proteins.members.agg(total("squares"), total(mean**2)).first()
+    scatter, axes = _leading_axes(samples, proteins, components, _NEGLIGIBLE * squares, seed)
 
     names = [f"pc{number}" for number in range(1, components + 1)]
-    schema = ", ".join(["protein_entry string", *(f"{name} double" for name in ("mean", *names))])
-    loadings = local_table(spark, list(zip(profiles.proteins, mean.tolist(), *axes.T.tolist())), schema)
-    all_scatter = squares - samples * float(mean @ mean)
     explained = [
-        (name, value / (samples - 1), value / all_scatter) if value else (name, 0.0, 0.0)
-        for name, value in zip(names, scatter.tolist())
+        (name, own / (samples.count - 1), own / (squares - samples.count * mean_length)) if own else (name, 0.0, 0.0)
+        for name, own in zip(names, scatter.tolist())
     ]
+    named = (F.col("axes")[index].alias(name) for index, name in enumerate(names))
     with Store(spark, output).commit() as folder:
-        loadings.write.parquet(f"{folder}/loadings")
+        loadings = axes.join(proteins.members, "protein_entry").select("protein_entry", mean, *named)
+        loadings = write_table(loadings, f"{folder}/loadings")
         write_records(spark, explained, "axis string, variance double, share double", f"{folder}/explained_variance")
 
-    offsets = (mean @ axes).tolist()
-    positions = ((F.sum(F.col("centered") * F.col(name)) - offset).alias(name) for name, offset in zip(names, offsets))
-    return (
-        join_dimension(profiles.cells, loadings, ["protein_entry"], "inner")
-        .groupBy("sample")
-        .agg(F.count("*").alias("proteins"), _distance_to("mean", F.lit(float(mean @ mean))).alias("norm"), *positions)
-    )
+    offsets = loadings.agg(*(total(mean * F.col(name)) for name in names)).first()
+    positions = ((F.sum(value * F.col(name)) - offset).alias(name) for name, offset in zip(names, offsets))
+    norm = _distance_to(mean, F.lit(mean_length)).alias("norm")
+    return proteins.spread(loadings).groupBy("sample").agg(F.count("*").alias("proteins"), norm, *positions)
 
 
 def _leading_axes(
-    vectors: DataFrame, mean: np.ndarray, samples: int, components: int, negligible: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues of the scatter matrix and their axes, by block Krylov iteration.
+    samples: Axis, proteins: Axis, components: int, negligible: float, seed: int
+) -> tuple[np.ndarray, DataFrame]:
+    """The largest eigenvalues of the scatter matrix, and each protein's ``axes``, by restarted block Krylov iteration.
 
-    The matrix is never formed. Each pass multiplies it with a thin block of directions, and centring
-    is a correction of rank one, which keeps the samples sparse. Axes beyond its rank are zero.
+    A protein's row holds its entries of a few basis vectors and of their images under the matrix.
+    Only their inner products leave the cluster. These give the best axes within the basis, whose
+    residuals are the next directions to add. Axes beyond the matrix's rank are zero.
     """
-    size = len(mean)
-    scatter, axes = np.zeros(components), np.zeros((size, components))
-    basis = images = np.empty((size, 0))
-    block = np.random.default_rng(seed).standard_normal((size, components + _SPARE_AXES))
-    while basis.shape[1] < size:
-        directions = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
-        block = _gram_times(vectors, directions) - samples * np.outer(mean, mean @ directions)
-        basis, images = np.hstack([basis, directions]), np.hstack([images, block])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        leading = [index for index in np.argsort(-values)[:components] if values[index] > negligible]
-        previous = scatter.copy()
-        scatter[: len(leading)], axes[:, : len(leading)] = values[leading], basis @ rotation[:, leading]
-        if np.allclose(scatter, previous, rtol=_AXIS_TOLERANCE, atol=0):
-            break
-    return scatter, axes
-
-
-def _gram_times(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """``X.T @ X @ directions`` for the matrix ``X`` whose rows are the samples."""
+    width = components + _SPARE_AXES
+    noise = F.array(*(F.xxhash64(F.lit(seed), F.lit(index), "protein_entry") / 2.0**63 for index in range(width)))
+    nothing = F.array().cast("array<double>")
+    state, added = proteins.members.withColumns({"basis": nothing, "images": nothing, "block": noise}), width
+    while True:
+        grown = state.join(_scatter_times(samples, proteins, state, added), "protein_entry")
+        rows = materialize(grown.select("protein_entry", F.concat("basis", "block", "images", "image").alias("row")))
+        products = _inner_products(rows)
+        values, basis, images = _best_axes(products, 3 * width, negligible)
+        residuals = (images - basis * values)[:, :width]
+        errors = np.sqrt(np.einsum("ij,ik,kj->j", residuals, products, residuals).clip(0))
+        # A residual far below the largest eigenvalue is lost in the rounding of the inner products.
+        unsettled = errors > np.maximum(_RESIDUAL_TOLERANCE * values[:width], 1e-6 * values.max(initial=0))
+        if not unsettled[:components].any():
+            missing = (0, max(components - len(values), 0))
+            axes = _times(np.pad(basis[:, :components], ((0, 0), missing))).alias("axes")
+            return np.pad(values[:components], missing), rows.select("protein_entry", axes)
+        parts = {"basis": basis, "images": images, "block": residuals[:, unsettled] / errors[unsettled]}
+        state = materialize(rows.select("protein_entry", *(_times(part).alias(name) for name, part in parts.items())))
+        added = int(unsettled.sum())
+
+
+def _best_axes(products: np.ndarray, count: int, negligible: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The largest eigenvalues within the basis, and the weights that turn a row into their axes and their images."""
+    half = len(products) // 2
+    lengths, directions = np.linalg.eigh(products[:half, :half])
+    independent = lengths > 1e-9 * lengths.max(initial=0)
+    orthonormal = directions[:, independent] / np.sqrt(lengths[independent])
+    values, rotation = np.linalg.eigh(orthonormal.T @ products[:half, half:] @ orthonormal)
+    leading = np.flatnonzero(values > negligible)[::-1][:count]
+    weights = orthonormal @ rotation[:, leading]
+    return values[leading], np.vstack([weights, 0 * weights]), np.vstack([0 * weights, weights])
+
+
+def _scatter_times(samples: Axis, proteins: Axis, state: DataFrame, width: int) -> DataFrame:
+    """Each protein's ``image`` of ``block`` under the scatter matrix. Centring the positions keeps the cells sparse."""
+
+    def weighted_sums(vectors: str) -> Column:
+        return F.array(*(F.sum(F.col("centered") * F.col(vectors)[index]) for index in range(width)))
+
+    projected = proteins.spread(state.select("protein_entry", "block")).groupBy("sample")
+    positions = materialize(projected.agg(weighted_sums("block").alias("position")))
+    middle = positions.agg(F.array(*(F.avg(F.col("position")[index]) for index in range(width)))).first()[0]
+    centred = positions.withColumn("position", F.zip_with("position", F.lit(middle), lambda own, mean: own - mean))
+    return samples.spread(centred).groupBy("protein_entry").agg(weighted_sums("position").alias("image"))
+
+
+def _inner_products(rows: DataFrame) -> np.ndarray:
+    """``M.T @ M`` for the tall, thin matrix ``M`` in the column ``row``."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(directions)
         for batch in batches:
-            proteins, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-            rows = np.repeat(np.arange(batch.num_rows), batch["values"].value_lengths().to_numpy())
-            for column, direction in enumerate(directions.T):
-                positions = np.bincount(rows, values * direction[proteins], batch.num_rows)
-                product[:, column] += np.bincount(proteins, values * positions[rows], len(product))
-        touched = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch([touched, *product[touched].T], names=["protein", *columns])
-
-    columns = [f"direction_{index}" for index in range(directions.shape[1])]
-    schema = ", ".join(["protein bigint", *(f"{name} double" for name in columns)])
-    sums = vectors.select("indices", "values").mapInArrow(multiply, schema).groupBy("protein").sum(*columns).toArrow()
-    result = np.zeros_like(directions)
-    result[sums["protein"].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
-    return result
+            matrix = batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+            yield pa.record_batch({"entry": np.arange(matrix.shape[1] ** 2), "product": (matrix.T @ matrix).ravel()})
+
+    partial = rows.select("row").mapInArrow(multiply, "entry bigint, product double")
+    products = partial.groupBy("entry").sum("product").toArrow().sort_by("entry").column(1).to_numpy()
+    return products.reshape(2 * [math.isqrt(len(products))])
+
+
+def _times(weights: np.ndarray) -> Column:
+    """The column ``row`` multiplied with a small matrix."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        product = rows.flatten().to_numpy().reshape(len(rows), -1) @ weights
+        return pa.FixedSizeListArray.from_arrays(product.ravel(), weights.shape[1]).cast(pa.list_(pa.float64()))
+
+    return multiply("row")

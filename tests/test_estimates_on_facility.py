@@ -2,13 +2,10 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from ratioquant.queries import diagnostics, identifications, inputs, studies
 from tests.comparison import run_sql
 
-pytestmark = pytest.mark.exhaustive
-
 
 def profile_matrix(folder: str) -> pd.DataFrame:
     cells = run_sql(studies.NORMALIZED_PROTEIN_RATIOS_SQL, folder).to_pandas()

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratioquant.learning import imputation, outlier_risk, profiles, rescoring, retention
-from ratioquant.learning.crossfit import FoldModels
+from ratioquant.learning.crossfit import FoldModels, fit_regressions
+from ratioquant.session import MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import read_table
-from tests.builders import INF, NAN, column, keyed, ratio_rows, table
+from tests.builders import INF, NAN, column, keyed, ratio_rows, settings, table
 from tests.comparison import assert_same_rows
 
 
@@ -121,6 +122,12 @@ def test_gaps_are_filled_without_a_cell_informing_itself(spark, tmp_path):
     assert altered[first].predicted == pytest.approx(found[first].predicted)
 
 
+def test_thin_data_shrinks_a_regression_without_switching_it_off(spark):
+    rows = spark.range(25).withColumn("unit", F.lit("only"))
+    models = fit_regressions(rows, {"x": F.col("id")}, 2 * F.col("id"), "unit", folds=2, prior_rows=100)
+    assert max(model.get("x", 0) for model in models.weights) == pytest.approx(2 * 25 / 125, rel=0.01)
+
+
 def test_planted_clusters_are_found_again_and_again(spark, tmp_path):
     generator = np.random.default_rng(9)
     planted = np.arange(40) % 4
@@ -137,9 +144,19 @@ def test_planted_clusters_are_found_again_and_again(spark, tmp_path):
     np.testing.assert_allclose(written["mean"], means.ravel())
 
 
-def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, tmp_path):
-    shapeless = as_normalized(spark, np.random.default_rng(10).normal(size=(60, 8)))
-    assert_same_rows(*(profiles.cluster(rows, str(tmp_path)) for rows in (shapeless, shapeless.repartition(5))))
+def test_clusters_do_not_depend_on_the_number_of_tasks_and_none_is_empty(spark, tmp_path):
+    shapeless, results = as_normalized(spark, np.random.default_rng(10).normal(size=(30, 8))), []
+    for tasks in (1, 2, 8):
+        limits = {SHUFFLE_PARTITIONS: tasks, "spark.sql.adaptive.enabled": False, MAX_BROADCAST_ROWS: 50 // tasks}
+        with settings(spark, limits):
+            results.append(profiles.cluster(shapeless.repartition(tasks), str(tmp_path)).toArrow())
+        assert_same_rows(results[-1], results[0])
+    assert set(results[0]["cluster"].to_pylist()) == {1, 2, 3, 4}
+
+
+def test_clusters_that_start_empty_are_filled(spark, tmp_path):
+    clustered = profiles.cluster(as_normalized(spark, np.arange(6.0)[:, None]), str(tmp_path), clusters=6)
+    assert column(clustered, "cluster") == [1, 2, 3, 4, 5, 6]
 
 
 @pytest.mark.parametrize(
