@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratioquant.analysis.totals import with_grand_total
 from ratioquant.config import FenceRule
 from ratioquant.operators.fences import fences
 from ratioquant.operators.groups import join_dimension
@@ -42,7 +43,8 @@ def approximate_identifications(hits: DataFrame, sample_sheet: DataFrame, precis
         F.sum("hits").alias("hits"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities),
     )
-    return levels.select("level", "study", "hits", *identities)
+    counts = ("hits", *identities)
+    return with_grand_total(levels.select("level", "study", *counts), drop_decoys(hits), counts)
 
 
 def dominant_peptides(hits: DataFrame, min_share: float = 0.002) -> DataFrame:

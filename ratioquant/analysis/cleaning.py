@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratioquant.analysis.totals import with_grand_total
 from ratioquant.config import HitRules
 from ratioquant.functions.numeric import finite, holds, total
 from ratioquant.operators import quality
@@ -52,7 +53,8 @@ def peptide_rollup(hits: DataFrame, sample_sheet: DataFrame, rules: HitRules = H
             F.count_distinct("peptide_seq").alias("peptides"),
         )
     )
-    return totals.select("level", "study", *RUN, "hits", *tests, "kept", "proteins", "peptides")
+    counts = ("hits", *tests, "kept", "proteins", "peptides")
+    return with_grand_total(totals.select("level", "study", *RUN, *counts), hits, counts)
 
 
 def pairing_yield(hits: DataFrame, rules: HitRules = HitRules()) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.operators.components import component_roots
-from ratioquant.operators.groups import MixedGroups, group_by
+from ratioquant.operators.groups import group_by
+from ratioquant.operators.measures import running_sum
 from ratioquant.operators.quality import drop_decoys
-from ratioquant.session import materialize
+from ratioquant.session import materialize, max_group_rows
 
 
 def find_links(hits: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def assign_peptides(hits: DataFrame) -> DataFrame:
     the result is that of choosing one by one. Ties go to the first name.
 
     A few such steps usually settle everything. Along chains, where each choice waits for the one
-    before, they stall; the groups that are left are then finished inside tasks, if they fit.
+    before, they stall. Each connected group then goes to a task that chooses one by one: all of the
+    group if it fits, and otherwise as many of its leading proteins as do.
     """
     remaining = find_links(hits).drop("first_candidate")
     count = remaining.count()
@@ -66,7 +68,7 @@ def assign_peptides(hits: DataFrame) -> DataFrame:
         assigned.append(chosen)
         before, count = count, remaining.count()
         if count > before / 2:
-            chosen, remaining = _finish_small_groups(remaining, count)
+            chosen, remaining = _choose_in_turn(_with_groups(remaining, count), count)
             assigned.append(chosen)
             count = remaining.count()
     return reduce(DataFrame.union, assigned)
@@ -83,28 +85,45 @@ def _choose_at_once(remaining: DataFrame, count: int) -> tuple[DataFrame, DataFr
     return chosen, links.where(~F.col("taken")).select(*remaining.columns)
 
 
-def _finish_small_groups(remaining: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """All assignments within the connected groups that fit into a task, and the links of the others."""
+def _with_groups(remaining: DataFrame, count: int) -> DataFrame:
+    """The links with their ``group_entry``. Groups only ever split, so those found once stay good."""
+    if "group_entry" in remaining.columns:
+        return remaining
+    peptides = group_by(remaining, "peptide_seq", at_most=count)
+    roots = _group_roots(peptides.attach(remaining, first_candidate=F.min("protein_entry")))
+    rooted = group_by(remaining, "protein_entry", at_most=count).lookup(remaining, roots)
+    return materialize(rooted.select(*remaining.columns, F.coalesce("root", "protein_entry").alias("group_entry")))
+
+
+def _choose_in_turn(remaining: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The assignments that each group's leading proteins make, and the links still open after that.
+
+    If a group is cut short, its task stops at the first claim that a protein left out might beat.
+    """
 
     def choose_one_by_one(links: pd.DataFrame) -> pd.DataFrame:
         open_peptides = {protein: set(own) for protein, own in links.groupby("protein_entry")["peptide_seq"]}
         queue = sorted((-len(own), protein) for protein, own in open_peptides.items())
+        weakest_safe = queue[-1] if len(links) < links["group_links"].iloc[0] else (0, "")
         owners = {}
-        while queue:
+        while queue and queue[0] <= weakest_safe:
             claim, protein = heapq.heappop(queue)
             own = open_peptides[protein] = {peptide for peptide in open_peptides[protein] if peptide not in owners}
             if len(own) == -claim:
                 owners.update(dict.fromkeys(own, protein))
             elif own:
                 heapq.heappush(queue, (-len(own), protein))
-        won = links[links["peptide_seq"].map(owners) == links["protein_entry"]].drop(columns="group_entry")
+        won = links[links["peptide_seq"].map(owners) == links["protein_entry"]]
+        won = won[["peptide_seq", "protein_entry", "candidates"]]
         return won.assign(protein_peptides=won.groupby("protein_entry").transform("size"))
 
-    peptides = group_by(remaining, "peptide_seq", at_most=count)
-    roots = _group_roots(peptides.attach(remaining, first_candidate=F.min("protein_entry")))
-    rooted = group_by(remaining, "protein_entry", at_most=count).lookup(remaining, roots)
-    links = materialize(rooted.select(*remaining.columns, F.coalesce("root", "protein_entry").alias("group_entry")))
-    groups = group_by(links, "group_entry", at_most=count)
-    small, large = groups.large.split(links) if isinstance(groups, MixedGroups) else (links, links.limit(0))
+    keys = ("protein_entry", "peptide_seq", "group_entry")
+    proteins, peptides, groups = (group_by(remaining, key, at_most=count) for key in keys)
+    claims = materialize(remaining.groupBy("group_entry", "protein_entry").count())
+    sized = groups.attach(claims, group_links=F.sum("count"))
+    ranked = groups.running(sized, [F.desc("count"), "protein_entry"], so_far=running_sum("count"))
+    fitting = ranked.where(F.col("so_far") <= max_group_rows(remaining.sparkSession))
+    leading = proteins.lookup(remaining, fitting.select("protein_entry", "group_links"), "inner")
     schema = "peptide_seq string, protein_entry string, candidates bigint, protein_peptides bigint"
-    return small.groupBy("group_entry").applyInPandas(choose_one_by_one, schema), large.drop("group_entry")
+    chosen = materialize(leading.groupBy("group_entry").applyInPandas(choose_one_by_one, schema))
+    return chosen, materialize(peptides.lookup(remaining, chosen.select("peptide_seq"), "anti"))

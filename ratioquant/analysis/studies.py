@@ -50,14 +50,17 @@ def normalize(values: DataFrame, sample_sheet: DataFrame, rule: FenceRule = Fenc
     )
 
 
-def ratio_matrix(proteins: DataFrame, sample_sheet: DataFrame) -> DataFrame:
+def matrix_cells(proteins: DataFrame, sample_sheet: DataFrame) -> DataFrame:
+    """The filled cells of each study's protein-by-sample matrix, one per row."""
+    studies = sample_sheet.where(F.col("study").isNotNull()).select("sample", "study")
+    return materialize(join_dimension(proteins.select(*POOL, "median"), studies, ["sample"], "inner"))
+
+
+def ratio_matrix(cells: DataFrame) -> DataFrame:
     """One row per study and protein, with its medians aligned to the study's sorted ``samples``.
 
-    A row is as long as its study has samples. Where that is too long to be of use, the protein
-    table itself is the same matrix with one row per cell.
+    A row is as long as its study has samples. Where that is too long to be of use, take the cells.
     """
-    studies = sample_sheet.where(F.col("study").isNotNull()).select("sample", "study")
-    cells = join_dimension(materialize(proteins.select(*POOL, "median")), studies, ["sample"], "inner")
     rosters = materialize(cells.groupBy("study").agg(F.sort_array(F.collect_set("sample")).alias("samples")))
     places = rosters.select(F.posexplode("samples").alias("place", "sample"))
     rows = materialize(
@@ -87,10 +90,11 @@ def ratio_matrix(proteins: DataFrame, sample_sheet: DataFrame) -> DataFrame:
     )
 
 
-def write_matrices(matrix: DataFrame, output: str) -> None:
-    """Store each study's matrix in a folder of its own, sorted by protein."""
-    arranged = group_by(matrix, "study").arrange(matrix, ["protein_entry"]).sortWithinPartitions(*STUDY_PROTEIN)
-    with Store(matrix.sparkSession, output).commit() as folder:
+def write_matrices(cells: DataFrame, output: str) -> None:
+    """Store the cells of each study's matrix in a folder of its own, sorted by protein and sample."""
+    order = ["protein_entry", "sample"]
+    arranged = group_by(cells, "study").arrange(cells, order).sortWithinPartitions("study", *order)
+    with Store(cells.sparkSession, output).commit() as folder:
         arranged.write.partitionBy("study").parquet(f"{folder}/matrices")
 
 
@@ -166,14 +170,11 @@ def compare_label_swaps(normalized: DataFrame) -> DataFrame:
     )
 
 
-def _as_cells(normalized: DataFrame, item: str, feature: str) -> DataFrame:
-    return normalized.select("study", item, feature, "centered").toDF("matrix", "item", "feature", "value")
-
-
 def correlate_samples(normalized: DataFrame, min_shared: int = 3) -> DataFrame:
     """Correlation and distance of every two samples of a study, over the proteins that both have."""
-    cells = _as_cells(normalized.where(F.col("study").isNotNull()), "sample", "protein_entry")
-    sums = comoments.tile_sums(cells).groupBy("matrix", "item_a", "item_b").agg(*comoments.added_sums())
+    cells = normalized.where(F.col("study").isNotNull()).select("study", "sample", "protein_entry", "centered")
+    partial = comoments.tile_moments(cells.toDF("matrix", "item", "feature", "value"))
+    sums = comoments.merged_moments(partial, matrix=F.max("matrix"))
     return sums.where(F.col("shared") >= min_shared).select(
         F.col("item_a").alias("sample_a"),
         F.col("item_b").alias("sample_b"),
@@ -184,15 +185,20 @@ def correlate_samples(normalized: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
-def correlate_proteins(normalized: DataFrame, min_shared: int = 3) -> DataFrame:
+def correlate_proteins(normalized: DataFrame, min_shared: int = 3, tile_samples: int = 2048) -> DataFrame:
     """Correlation of every two proteins over the samples, of any study, that have both.
 
-    Most studies give one row for two proteins and are simply counted, which the map side can do.
+    Many whole studies share a tile, which counts them. Only a study that is large against a tile
+    is a matrix of its own.
     """
-    study, complete = F.col("matrix"), F.col("complete")
-    studies = F.count(F.when(complete, study)) + F.count_distinct(F.when(~complete, study))
-    partial_sums = comoments.tile_sums(_as_cells(normalized, "protein_entry", "sample"))
-    sums = partial_sums.groupBy("item_a", "item_b").agg(*comoments.added_sums(), studies.alias("studies"))
+    cells = materialize(normalized.select("study", *POOL, "centered"))
+    study, is_large = F.col("study"), F.col("samples") > tile_samples / 4
+    sizes = materialize(cells.groupBy(study).agg(F.count_distinct("sample").alias("samples")))
+    sized = join_dimension(cells, sizes, ["study"])
+    routed = sized.select(F.when(is_large, study), F.when(~is_large, study), "protein_entry", "sample", "centered")
+    named = routed.toDF("matrix", "cohort", "item", "feature", "value")
+    partial = comoments.tile_moments(named, tile_features=tile_samples)
+    sums = comoments.merged_moments(partial, studies=F.sum("cohorts") + F.count_distinct("matrix"))
     return sums.where(F.col("shared") >= min_shared).select(
         F.col("item_a").alias("protein_a"),
         F.col("item_b").alias("protein_b"),

@@ -1,47 +1,52 @@
-"""Sums for correlating the rows of sparse matrices, computed as products of matrix tiles.
+"""Moments for correlating the rows of sparse matrices, computed as products of matrix tiles.
 
 Joining a matrix's cells to themselves would emit one row for every two cells of a column. Here a
-task multiplies two dense tiles of bounded size instead, and emits one row per two items.
+task multiplies two dense tiles of bounded size instead, and emits one row per two items. Moments
+are centred, so they stay exact for values that are nearly, or exactly, constant.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratioquant.functions.numeric import clip
 from ratioquant.operators.groups import join_dimension
 from ratioquant.session import materialize, task_count
 
-SUMS = ("shared", "sum_a", "sum_b", "squares_a", "squares_b", "products")
+_TILE_SCHEMA = """matrix string, item_a string, item_b string, shared bigint, cohorts bigint,
+    mean_a double, mean_b double, scatter_a double, scatter_b double, coscatter double"""
 
-_TILE_SCHEMA = """matrix string, complete boolean, item_a string, item_b string, shared bigint,
-    sum_a double, sum_b double, squares_a double, squares_b double, products double"""
+# A scatter below this share of the sum of squares has lost too many digits, and is worked out again from the values.
+_CANCELLED = 1e-6
+_REDONE_AT_ONCE = 512
 
-# Scatter below this share of the sum of squares is rounding error.
-_CONSTANT = 1e-12
 
+def tile_moments(cells: DataFrame, tile_items: int = 512, tile_features: int = 2048) -> DataFrame:
+    """Moments over the features that two items of the same matrix share, with ``item_a`` before ``item_b``.
 
-def tile_sums(cells: DataFrame, tile_items: int = 512, tile_features: int = 2048) -> DataFrame:
-    """Partial ``SUMS`` over the features that two items of the same matrix share.
-
-    ``cells`` has ``matrix``, ``item``, ``feature`` and ``value``. The result has ``item_a`` before
-    ``item_b``. A matrix with many features gives several rows for two items, which add up;
-    ``complete`` marks the rows that are the only one of their matrix.
+    ``cells`` has ``matrix``, ``item``, ``feature`` and ``value``. A matrix with many features gives
+    several rows for two items; see ``merged_moments``. Features may belong to a ``cohort``, which
+    must be small against a tile. It stays in one, where ``cohorts`` counts those with a shared feature.
     """
-    cells = materialize(cells)
+    cells = materialize(cells if "cohort" in cells.columns else cells.withColumn("cohort", F.lit(None).cast("string")))
     shapes = cells.groupBy("matrix").agg(
         F.ceil(F.count_distinct("item") / tile_items).alias("bands"),
         F.ceil(F.count_distinct("feature") / tile_features).alias("slabs"),
     )
     placed = join_dimension(cells, materialize(shapes), ["matrix"]).select(
         *cells.columns,
-        (F.col("slabs") == 1).alias("complete"),
-        F.pmod(F.xxhash64("feature"), "slabs").alias("slab"),
+        F.pmod(F.xxhash64(F.coalesce("cohort", "feature")), "slabs").alias("slab"),
         F.pmod(F.xxhash64("item"), "bands").alias("band"),
         F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("facing"),
     )
 
+    def deviations(values: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's mean and deviations from it. Starting from one of its values makes them exact for a constant."""
+        start = np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1)
+        shift = (values - start).mean(axis=1, where=shared, keepdims=True)
+        return (start + shift).ravel(), (values - start - shift) * shared
+
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
         columns, features = pd.factorize(tile["feature"])
 
@@ -55,21 +60,23 @@ def tile_sums(cells: DataFrame, tile_items: int = 512, tile_features: int = 2048
         band, facing = tile["band"].to_numpy(), tile["facing"].to_numpy()
         (items_a, a, has_a), (items_b, b, has_b) = dense(band <= facing), dense(band >= facing)
         shared = has_a @ has_b.T
-        found = np.nonzero(np.triu(shared, 1) if band[0] == facing[0] else shared)
-        return pd.DataFrame(
-            {
-                "matrix": tile["matrix"].iloc[0],
-                "complete": tile["complete"].iloc[0],
-                "item_a": items_a[found[0]],
-                "item_b": items_b[found[1]],
-                "shared": shared[found].astype("int64"),
-                "sum_a": (a @ has_b.T)[found],
-                "sum_b": (has_a @ b.T)[found],
-                "squares_a": ((a * a) @ has_b.T)[found],
-                "squares_b": (has_a @ (b * b).T)[found],
-                "products": (a @ b.T)[found],
-            }
-        )
+        found = first, second = np.nonzero(np.triu(shared, 1) if band[0] == facing[0] else shared)
+        cohorts = np.zeros(shared.shape, np.int64)
+        for own in pd.Series(columns).groupby(tile["cohort"].to_numpy()).unique():
+            cohorts += has_a[:, own] @ has_b[:, own].T > 0
+
+        count, squares = shared[found], np.array([((a * a) @ has_b.T)[found], (has_a @ (b * b).T)[found]])
+        means = np.array([(a @ has_b.T)[found], (has_a @ b.T)[found]]) / count
+        scatters, coscatter = squares - count * means**2, (a @ b.T)[found] - count * means.prod(axis=0)
+        doubtful = np.flatnonzero((scatters <= _CANCELLED * squares).any(axis=0) & (count > 1))
+        for some in np.split(doubtful, range(_REDONE_AT_ONCE, len(doubtful), _REDONE_AT_ONCE)):
+            both = has_a[first[some]] * has_b[second[some]] > 0
+            means[:, some], spread = zip(deviations(a[first[some]], both), deviations(b[second[some]], both))
+            scatters[:, some], coscatter[some] = np.square(spread).sum(axis=2), np.prod(spread, axis=0).sum(axis=1)
+        pairs = {"matrix": tile["matrix"].iloc[0], "item_a": items_a[first], "item_b": items_b[second]}
+        sided = dict(zip(("mean_a", "mean_b", "scatter_a", "scatter_b"), (*means, *scatters)))
+        joint = {"shared": count.astype("int64"), "cohorts": cohorts[found], "coscatter": coscatter}
+        return pd.DataFrame(pairs | sided | joint)
 
     tile_key = ("matrix", "slab", "low_band", "high_band")
     tiles = placed.withColumns({"low_band": F.least("band", "facing"), "high_band": F.greatest("band", "facing")})
@@ -77,26 +84,40 @@ def tile_sums(cells: DataFrame, tile_items: int = 512, tile_features: int = 2048
     in_order = F.col("item_a") < F.col("item_b")
     ordered = {
         f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(F.col(f"{name}_{other}"))
-        for name in ("item", "sum", "squares")
+        for name in ("item", "mean", "scatter")
         for own, other in ("ab", "ba")
     }
     return spread.groupBy(*tile_key).applyInPandas(multiply, _TILE_SCHEMA).withColumns(ordered)
 
 
-def added_sums() -> list[Column]:
-    """Aggregates that add partial sums up."""
-    return [F.sum(name).alias(name) for name in SUMS]
+def merged_moments(partial: DataFrame, **further: Column) -> DataFrame:
+    """One row per two items: the scatter within their partial rows, plus that between the rows' means."""
+    pair, shared = ("item_a", "item_b"), F.col("shared")
+    starts = {f"start_{side}": F.min(f"mean_{side}").over(Window.partitionBy(*pair)) for side in "ab"}
+    shift = {side: F.col(f"mean_{side}") - F.col(f"start_{side}") for side in "ab"}
+
+    def mean_shift(side: str) -> Column:
+        return F.sum(shared * shift[side]) / F.sum(shared)
+
+    def between(one: str, other: str) -> Column:
+        return F.sum(shared * shift[one] * shift[other]) - F.sum(shared) * mean_shift(one) * mean_shift(other)
+
+    merged = {
+        "shared": F.sum(shared),
+        **{f"mean_{side}": F.min(f"start_{side}") + mean_shift(side) for side in "ab"},
+        **{f"scatter_{side}": F.sum(f"scatter_{side}") + between(side, side) for side in "ab"},
+        "coscatter": F.sum("coscatter") + between("a", "b"),
+        **further,
+    }
+    return partial.withColumns(starts).groupBy(*pair).agg(*(column.alias(name) for name, column in merged.items()))
 
 
 def pearson() -> Column:
-    """The correlation from complete sums; null if either item is constant over the shared features."""
-    shared, sum_a, sum_b, squares_a, squares_b, products = map(F.col, SUMS)
-    scatter_a, scatter_b = squares_a - sum_a * sum_a / shared, squares_b - sum_b * sum_b / shared
-    correlation = F.try_divide(products - sum_a * sum_b / shared, F.sqrt(scatter_a * scatter_b))
-    return F.when((scatter_a > _CONSTANT * squares_a) & (scatter_b > _CONSTANT * squares_b), clip(correlation, -1, 1))
+    """The correlation from merged moments; null if either item is constant over the shared features."""
+    return clip(F.try_divide("coscatter", F.sqrt("scatter_a") * F.sqrt("scatter_b")), -1, 1)
 
 
 def rms_difference() -> Column:
-    """The root mean square of the two items' differences, from complete sums."""
-    squared = F.col("squares_a") + F.col("squares_b") - 2 * F.col("products")
-    return F.sqrt(F.greatest(squared, F.lit(0.0)) / F.col("shared"))
+    """The root mean square of the two items' differences, from merged moments."""
+    scatter = F.greatest(F.col("scatter_a") + F.col("scatter_b") - 2 * F.col("coscatter"), F.lit(0.0))
+    return F.sqrt(scatter / F.col("shared") + (F.col("mean_a") - F.col("mean_b")) ** 2)

@@ -7,7 +7,7 @@ from ratioquant.learning import imputation, profiles
 from ratioquant.operators.proteins import pooled_hit_ratios, quantify_hits
 from ratioquant.queries.inputs import FILTERED_RATIOS_SQL, hit_tables, merged_values
 from ratioquant.queries.quantification import QUANTIFY_PROJECT_SQL
-from ratioquant.session import scratch_folder
+from ratioquant.session import output_folder
 from ratioquant.sources.tables import read_table
 
 
@@ -32,9 +32,9 @@ NORMALIZED_PROTEIN_RATIOS_SQL = f"SELECT * EXCLUDE (role, swapped) FROM ({_NORMA
 
 def protein_ratio_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's filtered ratios as a protein-by-sample matrix, with its gaps."""
-    matrix = studies.ratio_matrix(quantify_hits(*hit_tables(spark, folder)), read_table(spark, folder, "sample_sheet"))
-    studies.write_matrices(matrix, scratch_folder(spark))
-    return matrix
+    cells = studies.matrix_cells(quantify_hits(*hit_tables(spark, folder)), read_table(spark, folder, "sample_sheet"))
+    studies.write_matrices(cells, output_folder(spark))
+    return studies.ratio_matrix(cells)
 
 
 PROTEIN_RATIO_MATRIX_SQL = f"""
@@ -135,14 +135,14 @@ FROM (
 
 def cluster_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Samples sorted into four groups of similar protein profiles."""
-    return profiles.cluster(_normalized(spark, folder), scratch_folder(spark))
+    return profiles.cluster(_normalized(spark, folder), output_folder(spark))
 
 
 def sample_principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """Samples placed on the three main axes of variation, to reveal batches and strays."""
-    return profiles.principal_components(_normalized(spark, folder), scratch_folder(spark))
+    return profiles.principal_components(_normalized(spark, folder), output_folder(spark))
 
 
 def impute_missing_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's protein-by-sample matrix with learned estimates in its gaps."""
-    return imputation.impute(_normalized(spark, folder), scratch_folder(spark))
+    return imputation.impute(_normalized(spark, folder), output_folder(spark))

@@ -7,8 +7,9 @@ import pytest
 
 from ratioquant.analysis import inference
 from ratioquant.operators.sequences import occurrences, proteins_containing
+from ratioquant.session import MAX_GROUP_ROWS
 from ratioquant.sources.tables import local_table
-from tests.builders import keyed, table
+from tests.builders import keyed, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,16 @@ def test_a_long_chain_in_order_of_names_is_settled(spark):
     assert dict(assigned.collect()) == {str(n): f"{n - n % 2:04d}" for n in range(1002)}
 
 
+def test_a_chain_too_long_for_one_task_is_settled_in_few_steps(spark, monkeypatch):
+    steps, choose = [], inference._choose_in_turn
+    monkeypatch.setattr(inference, "_choose_in_turn", lambda links, count: steps.append(count) or choose(links, count))
+    chain = [{"protein_entry": f"{n:04d}", "peptide_seq": str(n + side)} for n in range(41) for side in (0, 1)]
+    with settings(spark, {MAX_GROUP_ROWS: 40}):
+        assigned = inference.assign_peptides(table(spark, "peptide_hits", chain)).select("peptide_seq", "protein_entry")
+    assert dict(assigned.collect()) == {str(n): f"{n - n % 2:04d}" for n in range(42)}
+    assert len(steps) == 2
+
+
 def test_peptides_are_found_wherever_they_occur(spark):
     pick = random.Random(6)
     residues = {f"P{number}": "".join(pick.choices("AKé", k=pick.randrange(60))) for number in range(30)} | {"E": ""}

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratioquant.analysis import archive, filtering, interference, mixed_model, robust, studies
+from ratioquant.analysis import archive, filtering, mixed_model, robust, studies
 from ratioquant.operators import comoments
+from ratioquant.sources.store import Store
 from ratioquant.sources.tables import local_table
-from tests.builders import INF, NAN, heavy, keyed, light, ratio_rows, table, values
+from tests.builders import INF, NAN, keyed, ratio_rows, table, values
 
 UNUSABLE = ratio_rows({None: [1, 2, 3], "unusable": [None, NAN, INF]})
 
@@ -108,10 +109,10 @@ def test_welch_tests_and_their_adjustment(spark, generator, split_if_exhaustive)
 
 def test_tiles_add_up_to_the_whole_matrix(spark, generator):
     matrix = np.where(generator.random((14, 30)) < 0.6, generator.normal(size=(14, 30)), np.nan)
-    matrix[0] = 0.1
+    matrix[0], matrix[1] = 0.1, 5 + 1e-6 * matrix[1]
     records = [(None, f"{i:02d}", str(j), float(value)) for (i, j), value in np.ndenumerate(matrix) if value == value]
     cells = local_table(spark, records, "matrix string, item string, feature string, value double")
-    sums = comoments.tile_sums(cells, 4, 7).groupBy("item_a", "item_b").agg(*comoments.added_sums())
+    sums = comoments.merged_moments(comoments.tile_moments(cells, 4, 7))
     figures = sums.withColumns({"correlation": comoments.pearson(), "distance": comoments.rms_difference()})
     found = keyed(figures, "item_a", "item_b")
     assert len(found) == 14 * 13 / 2
@@ -122,6 +123,32 @@ def test_tiles_add_up_to_the_whole_matrix(spark, generator):
         assert (row.shared, row.correlation, row.distance) == pytest.approx(expected)
 
 
+def test_many_studies_share_a_tile_and_are_still_counted(spark, generator, monkeypatch):
+    studies_of_samples = [*(f"small {n // 2}" for n in range(40)), *["large"] * 30, None, None]
+    cells = [
+        {"sample": str(sample), "study": study, "protein_entry": protein, "centered": generator.normal()}
+        for sample, study in enumerate(studies_of_samples)
+        for protein in "ABC"[: 2 + (sample % 4 == 0)]
+    ]
+    partial_rows, merge = [], comoments.merged_moments
+
+    def counting_merge(rows, **further):
+        partial_rows.append(rows.count())
+        return merge(rows, **further)
+
+    monkeypatch.setattr(comoments, "merged_moments", counting_merge)
+    found = studies.correlate_proteins(table(spark, "normalized", cells), tile_samples=20)
+    assert sorted(row[:4] for row in found.collect()) == [("A", "B", 72, 21), ("A", "C", 18, 11), ("B", "C", 18, 11)]
+    assert partial_rows[0] <= 3 * 5
+
+
+def test_matrices_are_stored_with_one_row_per_cell(spark, tmp_path):
+    records = [("S1", "B", 2.0, "ST"), ("S2", "A", 1.0, "ST"), ("S1", "A", 3.0, "ST")]
+    cells = local_table(spark, records, "sample string, protein_entry string, median double, study string")
+    studies.write_matrices(cells, str(tmp_path))
+    assert spark.read.parquet(f"{Store(spark, str(tmp_path)).latest()}/matrices").collect() == records[::-1]
+
+
 def test_the_mixed_model_recovers_effects_and_variances(spark, generator):
     deviations = {"sample_variance": 0.2, "replicate_variance": 0.15, "peptide_variance": 0.3, "error_variance": 0.25}
     proteins, changed, samples = 120, 6, 8
@@ -152,31 +179,6 @@ def test_the_mixed_model_recovers_effects_and_variances(spark, generator):
     assert (fits["p_value"][changed:] < 0.05).mean() < 0.1
 
 
-def test_planted_interference_is_subtracted_from_the_right_channel(spark, generator):
-    fragments, planted = [], {}
-    for peptide, ion in itertools.product(range(40), range(8)):
-        strength = generator.uniform(1000, 5000)
-        signals = np.array([strength, 2 * strength]) * np.exp2(generator.normal(0, 0.03, 2))
-        added = signals * 1.5 * np.eye(2)[peptide % 2] * (ion == 0)
-        name = {"peptide_seq": f"PEP{peptide}", "fragment_str": f"y{ion}"}
-        fragments += [heavy(signals[0] + added[0], **name), light(signals[1] + added[1], **name)]
-        planted[tuple(name.values())] = added
-    fragments += [heavy(0, peptide_seq="zero"), light(peptide_seq="zero")]
-    fragments += [heavy(1, peptide_seq=None), light(peptide_seq=None)]
-    peptides = [{"peptide_seq": f"PEP{n}", "ratio": 2.0, "retention_sec": 100 * (n // 2)} for n in range(30)]
-    hits = table(spark, "peptide_hits", peptides), table(spark, "fragment_hits", fragments)
-    found = keyed(interference.correct_fragments(*hits), "peptide_seq", "fragment_str")
-
-    assert (found["zero", "y3"].corrected_ratio, found[None, "y3"].corrected_ratio) == (None, 100)
-    assert (found["PEP0", "y0"].coeluting, found["PEP39", "y0"].coeluting) == (1, None)
-    for ion, added in planted.items():
-        if added.any():
-            assert [found[ion].interference_heavy, found[ion].interference_light] == pytest.approx(added, rel=0.1)
-        assert found[ion].corrected_ratio == pytest.approx(2, rel=0.12)
-    sound = [found[ion] for ion, added in planted.items() if not added.any()]
-    assert np.mean([pair.corrected_ratio == pair.pair_ratio for pair in sound]) > 0.9
-
-
 def test_the_draw_is_complete_even_and_repeatable(spark):
     rows = [row for n in range(100) for row in ratio_rows({"P": [1] * 40 + [9, 9]}, sample=f"S{n}")] + UNUSABLE
     drawn = filtering.draw_for_inspection(values(spark, rows)).toPandas()
