@@ -1,18 +1,12 @@
-"""Interference: peptides that elute together, and the signal that they add to each other's fragments."""
+"""The risk of interference: how many peptides elute together."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratioquant.analysis.robust import MAD_TO_DEVIATION
-from ratioquant.config import HitRules
-from ratioquant.functions.numeric import holds, is_positive
+from ratioquant.functions.numeric import holds
 from ratioquant.operators.groups import Groups, SmallGroups, group_by
-from ratioquant.operators.measures import median
-from ratioquant.operators.observations import combine, is_fragment
-from ratioquant.operators.pairing import compatible_pairs
-from ratioquant.operators.quality import clean_peptides, drop_decoys
-from ratioquant.schema import ION, POOL, RUN
-from ratioquant.session import materialize, stage
+from ratioquant.operators.quality import drop_decoys
+from ratioquant.schema import RUN
 
 
 def count_coeluting(hits: DataFrame, seconds: int = 30, drift_bins: int = 2) -> DataFrame:
@@ -115,54 +109,3 @@ def _sweep_in_blocks(spots: DataFrame, seconds: int, drift_bins: int) -> DataFra
         F.max(F.when(lane.isNull(), F.col("others"))).over(moment).alias("coeluting"),
         F.when(lane.isNull(), 0).otherwise(F.col("others")).alias("unresolved"),
     )
-
-
-def correct_fragments(
-    peptide_hits: DataFrame,
-    fragment_hits: DataFrame,
-    rules: HitRules = HitRules(),
-    min_ratios: int = 3,
-    crowded_limit: float = 2.5,
-    quiet_limit: float = 3.5,
-) -> DataFrame:
-    """Every compatible pair with the foreign signal estimated in each channel, and its repaired ratio.
-
-    All ions of a peptide share one true ratio, for which the median of its precursor and fragment
-    ratios in the sample stands (``expected_ratio``, given ``min_ratios`` of them). Interference can
-    only add signal, so a ratio that is too high has a surplus in the light channel and one that is
-    too low in the heavy channel. The surplus is subtracted if the ratio is off by more than the
-    run's robust deviation times a limit: ``crowded_limit`` where other peptides are known to
-    co-elute, and the stricter ``quiet_limit`` elsewhere. All other pairs stay as measured.
-    """
-    pair_columns = ("source_row_heavy", "source_row_light", *ION, "intensity_heavy", "intensity_light")
-    ratios = combine(clean_peptides(peptide_hits, rules), compatible_pairs(fragment_hits, rules))
-    named = F.col("protein_entry").isNotNull() & F.col("peptide_seq").isNotNull()
-    logs = stage(ratios.select(*pair_columns, "obs_type", "ratio")).withColumn(
-        "log_ratio", F.when(named & is_positive("ratio"), F.log2("ratio"))
-    )
-
-    consensus = F.when(F.col("votes") >= min_ratios, F.col("center"))
-    deviations = materialize(
-        group_by(logs, *POOL, "peptide_seq")
-        .attach(logs, center=median("log_ratio"), votes=F.count("log_ratio"))
-        .where(is_fragment())
-        .withColumns({"expected_ratio": F.pow(2.0, consensus), "deviation": F.col("log_ratio") - consensus})
-    )
-    runs = group_by(deviations, *RUN)
-    judged = runs.attach(deviations, typical=median(F.abs("deviation")))
-    most_crowded = F.max("coeluting").alias("coeluting")
-    crowding = count_coeluting(peptide_hits, drift_bins=0).groupBy(*RUN, "peptide_seq").agg(most_crowded)
-    judged = runs.refine(deviations, "peptide_seq").lookup(judged, crowding)
-
-    light, heavy, expected = F.col("intensity_light"), F.col("intensity_heavy"), F.col("expected_ratio")
-    limit = F.when(F.col("coeluting") > 0, crowded_limit).otherwise(quiet_limit) * MAD_TO_DEVIATION * F.col("typical")
-    too_high, too_low = F.col("deviation") > limit, F.col("deviation") < -limit
-    return judged.select(
-        *pair_columns,
-        F.col("ratio").alias("pair_ratio"),
-        "expected_ratio",
-        "coeluting",
-        F.when(too_low, heavy - light / expected).otherwise(0.0).alias("interference_heavy"),
-        F.when(too_high, light - heavy * expected).otherwise(0.0).alias("interference_light"),
-        F.when(too_high | too_low, expected).otherwise(F.col("ratio")).alias("corrected_ratio"),
-    )

@@ -12,6 +12,7 @@ from ratioquant.queries import (
     identifications,
     instruments,
     quantification,
+    spectra,
     steps,
     streams,
     studies,
@@ -19,7 +20,18 @@ from ratioquant.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (exports, quantification, diagnostics, estimates, studies, identifications, instruments, streams, steps)
+TOPICS = (
+    exports,
+    quantification,
+    diagnostics,
+    spectra,
+    estimates,
+    studies,
+    identifications,
+    instruments,
+    streams,
+    steps,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -60,7 +60,7 @@ FROM (
         WHEN (abs(precursor_ppm) < 10) IS NOT TRUE THEN 'precursor_error'
         WHEN isfinite(ratio) THEN 'kept' ELSE 'no_ratio' END AS fate
     FROM peptide_hits LEFT JOIN sample_sheet USING (sample))
-GROUP BY ROLLUP (study, sample, replicate) HAVING count(*) > 0"""
+GROUP BY ROLLUP (study, sample, replicate)"""
 
 
 def pairing_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,11 +196,6 @@ FROM used a LEFT JOIN used b ON a.sample = b.sample AND a.replicate = b.replicat
 GROUP BY ALL"""
 
 
-def correct_fragment_interference(spark: SparkSession, folder: str) -> DataFrame:
-    """Fragment pairs with the signal of co-eluting ions estimated and taken out of their ratios."""
-    return interference.correct_fragments(*hit_tables(spark, folder))
-
-
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample: why peptide and fragment observations pass or fail the outlier filter."""
     return filtering.explain_outcomes(merged_observations(spark, folder))
