@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from ratioquant.schema import KINDS, REQUIRED_COLUMNS
+from ratioquant.sources.merged import FLAT_LAYOUT, FLAT_SUFFIXES
 from tests.builders import INF, NAN, SCHEMAS, START, export_name, export_text, file_rows, table
 
 SAMPLES = ["QCSTD", "QCSTD", "S1", "S10", "s1", "007", "a b=c%20+d", "µ/😀", "*[x]{y}", ""]
@@ -69,6 +70,15 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
         rows = [{**row, "protein_entry": pick.choice(PROTEINS[:7]), "peptide_seq": "AAA"} for row in rows]
         return mostly(export_text(kind, rows, columns) + "\nshort,line", "", export_text(kind, rows, columns[:3]))
 
+    def delivery(kind: str) -> str:
+        columns = [*FLAT_LAYOUT.required[kind], "modification", "sample"]
+        return export_text(kind, with_copies(size // 40), pick.sample(columns, len(columns)))
+
+    def position() -> dict:
+        row = hit()
+        mz = mostly(pick.choice([500.0, 508.0142]), None, NAN, INF, -1.0, 3.0)
+        return {**row, "mz": mz, "elution_sec": row["retention_sec"]}
+
     runs = [
         {"sample": sample, "replicate": replicate, "instrument": pick.choice("AB"), "started_at": moment()}
         for sample in dict.fromkeys(SAMPLES[:-2])
@@ -112,6 +122,11 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
             for entry, residues in zip(["P1", "P2", "P3", "é", "😀", "unseen"], RESIDUES)
         ],
         "events": [{"event_type": pick.choice(PROTEINS), "value": number(-1, 9)} for _ in range(size // 40)],
+        "fragment_positions": [position() for _ in range(size * 9 // 10)],
+        "background_peaks": [{"peak_id": peak, **position()} for peak in range(size // 4)],
+        "merged_files": file_rows(
+            {name + FLAT_SUFFIXES[kind]: delivery(kind) for name in SAMPLES for kind in KINDS}, "utf-8"
+        ),
     }
     for name in SCHEMAS.keys() & contents.keys():
         pq.write_table(table(spark, name, contents[name] if size else ()).toArrow(), folder / f"{name}.parquet")

@@ -1,38 +1,59 @@
-"""Every named query against its SQL: on the facility's tables, on awkward ones and on empty ones."""
+"""Every named query against its SQL and known answers: on the facility's tables, on awkward ones and on empty ones."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from ratioquant.queries import steps
 from ratioquant.queries.catalog import all_queries, sql_of
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.awkward import write_tables
-from tests.builders import settings
+from tests.builders import settings, table
 from tests.comparison import assert_same_rows, run_sql
+from tests.known_answers import CASES
 
 QUERIES = all_queries()
 WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
 
+ONE_PER_TOPIC = [
+    "preprocess_export_folder",
+    "filter_merged_samples",
+    "coeluting_precursors",
+    "build_spectral_library",
+    "peptide_level_ratios",
+    "normalized_protein_ratios",
+    "decoy_q_values",
+    "mass_error_since_calibration",
+    "stream_mass_error_windows",
+]
+
 # Between them, these take every path by which the library splits a group or avoids a broadcast.
 SKEW_SENSITIVE = [
-    "filter_merged_samples",
+    *ONE_PER_TOPIC,
     "proteins_unfiltered",
     "validate_loaded_hits",
     "match_type_crosstab",
     "ratio_spread_by_intensity",
-    "coeluting_precursors",
+    "recover_unpaired_fragments",
     "fragment_evidence_gain",
-    "peptide_level_ratios",
     "replicate_agreement",
-    "normalized_protein_ratios",
-    "decoy_q_values",
     "sequence_coverage",
-    "mass_error_since_calibration",
-    "stream_mass_error_windows",
 ]
 
+ROWS_FROM_NOTHING = {
+    "ppm_limit_sweep": 9,
+    "fence_parameter_sweep": 12,
+    "peptide_filter_rollup": 1,
+    "approx_distinct_identifications": 1,
+}
+
+
+def always_only(names: Iterable[str], always: Iterable[str]) -> list:
+    return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
+
 
 @pytest.fixture(scope="module")
 def awkward_tables(spark, tmp_path_factory) -> str:
@@ -44,7 +65,7 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), 0)
 
 
-def check(spark, name: str, folder: str) -> int:
+def checked_rows(spark, folder: str, name: str) -> int:
     result = QUERIES[name](spark, folder).toArrow()
     if sql := sql_of(QUERIES[name]):
         assert_same_rows(result, run_sql(sql, folder))
@@ -52,42 +73,54 @@ def check(spark, name: str, folder: str) -> int:
 
 
 @pytest.fixture(scope="module")
-def sweep(spark) -> Iterator[Callable[[pytest.FixtureRequest, str], int]]:
-    """Small queries leave most cores idle, so a test's first case starts all its selected cases together."""
+def sweep() -> Iterator[Callable]:
+    """Small queries leave most cores idle, so a test's first case runs all its selected cases together."""
     outcomes = {}
 
-    def checked_rows(request: pytest.FixtureRequest, folder: str) -> int:
+    def outcome(request: pytest.FixtureRequest, run: Callable[[str], object]) -> object:
         if request.node not in outcomes:
             for case in request.session.items:
                 if case.function is request.function:
-                    outcomes[case] = pool.submit(check, spark, case.callspec.params["name"], folder)
+                    outcomes[case] = pool.submit(run, case.callspec.params["name"])
+            wait(outcomes.values())
         return outcomes[request.node].result()
 
     pool = ThreadPoolExecutor(5)
-    yield checked_rows
+    yield outcome
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_known_answers(request, spark, sweep, tmp_path, name):
+    def answer(name: str) -> list[tuple]:
+        (tmp_path / name).mkdir()
+        for table_name, rows in CASES[name].tables.items():
+            pq.write_table(table(spark, table_name, rows).toArrow(), tmp_path / name / f"{table_name}.parquet")
+        result = QUERIES[name](spark, str(tmp_path / name))
+        return list(map(tuple, result.select(CASES[name].columns.split()).collect()))
+
+    found = sweep(request, answer)
+    assert len(found) == len(CASES[name].rows)
+    for row in CASES[name].rows:
+        assert tuple(map(pytest.approx, row)) in found
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_on_facility_tables(request, sweep, medium_tables, name):
-    assert sweep(request, medium_tables) > 0
+def test_on_facility_tables(request, spark, sweep, medium_tables, name):
+    assert sweep(request, partial(checked_rows, spark, medium_tables)) > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_awkward_tables(request, sweep, awkward_tables, name):
-    assert sweep(request, awkward_tables) > 0
+@pytest.mark.parametrize("name", always_only(WHOLE_JOBS, ONE_PER_TOPIC))
+def test_on_awkward_tables(request, spark, sweep, awkward_tables, name):
+    assert sweep(request, partial(checked_rows, spark, awkward_tables)) > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(request, sweep, empty_tables, name):
-    settings_swept = {"ppm_limit_sweep": 9, "fence_parameter_sweep": 12}
-    assert sweep(request, empty_tables) == settings_swept.get(name, 0)
+@pytest.mark.parametrize("name", always_only(WHOLE_JOBS, [*ONE_PER_TOPIC, *ROWS_FROM_NOTHING]))
+def test_on_empty_tables(request, spark, sweep, empty_tables, name):
+    assert sweep(request, partial(checked_rows, spark, empty_tables)) == ROWS_FROM_NOTHING.get(name, 0)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_with_large_groups_and_no_broadcasts(spark, awkward_tables, name):
+@pytest.mark.parametrize("name", always_only(SKEW_SENSITIVE, ONE_PER_TOPIC))
+def test_with_large_groups_and_no_broadcasts(request, spark, sweep, awkward_tables, name):
     with settings(spark, {MAX_GROUP_ROWS: 20, MAX_BROADCAST_ROWS: 3}):
-        check(spark, name, awkward_tables)
+        assert sweep(request, partial(checked_rows, spark, awkward_tables)) > 0
