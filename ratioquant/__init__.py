@@ -3,4 +3,4 @@
 from ratioquant.config import ExportNaming, FenceRule, HitRules
 
 __all__ = ["ExportNaming", "FenceRule", "HitRules"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
