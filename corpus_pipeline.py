@@ -16,7 +16,7 @@ from ratioquant.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Each is judged alone; a null text counts as empty."""
+    """Drop the rows that the quality classifier rejects. Each is judged alone; null and empty texts go."""
     return quality.keep_good(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
