@@ -7,7 +7,7 @@ of the remaining, maximal conversations are then rendered.
 
 Turns are rows of ``conv_id``, ``turn``, ``role`` and ``text``. They are ordered by ``turn`` with null
 last, then by role and by the SHA-256 of the text; the numbers themselves do not matter. Repeated
-rows count once. Null differs from every role and text, and is a ``conv_id`` like any other.
+rows count once. Null differs from every role and text. Turns without a ``conv_id`` are left out.
 """
 
 from dataclasses import dataclass
@@ -42,7 +42,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     def with_prefixes(rows: DataFrame, groups: Groups) -> DataFrame:
         hashes = {name: Running(_turn_hash(name), F.bit_xor, _joined_hashes) for name in _HASHES}
-        return groups.attach(groups.running(_numbered(rows, groups), ["position"], **hashes), n_turns=F.count("*"))
+        numbered = _numbered(groups.colocate(rows), groups)
+        return groups.attach(groups.running(numbered, ["position"], **hashes), n_turns=F.count("*"))
 
     digests = _with_digests(turns).drop("text")
     prefixes = group_by(turns.select("conv_id"), "conv_id").apply(digests, with_prefixes)
@@ -68,8 +69,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     body = F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text))
 
     def rendered(rows: DataFrame, groups: Groups) -> DataFrame:
-        kept = _numbered(groups.lookup(rows, maximal, "inner"), groups).withColumn("piece", F.concat(header, body))
-        return groups.running(kept, ["position"], end=running_sum(F.length("piece")))
+        kept = groups.colocate(rows, maximal).where(F.col("n_turns").isNotNull())
+        numbered = _numbered(kept, groups).withColumn("piece", F.concat(header, body))
+        return groups.running(numbered, ["position"], end=running_sum(F.length("piece")))
 
     pieces = group_by(turns.select("conv_id"), "conv_id").apply(_with_digests(turns), rendered)
     begin = F.col("end") - F.length("piece")
@@ -87,12 +89,13 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
 
 def _with_digests(turns: DataFrame) -> DataFrame:
-    return turns.select("conv_id", "turn", "role", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    named = turns.where(F.col("conv_id").isNotNull())
+    return named.select("conv_id", "turn", "role", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
 
 
 def _numbered(rows: DataFrame, groups: Groups) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "digest")]
-    return groups.running(groups.colocate(rows).distinct(), order, position=running_count())
+    return groups.running(rows.distinct(), order, position=running_count())
 
 
 def _turn_hash(seed: str) -> Column:

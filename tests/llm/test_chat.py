@@ -55,7 +55,7 @@ def test_odd_rows(spark):
         (None, 0, "user", "nobody's"),
     ]
     chats = {row.conv_id: row for row in format_chats(local_table(spark, rows, TURNS)).collect()}
-    assert {conv_id: chat.n_turns for conv_id, chat in chats.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 3, None: 1}
+    assert {conv_id: chat.n_turns for conv_id, chat in chats.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 3}
     assert chats[3].text == "<|im_start|>unknown\nx<|im_end|>\n"
     assert chats[4].text == chats[5].text == "<|im_start|>x\n<|im_end|>\n"
     assert chats[6].text.startswith("<|im_start|>assistant\ntied") and chats[6].text.endswith("last<|im_end|>\n")
