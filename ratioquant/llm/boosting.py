@@ -12,15 +12,15 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a forest is grown. ``min_gain`` keeps it from fitting single mislabelled rows."""
+    """How a forest is grown. Each tree sees a small ``feature_share``, so that no single feature decides alone."""
 
-    trees: int = 80
+    trees: int = 120
     depth: int = 4
     bins: int = 128
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     l2_penalty: float = 1.0
-    min_gain: float = 1.0
-    feature_share: float = 0.5
+    min_gain: float = 0.3
+    feature_share: float = 0.2
     seed: int = 0
 
 
