@@ -2,6 +2,7 @@
 
 import itertools
 from collections import defaultdict
+from os.path import commonprefix
 
 # How many words of either string to pass over after a difference, fewest first.
 _SKIPS = sorted(itertools.product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
@@ -11,7 +12,13 @@ def within_edits(first: str, second: str, budget: int) -> bool:
     """Whether the distance is at most ``budget``. Cheap bounds from either side settle most pairs."""
     if abs(len(first) - len(second)) > budget:
         return False
-    return _edits_word_by_word(first.split(" "), second.split(" ")) <= budget or edit_distance(first, second) <= budget
+    if _edits_word_by_word(first.split(" "), second.split(" ")) <= budget:
+        return True
+    first, second = _without_common_ends(first, second)
+    # Cutting equally much off both ends never raises the distance, and a third of unrelated texts exceeds most budgets.
+    cut = 2 * min(len(first), len(second)) // 3
+    beginnings = first[: len(first) - cut], second[: len(second) - cut]
+    return edit_distance(*beginnings) <= budget and edit_distance(first, second) <= budget
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -30,6 +37,12 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _without_common_ends(first: str, second: str) -> tuple[str, str]:
+    start = len(commonprefix([first, second]))
+    end = len(commonprefix([first[start:][::-1], second[start:][::-1]]))
+    return first[start : len(first) - end], second[start : len(second) - end]
+
+
 def _edits_word_by_word(first: list[str], second: list[str]) -> int:
     """An upper bound: after each difference, rewrite words until two in a row agree again."""
 
