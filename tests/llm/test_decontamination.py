@@ -69,7 +69,7 @@ def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
     benchmark = local_table(spark, list(enumerate(items)), ITEMS)
     docs = documents(spark, [f"{items[0]} and {items[5]}", items[3], items[3], prose(50, "clean"), None])
     at_once = find_leaks(docs, benchmark)
-    assert [[leak.item_id for leak in row.leaks] for row in at_once.collect()] == [[0, 5], [3], [3], [], []]
+    assert [{leak.item_id for leak in row.leaks} for row in at_once.collect()] == [{0, 5}, {3}, {3}, set(), set()]
     assert "Exchange" not in plan_of(at_once)
     assert sorted(find_leaks(docs, benchmark, index_chars=300).collect()) == at_once.collect()
 

@@ -42,7 +42,7 @@ def test_only_what_the_table_lacks_is_encoded_and_only_once():
 
 
 def test_frequent_pre_tokens_come_from_all_partitions(spark):
-    docs = documents(spark, [f"{prose(30, n)} common {'late late' if n > 30 else ''}" for n in range(40)])
+    docs = documents(spark, [f"{prose(30, n)} common{' late late' if n > 30 else ''}" for n in range(40)])
     assert frequent_pre_tokens(docs.repartition(20), b" ", 5)[:2] == [b" common", b" late"]
 
 
