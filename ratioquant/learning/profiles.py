@@ -65,8 +65,8 @@ def cluster(normalized: DataFrame, output: str, clusters: int = 4, seed: int = 0
     """Divide the samples by k-means, and write each cluster's mean profile to ``output``.
 
     Samples start in clusters by a hash of their profile, and move to the nearest mean until none
-    does. An empty cluster takes the profile that lies furthest from its mean. The result depends on
-    the data alone. Clusters are numbered from 1 by their first sample; ``distance`` is that to the mean.
+    does. An empty cluster then takes the profile furthest from its mean, and they go on. The result depends
+    on the data alone. Clusters are numbered from 1 by their first sample; ``distance`` is that to the mean.
     """
     cells, value, label = _cells(normalized), F.col("centered"), F.col("label")
     signature = F.bit_xor(F.when(value != 0, F.xxhash64(F.lit(seed), "protein_entry", value)).otherwise(0))
@@ -76,11 +76,16 @@ def cluster(normalized: DataFrame, output: str, clusters: int = 4, seed: int = 0
     start = {"label": F.pmod("signature", F.lit(clusters)).cast("int"), "gap": F.lit(0.0), "moved": F.lit(True)}
     labels, slots = samples.members.withColumns(start), range(clusters)
     while True:
-        labels, census = _without_empty_clusters(labels, clusters)
+        census = _census(labels)
+        settled = not any(own.moved for own in census.values())
+        empty, spare = set(slots) - census.keys(), [own.furthest for own in census.values() if own.furthest]
+        if settled and empty and spare:
+            leaves = F.col("signature") == max(spare).signature
+            labels = labels.withColumns({"label": F.when(leaves, min(empty)).otherwise(label), "moved": leaves})
+            continue
         means = materialize(_means(samples.spread(labels), [census[own].size if own in census else 0 for own in slots]))
-        means = materialize(samples.spread(labels).groupBy("protein_entry").agg(F.array(*totals).alias("means")))
         lengths = means.agg(*(_exact_sum(F.col("means")[own] ** 2) for own in slots)).first()
-        if not any(own.moved for own in census.values()):
+        if settled:
             break
         labels = materialize(_moved_to_nearest(labels, proteins.spread(means), {own: lengths[own] for own in census}))
 
@@ -100,22 +105,15 @@ def cluster(normalized: DataFrame, output: str, clusters: int = 4, seed: int = 0
     )
 
 
-def _without_empty_clusters(labels: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, Row]]:
-    """The labels once every cluster has members, if there are enough distinct profiles; and figures by label."""
-    while True:
-        figures = labels.groupBy("label").agg(
-            F.count("*").alias("size"),
-            F.min("sample").alias("first"),
-            F.bool_or("moved").alias("moved"),
-            F.when(varies("signature"), F.max(F.struct("gap", "signature"))).alias("furthest"),
-        )
-        census = {row.label: row for row in figures.collect()}
-        empty, spare = set(range(clusters)) - census.keys(), [row.furthest for row in census.values() if row.furthest]
-        if not (empty and spare):
-            return labels, census
-        leaves = F.col("signature") == max(spare).signature
-        relabelled = F.when(leaves, min(empty)).otherwise(F.col("label"))
-        labels = labels.withColumns({"label": relabelled, "moved": F.lit(True)})
+def _census(labels: DataFrame) -> dict[int, Row]:
+    """Figures of each cluster that has members. Only one with several distinct profiles can spare its ``furthest``."""
+    figures = labels.groupBy("label").agg(
+        F.count("*").alias("size"),
+        F.min("sample").alias("first"),
+        F.bool_or("moved").alias("moved"),
+        F.when(varies("signature"), F.max(F.struct("gap", "signature"))).alias("furthest"),
+    )
+    return {row.label: row for row in figures.collect()}
 
 
 def _means(labelled_cells: DataFrame, sizes: list[int]) -> DataFrame:

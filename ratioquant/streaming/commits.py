@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratioquant.sources.store import KeyedTable, Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -44,5 +46,7 @@ def start_upserts(aggregates: DataFrame, table: KeyedTable, every: str | None =
     The state grows with the keys, so it is kept in RocksDB, off the heap, unless the session chooses otherwise.
     """
     settings = aggregates.sparkSession.conf
-    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ON_DISK))
+    for option, default in _STATE_ON_DISK.items():
+        name = f"spark.sql.streaming.stateStore.{option}"
+        settings.set(name, settings.get(name, default))
     return start(aggregates, table.store, lambda rows, folder: table.merge(folder, rows), every, "update")

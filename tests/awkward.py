@@ -64,6 +64,9 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
         rows = [hit() for _ in range(count)]
         return rows + rows[: count // 20]
 
+    def spectra(count: int) -> list[dict]:
+        return [{**row, "fragment_str": ion} for row in with_copies(count) for ion in ("y5", "y6", "")]
+
     def export(kind: str) -> str:
         columns = pick.sample([*REQUIRED_COLUMNS[kind], "note", "score"], len(REQUIRED_COLUMNS[kind]) + 2)
         rows = [{**hit(), "protein_description": pick.choice(TEXTS[:2]), "note": "µ"} for _ in range(size // 40)]
@@ -96,7 +99,7 @@ def write_tables(spark: SparkSession, folder: Path, size: int) -> str:
     ]
     names = [export_name(sample, run, kind) for sample in SAMPLES[1:] for run in (1, 9, 10) for kind in KINDS]
     contents = {
-        "fragment_hits": with_copies(size),
+        "fragment_hits": with_copies(size) + spectra(size // 10),
         "peptide_hits": with_copies(size // 2),
         "merged_peptides": with_copies(size // 4),
         "merged_pairs": with_copies(size // 2),
