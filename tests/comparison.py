@@ -54,6 +54,9 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
     if pa.types.is_list(actual.type):
         assert actual.value_lengths().equals(expected.value_lengths()), f"{name}: lengths differ"
         _assert_same_values(name, actual.flatten(), expected.flatten(), tolerance)
+    elif pa.types.is_struct(actual.type):
+        for fields in zip(actual.flatten(), expected.flatten()):
+            _assert_same_values(name, *fields, tolerance)
     elif pa.types.is_floating(actual.type):
         values = (side.drop_null().to_numpy() for side in (actual, expected))
         np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, err_msg=name)
