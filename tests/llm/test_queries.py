@@ -38,9 +38,7 @@ def test_near_duplicate_groups_match_their_sql(spark, medium_tables):
 
 
 def test_formatted_chats_match_their_sql(spark, medium_tables):
-    sides = queries.formatted_chats(spark, medium_tables).toArrow(), run_sql(queries.FORMATTED_CHATS_SQL, medium_tables)
-    actual, expected = (side.sort_by("conv_id").to_pylist() for side in sides)
-    assert actual == expected
+    assert_same_rows(queries.formatted_chats(spark, medium_tables), run_sql(queries.FORMATTED_CHATS_SQL, medium_tables))
 
 
 def test_held_out_documents_get_their_language(spark, medium_tables):
