@@ -27,6 +27,9 @@ Compare = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 _SLICE_ROWS = 1024
 _SLICE_BYTES = 1 << 22
 
+# Reaching the pivot takes little company, and the work within a slice is quadratic, so the first pass cuts finer.
+_FIRST_PASS_FINENESS = 8
+
 # Small blocks are compared together, up to about this many rows. Any link found across them is a true one too.
 _BUNDLE_ROWS = 64
 
@@ -47,7 +50,7 @@ class Blocks:
         """
         joined = materialize(self._within_slices(compare))
         links = joined.select("node", "neighbour")
-        stragglers = joined.where(~F.col("with_pivot") & (F.col("slices") > 1))
+        stragglers = joined.where(~F.col("with_pivot") & (F.col("fine_slices") > 1))
         if not stragglers.isEmpty():
 
             def spanning(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -79,7 +82,7 @@ class Blocks:
         return tiles.groupBy(*tile).applyInArrow(on_sides, schema)
 
     def _within_slices(self, compare: Compare) -> DataFrame:
-        described = self.members.select("block", "node", "bytes", "slices")
+        described = self.members.select("block", "node", "bytes", "slices", "fine_slices")
         names = described.columns
 
         def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,7 @@ class Blocks:
                 result = bundle.select(names).append_column("neighbour", bundle["node"].take(root))
                 yield from result.append_column("with_pivot", [with_pivot]).combine_chunks().to_batches()
 
-        slices = F.when(F.col("pivot"), _all_slices("slices")).otherwise(F.array(_own_slice("slices")))
+        slices = F.when(F.col("pivot"), _all_slices("fine_slices")).otherwise(F.array(_own_slice("fine_slices")))
         in_order = (
             self.members.withColumn("slice", F.explode(slices))
             .join(self.payloads, "node")
@@ -116,9 +119,15 @@ def slice_blocks(members: DataFrame) -> DataFrame:
         total=(F.sum, F.col("bytes")),
         best=(F.max, F.struct("typical", "node")),
     )
-    slices, pivot = F.least("count", _slices_for(F.col("total"))), F.col("node") == F.col("best.node")
-    shared = totals.where(F.col("count") > 1)
-    return materialize(shared.select("block", "node", "bytes", slices.alias("slices"), pivot.alias("pivot")))
+    decided = totals.where(F.col("count") > 1).select(
+        "block",
+        "node",
+        "bytes",
+        F.least("count", _slices_for(F.col("total"))).alias("slices"),
+        F.least(F.floor(F.col("count") / 2), _slices_for(F.col("total") * _FIRST_PASS_FINENESS)).alias("fine_slices"),
+        (F.col("node") == F.col("best.node")).alias("pivot"),
+    )
+    return materialize(decided)
 
 
 def _slices_for(total_bytes: Column) -> Column:
