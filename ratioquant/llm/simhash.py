@@ -11,12 +11,11 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import expand, mix, offsets, runs, smallest_reachable
 from ratioquant.llm.blocks import whole_groups
-from ratioquant.llm.frames import integer_table
 from ratioquant.llm.workers import map_batches
 from ratioquant.operators.groups import join_dimension
 from ratioquant.session import materialize, max_group_rows, task_count
@@ -57,7 +56,8 @@ def close_groups(prints: DataFrame, distance: int) -> DataFrame:
         for table, starts, lengths in whole_groups(batches, "bucket", "mask"):
             values, masks = (table[name].to_numpy().view(np.uint64) for name in ("simhash", "mask"))
             buckets = zip(starts.tolist(), (starts + lengths).tolist())
-            root = np.concatenate([low + _clusters(values[low:high], int(masks[low]), distance) for low, high in buckets])
+            roots = [low + _clusters(values[low:high], int(masks[low]), distance) for low, high in buckets]
+            root = np.concatenate(roots)
             found = pa.record_batch({"block": values[root].view(np.int64), "simhash": values.view(np.int64)})
             yield found.filter(np.bincount(root)[root] > 1)
 
@@ -72,8 +72,8 @@ def _buckets(prints: DataFrame, distance: int) -> tuple[DataFrame, list[DataFram
     rows, masks = prints.select("simhash", F.lit(0).alias("mask"), F.lit(float("inf")).alias("cut_from")), [0]
     settled, clusters = [], []
     while masks:
-        finer = [(mask, _signed(wider)) for mask in masks for wider in _widened(mask, distance)]
-        rows = rows.join(F.broadcast(integer_table(spark, finer, ["mask", "wider"])), "mask").select(
+        finer = F.map_from_arrays(_literal(masks), F.array(*(_literal(_widened(mask, distance)) for mask in masks)))
+        rows = rows.withColumn("wider", F.explode(finer[F.col("mask")])).select(
             "simhash",
             F.col("wider").alias("mask"),
             F.xxhash64("wider", F.col("simhash").bitwiseAND(F.col("wider"))).alias("bucket"),
@@ -123,5 +123,5 @@ def _widened(mask: int, distance: int) -> list[int]:
     return [mask % (1 << _BITS) | sum(free[block :: distance + 1]) for block in range(distance + 1)]
 
 
-def _signed(mask: int) -> int:
-    return int(np.uint64(mask).view(np.int64))
+def _literal(masks: list[int]) -> Column:
+    return F.lit([mask - (1 << _BITS) * (mask >= 1 << _BITS - 1) for mask in masks]).cast("array<bigint>")
