@@ -26,7 +26,7 @@ from ratioquant.llm.frames import (
 )
 from ratioquant.operators.groups import join_dimension
 from ratioquant.operators.joins import join_matching_nulls
-from ratioquant.session import materialize
+from ratioquant.session import materialize, task_count
 
 _SWAP_STEPS = 48
 
@@ -244,7 +244,8 @@ def _one_row_each(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Expand the ``count`` of each shard into rows, with a ``number`` that runs on from shard to shard."""
     numbers = F.sequence(F.col("earlier"), F.col("earlier") + F.col("count") - 1)
     started = counts.withColumn("earlier", sum_before("count", keys, ["shard"]))
-    return started.repartition("shard").select("shard", *keys, F.explode(numbers).alias("number"))
+    spread = started.repartition(task_count(counts.sparkSession), "shard")
+    return spread.select("shard", *keys, F.explode(numbers).alias("number"))
 
 
 def _with_texts(pieces: Column, words: Column, separator: str) -> Column:
