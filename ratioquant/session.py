@@ -1,6 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -16,6 +17,9 @@ MAX_GROUP_ROWS = "spark.ratioquant.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.ratioquant.maxBroadcastRows"
 OUTPUT_DIR = "spark.ratioquant.outputDir"
 
+# Without its native library, Hadoop runs chmod for each local file and folder. This halves the cost of that.
+_QUICK_SUBPROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+
 Result = TypeVar("Result")
 
 
@@ -28,6 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **(_QUICK_SUBPROCESSES if sys.platform == "linux" else {}),
             **(settings or {}),
         }
     )
