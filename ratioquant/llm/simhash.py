@@ -94,26 +94,32 @@ def _buckets(prints: DataFrame, distance: int) -> tuple[DataFrame, list[DataFram
 
 def _clusters(prints: np.ndarray, mask: int, distance: int) -> np.ndarray:
     """Within a bucket, the place of the smallest fingerprint of each one's group."""
-    left, right = [], []
-    for wider in _widened(mask, distance):
-        keys = prints & np.uint64(wider)
-        order = np.argsort(keys)
-        starts, lengths = runs(keys[order])
-        small = lengths <= _COMPARED_DIRECTLY
-        later = np.repeat(np.where(small, starts + lengths - 1, 0), lengths) - np.arange(len(prints))
-        first, step = expand(np.maximum(later, 0))
-        first, second = order[first], order[first + step + 1]
-        close = np.bitwise_count(prints[first] ^ prints[second]) <= distance
-        left.append(first[close])
-        right.append(second[close])
-        for start, length in zip(starts[~small], lengths[~small]):
-            members = order[start : start + length]
-            tight = length > _CLUSTER_SHARE * len(prints)
-            left.append(members)
-            right.append(members[np.zeros(length, int) if tight else _clusters(prints[members], wider, distance)])
     by_value = np.argsort(prints)
-    rank = np.argsort(by_value)
-    return by_value[smallest_reachable(len(prints), rank[np.concatenate(left)], rank[np.concatenate(right)])[rank]]
+    links = _links(prints[by_value], np.arange(len(prints)), np.full(len(prints), len(prints)), mask, distance)
+    roots = np.empty_like(by_value)
+    roots[by_value] = by_value[smallest_reachable(len(prints), *map(np.concatenate, zip(*links)))]
+    return roots
+
+
+def _links(
+    prints: np.ndarray, nodes: np.ndarray, cut_from: np.ndarray, mask: int, distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect the nodes of all close fingerprints that agree on ``mask``. All large parts go on together."""
+    for wider in _widened(mask, distance):
+        order = np.argsort(prints & np.uint64(wider))
+        values, node = prints[order], nodes[order]
+        starts, lengths = runs(values & np.uint64(wider))
+        start, size = np.repeat(starts, lengths), np.repeat(lengths, lengths)
+        small = size <= _COMPARED_DIRECTLY
+        first, step = expand(np.where(small, start + size - 1 - np.arange(len(values)), 0))
+        second = first + step + 1
+        close = np.flatnonzero(np.bitwise_count(values[first] ^ values[second]) <= distance)
+        yield node[first[close]], node[second[close]]
+
+        tight = ~small & (size > _CLUSTER_SHARE * cut_from[order])
+        yield node[tight], node[start[tight]]
+        if (loose := ~small & ~tight).any():
+            yield from _links(values[loose], node[loose], size[loose], wider, distance)
 
 
 @cache

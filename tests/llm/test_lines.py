@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from ratioquant.llm import simhash
 from ratioquant.llm.arrays import mix
 from ratioquant.llm.edits import edit_distance, within_edits
 from ratioquant.llm.lines import LineRule, dedup_lines, line_prints, normalised
@@ -43,6 +44,16 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_distinct_features():
     assert fingerprints(np.concatenate(pieces), np.array(list(map(len, pieces)))).tolist() == expected
 
 
+def test_cutting_a_bucket_again_and_again_inside_a_task_loses_no_pair(monkeypatch):
+    monkeypatch.setattr(simhash, "_COMPARED_DIRECTLY", 1)
+    chance = np.random.default_rng(4)
+    flips = np.uint64(1) << chance.integers(0, 64, (3, 1200), dtype=np.uint64)
+    prints = np.unique(mix(np.arange(1200) % 100) ^ np.bitwise_xor.reduce(flips))
+    roots = simhash._clusters(prints, 0, 5)
+    first, second = np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 5)
+    assert (roots[first] == roots[second]).all() and np.bincount(roots).max() < len(prints) / 10
+
+
 @pytest.mark.parametrize("limits", [{}, {MAX_GROUP_ROWS: 4}])
 def test_every_two_close_fingerprints_share_a_block_however_crowded_their_buckets(spark, limits):
     chance = random.Random(3)
