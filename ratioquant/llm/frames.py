@@ -45,25 +45,34 @@ def sum_before(amount: str, keys: Sequence[str], order: Sequence[Column | str])
     return F.coalesce(F.sum(amount).over(so_far), F.lit(0))
 
 
+def with_sum_before(
+    rows: DataFrame, name: str, amount: str, keys: Sequence[str], lane: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``sum_before`` for groups of any size, whose order ``lane`` cuts into stretches. ``rows`` is read twice.
+
+    Rows are summed within their lane, and only one total per lane is carried on. Keys must not be null.
+    """
+    laned = rows.withColumn("lane", lane)
+    lanes = laned.groupBy(*keys, "lane").agg(F.sum(amount).alias(amount))
+    carried = lanes.select(*keys, "lane", sum_before(amount, keys, ["lane"]).alias("carried"))
+    return (
+        laned.withColumn(name, sum_before(amount, [*keys, "lane"], order))
+        .join(carried, [*keys, "lane"])
+        .withColumn(name, F.col("carried") + F.col(name))
+        .drop("lane", "carried")
+    )
+
+
 def with_offsets(rows: DataFrame, key: str, ties: Column, largest_group: int, total_rows: int) -> DataFrame:
     """Add ``offset``: the total ``size`` of the rows with the same key and a smaller ``ticket``.
 
     Tickets are 64-bit hashes, so their leading bits cut a group of any size into lanes of even
-    length. Rows are summed within their lane, and only one total per lane is carried on. The two
-    counts decide the number of lanes, on which the result does not depend.
+    length. The two counts decide the number of lanes, on which the result does not depend.
     """
     spark = rows.sparkSession
     lane_rows = max(min(max_group_rows(spark), total_rows / task_count(spark)) / _LANES_PER_TASK, 1)
     bits = max(math.ceil(largest_group / lane_rows).bit_length(), 1)
-    laned = rows.withColumn("lane", F.shiftright("ticket", 64 - bits))
-    lanes = laned.groupBy(key, "lane").agg(F.sum("size").alias("size"))
-    carried = lanes.select(key, "lane", sum_before("size", [key], ["lane"]).alias("carried"))
-    return (
-        laned.withColumn("offset", sum_before("size", [key, "lane"], ["ticket", ties]))
-        .join(carried, [key, "lane"])
-        .withColumn("offset", F.col("carried") + F.col("offset"))
-        .drop("lane", "carried")
-    )
+    return with_sum_before(rows, "offset", "size", [key], F.shiftright("ticket", 64 - bits), ["ticket", ties])
 
 
 def with_group_totals(

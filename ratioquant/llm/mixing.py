@@ -5,8 +5,8 @@ many blocks it takes from each source, each of these slots is sent through a pse
 of its source's block indices, and blocks are joined to slots by index. A source that is taken more
 than once runs through all its blocks before it repeats any.
 
-Only DataFrame operations are used. The mix is planned on sizes alone, and no source's documents
-meet in one task. Texts are read a second time only for outputs that hold them.
+Only DataFrame operations are used. The mix is planned on sizes alone, and neither the documents nor
+the shards of a source meet in one task. Texts are read a second time only for outputs that hold them.
 """
 
 from dataclasses import dataclass
@@ -23,10 +23,11 @@ from ratioquant.llm.frames import (
     sum_before,
     whole_row,
     with_offsets,
+    with_sum_before,
 )
 from ratioquant.operators.groups import join_dimension
 from ratioquant.operators.joins import join_matching_nulls
-from ratioquant.session import materialize, task_count
+from ratioquant.session import materialize, max_group_rows, task_count
 
 _SWAP_STEPS = 48
 
@@ -206,9 +207,9 @@ def _source_counts(sources: DataFrame, blocks: int, rule: MixRule) -> DataFrame:
         _divide(F.col("id"), F.lit(rule.shard_blocks)).alias("shard"),
         F.pmod(F.xxhash64(F.lit(rule.seed), "id"), F.lit(max(blocks, 1))).alias("point"),
     )
-    drawn = join_dimension(counted(draws, quotas.withColumn("share", F.col("quota")), blocks), quotas, ["source_no"])
-    room = F.greatest(F.col("quota") - sum_before("count", ["source_no"], ["shard"]), F.lit(0))
-    drawn = materialize(drawn.withColumn("granted", F.least("count", room)))
+    drawn = _with_earlier(counted(draws, quotas.withColumn("share", F.col("quota")), blocks), ["source_no"])
+    room = F.greatest(F.col("quota") - F.col("earlier"), F.lit(0))
+    drawn = materialize(join_dimension(drawn, quotas, ["source_no"]).withColumn("granted", F.least("count", room)))
 
     refused = F.col("count") - F.col("granted")
     vacant = drawn.where(refused > 0).groupBy("shard").agg(F.sum(refused).alias("count"))
@@ -240,11 +241,16 @@ def _slots(counts: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
     )
 
 
+def _with_earlier(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``earlier``, the total ``count`` of the same keys in all shards before."""
+    lane = _divide(F.col("shard"), F.lit(max_group_rows(counts.sparkSession)))
+    return with_sum_before(materialize(counts), "earlier", "count", keys, lane, ["shard"])
+
+
 def _one_row_each(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Expand the ``count`` of each shard into rows, with a ``number`` that runs on from shard to shard."""
     numbers = F.sequence(F.col("earlier"), F.col("earlier") + F.col("count") - 1)
-    started = counts.withColumn("earlier", sum_before("count", keys, ["shard"]))
-    spread = started.repartition(task_count(counts.sparkSession), "shard")
+    spread = _with_earlier(counts, keys).repartition(task_count(counts.sparkSession), "shard")
     return spread.select("shard", *keys, F.explode(numbers).alias("number"))
 
 
