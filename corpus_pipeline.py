@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from ratioquant.llm import decontamination, jaccard, quality, sharding
 from ratioquant.llm.queries import TRAINING_RING, quality_model, training_mix
 from ratioquant.session import stage
-from ratioquant.sources.tables import read_table
+from ratioquant.sources.tables import read_table, read_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Each is judged alone; null and empty texts go."""
-    return quality.keep_good(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the rows that the quality classifier rejects. Each is judged alone; null and empty texts go.
+
+    The classifier learns from the folder's labelled documents, so ``docs`` need not hold any of them.
+    """
+    return quality.keep_good(docs, quality_model(*read_tables(spark, sf_dir, "documents", "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

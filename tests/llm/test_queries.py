@@ -14,6 +14,7 @@ from ratioquant.llm import queries
 from ratioquant.session import stage
 from ratioquant.sources.tables import local_table, read_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.executors import rows_around_executor_loss
 from tests.llm.corpus import clashing_columns_survive, with_clashing_columns
 
 
@@ -80,6 +81,15 @@ def test_nearest_embeddings_are_nearly_all_the_true_ones(spark, medium_tables):
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.formatted_chats, queries.document_shards, queries.nearest_embeddings, queries.deduplicated_lines],
+)
+def test_shuffled_results_survive_the_loss_of_all_executors(spark, small_tables, query):
+    before, after = rows_around_executor_loss(query(spark, small_tables))
+    assert before and before == after
+
+
 @pytest.fixture(scope="module")
 def stages(spark, small_tables):
     """The output of each stage, on the documents plus made-up cases and odd rows."""
@@ -107,6 +117,13 @@ def test_each_filtering_stage_catches_its_cases_and_keeps_clean_documents(stages
     assert stages["input"].count() > stages["quality"].count() > stages["decontamination"].count() > 140
 
 
+def test_the_quality_stage_judges_new_documents_like_the_labelled_ones(spark, small_tables):
+    known = read_table(spark, small_tables, "documents")
+    new = known.withColumn("doc_id", known.doc_id + 1_000_000)
+    kept = [corpus_pipeline.filter_quality(spark, docs, small_tables).select("text").collect() for docs in (known, new)]
+    assert sorted(kept[0]) == sorted(kept[1]) and len(kept[1]) > 140
+
+
 def test_the_mix_grows_by_half_and_all_of_it_is_sharded(stages):
     before, mixed, sharded = (stages[name].collect() for name in ("decontamination", "mixing", "sharding"))
     words = [sum(len((row.text or "").split()) for row in rows if row.doc_id is not None) for rows in (before, mixed)]
