@@ -45,25 +45,23 @@ class Graph:
         """For each target, the ``width`` nearest nodes found, and all nodes that were expanded on the way."""
         none = len(self.points)
         beams = np.full((len(targets), width), _NOTHING)
-        seen = np.zeros((len(targets), none + 1), bool)
-        seen[:, none] = True
+        unseen = np.tile(np.arange(none + 1) < none, len(targets))
         active, offered = np.arange(len(targets)), np.tile(self.entries, (len(targets), 1))
         path = []
         while len(active):
-            row, column = np.nonzero(~seen[active[:, None], offered])
-            target, node = active[row], offered[row, column].astype(np.int64)
-            seen[target, node] = True
-            keys = np.full(offered.shape, _NOTHING)
-            distances = _squared(self.points[node] - targets[target])
-            keys[row, column] = distances.view(np.int32).astype(np.int64) << 32 | node << 1
-            beams[active] = merged = np.sort(np.hstack([beams[active], keys]))[:, :width]
-
-            waiting = merged & 1 == 0
-            active, best = active[waiting.any(axis=1)], waiting.argmax(axis=1)[waiting.any(axis=1)]
-            beams[active, best] |= 1
+            visits = offered + active[:, None] * (none + 1)
+            new = np.flatnonzero(unseen.take(visits))
+            unseen[visits.take(new)] = False
+            target, node = active.take(new // offered.shape[1]), offered.take(new).astype(np.int64)
+            distances = _squared_distances(self.points, node, targets, target)
+            _admit(beams, target, distances.view(np.int32).astype(np.int64) << 32 | node << 1)
+
+            best = (beams.astype(np.uint8) & 1).argmin(axis=1)
+            active = active[beams[active, best[active]] & 1 == 0]
+            beams[active, best[active]] |= 1
             path.append(np.full(len(targets), none))
-            path[-1][active] = beams[active, best] >> 1 & _NODE_MASK
-            offered = self.edges[path[-1][active]]
+            path[-1][active] = beams[active, best[active]] >> 1 & _NODE_MASK
+            offered = self.edges.take(path[-1][active], axis=0)
         return np.minimum(beams >> 1 & _NODE_MASK, none), np.column_stack(path)
 
 
@@ -78,7 +76,8 @@ def build_graph(points: np.ndarray, rule: GraphRule = GraphRule()) -> Graph:
         batch = order[inserted : inserted + min(max(inserted // 2, len(entries)), batch_size(points))]
         passed = graph.search(points[batch], rule.build_beam)[1]
         proposed = np.hstack([passed, graph.edges[batch], batch[_nearest_among(points[batch])]])
-        _prune(graph, batch, _distinct(proposed, len(points)), rule)
+        proposed = _distinct(proposed, len(points))
+        _prune(graph, batch, proposed[:, (proposed < len(points)).any(axis=0)], rule)
         _link_back(graph, batch, rule)
         inserted += len(batch)
 
@@ -93,6 +92,28 @@ def batch_size(points: np.ndarray) -> int:
     return min(max(_BATCH_COMPONENTS // points.shape[1], 1), _MAX_BATCH)
 
 
+def _admit(beams: np.ndarray, target: np.ndarray, keys: np.ndarray) -> None:
+    """Merge keys, listed in order of their targets, into the beams. Most lie beyond their beam's end."""
+    better = np.flatnonzero(keys < beams[:, -1].take(target))
+    starts, counts = runs(target[better])
+    changed, width = target[better[starts]], beams.shape[1]
+    merged = np.full((len(changed), width + counts.max(initial=0)), _NOTHING)
+    merged[:, :width] = beams.take(changed, axis=0)
+    merged[:, width:][expand(counts)] = keys[better]
+    merged.sort(kind="stable")
+    beams[changed] = merged[:, :width]
+
+
+def _squared_distances(points: np.ndarray, node: np.ndarray, targets: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """From each listed node to its target, in stretches that stay in the processor's cache."""
+    distances, step = np.empty(len(node), np.float32), max(_BATCH_COMPONENTS // points.shape[1], 1)
+    for start in range(0, len(node), step):
+        arrows = points.take(node[start : start + step], axis=0)
+        arrows -= targets.take(target[start : start + step], axis=0)
+        distances[start : start + step] = _squared(arrows)
+    return distances
+
+
 def _nearest_among(points: np.ndarray) -> np.ndarray:
     """The few nearest within a batch, whose points no search can find yet."""
     centred = points - points.mean(axis=0)
@@ -104,10 +125,10 @@ def _prune(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, rule: GraphR
     none, step = len(graph.points), batch_size(graph.points)
     for start in range(0, len(nodes), step):
         own, offered = nodes[start : start + step], candidates[start : start + step]
-        arrows = graph.points.take(offered, axis=0, mode="clip") - graph.points[own, None]
-        lengths, rows = _squared(arrows), np.arange(len(own))
-        between = lengths[:, :, None] + lengths[:, None] - 2 * (arrows @ arrows.transpose(0, 2, 1))
-        lengths[(offered == none) | (offered == own[:, None])] = np.inf
+        arrows = graph.points.take(offered, axis=0, mode="clip")
+        arrows -= graph.points[own, None]
+        squares, products, rows = _squared(arrows), arrows @ arrows.transpose(0, 2, 1), np.arange(len(own))
+        lengths = np.where((offered == none) | (offered == own[:, None]), np.inf, squares)
         from_kept = np.full(offered.shape, np.inf, np.float32)
         graph.edges[own] = none
         for edge in range(rule.degree):
@@ -115,7 +136,7 @@ def _prune(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, rule: GraphR
             diverse |= ~diverse.any(axis=1, keepdims=True) & (from_kept * rule.relaxation**2 > lengths)
             best = np.where(diverse, lengths, np.inf).argmin(axis=1)
             graph.edges[own, edge] = np.where(diverse[rows, best], offered[rows, best], none)
-            np.minimum(from_kept, between[rows, best], out=from_kept)
+            np.minimum(from_kept, squares[rows, best, None] + squares - 2 * products[rows, best], out=from_kept)
             lengths[rows, best] = np.inf
 
 
