@@ -1,7 +1,9 @@
 """Tables stored with one folder per sample, as CSV for the lab or as Parquet for further jobs."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +106,22 @@ def _as_lines(rows: DataFrame) -> DataFrame:
 
 
 def _name_as_csv(spark: SparkSession, path: str) -> None:
-    """Spark's text writer has no setting for the extension of the files that it has just made."""
+    """Spark's text writer has no setting for the extension of the files that it has just made.
+
+    Each call waits for the storage, so many are under way at once.
+    """
     filesystem, written = hadoop_path(spark, path)
-    for sample in filter(lambda entry: entry.isDirectory(), filesystem.listStatus(written)):
-        for file in filesystem.listStatus(folder := sample.getPath()):
-            name = file.getPath().getName().removesuffix(".txt")
-            filesystem.rename(file.getPath(), folder.suffix(f"/{name}.csv"))
+
+    def files_in(entry) -> list:
+        return [file.getPath() for file in filesystem.listStatus(entry.getPath())] if entry.isDirectory() else []
+
+    def rename(file) -> None:
+        if not filesystem.rename(file, file.getParent().suffix(f"/{file.getName().removesuffix('.txt')}.csv")):
+            raise OSError(f"could not give {file} the extension .csv")
+
+    with ThreadPoolExecutor() as pool:
+        files = list(chain.from_iterable(pool.map(files_in, filesystem.listStatus(written))))
+        list(pool.map(rename, files))
 
 
 def _quoted(text: Column) -> Column:
