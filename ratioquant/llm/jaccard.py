@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import GOLDEN, expand, flattened, mix, nested, offsets, piece_sums, portions, runs
@@ -111,6 +111,22 @@ class JaccardJoin:
         schema = "doc_id bigint, other_id bigint, overlap bigint, union bigint"
         return self.blocks.against_all(self.blocks.members, listed, schema).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """The rows of ``classes`` with ``n_links``, the number of other documents that each one links with.
+
+        A link between representatives counts for all members of their classes, so copies are never paired.
+        """
+
+        def end(own: str, other: str) -> Column:
+            return F.struct(F.col(own).alias("own"), F.col(other).alias("representative"))
+
+        members = materialize(self.classes.groupBy("representative").count())
+        ends = materialize(self.pairs()).select(F.inline(F.array(end("doc_id", "other_id"), end("other_id", "doc_id"))))
+        partners = join_dimension(ends, members, ["representative"]).select("own", "count")
+        links = members.withColumn("count", F.col("count") - 1).union(partners)
+        totals = materialize(links.groupBy("representative").agg(F.sum("count").alias("n_links")))
+        return join_dimension(self.classes, totals, ["representative"]).select(*self.classes.columns, "n_links")
+
     def components(self) -> DataFrame:
         """The rows of ``classes`` with ``component_id``, the smallest ``doc_id`` that links lead to."""
         similarity = self.similarity

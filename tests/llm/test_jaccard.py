@@ -1,4 +1,5 @@
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,9 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, s
         ]
         representatives = set(map(sets.index, sets))
         assert sorted(join.pairs().collect()) == [link for link in links if set(link[:2]) <= representatives]
+        degrees = Counter(doc for link in links for doc in link[:2])
+        counted = join.link_counts().select("doc_id", "n_links")
+        assert sorted(counted.collect()) == [(doc, degrees[doc]) for doc in range(len(texts))]
 
 
 def test_a_large_group_of_near_copies_is_joined_without_comparing_its_slices(spark, monkeypatch):
@@ -91,4 +95,5 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
 
 
 def test_empty_table(spark):
-    assert jaccard_join(documents(spark, [])).components().count() == 0
+    join = jaccard_join(documents(spark, []))
+    assert join.components().count() == join.link_counts().count() == 0
