@@ -16,6 +16,12 @@ _LANES_PER_TASK = 8
 # A power of two, so that a point's cell is a shift away.
 _INTERVAL_CELLS = 1 << 12
 
+# With this many ids in each 64-bit word, and three bits for each, a Bloom filter passes about 1% of all other ids.
+_IDS_PER_FILTER_WORD = 4
+
+# A filter's words are so narrow that this many weigh as one row of any other broadcast.
+_FILTER_WORDS_PER_ROW = 16
+
 
 def whole_row() -> Column:
     """All columns as one struct, in which their names cannot clash with working columns."""
@@ -90,11 +96,43 @@ def with_group_totals(
 
 
 def select_by_id(docs: DataFrame, listed: DataFrame, how: str = "semi") -> DataFrame:
-    """The documents whose ``doc_id`` is listed or, with ``anti``, is not. A short list moves no text."""
+    """The documents whose ``doc_id`` is listed or, with ``anti``, is not.
+
+    A short list moves no text. For a long one, only the documents that pass its Bloom filter are
+    shuffled to be compared with it, and ``anti`` reads ``docs`` a second time for the others.
+    """
     ids = materialize(listed.select("doc_id").distinct())
+    same_id = F.col("row.doc_id") == F.col("doc_id")
     if ids.count() <= max_broadcast_rows(docs.sparkSession):
-        ids = F.broadcast(ids)
-    return docs.select(whole_row()).join(ids, F.col("row.doc_id") == F.col("doc_id"), how).select("row.*")
+        return docs.select(whole_row()).join(F.broadcast(ids), same_id, how).select("row.*")
+    sifted = sift(docs, ids)
+    selected = sifted.where("passes").join(ids, same_id, how)
+    return (selected.union(sifted.where(~F.col("passes"))) if how == "anti" else selected).select("row.*")
+
+
+def sift(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each ``whole_row``, unshuffled, and whether it ``passes`` a Bloom filter of ``ids``, one stored column.
+
+    Every row with a listed id passes, and none without an id. The filter is broadcast, and grows to
+    the session's limit only; by default, that takes six million ids. More ids let more rows pass.
+    """
+    (key,) = ids.schema
+    most_words = max_broadcast_rows(rows.sparkSession) * _FILTER_WORDS_PER_ROW
+    words = max(min(math.ceil(ids.count() / _IDS_PER_FILTER_WORD), most_words), 1)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        first, second, third = (_bit(F.hash(value, F.lit(seed))) for seed in range(3))
+        word = F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(words)))
+        return word.alias("word"), first.bitwiseOR(second).bitwiseOR(third).alias("bits")
+
+    bloom = ids.select(*place(F.col(key.name))).dropna().groupBy("word").agg(F.bit_or("bits").alias("listed"))
+    placed = rows.select(whole_row(), *place(F.col(key.name).cast(key.dataType)))
+    passes = F.col("listed").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return placed.join(F.broadcast(bloom), "word", "left").select("row", passes.alias("passes"))
+
+
+def _bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)))
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

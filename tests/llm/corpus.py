@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ratioquant.sources.tables import local_table
 
 # Names that the operators use for their own working columns.
-CLASHING = "row size ticket lane offset arc point salt node block kept lines digest verdict first count a.b".split()
+CLASHING = """row size ticket lane offset arc point salt node block kept lines digest verdict first count
+    word bits listed passes a.b""".split()
 
 
 def words(count: int, seed: Hashable, letters: str = string.ascii_lowercase) -> list[str]:

@@ -1,7 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratioquant.llm.frames import with_sum_before
+from ratioquant.llm.frames import select_by_id, sift, with_sum_before
+from ratioquant.session import MAX_BROADCAST_ROWS
+from ratioquant.sources.tables import local_table
+from tests.builders import settings
+from tests.llm.corpus import clashing_columns_survive, with_clashing_columns
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -13,3 +17,27 @@ def test_sums_run_on_from_lane_to_lane(spark, keys):
     for row in listed:
         peers = [other for other in listed if all(other[key] == row[key] for key in keys)]
         assert row.earlier == sum(other.amount for other in peers if other.id < row.id)
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_all_listed_ids_pass_the_sieve_and_few_others(spark, id_type):
+    rows = spark.range(50_000).select(F.col("id").cast(id_type).alias("key"), (F.col("id") % 5 == 0).alias("wanted"))
+    sifted = sift(rows, rows.where("wanted").select("key"))
+    passing = dict(sifted.groupBy("row.wanted").agg(F.avg(F.col("passes").cast("int"))).collect())
+    assert passing[True] == 1 and passing[False] < 0.02 and sifted.count() == 50_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 100, 0], ids=["short list", "sparse filter", "full filter"])
+def test_selection_by_id_is_exact_whatever_may_be_broadcast(spark, broadcast_rows):
+    ids = [*range(-300, 900), 3, 4, None, None]
+    docs = with_clashing_columns(local_table(spark, list(enumerate(ids)), "number int, doc_id int"))
+    listed = local_table(spark, [(doc_id,) for doc_id in [*range(-300, 2000, 3), 3, None]], "doc_id bigint")
+    with settings(spark, {MAX_BROADCAST_ROWS: broadcast_rows}):
+        chosen, others = (select_by_id(docs, listed, how).collect() for how in ("semi", "anti"))
+    assert sorted(row.doc_id for row in chosen) == sorted([*range(-300, 900, 3), 3])
+    assert sorted(row.number for row in chosen + others) == list(range(len(ids)))
+    assert clashing_columns_survive(chosen + others)
+
+
+def test_nothing_passes_the_sieve_of_an_empty_list(spark):
+    assert [row.passes for row in sift(spark.range(3), spark.range(0)).collect()] == [False] * 3
