@@ -2,8 +2,8 @@
 
 A service that logs every request stores one conversation many times, each time a little longer. A
 rolling hash over the turns names every prefix of every conversation. One whose last hash occurs
-earlier in another is such a snapshot, and an anti-join drops it. Only hashes are compared; the texts
-of the remaining, maximal conversations are then rendered.
+earlier in another is such a snapshot, and an anti-join drops it. Only hashes are compared. The texts
+of snapshots are then sifted out where they are read, and those of the maximal conversations rendered.
 
 Turns are rows of ``conv_id``, ``turn``, ``role`` and ``text``. They are ordered by ``turn`` with null
 last, then by role and by the SHA-256 of the text; the numbers themselves do not matter. Repeated
@@ -15,10 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratioquant.llm.frames import sift
 from ratioquant.operators.groups import Groups, group_by
 from ratioquant.operators.measures import Running, running_count, running_sum
 from ratioquant.session import materialize
 
+_TURN = ("conv_id", "turn", "role", "text")
+
 # Two independent rolling hashes make a prefix's name 128 bits long.
 _HASHES = ("prefix_a", "prefix_b")
 
@@ -45,7 +48,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         numbered = _numbered(groups.colocate(rows), groups)
         return groups.attach(groups.running(numbered, ["position"], **hashes), n_turns=F.count("*"))
 
-    digests = _with_digests(turns).drop("text")
+    digests = _with_digests(turns.select(*_TURN).where(F.col("conv_id").isNotNull())).drop("text")
     prefixes = group_by(turns.select("conv_id"), "conv_id").apply(digests, with_prefixes)
     prefixes = materialize(prefixes.select("conv_id", "position", "n_turns", *_HASHES))
     complete = F.col("position") == F.col("n_turns")
@@ -70,10 +73,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
     def rendered(rows: DataFrame, groups: Groups) -> DataFrame:
         kept = groups.colocate(rows, maximal).where(F.col("n_turns").isNotNull())
-        numbered = _numbered(kept, groups).withColumn("piece", F.concat(header, body))
+        numbered = _numbered(_with_digests(kept), groups).withColumn("piece", F.concat(header, body))
         return groups.running(numbered, ["position"], end=running_sum(F.length("piece")))
 
-    pieces = group_by(turns.select("conv_id"), "conv_id").apply(_with_digests(turns), rendered)
+    wanted = sift(turns.select(*_TURN), maximal.select("conv_id")).where("passes").select("row.*")
+    pieces = group_by(turns.select("conv_id"), "conv_id").apply(wanted, rendered)
     begin = F.col("end") - F.length("piece")
     reply = F.when(F.col("role") == template.trained_role, F.struct((begin + F.length(header)).alias("start"), "end"))
     parts = pieces.groupBy("conv_id", F.floor(begin / part_chars).cast("int").alias("part"), "n_turns", "n_copies").agg(
@@ -89,8 +93,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
 
 def _with_digests(turns: DataFrame) -> DataFrame:
-    named = turns.where(F.col("conv_id").isNotNull())
-    return named.select("conv_id", "turn", "role", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    return turns.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _numbered(rows: DataFrame, groups: Groups) -> DataFrame:

@@ -63,3 +63,9 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert format_chats(local_table(spark, [], TURNS)).count() == 0
+
+
+def test_snapshots_that_pass_a_full_filter_are_still_dropped(spark, nothing_fits):
+    logs = [[f"question {chat}", "answer", "thanks"][:length] for chat in range(400) for length in (1, 2, 3)]
+    chats = format_chats(local_table(spark, alternating(logs), TURNS)).collect()
+    assert sorted((chat.conv_id, chat.n_turns) for chat in chats) == [(conv_id, 3) for conv_id in range(2, 1200, 3)]
