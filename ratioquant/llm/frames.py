@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratioquant.operators.groups import Groups, LargeGroups, SmallGroups
 from ratioquant.operators.ordered import top_per_group
 from ratioquant.session import materialize, max_broadcast_rows, max_group_rows, task_count
 
@@ -45,6 +46,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def as_one_group(rows: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Take totals and running measures over a whole table: in one task if it fits, and else in sorted chunks."""
+    stored = materialize(rows.withColumn("whole", F.lit(0)))
+    count, keys = stored.count(), ("whole",)
+    if count <= max_group_rows(rows.sparkSession):
+        return compute(stored, SmallGroups(keys)).drop("whole")
+    size = stored.groupBy("whole").agg(F.count("*").alias("_rows"))
+    return compute(stored, LargeGroups(keys, size, count=1, total_rows=count, most_rows=count)).drop("whole")
+
+
 def sum_before(amount: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The total of a column over the earlier rows of a group that fits into a task."""
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,10 +5,12 @@ many blocks it takes from each source, each of these slots is sent through a pse
 of its source's block indices, and blocks are joined to slots by index. A source that is taken more
 than once runs through all its blocks before it repeats any.
 
-Only DataFrame operations are used. The mix is planned on sizes alone, and neither the documents nor
-the shards of a source meet in one task. Texts are read a second time only for outputs that hold them.
+Only DataFrame operations are used. The mix is planned on sizes alone. Neither the documents nor the
+shards of a source meet in one task, and neither do the sources if they are many. Texts are read a
+second time only for outputs that hold them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,17 +18,18 @@ from pyspark.sql import functions as F
 
 from ratioquant.llm.characters import WHITE_SPACE, WORD
 from ratioquant.llm.frames import (
+    as_one_group,
     computed_once,
     interval_cells,
     locate,
     one_row_per_id,
-    sum_before,
     whole_row,
     with_offsets,
     with_sum_before,
 )
-from ratioquant.operators.groups import join_dimension
+from ratioquant.operators.groups import Groups, join_dimension
 from ratioquant.operators.joins import join_matching_nulls
+from ratioquant.operators.measures import running_count, running_sum
 from ratioquant.session import materialize, max_group_rows, task_count
 
 _SWAP_STEPS = 48
@@ -137,6 +140,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule) -> Mix:
     return Mix(docs, rule, sources, materialize(layout), materialize(slots))
 
 
+def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Each ``source`` with its ``weight``, taken from ``cycle`` in turn: by code point, and null last."""
+
+    def numbered(sources: DataFrame, everyone: Groups) -> DataFrame:
+        return everyone.running(sources, [F.asc_nulls_last("source")], place=running_count())
+
+    weight = F.lit(list(cycle))[(F.col("place") - 1) % len(cycle)]
+    return as_one_group(docs.select("source").distinct(), numbered).select("source", weight.alias("weight"))
+
+
 def permuted(index: Column, count: Column, key: Column) -> Column:
     """A pseudorandom permutation of 0 to ``count - 1`` that needs no table.
 
@@ -162,19 +175,17 @@ def _targets(sized: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:
     weighted = join_matching_nulls(totals, weights.groupBy("source").agg(positive.alias("weight")), ["source"], "left")
     sources = weighted.fillna({"weight": 0}).withColumn("limit", F.col("source_size") * float(rule.max_epochs))
 
-    order = [F.try_divide("limit", "weight").asc_nulls_last(), F.col("source")]
-    everyone = Window.partitionBy()
-    words_left = F.sum("source_size").over(everyone) * float(rule.volume) - sum_before("limit", [], order)
-    weight_left = F.sum("weight").over(everyone) - sum_before("weight", [], order)
-    levelled = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return levelled.select(
-        "source",
-        "documents",
-        "source_size",
-        F.least("limit", level * F.col("weight")).alias("target"),
-        F.row_number().over(everyone.orderBy(F.asc_nulls_last("source"))).alias("source_no"),
-    )
+    def levelled(rows: DataFrame, everyone: Groups) -> DataFrame:
+        rows = everyone.attach(rows, all_words=F.sum("source_size"), all_weight=F.sum("weight"))
+        rows = everyone.running(rows, [F.asc_nulls_last("source")], source_no=running_count())
+        by_need = [F.try_divide("limit", "weight").asc_nulls_last(), "source_no"]
+        rows = everyone.running(rows, by_need, limits=running_sum("limit"), weights=running_sum("weight"))
+        words_left = F.col("all_words") * float(rule.volume) - (F.col("limits") - F.col("limit"))
+        weight_left = F.col("all_weight") - (F.col("weights") - F.col("weight"))
+        return everyone.attach(rows, level=F.max(F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))))
+
+    target = F.least("limit", F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("target")
+    return as_one_group(sources, levelled).select("source", "documents", "source_size", target, "source_no")
 
 
 def _quotas(sources: DataFrame, rule: MixRule) -> DataFrame:
@@ -198,8 +209,8 @@ def _source_counts(sources: DataFrame, blocks: int, rule: MixRule) -> DataFrame:
     """
 
     def counted(draws: DataFrame, shares: DataFrame, extent: int) -> DataFrame:
-        low = sum_before("share", [], ["source_no"])
-        intervals = shares.select("source_no", low.alias("low"), (low + F.col("share")).alias("high"))
+        stacked = with_sum_before(shares, "low", "share", [], _lane(shares, "source_no"), ["source_no"])
+        intervals = stacked.select("source_no", "low", (F.col("low") + F.col("share")).alias("high"))
         return locate(draws, interval_cells(intervals, extent), extent).groupBy("shard", "source_no").count()
 
     quotas = sources.select("source_no", "quota")
@@ -243,8 +254,12 @@ def _slots(counts: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
 
 def _with_earlier(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``earlier``, the total ``count`` of the same keys in all shards before."""
-    lane = _divide(F.col("shard"), F.lit(max_group_rows(counts.sparkSession)))
-    return with_sum_before(materialize(counts), "earlier", "count", keys, lane, ["shard"])
+    return with_sum_before(materialize(counts), "earlier", "count", keys, _lane(counts, "shard"), ["shard"])
+
+
+def _lane(rows: DataFrame, number: str) -> Column:
+    """Stretches of consecutive numbers that each fit a task."""
+    return _divide(F.col(number), F.lit(max_group_rows(rows.sparkSession)))
 
 
 def _one_row_each(counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ stands beside the query, and the tests compare the two.
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.llm import (
@@ -128,9 +128,7 @@ FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY
 
 def training_mix(docs: DataFrame) -> mixing.Mix:
     """The production mix, in which the sources take their weights from ``WEIGHT_CYCLE`` in order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(WEIGHT_CYCLE))[place % len(WEIGHT_CYCLE)]
-    return mixing.plan_mix(docs, docs.select("source").distinct().withColumn("weight", weight), TRAINING_MIX)
+    return mixing.plan_mix(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE), TRAINING_MIX)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

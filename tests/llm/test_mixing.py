@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratioquant.llm.mixing import MixRule, permuted, plan_mix
+from ratioquant.llm.mixing import MixRule, cycled_weights, permuted, plan_mix
+from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from ratioquant.sources.tables import local_table
+from tests.builders import settings
 from tests.comparison import plan_of
 from tests.llm.corpus import clashing_columns_survive, with_clashing_columns
 
@@ -20,6 +22,16 @@ def weights(spark, listed):
     return local_table(spark, list(listed), "source string, weight double")
 
 
+def reshared_targets(sizes, weight_of):
+    """The targets under ``RULE``, by sharing the excess again and again, and the sources still below their limit."""
+    targets, growing = dict.fromkeys(sizes, 0.0), set(weight_of)
+    while (left := 1.5 * sum(sizes.values()) - sum(targets.values())) > 1e-6:
+        share = left / sum(weight_of[source] for source in growing)
+        targets |= {source: min(targets[source] + share * weight_of[source], 2 * sizes[source]) for source in growing}
+        growing = {source for source in growing if targets[source] < 2 * sizes[source]}
+    return targets, growing
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Every word names its document and its place there."""
@@ -44,11 +56,7 @@ def blocks(mix):
 
 def test_sources_give_their_targets_after_the_excess_is_shared_again(rows, usage):
     sizes = {source: sum(len(text.split()) for _, own, text in rows if own == source) for source in DOCUMENTS}
-    targets, growing = dict.fromkeys(sizes, 0.0), set(WEIGHTS)
-    while (left := 1.5 * sum(sizes.values()) - sum(targets.values())) > 1e-6:
-        share = left / sum(WEIGHTS[source] for source in growing)
-        targets |= {source: min(targets[source] + share * WEIGHTS[source], 2 * sizes[source]) for source in growing}
-        growing = {source for source in growing if targets[source] < 2 * sizes[source]}
+    targets, growing = reshared_targets(sizes, WEIGHTS)
     assert growing == {"big", "middle"}
     for source, target in targets.items():
         own = [row for row in usage if row.source == source]
@@ -80,6 +88,16 @@ def test_the_mix_ignores_partitioning_and_limits_and_needs_no_python(spark, rows
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(again))
 
 
+def test_more_sources_than_fit_a_task_get_their_weights_and_targets(spark):
+    sizes = {source: 1 + n * 7 % 40 for n, source in enumerate([*sorted(map(str, range(1500))), "Z", "a", "é", None])}
+    docs = local_table(spark, [(n, source, "w " * size) for n, (source, size) in enumerate(sizes.items())], DOCS)
+    with settings(spark, {MAX_GROUP_ROWS: 200, MAX_BROADCAST_ROWS: 200}):
+        usage = plan_mix(docs, cycled_weights(docs, (3, 1, 2)), RULE).usage().collect()
+    targets, _ = reshared_targets(sizes, {source: (3, 1, 2)[n % 3] for n, source in enumerate(sizes)})
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
 @pytest.mark.parametrize("count", [1, 2, 97, 1000])
 def test_indices_are_permuted(spark, count):
     moved = [row[0] for row in spark.range(count).select(permuted(F.col("id"), F.lit(count), F.lit(7))).collect()]
