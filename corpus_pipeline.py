@@ -4,15 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``, works on everything that the one bef
 written as Parquet before the next one starts. ``sf_dir`` is the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return the columns that they were given, extra
 ones included, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py tables/ corpus/
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.llm import decontamination, jaccard, quality, sharding
 from ratioquant.llm.queries import TRAINING_RING, quality_model, training_mix
-from ratioquant.session import stage
-from ratioquant.sources.tables import read_table, read_tables
+from ratioquant.session import build_session, stage
+from ratioquant.sources.store import Store
+from ratioquant.sources.tables import read_table, read_tables, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +71,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Like ``run``, but keep the result of each stage in ``output``, and return the folder of the shards.
+
+    Given the same ``output`` again, it goes on after the last finished stage, so new input needs a new one.
+    """
+    store, path = Store(spark, output), f"{sf_dir}/documents.parquet"
+    for number, (name, apply) in enumerate(STAGES):
+        if not store.folder(number):
+            write = sharding.write_shards if apply is shard else write_table
+            with store.commit() as folder:
+                write(apply(spark, spark.read.parquet(path), sf_dir), f"{folder}/{name}")
+        path = f"{store.folder(number)}/{name}"
+    return path
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage; a stopped run goes on from there")
+    arguments = parser.parse_args(argv)
+    print(write_corpus(SparkSession.getActiveSession() or build_session(), arguments.tables, arguments.output))
+
+
+if __name__ == "__main__":
+    main()
