@@ -137,3 +137,25 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, small_tables, tmp_pa
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, small_tables, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_tables, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def halve(spark, docs, folder):
+        calls.append("halve")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        return docs.where(f"assert_true(doc_id < 100 OR {calls.count('fail_once')} > 1) IS NULL")
+
+    stages = [("half", halve), ("fragile", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main([small_tables, str(tmp_path)])
+    corpus_pipeline.main([small_tables, str(tmp_path)])
+
+    written, ids = pd.read_parquet(capsys.readouterr().out.strip()), table(small_tables, "documents").doc_id
+    assert calls == ["halve", "fail_once", "fail_once"]
+    assert sorted(written.doc_id) == sorted(ids[ids % 2 == 0]) and written.shard.nunique() == 24
