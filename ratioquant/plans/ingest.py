@@ -67,8 +67,8 @@ class ExportFolder:
 
     @cached_property
     def records(self) -> DataFrame:
-        """Every record of every usable export, sound or bad."""
-        return stage(self.parse(), "kind")
+        """Every record of every usable export. Sound and bad ones lie apart, so each reader skips the others."""
+        return stage(self.parse(), "kind", "reason")
 
     def parse(self) -> DataFrame:
         """The plan behind ``records``. Records are spread only if the files are too few to give every core work."""

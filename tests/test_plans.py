@@ -53,6 +53,12 @@ def test_no_exchange_carries_the_content_of_files(spark, small_tables):
     assert "file_bytes" in plan and "Exchange" not in plan
 
 
+def test_sound_and_bad_records_are_read_from_folders_of_their_own(spark, small_tables):
+    project = ExportFolder(read_table(spark, small_tables, "export_files"), NAMING)
+    assert re.search(r"PartitionFilters: \[[^]]*isnotnull\(reason", plan_of(project.problems()["bad_records"]))
+    assert all(re.search(r"PartitionFilters: \[[^]]*isnull\(reason", plan_of(hits)) for hits in project.hits())
+
+
 def test_the_four_reports_score_each_pool_once(spark, small_tables, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
