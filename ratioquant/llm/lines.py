@@ -1,8 +1,10 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines that are equal once normalised form a class, which its first occurrence represents. Classes
-whose SimHash fingerprints are close are found by a pigeonhole join, and link if their edit
-similarity bears that out. Of each connected group, only the first occurrence stays.
+whose SimHash fingerprints are close are found by a pigeonhole join. A few changed words move a
+fingerprint too far for that, so classes that share one of their ``linekeys`` are candidates too.
+Candidates link if their edit similarity bears that out. Of each connected group, only the first
+occurrence stays.
 
 Up to the edit check, lines travel as a few numbers. Texts are shuffled once, to be rewritten.
 """
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import GOLDEN, expand, mix, piece_sums, span_hashes, spans
 from ratioquant.llm.blocks import Blocks, slice_blocks
-from ratioquant.llm.characters import LINE_FEED, SPACE, code_points, folded_text, folding
+from ratioquant.llm.characters import LINE_FEED, SPACE, as_text, code_points, folded_text, folding
 from ratioquant.llm.edits import within_edits
 from ratioquant.llm.frames import computed_once, one_row_per_id, select_by_id, whole_row
+from ratioquant.llm.linekeys import SHORT_CHARS, remnants, sharing_groups, word_bands
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.llm.workers import map_batches, text_batches
 from ratioquant.session import materialize, stage
@@ -30,9 +33,12 @@ _LINES = "doc_id bigint, line int, simhash bigint, digest bigint, bytes int"
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines link if their fingerprints differ in at most ``max_bits`` and their edit similarity reaches ``percent``.
+    """Lines link if they are candidates and their edit similarity reaches ``percent``.
 
-    Both are taken of the normalised line: lower case, every digit read as 0, and punctuation and
+    Candidates have fingerprints that differ in at most ``max_bits``, share a band of their words,
+    or are both short. That leaves out few similar lines, mainly those with edits in most words.
+
+    All is taken of the normalised line: lower case, every digit read as 0, and punctuation and
     spacing reduced to single spaces. The fingerprint is that of its distinct words; the similarity
     is one minus the edit distance over the greater length.
     """
@@ -45,13 +51,14 @@ class LineRule:
             raise ValueError("max_bits must be from 0 to 63, and percent from 1 to 100")
 
     def spanning_links(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Check the close pairs of a tile, closest first, skipping those that earlier links already connect."""
+        """Check the candidates of a tile, closest first, skipping those that earlier links already connect."""
         prints_a, prints_b = (side["simhash"].to_numpy().view(np.uint64) for side in (left, right))
         bits = np.bitwise_count(prints_a[:, None] ^ prints_b)
-        close = np.triu(bits <= self.max_bits, 1) if right is left else bits <= self.max_bits
         shift = 0 if right is left else len(left)
         sides = [left] if right is left else [left, right]
         texts = [normalised(text.decode(errors="replace")) for side in sides for text in side["text"].to_pylist()]
+        close = (bits <= self.max_bits) | _keyed_alike(texts, slice(len(left)), slice(shift, None))
+        close = np.triu(close, 1) if right is left else close
         parent = list(range(len(texts)))
 
         def root(node: int) -> int:
@@ -67,7 +74,10 @@ class LineRule:
         return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
     def similar(self, first: str, second: str) -> bool:
-        return within_edits(first, second, max(len(first), len(second)) * (100 - self.percent) // 100)
+        return within_edits(first, second, self.budget(max(len(first), len(second))))
+
+    def budget(self, length: int) -> int:
+        return length * (100 - self.percent) // 100
 
 
 def normalised(line: str) -> str:
@@ -109,39 +119,83 @@ def line_prints(texts: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in text_batches(batch["text"]):
-                yield _describe_lines(batch["doc_id"][rows].to_numpy(), some)
+                yield _Lines(some).described(batch["doc_id"][rows].to_numpy())
 
     return map_batches(texts, describe, _LINES)
 
 
-def _describe_lines(ids: np.ndarray, texts: list[str]) -> pa.RecordBatch:
-    raw, bounds = code_points(texts, "\n")
-    codes, line_ends = folding(_ANY_DIGIT).take(raw), np.flatnonzero(raw == LINE_FEED)
-    text, line = expand(np.diff(np.searchsorted(line_ends, bounds)))
-    # Folding leaves nothing but spaces, one digit and letters, which follow both in code order.
-    lettered = np.maximum.reduceat(codes, np.append(0, line_ends[:-1] + 1)) > ord(_ANY_DIGIT)
-
-    starts, ends = spans(codes != SPACE)
-    words, counts = span_hashes(codes, starts, ends), np.diff(np.searchsorted(starts, line_ends), prepend=0)
-    prints = np.zeros(len(line), np.uint64)
-    prints[lettered] = fingerprints(words[np.repeat(lettered, counts)], counts[lettered])
-    digests = piece_sums(mix(words + expand(counts)[1].astype(np.uint64) * GOLDEN), counts)
-    return pa.record_batch(
-        {
-            "doc_id": ids[text],
-            "line": line.astype(np.int32),
-            "simhash": pa.array(prints.view(np.int64), mask=~lettered),
-            "digest": digests.view(np.int64),
-            "bytes": (piece_sums(ends - starts, counts) + counts).astype(np.int32),
-        }
-    )
+class _Lines:
+    """The lines of a batch of texts, as the hashes of their normalised words."""
+
+    def __init__(self, texts: list[str]):
+        raw, bounds = code_points(texts, "\n")
+        self.codes, line_ends = folding(_ANY_DIGIT).take(raw), np.flatnonzero(raw == LINE_FEED)
+        self.bounds = np.append(0, line_ends + 1)
+        self.text, self.line = expand(np.diff(np.searchsorted(line_ends, bounds)))
+        # Folding leaves nothing but spaces, one digit and letters, which follow both in code order.
+        self.lettered = lettered = np.maximum.reduceat(self.codes, self.bounds[:-1]) > ord(_ANY_DIGIT)
+
+        starts, ends = spans(self.codes != SPACE)
+        words, counts = span_hashes(self.codes, starts, ends), np.diff(np.searchsorted(starts, line_ends), prepend=0)
+        self.words, self.lengths, self.counts = words, ends - starts, counts
+        self.prints = np.zeros(len(counts), np.uint64)
+        self.prints[lettered] = fingerprints(words[np.repeat(lettered, counts)], counts[lettered])
+        self.digests = piece_sums(mix(words + expand(counts)[1].astype(np.uint64) * GOLDEN), counts)
+        self.sizes = piece_sums(self.lengths, counts) + counts
+
+    def described(self, ids: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_id": ids[self.text],
+                "line": self.line.astype(np.int32),
+                "simhash": pa.array(self.prints.view(np.int64), mask=~self.lettered),
+                "digest": self.digests.view(np.int64),
+                "bytes": self.sizes.astype(np.int32),
+            }
+        )
+
+    def bands(self, chosen: np.ndarray) -> np.ndarray:
+        theirs = np.repeat(chosen, self.counts)
+        return word_bands(self.words[theirs], self.lengths[theirs], self.counts[chosen])
+
+    def keys(self, rule: LineRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys of the distinct lines that have a letter, each with its line's fingerprint."""
+        chosen = np.zeros_like(self.lettered)
+        chosen[np.unique(self.digests, return_index=True)[1]] = True
+        chosen &= self.lettered
+        bands = self.bands(chosen)
+        yield bands.ravel(), np.tile(self.prints[chosen], len(bands))
+        short = np.flatnonzero(chosen & (self.sizes - 1 <= SHORT_CHARS))
+        forms = [" ".join(as_text(self.codes[self.bounds[at] : self.bounds[at + 1]]).split()) for at in short]
+        for numbers, keys in remnants(forms, rule.budget):
+            yield keys, self.prints[short[numbers]]
+
+
+def _line_keys(texts: DataFrame, rule: LineRule) -> DataFrame:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, some in text_batches(batch["text"]):
+                for keys, prints in _Lines(some).keys(rule):
+                    yield pa.record_batch({"key": keys.view(np.int64), "simhash": prints.view(np.int64)})
+
+    return map_batches(texts, keyed, "key bigint, simhash bigint")
+
+
+def _keyed_alike(forms: list[str], left: slice, right: slice) -> np.ndarray:
+    """For two stretches of normalised lines, which pairs share a band or are both short."""
+    short = np.array([len(form) <= SHORT_CHARS for form in forms], bool)
+    alike = short[left, None] & short[right]
+    for band in _Lines(forms).bands(np.ones(len(forms), bool)):
+        alike |= band[left, None] == band[right]
+    return alike
 
 
 def _candidate_blocks(classes: DataFrame, texts: DataFrame, rule: LineRule) -> Blocks:
-    """Blocks that hold every two classes with close fingerprints, and the text of each class in them."""
+    """Blocks that hold every two classes with close fingerprints or a common key, and the text of each class in them."""
     prints = stage(classes.groupBy("simhash").count())
     same_print = prints.where(F.col("count") > 1).select(F.col("simhash").alias("block"), "simhash")
-    groups = materialize(close_groups(prints, rule.max_bits).union(same_print).distinct())
+    same_key = sharing_groups(_line_keys(texts, rule))
+    groups = materialize(close_groups(prints, rule.max_bits).union(same_print).union(same_key).distinct())
     candidates = materialize(classes.join(groups, "simhash"))
 
     def with_text(lines: Column, one: Column) -> Column:

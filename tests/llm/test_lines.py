@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from ratioquant.llm import simhash
 from ratioquant.llm.arrays import mix
 from ratioquant.llm.edits import edit_distance, within_edits
+from ratioquant.llm.linekeys import SHORT_CHARS, remnants, sharing_groups
 from ratioquant.llm.lines import LineRule, dedup_lines, line_prints, normalised
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
@@ -81,10 +82,11 @@ def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark, limits):
 
     prints = {(row.doc_id, row.line): row.simhash % 2**64 for row in line_prints(docs).collect()}
     forms = {(doc, line): normalised(texts[doc][line]) for doc, line in prints}
-    close = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 5]
-    links = [(a, b) for a, b in close if 25 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
+    pairs = list(itertools.combinations(prints, 2))
+    links = [(a, b) for a, b in pairs if 25 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
     firsts = set(smallest_in_group(prints, links).values())
-    assert len(links) < len(close) and len(firsts) < len(set(forms.values())) - 10
+    close = {(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= rule.max_bits}
+    assert close - set(links) and set(links) - close and len(firsts) < len(set(forms.values())) - 10
 
     with settings(spark, limits):
         result = sorted(dedup_lines(docs, rule).collect())
@@ -93,6 +95,45 @@ def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark, limits):
         assert row.text == "\n".join(text for line, text in enumerate(lines) if (row.doc_id, line) in firsts)
 
 
+def alike(first, second, percent=80):
+    return 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
+
+
+def test_near_copies_of_any_length_go_however_far_their_fingerprints_move(spark):
+    kinds = {
+        (count, changes): [(base := prose(count, (count, changes, n)), reworded(base, changes, n)) for n in range(100)]
+        for count, changes in [(6, 1), (12, 1), (12, 2), (30, 4), (60, 3), (100, 16)]
+    }
+    kinds["one word"] = [(word := prose(1, n) + "abc", word + "s") for n in range(100)]
+    kinds = {kind: [pair for pair in pairs if alike(*pair)] for kind, pairs in kinds.items()}
+    pairs = list(itertools.chain(*kinds.values()))
+    result = dedup_lines(documents(spark, map("\n".join, pairs))).collect()
+    found = {pairs[row.doc_id] for row in result if 1 in row.removed_lines}
+    recall = {kind: np.mean([pair in found for pair in some]) for kind, some in kinds.items()}
+    assert min(recall.values()) >= 0.9 and recall["one word"] == 1, recall
+
+
+@pytest.mark.parametrize("percent", [65, 80, 90])
+def test_similar_short_lines_always_share_a_remnant(percent):
+    chance = random.Random(percent)
+    forms = sorted({"".join(chance.choices("ab", k=n % SHORT_CHARS + 1)) for n in range(400)})
+    keys = [set() for _ in forms]
+    for numbers, hashes in remnants(forms, LineRule(percent=percent).budget):
+        for number, key in zip(numbers.tolist(), hashes.tolist()):
+            keys[number].add(key)
+    links = [(a, b) for a, b in itertools.combinations(range(len(forms)), 2) if alike(forms[a], forms[b], percent)]
+    assert links and all(keys[a] & keys[b] for a, b in links)
+
+
+def test_a_common_key_gives_a_common_block_also_across_batches(spark):
+    rows = [(key, 100 * key + member) for key in range(60) for member in range(key % 9)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
+        found = sharing_groups(local_table(spark, rows * 2, "key bigint, simhash bigint")).collect()
+    blocks = {value: {block for block, member in found if member == value} for _, value in rows}
+    for (key_a, a), (key_b, b) in itertools.combinations(rows, 2):
+        assert bool(blocks[a] & blocks[b]) == (key_a == key_b)
+
+
 def test_odd_rows(spark):
     long = prose(100_000, "long")
     rows = [
