@@ -36,6 +36,9 @@ _LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>
 _HITS_AT_ONCE = 1 << 20
 _REGIONS_AT_ONCE = 2048
 
+# Each character lies in up to a dozen passages, so an index of this many holds about four million q-grams.
+_INDEX_CHARS = 400_000
+
 # An odd multiplier near 2^32 over the golden ratio, and the bounds on the table that its hashes address.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLOTS_PER_GRAM, _MAX_SLOT_BITS = 16, 23
@@ -48,6 +51,9 @@ class LeakRule:
     An item is cut into equal passages of ``passage_chars`` to twice as many characters that overlap
     by half; a shorter item is one passage. A passage may differ by ``edit_percent`` of its length.
     Items under ``min_chars`` are ignored, because innocent texts contain them too.
+
+    Windows of exactly ``passage_chars`` follow as further passages. They lie so close that a verbatim
+    quote of that length less its edit budget, by default 58 characters, is found wherever it starts.
     """
 
     edit_percent: int = 10
@@ -65,7 +71,9 @@ class LeakRule:
             return []
         halves = 2 * max(len(item) // self.passage_chars, 1)
         cuts = [len(item) * half // halves for half in range(halves + 1)]
-        return [item[start:end] for start, end in zip(cuts, cuts[2:])]
+        last, stride = max(len(item) - self.passage_chars, 0), self.passage_chars * self.edit_percent // 100 + 1
+        windows = [(start, min(start + self.passage_chars, len(item))) for start in [*range(0, last, stride), last]]
+        return [item[start:end] for start, end in dict.fromkeys([*zip(cuts, cuts[2:]), *windows])]
 
 
 class PassageIndex:
@@ -163,7 +171,7 @@ class PassageIndex:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 2_000_000
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = _INDEX_CHARS
 ) -> DataFrame:
     """Add or replace ``leaks``: the passages of ``benchmark`` (``item_id``, ``text``) in each row's whole text.
 
@@ -179,7 +187,7 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 2_000_000
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = _INDEX_CHARS
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
     return _rows_with_leaks(docs, benchmark, rule, index_chars).where(F.size("leaks") == 0).select("row.*")

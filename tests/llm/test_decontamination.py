@@ -64,6 +64,22 @@ def test_reformatted_and_partial_leaks_are_found_but_none_across_two_texts():
     assert texts[0][found[0][0]["start"] : found[0][0]["end"]] == reformatted
 
 
+@pytest.mark.parametrize("length", [64, 65, 81, 127, 128, 200, 394])
+def test_a_partial_quote_is_found_by_its_length_wherever_it_starts(length):
+    item = prose(200, length).replace(" ", "")[:length]
+    index = PassageIndex([(1, item)], LeakRule())
+    for size, found in [(57, False), (58, True), (min(length, 110), True)]:
+        quotes = [item[start : start + size] for start in range(length - size + 1)]
+        texts = quotes + [f"0123456789{quote}0123456789" for quote in quotes]
+        assert {bool(leaks) for leaks in index.search(texts).to_pylist()} == {found}
+
+
+def test_an_item_within_its_own_budget_is_found_even_if_no_window_is():
+    item = prose(40, "item").replace(" ", "")[:70]
+    (leaks,) = PassageIndex([(1, item)], LeakRule()).search([f"{item[:30]}0000000{item[37:]}"]).to_pylist()
+    assert [(leak["passage"], leak["edits"]) for leak in leaks] == [(0, 7)]
+
+
 def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
     items = [prose(20, n) for n in range(6)]
     benchmark = local_table(spark, list(enumerate(items)), ITEMS)
