@@ -16,6 +16,7 @@ from ratioquant.llm import (
     jaccard,
     language,
     lines,
+    minhash,
     mixing,
     neighbours,
     quality,
@@ -32,6 +33,7 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 RECORD_HEADER_BYTES = 8
 CLOSE_COPIES = jaccard.Similarity(shingle_words=4, percent=85)
+NEAR_COPIES = jaccard.Similarity(shingle_words=4, percent=80)
 QUERY_EVERY = 100
 
 
@@ -100,29 +102,47 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.jaccard_join(read_table(spark, folder, "documents"), CLOSE_COPIES).components()
 
 
-NEAR_DUPLICATE_GROUPS_SQL = r"""
+def _components_sql(similarity: jaccard.Similarity) -> str:
+    """Every document's ``shingles`` and ``component_id``, from all pairs that share a shingle."""
+    further = similarity.shingle_words - 1
+    return rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, list_sort(list_distinct(
-        [array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, sign(len(words))))]
-    )) AS shingles
+    SELECT doc_id, list_sort(list_distinct([array_to_string(words[i:i + {further}], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - {further}, sign(len(words))))])) AS shingles
     FROM worded
 ), entries AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= {similarity.percent} * (a.size + b.size - count(*))
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
 SELECT doc_id, len(shingles) AS n_shingles, component_id,
     if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS representative
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM ({_components_sql(CLOSE_COPIES)})
+"""
+
+
+def kept_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, found through signatures, and whether it is the one that stays."""
+    return minhash.find_near_duplicates(read_table(spark, folder, "documents"), NEAR_COPIES)
+
+
+KEPT_NEAR_COPIES_SQL = f"""
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM ({_components_sql(NEAR_COPIES)})
 """
 
 

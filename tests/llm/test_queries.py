@@ -38,6 +38,11 @@ def test_near_duplicate_groups_match_their_sql(spark, medium_tables):
     assert_same_rows(queries.near_duplicate_groups(spark, medium_tables), expected)
 
 
+def test_kept_near_copies_match_their_sql(spark, medium_tables):
+    expected = run_sql(queries.KEPT_NEAR_COPIES_SQL, medium_tables)
+    assert_same_rows(queries.kept_near_copies(spark, medium_tables), expected)
+
+
 def test_formatted_chats_match_their_sql(spark, medium_tables):
     assert_same_rows(queries.formatted_chats(spark, medium_tables), run_sql(queries.FORMATTED_CHATS_SQL, medium_tables))
 
