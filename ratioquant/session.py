@@ -1,11 +1,17 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import re
 import sys
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +26,10 @@ OUTPUT_DIR = "spark.ratioquant.outputDir"
 # Without its native library, Hadoop runs chmod for each local file and folder. This halves the cost of that.
 _QUICK_SUBPROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
 
+_LIBRARY = Path(__file__).parent
+_shipping = threading.Lock()
+_shipped_to = weakref.WeakSet()
+
 Result = TypeVar("Result")
 
 
@@ -99,6 +109,23 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the workers import the library even if it is not installed where they run."""
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not _LIBRARY.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _LIBRARY.rglob("*.py"):
+                archive.write(module, module.relative_to(_LIBRARY.parent))
+        folder = scratch_folder(spark)
+        filesystem, path = hadoop_path(spark, f"{folder}/{Path(folder).name}.zip")
+        with closing(filesystem.create(path)) as stream:
+            stream.write(content.getvalue())
+        spark.sparkContext.addPyFile(filesystem.makeQualified(path).toString())
+        _shipped_to.add(spark.sparkContext)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
