@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import portions, runs, smallest_reachable
 from ratioquant.llm.frames import with_group_totals
-from ratioquant.llm.workers import map_batches, ship_library
+from ratioquant.llm.workers import map_batches
 from ratioquant.operators.components import component_roots
 from ratioquant.operators.groups import join_dimension
-from ratioquant.session import materialize, max_group_rows, task_count
+from ratioquant.session import materialize, max_group_rows, ship_library, task_count
 
 # The row numbers of the linked nodes of two tables of payloads. Links that others imply may be left out.
 Compare = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import expand, flattened, nested, runs
 from ratioquant.llm.graph import Graph, GraphRule, batch_size, build_graph
-from ratioquant.llm.workers import ship_library
 from ratioquant.operators.ordered import top_per_group
-from ratioquant.session import materialize, stage, task_count
+from ratioquant.session import materialize, ship_library, stage, task_count
 
 _QUERY_BLOCK_ROWS = 8192
 _FOUND = "query_id bigint, vec_id bigint, score double"

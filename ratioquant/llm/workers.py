@@ -1,10 +1,6 @@
 """Running this package's Python code in Spark tasks, on batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import portions
-from ratioquant.session import hadoop_path, scratch_folder
+from ratioquant.session import ship_library
 
 # Arrays over this much text stay in the processor's cache. A longer text makes a longer batch.
 _BATCH_BYTES = 1 << 19
 _BATCH_TEXTS = 1024
 
-_LIBRARY = Path(__file__).parents[1]
-_shipped_to = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the workers import the library even if it is not installed where they run."""
-    if spark.sparkContext in _shipped_to or not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.write(module, module.relative_to(_LIBRARY.parent))
-    folder = scratch_folder(spark)
-    filesystem, path = hadoop_path(spark, f"{folder}/{Path(folder).name}.zip")
-    stream = filesystem.create(path)
-    stream.write(content.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(filesystem.makeQualified(path).toString())
-    _shipped_to.add(spark.sparkContext)
-
 
 def text_batches(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Stretches of a string column and their texts. Null reads as empty, and invalid UTF-8 as U+FFFD."""
