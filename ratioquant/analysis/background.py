@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import HitRules
-from ratioquant.functions.numeric import finite, holds, is_positive, total
+from ratioquant.functions.numeric import finite, is_positive, total
 from ratioquant.operators.groups import group_by
 from ratioquant.operators.measures import median
 from ratioquant.operators.observations import combine, is_fragment
@@ -24,8 +24,14 @@ LABEL_SHIFTS = {"K": 8.0142, "R": 10.00827}
 
 _SIDES = ("heavy", "light")
 
-# Peaks further away than this many widths add next to nothing.
-_REACH_WIDTHS = 3
+# The peaks that can add to an ion's signal.
+NEIGHBOURHOOD = Tolerance(ppm=50, seconds=30, drift_bins=2)
+
+# An ion that was identified has at least this share of its measured intensity as a signal of its own.
+_LEAST_OWN_SHARE = 0.05
+
+# Neighbours that should have added this many times what was measured altogether evidently added nothing.
+_IMPOSSIBLE_SHARE = 1.25
 
 # The usual scatter of an undisturbed ratio, and the change in the fitted parameters that no longer matters.
 _RATIO_SCATTER = 0.1
@@ -41,16 +47,19 @@ class PeakShape:
     seconds: float = 12.0
     drift_bins: float = 1.5
 
-    @property
-    def reach(self) -> Tolerance:
-        return Tolerance(*(math.ceil(_REACH_WIDTHS * width) for width in astuple(self)[1:]))
-
     def squared_offsets(self, neighbour: Column) -> list[Column]:
         return [(neighbour[name] / getattr(self, name)) ** 2 for name in ("ppm", "seconds", "drift_bins")]
 
     def signal(self, neighbour: Column) -> Column:
         return neighbour["intensity"] * self.share * F.exp(-sum(self.squared_offsets(neighbour)) / 2)
 
+    def own_signal(self, intensity: Column, neighbours: Column) -> Column:
+        """A positive intensity less what its neighbours added: still positive, and never more than before."""
+        foreign = _added_up(neighbours, self.signal)
+        remainder = F.greatest(intensity - foreign, _LEAST_OWN_SHARE * intensity)
+        is_plausible = is_positive(intensity) & (foreign < _IMPOSSIBLE_SHARE * intensity) & (remainder > 0)
+        return F.when(is_plausible, remainder).otherwise(intensity)
+
 
 def correct_fragments(
     peptide_hits: DataFrame,
@@ -59,47 +68,49 @@ def correct_fragments(
     peaks: DataFrame,
     rules: HitRules = HitRules(),
     assumed: PeakShape = PeakShape(),
+    reach: Tolerance = NEIGHBOURHOOD,
     min_ratios: int = 3,
 ) -> DataFrame:
-    """Every compatible pair with the signal that neighbouring peaks add to each channel, and its ratio without it.
+    """Every compatible pair with the number of peaks within ``reach`` of each hit, and its signals without theirs.
 
-    A neighbour's signal follows from its own intensity and distance, by one peak shape for the whole
-    project. The shape is fitted, starting from ``assumed``, on the pairs whose protein has an
-    ``expected_ratio``: the median of at least ``min_ratios`` undisturbed ratios in the sample.
+    A hit is corrected from its own intensity and its neighbours alone, by one peak shape for the
+    whole project. Neither its partner nor its protein has a say, so real scatter is not narrowed.
+    The shape is fitted, starting from ``assumed``, on the pairs whose protein has at least
+    ``min_ratios`` undisturbed ratios in the sample.
 
-    Pairs without a neighbour stay as measured. So do those whose neighbours evidently added
-    nothing: where subtracting would leave no signal, or lead away from the expected ratio.
+    Hits without a neighbour or without a positive intensity stay as measured. A peak that was recorded
+    twice is counted twice but subtracted once. For comparison, ``protein_ratio`` is the median of all
+    uncorrected ratios of the protein in the sample.
     """
     hits = clean_fragments(fragment_hits, rules)
-    neighbours = materialize(_neighbours(hits.join(positions, "source_row"), peaks, assumed.reach))
-    pairs = pair_compatible(hits.join(neighbours, "source_row", "left"), rules)
-    measured = ("source_row_heavy", "source_row_light", *ION, "intensity_heavy", "intensity_light")
+    neighbours = materialize(_neighbours(hits.join(positions, "source_row"), peaks, reach))
+    pairs = pair_compatible(hits.join(neighbours, "source_row", "left").fillna({"peaks": 0}), rules)
+    sided = _both("source_row", "intensity", "peaks", "neighbours")
     ratios = combine(clean_peptides(peptide_hits, rules), pairs)
-    ratios = stage(ratios.select(*measured, "obs_type", "ratio", "neighbours_heavy", "neighbours_light"))
+    ratios = stage(ratios.select(*RUN, "protein_entry", "obs_type", "ratio", *sided))
 
     disturbed = F.coalesce("neighbours_heavy", "neighbours_light").isNotNull()
-    vote = F.when(F.col("protein_entry").isNotNull() & ~disturbed & is_positive("ratio"), F.col("ratio"))
+    pooled = F.when(F.col("protein_entry").isNotNull(), F.col("ratio"))
+    vote = F.when(~disturbed & is_positive("ratio"), pooled)
     pairs = stage(
         group_by(ratios, *POOL)
-        .attach(ratios, center=median(vote), votes=F.count(vote))
+        .attach(ratios, protein_ratio=median(pooled), center=median(vote), votes=F.count(vote))
         .where(is_fragment())
         .withColumn("expected_ratio", F.when(F.col("votes") >= min_ratios, F.col("center")))
     )
     signals = is_positive("intensity_heavy") & is_positive("intensity_light")
     shape = fit_peak_shape(pairs.where(disturbed & signals & F.col("expected_ratio").isNotNull()), assumed)
 
-    added = {side: _over_neighbours(side, shape.signal) for side in _SIDES}
-    heavy, light = (F.col(f"intensity_{side}") - added[side] for side in _SIDES)
-    candidates = F.col("ratio"), F.try_divide(light, heavy)
-    before, after = (F.abs(F.log(ratio / F.col("expected_ratio"))) for ratio in candidates)
-    subtracted = F.col("subtracted")
-    return pairs.withColumn("subtracted", signals & (heavy > 0) & (light > 0) & ~holds(after > before)).select(
-        *measured,
+    own = {side: shape.own_signal(F.col(f"intensity_{side}"), F.col(f"neighbours_{side}")) for side in _SIDES}
+    return pairs.withColumns({f"corrected_{side}": own[side] for side in _SIDES}).select(
+        *_both("source_row"),
+        *RUN,
+        "protein_entry",
+        *_both("intensity"),
         F.col("ratio").alias("pair_ratio"),
-        "expected_ratio",
-        sum(F.coalesce(F.array_size(f"neighbours_{side}"), F.lit(0)) for side in _SIDES).alias("neighbours"),
-        *(F.when(subtracted, added[side]).otherwise(0.0).alias(f"interference_{side}") for side in _SIDES),
-        F.when(subtracted, finite(light / heavy)).otherwise(F.col("ratio")).alias("corrected_ratio"),
+        *_both("peaks", "corrected"),
+        finite(F.try_divide("corrected_light", "corrected_heavy")).alias("corrected_ratio"),
+        "protein_ratio",
     )
 
 
@@ -109,13 +120,13 @@ def fit_peak_shape(pairs: DataFrame, assumed: PeakShape) -> PeakShape:
     A step is one aggregation. The assumed shape weighs in like a few pairs, so it prevails where
     there are hardly any. Each step may be a little shorter than the last, which ensures an end.
     """
-    needed = (f"{name}_{side}" for name in ("intensity", "neighbours") for side in _SIDES)
-    pairs = materialize(pairs.select("expected_ratio", *needed))
+    pairs = materialize(pairs.select("expected_ratio", *_both("intensity", "neighbours")))
     expected = F.col("expected_ratio")
     noise = _RATIO_SCATTER * F.least("intensity_light", expected * F.col("intensity_heavy"))
 
     def surplus(signal: Callable[[Column], Column]) -> Column:
-        return (_over_neighbours("light", signal) - expected * _over_neighbours("heavy", signal)) / noise
+        heavy, light = (_added_up(F.col(side), signal) for side in _both("neighbours"))
+        return (light - expected * heavy) / noise
 
     def widening(shape: PeakShape, axis: int) -> Column:
         return surplus(lambda neighbour: shape.signal(neighbour) * shape.squared_offsets(neighbour)[axis])
@@ -136,16 +147,20 @@ def fit_peak_shape(pairs: DataFrame, assumed: PeakShape) -> PeakShape:
 
 
 def _neighbours(hits: DataFrame, peaks: DataFrame, reach: Tolerance) -> DataFrame:
-    """Per hit, the intensity and offsets of each close peak. A peak that was recorded twice counts once."""
+    """Per hit, the number of close ``peaks``, and the intensity and offsets of each distinct one."""
     close = nearby_peaks(hits.select("source_row", *RUN, *POSITION), peaks.drop("peak_id"), reach)
     mz, seconds, drift_bins = (F.col(f"peak.{name}") - F.col(name) for name in POSITION)
     offsets = ((mz / F.col("mz") * 1e6).alias("ppm"), seconds.alias("seconds"), drift_bins.alias("drift_bins"))
     listed = F.sort_array(F.collect_set(F.struct("peak.intensity", *offsets)))
-    return close.groupBy("source_row").agg(listed.alias("neighbours"))
+    return close.groupBy("source_row").agg(F.count("*").alias("peaks"), listed.alias("neighbours"))
+
+
+def _both(*names: str) -> list[str]:
+    return [f"{name}_{side}" for name in names for side in _SIDES]
 
 
-def _over_neighbours(side: str, value: Callable[[Column], Column]) -> Column:
-    added_up = F.aggregate(f"neighbours_{side}", F.lit(0.0), lambda so_far, neighbour: so_far + value(neighbour))
+def _added_up(neighbours: Column, value: Callable[[Column], Column]) -> Column:
+    added_up = F.aggregate(neighbours, F.lit(0.0), lambda so_far, neighbour: so_far + value(neighbour))
     return F.coalesce(added_up, F.lit(0.0))
 
 

@@ -9,7 +9,7 @@ import pytest
 from ratioquant.analysis import alignment, background, library
 from ratioquant.operators.peaks import Tolerance, nearby_peaks
 from ratioquant.queries import spectra
-from tests.builders import NAN, heavy, keyed, light, table
+from tests.builders import INF, NAN, heavy, keyed, light, table
 
 
 def place(mz, elution_sec=100, drift_bin=10, **columns) -> dict:
@@ -42,23 +42,37 @@ def test_the_signal_of_neighbours_is_recovered_and_other_pairs_stay_as_measured(
         name = {"protein_entry": f"P{protein}", "fragment_str": f"y{ion}"}
         signals, added = np.array([1000, 2000]) * np.exp2(chance.normal(0, 0.03, 2)), np.zeros(2)
         masses = [300.0 + 10 * protein + ion, 300.5 + 10 * protein + ion]
-        if ion < 3:
+        if ion < 2 or (ion, protein) == (2, 0):
             ppm, seconds, drift = chance.uniform(-20, 20), int(chance.integers(-8, 9)), int(chance.integers(2))
             others += [place(masses[ion % 2] * (1 + ppm / 1e6), 100 + seconds, 10 + drift, intensity=3000.0)] * 2
-            # The neighbour of every third ion is close, but adds nothing.
-            added[ion % 2] = (ion < 2) * 3000 * 0.7 * math.exp(-((ppm / 18) ** 2 + (seconds / 8) ** 2 + drift**2) / 2)
+            added[ion % 2] = 3000 * 0.7 * math.exp(-((ppm / 18) ** 2 + (seconds / 8) ** 2 + drift**2) / 2)
+        if (ion, protein) == (2, 0):
+            # This ion truly differs from its protein, and the neighbour happens to hide that.
+            signals[1] = 2 * (signals[0] + added[0])
+        truth[len(hits) + 1] = signals, added
         hits += [side(signal, **name, **place(mz)) for side, signal, mz in zip((heavy, light), signals + added, masses)]
-        truth[tuple(name.values())] = added, signals[1] / signals[0]
-    hits += [heavy(0.0, protein_entry="zero"), light(protein_entry="zero")]
     tables = table(spark, "peptide_hits"), table(spark, "fragment_hits", hits), table(spark, "fragment_positions", hits)
-    found = keyed(background.correct_fragments(*tables, peaks(spark, others)), "protein_entry", "fragment_str")
-
-    assert found["zero", "y3"].corrected_ratio is None
-    for ion, (added, ratio) in truth.items():
-        pair = found[ion]
-        assert [pair.interference_heavy, pair.interference_light] == pytest.approx(added, rel=0.05)
-        assert pair.corrected_ratio == (pytest.approx(ratio, rel=0.03) if added.any() else pair.pair_ratio)
-        assert pair.neighbours == (ion[1] < "y3") and (pair.corrected_ratio != pair.expected_ratio or not added.any())
+    found = keyed(background.correct_fragments(*tables, peaks(spark, others)), "source_row_heavy")
+
+    for row, (signals, added) in truth.items():
+        pair = found[row]
+        assert signals + added - [pair.corrected_heavy, pair.corrected_light] == pytest.approx(added, rel=0.05)
+        true_ratio = pytest.approx(signals[1] / signals[0], rel=0.03)
+        assert pair.corrected_ratio == (true_ratio if added.any() else pair.pair_ratio)
+        assert [pair.peaks_heavy, pair.peaks_light] == list(2 * (added > 0))
+    assert found[5].corrected_ratio > 1.3 * found[5].protein_ratio == pytest.approx(2.6, rel=0.05)
+
+
+def test_a_corrected_intensity_stays_positive_and_an_unusable_one_unchanged(spark):
+    measured = [300.0, 100.0, 90.0, 10.0, 0.0, -5.0, INF, None]
+    hits = [heavy(signal, **place(500.0)) for signal in measured] + [light(**place(None))]
+    others = [place(500.0), *(place(500.0, intensity=signal) for signal in (0.0, NAN, None))]
+    others += [place(500.0251), place(500.0, 131), place(500.0, drift_bin=13), place(500.0, replicate=2)]
+    tables = table(spark, "peptide_hits"), table(spark, "fragment_hits", hits), table(spark, "fragment_positions", hits)
+    pairs = background.correct_fragments(*tables, peaks(spark, others)).orderBy("source_row_heavy").collect()
+    assert [pair.corrected_heavy for pair in pairs] == [200, 5, 4.5, *measured[3:]]
+    assert {(pair.peaks_heavy, pair.peaks_light, pair.corrected_light) for pair in pairs} == {(1, 0, 100)}
+    assert [pair.corrected_ratio for pair in pairs[3:]] == [10, None, -20, 0, None]
 
 
 def test_a_missing_partner_is_the_peak_nearest_in_time(spark):
@@ -115,9 +129,10 @@ def test_alignment_removes_most_of_the_facilitys_spread_and_keeps_its_scale(spar
 
 def test_corrections_bring_the_facilitys_ratios_closer_to_their_proteins(spark, medium_tables):
     pairs = spectra.correct_fragment_interference(spark, medium_tables).toPandas()
-    alone = pairs.neighbours == 0
+    alone = pairs.peaks_heavy + pairs.peaks_light == 0
     assert pairs.corrected_ratio[alone].equals(pairs.pair_ratio[alone])
-    ratios = pairs.loc[pairs.pair_ratio > 0, ["pair_ratio", "corrected_ratio"]]
-    errors = np.log(ratios.div(pairs.expected_ratio, axis=0)).abs().groupby(alone).median()
-    excess_before, excess_after = errors.loc[False] - errors.loc[True]
-    assert excess_after < excess_before / 3
+    ratios = pairs.loc[(pairs.pair_ratio > 0) & (pairs.protein_ratio > 0), ["pair_ratio", "corrected_ratio"]]
+    errors = np.log2(ratios.div(pairs.protein_ratio, axis=0)).abs().groupby(alone)
+    excess_before, excess_after = errors.median().loc[False] - errors.median().loc[True]
+    mean_before, mean_after = errors.mean().loc[False]
+    assert excess_after < excess_before / 3 and mean_after < 0.45 * mean_before
