@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratioquant.analysis import archive, breakdowns, robust
+from ratioquant.analysis import abundance, archive, breakdowns, robust
 from ratioquant.queries.inputs import (
+    CLEAN_FRAGMENTS_SQL,
     SUMMARY_SQL,
     VALUES_SQL,
     hit_ratios_sql,
@@ -12,7 +13,7 @@ from ratioquant.queries.inputs import (
     scored_sql,
     survivors_summary_sql,
 )
-from ratioquant.sources.tables import read_table
+from ratioquant.sources.tables import read_table, read_tables
 
 
 def peptide_level_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +136,24 @@ def bootstrap_median_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def approx_protein_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each protein's usual range of ratios over all samples, from a sketch."""
     return archive.approximate_quartiles(merged_values(spark, folder))
+
+
+def absolute_protein_abundance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each protein the light and the heavy cells of a sample hold, allowing for its length."""
+    return abundance.absolute_abundance(*read_tables(spark, folder, "fragment_hits", "protein_catalog"))
+
+
+ABSOLUTE_PROTEIN_ABUNDANCE_SQL = rf"""
+WITH digested AS (
+    SELECT protein_entry, len(list_distinct(list_filter(
+        string_split(replace(regexp_replace(residues, '([KR])', '\1|', 'g'), '|P', 'P'), '|'),
+        lambda piece: length(piece) BETWEEN 6 AND 30))) AS observable
+    FROM protein_catalog),
+used AS (
+    SELECT *, count(DISTINCT replicate) OVER (PARTITION BY sample) AS replicates
+    FROM ({CLEAN_FRAGMENTS_SQL}) JOIN digested USING (protein_entry) WHERE isfinite(intensity) AND intensity > 0),
+summed AS (
+    SELECT sample, channel, protein_entry, count(*) AS hits, sum(intensity) / replicates AS intensity, observable,
+        sum(intensity) / replicates / nullif(observable, 0) AS abundance
+    FROM used GROUP BY sample, channel, protein_entry, observable, replicates)
+SELECT *, abundance / sum(abundance) OVER (PARTITION BY sample, channel) AS share FROM summed"""

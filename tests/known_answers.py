@@ -42,6 +42,27 @@ def hours(count: float):
 UNCHANGED = {"C": 1, "D": 1, "E": 1}
 
 CASES = {
+    "absolute_protein_abundance": Case(
+        {
+            "protein_catalog": [
+                {"protein_entry": "P1", "residues": "AAAAAK" * 2 + "CCKPCCR" + "DDDDK" + "E" * 30 + "R" + "FFkFFF"},
+                {"protein_entry": "P2", "residues": "G" * 29 + "K"},
+                {"protein_entry": "P3", "residues": "AKAK"},
+            ],
+            "fragment_hits": [
+                *(light(300), light(300), light(NAN), light(0), heavy(60, replicate=7), light(**DECOY)),
+                *(light(600, protein_entry=entry) for entry in ("P2", "P3")),
+                light(protein_entry="unknown", replicate=9),
+            ],
+        },
+        "channel protein_entry hits intensity observable abundance share",
+        [
+            ("Light", "P1", 2, 300, 3, 100, 0.25),
+            ("Light", "P2", 1, 300, 1, 300, 0.75),
+            ("Light", "P3", 1, 300, 0, None, None),
+            ("Heavy", "P1", 1, 30, 3, 10, 1),
+        ],
+    ),
     "sample_inventory": Case(
         {"export_files": exports("A", [1, 2, 3], [1, 2, 4]) + exports("B", [], [1]) + exports("C", [1, 2, 3, 4], [1])},
         "sample peptide_files fragment_files unmatched_files total_bytes status",
