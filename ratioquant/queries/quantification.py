@@ -45,6 +45,7 @@ from ratioquant.schema import (
 )
 from ratioquant.session import output_folder
 from ratioquant.sources.merged import read_merged
+from ratioquant.sources.store import Store
 from ratioquant.sources.tables import read_table, read_tables
 
 
@@ -199,8 +200,8 @@ GROUP BY event_type, lower, upper"""
 
 def merged_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Merged samples written as the CSV files that pass between the two steps, and read back."""
-    exchange = output_folder(spark)
-    preprocess.write_merged_samples(*merged_tables(spark, folder), exchange)
+    with Store(spark, output_folder(spark)).commit() as exchange:
+        preprocess.write_merged_samples(*merged_tables(spark, folder), exchange)
     peptides, pairs = (read_merged(spark, exchange, kind) for kind in KINDS)
     both = peptides.unionByName(pairs.withColumnRenamed("pair_ratio", "ratio"), allowMissingColumns=True)
     texts = ("protein_entry", "protein_description", "peptide_seq", "fragment_str")

@@ -116,8 +116,8 @@ FROM ({export_queries.PREPROCESS_EXPORT_FOLDER_SQL})"""
 
 
 def _as_written(spark: SparkSession, folder: str, names: tuple[str, str]) -> DataFrame:
-    output = output_folder(spark)
-    Reports(*merged_tables(spark, folder)).write(output, names)
+    with Store(spark, output_folder(spark)).commit() as output:
+        Reports(*merged_tables(spark, folder)).write(output, names)
     first, second = (read_by_sample(spark, f"{output}/{name}").withColumn("report", F.lit(name)) for name in names)
     return first.unionByName(second)
 

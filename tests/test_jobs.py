@@ -10,9 +10,12 @@ from ratioquant.plans import late_replicates, reports, resume, validation
 from ratioquant.plans.quantify import filter_merged
 from ratioquant.plans.reports import ALL_REPORTS
 from ratioquant.plans.reviews import ReviewedHits
+from ratioquant.queries import quantification, steps
+from ratioquant.session import OUTPUT_DIR
 from ratioquant.sources.sample_files import read_by_sample
 from ratioquant.sources.store import Store
-from tests.builders import NAN, START, column, csv_records, heavy, keyed, light, ratio_rows, table
+from tests.builders import NAN, START, column, csv_records, heavy, keyed, light, ratio_rows, settings, table
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -53,6 +56,14 @@ def test_a_rerun_replaces_earlier_reports(spark, tmp_path, merged):
     assert sorted(current.select("sample", "protein_entry", "num_obs").collect()) == [("S1", "A", 2), ("S1", "Z", 4)]
 
 
+@pytest.mark.parametrize("query", [steps.write_observations, steps.write_proteins, quantification.merged_csv_round_trip])
+def test_a_query_that_writes_files_can_be_run_again_into_the_same_folder(spark, small_tables, tmp_path, query):
+    with settings(spark, {OUTPUT_DIR: tmp_path}):
+        first, second = (query(spark, small_tables).toArrow() for _ in range(2))
+    assert_same_rows(second, first)
+    assert first.num_rows and Store(spark, str(tmp_path)).count() == 2
+
+
 def test_a_crashed_quantification_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     peptides = [row for sample in "ABC" for row in ratio_rows({"P1": [1, 1]}, sample=sample)]
     fragments = [heavy(sample="A"), light(sample="A"), light(sample="D", db_type="Reverse")]
