@@ -8,17 +8,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratioquant.config import ExportNaming, FenceRule, HitRules
 from ratioquant.operators.fences import fence_table
 from ratioquant.plans import ingest, quantify, resume
+from ratioquant.plans.delivery import deliver_exports
 from ratioquant.plans.preprocess import preprocess_exports
 from ratioquant.queries.catalog import all_queries
 from ratioquant.schema import KINDS, InputError
 from ratioquant.session import OUTPUT_DIR, build_session
 from ratioquant.sources.files import read_folder
-from ratioquant.sources.merged import FLAT_LAYOUT, read_merged, read_merged_headers
+from ratioquant.sources.merged import FLAT_LAYOUT, FLAT_NAMING, read_merged, read_merged_headers
 from ratioquant.sources.sample_files import FILE_FORMATS
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import publish_table, read_tables
@@ -46,14 +47,18 @@ def _settings(kind: type, arguments: Arguments):
     return kind(**{field.name: getattr(arguments, field.name) for field in fields(kind) if field.name in arguments})
 
 
+def _exports(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_folder(spark, arguments.input, endings=arguments.naming.suffixes)
+
+
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
     """Check the header of every export in a folder."""
-    ingest.validate_headers(read_folder(spark, arguments.input), arguments.output, arguments.naming, arguments.strict)
+    ingest.validate_headers(_exports(spark, arguments), arguments.output, arguments.naming, arguments.strict)
 
 
 def _preprocess(spark: SparkSession, arguments: Arguments) -> None:
     """Step 1: clean a folder of exports, pair the fragments and merge each sample's replicates."""
-    preprocess_exports(read_folder(spark, arguments.input), arguments.output, arguments.naming, arguments.rules)
+    preprocess_exports(_exports(spark, arguments), arguments.output, arguments.naming, arguments.rules)
 
 
 def _filter(spark: SparkSession, arguments: Arguments) -> None:
@@ -66,7 +71,8 @@ def _filter(spark: SparkSession, arguments: Arguments) -> None:
         merged = (read_merged(spark, preprocessed.latest(), kind).drop("kind", "row_index") for kind in KINDS)
         quantify.filter_merged(*merged, *settings, extra_headers=read_merged_headers(spark, preprocessed.latest()))
     else:
-        quantify.filter_merged_files(read_folder(spark, arguments.input, FLAT_LAYOUT.dialect), *settings)
+        files = read_folder(spark, arguments.input, FLAT_LAYOUT.dialect, FLAT_NAMING.suffixes)
+        quantify.filter_merged_files(files, *settings)
 
 
 def _quantify(spark: SparkSession, arguments: Arguments) -> None:
@@ -76,7 +82,13 @@ def _quantify(spark: SparkSession, arguments: Arguments) -> None:
         hits = read_tables(spark, arguments.input, "peptide_hits", "fragment_hits")
         quantify.quantify_loaded_hits(*hits, arguments.output, *settings)
     else:
-        quantify.quantify_exports(read_folder(spark, arguments.input), arguments.output, arguments.naming, *settings)
+        quantify.quantify_exports(_exports(spark, arguments), arguments.output, arguments.naming, *settings)
+
+
+def _deliver(spark: SparkSession, arguments: Arguments) -> str:
+    """Both steps, from a folder of exports to six CSV files per sample in one flat folder."""
+    deliver_exports(_exports(spark, arguments), arguments.output, arguments.naming, arguments.rules, arguments.rule)
+    return arguments.output
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
@@ -112,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratioquant", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable[[SparkSession, Arguments], None], *settings: type) -> argparse.ArgumentParser:
+    def command(run: Callable[[SparkSession, Arguments], str | None], *settings: type) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("input", help="folder to read")
@@ -128,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_preprocess, ExportNaming, HitRules)
     second_step = command(_filter, FenceRule)
     both_steps = command(_quantify, ExportNaming, HitRules, FenceRule)
+    command(_deliver, ExportNaming, HitRules, FenceRule)
     in_batches = command(_resume, HitRules, FenceRule)
     in_batches.add_argument("--batches", type=int, default=8, help="commits into which pending samples are divided")
     in_batches.add_argument("--stop-after", type=int, help="end after this many batches")
@@ -163,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        arguments.run(spark, arguments)
+        written = arguments.run(spark, arguments)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -173,5 +186,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"error: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
         return 1
     store = Store(spark, arguments.output)
-    print(store.latest() if store.count() else "nothing to do")
+    print(written or (store.latest() if store.count() else "nothing to do"))
     return 0

@@ -62,3 +62,7 @@ class ExportNaming:
     def __post_init__(self) -> None:
         if self.peptide_suffix == self.fragment_suffix:
             raise ValueError("peptide and fragment exports need different suffixes")
+
+    @property
+    def suffixes(self) -> tuple[str, str]:
+        return self.peptide_suffix, self.fragment_suffix

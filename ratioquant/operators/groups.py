@@ -18,6 +18,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,6 +53,9 @@ class Groups(ABC):
 
     keys: tuple[str, ...]
 
+    # Inside ``apply``: whether the arranged rows of one group may lie in several partitions.
+    are_split: ClassVar[bool] = True
+
     def apply(self, rows: DataFrame, compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
         """Run several per-group steps as one, so that rows are routed by size only once."""
         return compute(rows, self)
@@ -101,6 +105,7 @@ class SmallGroups(Groups):
     """Groups that each fit into a task; together they have ``total_rows``, if that is known."""
 
     total_rows: int = 0
+    are_split = False
 
     def refine(self, rows, *keys):
         return SmallGroups((*self.keys, *keys), self.total_rows)

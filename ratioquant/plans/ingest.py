@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.config import ExportNaming
-from ratioquant.functions.numeric import total
 from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.schema import KINDS, RUN, InputError
-from ratioquant.session import concurrently, materialize, split_bytes, stage
+from ratioquant.session import concurrently, materialize, stage
 from ratioquant.sources import exports
 from ratioquant.sources.exports import EXPORT_LAYOUT, OK, FileLayout
 from ratioquant.sources.files import first_pieces
@@ -54,7 +53,7 @@ class ExportFolder:
     @cached_property
     def manifest(self) -> DataFrame:
         """One row per export: its replicate, header and status, and its sample's usable files per kind."""
-        checked = materialize(first_pieces(self._checked).select(*HEADER_REPORT, "header", "size_bytes"))
+        checked = materialize(first_pieces(self._checked).select(*HEADER_REPORT, "header"))
         samples = group_by(checked, "sample")
         usable = {f"{kind}_files": F.count_if((F.col("kind") == kind) & (F.col("status") == OK)) for kind in KINDS}
         counted = samples.attach(exports.number_replicates(checked, samples), **usable)
@@ -71,12 +70,9 @@ class ExportFolder:
         return stage(self.parse(), "kind", "reason")
 
     def parse(self) -> DataFrame:
-        """The plan behind ``records``. Records are spread only if the files are too few to give every core work."""
-        spark = self._checked.sparkSession
+        """The plan behind ``records``."""
         usable = (F.col("status") == OK) & F.col("kind").isin(*self._kinds)
-        together = self.manifest.where(usable).agg(total("size_bytes")).first()[0]
-        spread = together < spark.sparkContext.defaultParallelism * split_bytes(spark)
-        return exports.parse_records(self._checked.where(usable), ["sample"], spread, self._layout)
+        return exports.parse_records(self._checked.where(usable), ["sample"], self._layout)
 
     def sound_records(self, kind: str, complete_samples_only: bool = False) -> DataFrame:
         files = self.manifest.where((F.col("kind") == kind) & (F.col("has_both_kinds") | (not complete_samples_only)))

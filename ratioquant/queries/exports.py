@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratioquant.operators.observations import combine, is_fragment
 from ratioquant.operators.proteins import PROTEIN_COLUMNS
 from ratioquant.plans import ingest
+from ratioquant.plans.delivery import DELIVERED, deliver_exports
 from ratioquant.plans.preprocess import preprocess_exports
 from ratioquant.plans.quantify import filter_merged_files, quantify_exports
 from ratioquant.queries.inputs import (
@@ -14,6 +15,7 @@ from ratioquant.queries.inputs import (
     NAMING,
     annotated_sql,
     paired_sql,
+    scored_sql,
     survivors_summary_sql,
 )
 from ratioquant.schema import ANNOTATION, EXPORT_HEADERS, FRAGMENT, NUMERIC_COLUMNS, PEPTIDE, POOL, REQUIRED_COLUMNS
@@ -174,9 +176,11 @@ def preprocess_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+COMPLETE_SAMPLES_SQL = f"""
+SELECT sample FROM ({CHECKED_EXPORTS_SQL}) WHERE status = 'ok' GROUP BY sample HAVING count(DISTINCT kind) = 2"""
+
 PREPROCESS_EXPORT_FOLDER_SQL = f"""
-WITH complete AS (
-    SELECT sample FROM ({CHECKED_EXPORTS_SQL}) WHERE status = 'ok' GROUP BY sample HAVING count(DISTINCT kind) = 2),
+WITH complete AS ({COMPLETE_SAMPLES_SQL}),
 peptide_hits AS (FROM ({READ_PEPTIDE_EXPORTS_SQL}) JOIN complete USING (sample)),
 fragment_hits AS (SELECT *, record_no AS source_row FROM ({READ_FRAGMENT_EXPORTS_SQL}) JOIN complete USING (sample))
 SELECT sample, 'P' AS obs_type, replicate, record_no, 0::BIGINT AS record_no_light, protein_entry,
@@ -198,6 +202,33 @@ WITH merged AS MATERIALIZED ({PREPROCESS_EXPORT_FOLDER_SQL})
 {annotated_sql(survivors_summary_sql("FROM merged"), "FROM merged WHERE obs_type = 'P'", "replicate, record_no")}"""
 
 
+def deliver_sample_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both steps from files, as six CSV files per sample in one flat folder, and what each is found to hold."""
+    return deliver_exports(_files(spark, folder), output_folder(spark), NAMING)
+
+
+DELIVER_SAMPLE_FILES_SQL = f"""
+WITH merged AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY sample ORDER BY obs_type DESC, replicate, record_no, record_no_light)
+        AS place
+    FROM ({PREPROCESS_EXPORT_FOLDER_SQL})),
+scored AS MATERIALIZED ({scored_sql("FROM merged")}),
+lines AS (
+    SELECT if(obs_type = 'P', 'peptide', 'fragment') || 'MergedAndPreprocessed' AS report,
+        sample, protein_entry, place, ratio FROM merged
+    UNION ALL SELECT 'unfiltered', sample, protein_entry, place, ratio FROM scored
+    UNION ALL SELECT 'filtered', sample, protein_entry, place, ratio FROM scored WHERE passed = 1
+    UNION ALL SELECT 'unfiltered_protein', sample, protein_entry, min(place), median(ratio) FROM scored
+        WHERE num_obs >= 2 GROUP BY sample, protein_entry
+    UNION ALL SELECT 'filtered_protein', sample, protein_entry, min(place), median(ratio) FILTER (passed = 1)
+        FROM scored GROUP BY sample, protein_entry HAVING max(passed) = 1)
+SELECT sample || '_' || report || '.csv' AS file_name, sample, report, count(place) AS records,
+    count(DISTINCT protein_entry) AS proteins, first(protein_entry ORDER BY place) AS first_entry,
+    last(protein_entry ORDER BY place) AS last_entry, coalesce(sum(ratio), 0) AS ratio_sum
+FROM (SELECT sample, unnest({list(DELIVERED)}) AS report FROM ({COMPLETE_SAMPLES_SQL}))
+LEFT JOIN lines USING (sample, report) GROUP BY sample, report"""
+
+
 def filter_merged_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The second step from flat merged files: each protein's ratio after outlier removal, beside that before."""
     reports = filter_merged_files(read_table(spark, folder, "merged_files"), output_folder(spark))

@@ -117,16 +117,14 @@ def check_headers(exports: DataFrame, layout: FileLayout = EXPORT_LAYOUT) -> Dat
         F.when(F.length("file_bytes") == 0, EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMNS).otherwise(OK)
     )
     return (
-        exports.withColumn("header", F.explode(F.array(header_names(layout.dialect))))
+        exports.withColumn("header", header_names(layout.dialect))
         .withColumn("missing_columns", F.sort_array(F.array_except(required, "header")))
         .withColumn("other_columns", F.sort_array(F.array_remove(F.array_except("header", required), "")))
         .withColumn("status", status)
     )
 
 
-def parse_records(
-    exports: DataFrame, carried: Sequence[str], spread: bool = True, layout: FileLayout = EXPORT_LAYOUT
-) -> DataFrame:
+def parse_records(exports: DataFrame, carried: Sequence[str], layout: FileLayout = EXPORT_LAYOUT) -> DataFrame:
     """The records of usable exports of both kinds, typed and judged.
 
     ``exports`` is a file table with ``kind``, ``header`` and the ``carried`` columns. A bad record
@@ -142,8 +140,9 @@ def parse_records(
         return F.when(F.col("kind").isin(kinds), place(CSV_HEADERS[column]))
 
     further = layout.further_headers()
+    needed = ("file_path", "size_bytes", "file_bytes", "records_before", "kind", *carried)
     placed = exports.select(
-        *(name for name in exports.columns if name in ("file_path", "file_bytes", "records_before", "kind", *carried)),
+        *(name for name in exports.columns if name in needed),
         F.size(header).alias("_width"),
         F.array(*map(known_place, layout.columns)).alias("_places"),
         F.map_from_arrays(further, F.transform(further, place)).alias("_extra_places"),
@@ -158,7 +157,7 @@ def parse_records(
         fields |= {column: F.when(sound, fields[column]) for column, sound in is_number.items()}
     extras = F.transform_values("_extra_places", lambda _, at: text_or_null(F.get("fields", at)))
     return (
-        split_records(placed, layout.dialect, spread)
+        split_records(placed, layout.dialect)
         .withColumn("reason", reason)
         .select(
             "file_path",

@@ -1,21 +1,27 @@
 """Files as table rows, and their content as numbered records.
 
 A file table has ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``. It may come from
-a folder, or from an archive that packs many small files into Parquet. A large file may fill several
-rows, each with the header and some whole records; all but the first tell the ``records_before`` them.
+a folder, or from an archive that packs many small files into Parquet. A large file of a folder fills
+several rows, each with the header and some whole records; all but the first tell the ``records_before`` them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratioquant.functions.csv_text import LATIN_1, Dialect, quotes_are_closed, split_fields
-from ratioquant.session import hadoop_path, split_bytes, stage, task_count
+from ratioquant.functions.numeric import total
+from ratioquant.session import hadoop_path, materialize, split_bytes, task_count
+from ratioquant.sources.folders import Folder
 
 _USUAL_HEADER_BYTES = 8192
 _LINES_PER_BLOCK = 5000
 
+# A task holds a row's bytes, its text and its lines at once, so rows are kept far smaller than a split.
+_PIECE_BYTES = 1 << 22
+
 # The recursive lookup keeps Spark from taking a subfolder named like key=value for a partition.
 _WHOLE_FILES = {
     "format": "binaryFile",
@@ -24,38 +30,51 @@ _WHOLE_FILES = {
 }
 
 
-def read_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """All files that lie directly in a folder."""
-    return read_files(spark, folder, dialect).unionByName(empty_files(spark, folder), allowMissingColumns=True)
-
-
-def read_files(
-    spark: SparkSession, folder: str, dialect: Dialect = Dialect(), names: Sequence[str] | None = None
+def read_folder(
+    spark: SparkSession, location: str, dialect: Dialect = Dialect(), endings: Sequence[str] = ("",)
 ) -> DataFrame:
-    """A folder's files that have content, or only the named ones. Several tasks read a file larger than a split."""
-    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    modified = F.col("_metadata.file_modification_time")
-    described = (_name_in(uri).alias("file_path"), modified.alias("modified_at"), size.alias("size_bytes"))
-    wanted = _lies_directly_in(spark, folder, uri) & (names is None or _name_in(uri).isin(list(names)))
-    scan, is_large = spark.read.load(folder, **_WHOLE_FILES).where(wanted), size > split_bytes(spark)
-    files = scan.where(~is_large).select(*described, F.col("content").alias("file_bytes"))
-    if scan.where(is_large).isEmpty():
-        return files
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(wanted & is_large)
-    pieces = _pieces(lines.select(*described, "_metadata.file_block_start", "value"), dialect)
-    return files.unionByName(pieces, allowMissingColumns=True)
+    """The files that lie directly in a folder and have one of the ``endings``. No other file is opened.
 
+    On storage that only Hadoop can reach, Spark's own scan stands in, which does not see empty files.
+    """
+    wanted = F.exists(F.lit(list(endings)), lambda ending: F.col("file_path").endswith(ending))
+    if folder := Folder.if_reachable(spark, location):
+        return read_listed(folder, folder.listing(spark).where(wanted), dialect)
+    return _directly_in(spark.read.load(location, **_WHOLE_FILES), location).where(wanted)
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files of no bytes. A scan lists them but passes them over, though an empty export is a fault."""
-    scan = spark.read.load(folder, **_WHOLE_FILES)
-    unread = _names_in(_listing(scan), folder, "value").join(_names_in(scan, folder), "file_path", "anti")
-    return unread.withColumns({"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")})
 
+def read_listed(folder: Folder, listed: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """The file table of those files of a folder whose ``file_path`` and ``size_bytes`` are listed.
 
-def stream_names(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The ``file_path`` of each file that arrives directly in a folder with any content."""
-    return _names_in(spark.readStream.load(folder, **_WHOLE_FILES, maxFilesPerTrigger=files_per_batch), folder)
+    Only names, byte ranges, record counts and headers are ever shuffled. A task reads its ranges
+    when their content is needed; those of large files are read beforehand too, to count their records.
+    """
+    spark, size = listed.sparkSession, F.col("size_bytes")
+    width = _piece_bytes(spark)
+    all_bytes, large_files = listed.agg(total(size), F.count_if(size > width)).first()
+    tasks = max(task_count(spark), math.ceil(all_bytes / split_bytes(spark)))
+    content = folder.lines_between("file_path", "start", "end")
+
+    def with_text(ranges: DataFrame) -> DataFrame:
+        return ranges.repartition(tasks, "file_path", "start").withColumn("text", _once(dialect.decode(content)))
+
+    no_header = {"header": F.lit(None).cast("string"), "records_before": F.lit(None).cast("long")}
+    ranges = listed.where(size <= width).withColumns({"start": F.lit(0).cast("long"), "end": size, **no_header})
+    if large_files:
+        cuts = listed.where(size > width).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(width))))
+        cuts = cuts.withColumn("end", F.least(F.col("start") + width, size))
+        if dialect.quoted_line_breaks:
+            cuts = _joined_inside_quotes(with_text(cuts))
+        ranges = ranges.unionByName(_with_header_and_count(with_text(cuts), dialect))
+    header = F.encode(F.coalesce("header", F.lit("")), dialect.charset)
+    dealt = materialize(ranges.repartition(tasks, "file_path", "start"))
+    return dealt.select(*listed.columns, F.concat(header, content).alias("file_bytes"), "records_before")
+
+
+def stream_arrivals(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
+    """The name, time and size of each file that arrives directly in a folder with any content."""
+    scan = spark.readStream.load(location, **_WHOLE_FILES, maxFilesPerTrigger=files_per_batch)
+    return _directly_in(scan, location).drop("file_bytes")
 
 
 def first_pieces(files: DataFrame) -> DataFrame:
@@ -68,112 +87,98 @@ def header_names(dialect: Dialect) -> Column:
     line_end = F.instr(F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), LATIN_1), "\n")
     line = dialect.decode(F.substring("file_bytes", F.lit(1), line_end))
     start = F.when((line_end > 0) & quotes_are_closed(line), line).otherwise(dialect.decode(F.col("file_bytes")))
-    return split_fields(dialect.first_record(start))
+    return _once(split_fields(dialect.first_record(start)))
 
 
-def split_records(files: DataFrame, dialect: Dialect, spread: bool = True) -> DataFrame:
+def split_records(files: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per non-empty record after the header, with ``record_no`` from 1, its ``line`` and ``fields``.
 
     ``fields`` is null for a record with an unclosed quote. Records are numbered inside their file's
-    row, which needs no window. With ``spread``, blocks of records are shuffled before the costly
-    parsing, so that a few files still occupy the whole cluster.
+    row, which needs no window, and parsed where that row lies. The exception is a large file of an
+    archive, which is a single row: its lines are dealt out in blocks before the costly parsing.
     """
-    carried = [column for column in files.columns if column not in ("file_bytes", "records_before")]
+    spark, size = files.sparkSession, F.col("size_bytes")
+    carried = [column for column in files.columns if column not in ("file_bytes", "size_bytes", "records_before")]
     earlier = F.coalesce(_records_before(files), F.lit(0)).alias("_earlier")
-    # Exploding an array of one keeps Spark from copying a costly expression into each place that uses it.
-    lines = F.explode(F.array(_body(dialect.decode(F.col("file_bytes")), dialect)))
-    blocks = (
-        files.select(*carried, earlier, lines.alias("_lines"))
-        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.size("_lines"), F.lit(_LINES_PER_BLOCK))))
-        .withColumn("_lines", F.slice("_lines", F.col("_skipped") + 1, _LINES_PER_BLOCK))
-        .withColumn("_earlier", F.col("_earlier") + F.col("_skipped"))
-    )
-    if spread:
-        blocks = blocks.repartition(task_count(files.sparkSession), "file_path", "_earlier")
+    lines = _once(_records(dialect.decode(F.col("file_bytes")), dialect, has_header=F.lit(True)))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(*carried, earlier, lines.alias("_lines"))
+            .withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.size("_lines"), F.lit(_LINES_PER_BLOCK))))
+            .withColumn("_lines", F.slice("_lines", F.col("_skipped") + 1, _LINES_PER_BLOCK))
+            .withColumn("_earlier", F.col("_earlier") + F.col("_skipped"))
+        )
+
+    is_large = size > _piece_bytes(spark)
+    if "records_before" in files.columns or files.where(is_large).isEmpty():
+        blocks = in_blocks(files)
+    else:
+        dealt = in_blocks(files.where(is_large)).repartition(task_count(spark), "file_path", "_earlier")
+        blocks = in_blocks(files.where(~is_large | size.isNull())).union(dealt)
     fields = F.when(quotes_are_closed(F.col("line")), split_fields(F.col("line")))
     return blocks.select(*carried, "_earlier", F.posexplode("_lines").alias("_index", "line")).select(
-        *carried,
-        (F.col("_earlier") + F.col("_index") + 1).alias("record_no"),
-        "line",
-        F.explode(F.array(fields)).alias("fields"),
+        *carried, (F.col("_earlier") + F.col("_index") + 1).alias("record_no"), "line", _once(fields).alias("fields")
     )
 
 
-def _records_before(files: DataFrame) -> Column:
-    return F.col("records_before") if "records_before" in files.columns else F.lit(None).cast("long")
-
-
-def _body(text: Column, dialect: Dialect) -> Column:
-    return F.filter(dialect.records(text), lambda record, index: (index > 0) & (record != ""))
-
-
-def _name_in(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _once(costly: Column) -> Column:
+    """Exploding an array of one keeps Spark from copying an expression into each place that uses it."""
+    return F.explode(F.array(costly))
 
 
-def _lies_directly_in(spark: SparkSession, folder: str, uri: Column) -> Column:
-    filesystem, path = hadoop_path(spark, folder)
-    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    return F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1
-
+def _piece_bytes(spark: SparkSession) -> int:
+    return min(split_bytes(spark), _PIECE_BYTES)
 
-def _names_in(rows: DataFrame, folder: str, uri: str = "_metadata.file_path") -> DataFrame:
-    direct = rows.where(_lies_directly_in(rows.sparkSession, folder, F.col(uri)))
-    return direct.select(_name_in(F.col(uri)).alias("file_path"))
 
+def _records_before(files: DataFrame) -> Column:
+    return F.col("records_before") if "records_before" in files.columns else F.lit(None).cast("long")
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """The addresses that Spark has listed for a scan, made into a table without leaving the JVM."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark)
 
+def _records(text: Column, dialect: Dialect, has_header: Column) -> Column:
+    return F.filter(dialect.records(text), lambda record, index: ((index > 0) | ~has_header) & (record != ""))
 
-def _pieces(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """File-table rows from the lines of large files. Only one count per block passes through a file's window.
 
-    Bytes are read as Latin-1 here, which keeps them as they are whatever their true encoding.
-    """
-    file, number = ("file_path", "modified_at", "size_bytes"), F.col("number")
-    line = F.decode(F.col("value").cast("binary"), LATIN_1).alias("text")
-    place = F.struct("file_block_start", (number - number % _LINES_PER_BLOCK).alias("number")).alias("place")
-    numbered = lines.withColumn("number", F.monotonically_increasing_id())
-    blocks = stage(numbered.groupBy(*file, place).agg(_in_order(number, line)))
-    if dialect.quoted_line_breaks:
-        mended = blocks.join(_record_starts(blocks), ["file_path", "place"]).groupBy(*file, "start")
-        blocks = stage(mended.agg(_in_order(F.col("place"), F.col("text"))).withColumnRenamed("start", "place"))
-
-    text, along = F.concat("text", F.lit("\n")), Window.partitionBy("file_path").orderBy("place")
-    opening = dialect.first_record(text)
-    own_records = F.col("later") + ((F.row_number().over(along) > 1) & (F.col("opening") != "")).cast("int")
-    counted = (
-        blocks.select("file_path", "place", opening.alias("opening"), F.size(_body(text, dialect)).alias("later"))
-        .withColumns({"records": own_records, "header": F.concat(F.first("opening").over(along), F.lit("\n"))})
-        .withColumn("records_before", F.sum("records").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+def _directly_in(scan: DataFrame, location: str) -> DataFrame:
+    filesystem, path = hadoop_path(scan.sparkSession, location)
+    uri = F.col("_metadata.file_path")
+    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return scan.where(F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1).select(
+        name.alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
     )
-    content = F.when(F.col("records_before").isNull(), text).otherwise(F.concat("header", text))
-    placed = blocks.join(counted, ["file_path", "place"])
-    return placed.select(*file, F.encode(content, LATIN_1).alias("file_bytes"), "records_before")
 
 
-def _in_order(order: Column, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))["text"], "\n").alias("text")
+def _with_header_and_count(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+    """In place of its ``text``, give each later piece of a file the ``header`` and the ``records_before`` it."""
+    text, is_first = F.col("text"), F.col("start") == 0
+    earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    own = {
+        "header": F.when(is_first, F.concat(dialect.first_record(text), F.lit("\n"))),
+        "records_before": F.size(_records(text, dialect, is_first)),
+    }
+    carried = {"header": F.first("header").over(earlier), "records_before": F.sum("records_before").over(earlier)}
+    return pieces.withColumns(own).drop("text").withColumns(carried)
 
 
-def _record_starts(blocks: DataFrame) -> DataFrame:
-    """For each block, the place of the last one up to it that does not begin inside a quoted field.
+def _joined_inside_quotes(pieces: DataFrame) -> DataFrame:
+    """The byte ranges that remain when each piece that begins inside a quoted field is added to the one before.
 
-    Each block is read twice, as if it began outside and inside of quotes. If both readings end
-    alike, that settles the state; otherwise the block either keeps the state or flips it.
+    Each ``text`` is read twice, as if it began outside and inside of quotes. If both readings end
+    alike, that settles the state; otherwise the piece either keeps the state or flips it.
     """
-    along = Window.partitionBy("file_path").orderBy("place")
+    along = Window.partitionBy("file_path").orderBy("start")
     opens, stays_open = ~quotes_are_closed(F.col("text")), ~quotes_are_closed(F.concat(F.lit('"'), "text"))
-    readings = blocks.select("file_path", "place", opens.alias("opens"), (opens == stays_open).alias("settles"))
+    readings = pieces.withColumns({"opens": opens, "settles": opens == stays_open}).drop("text")
     settled = F.last(F.when(F.col("settles"), F.col("opens") != F.col("flipped")), ignorenulls=True).over(along)
     return (
         readings.withColumn("flipped", F.count_if(F.col("opens") & ~F.col("settles")).over(along) % 2 == 1)
         .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
-        .withColumn("start", F.when(~F.lag("ends_open", 1, False).over(along), F.col("place")))
-        .select("file_path", "place", F.last("start", ignorenulls=True).over(along).alias("start"))
+        .withColumn("record_start", F.when(~F.lag("ends_open", 1, False).over(along), F.col("start")))
+        .withColumn("start", F.last("record_start", ignorenulls=True).over(along))
+        .groupBy(*pieces.drop("text", "end").columns)
+        .agg(F.max("end").alias("end"))
     )

@@ -1,10 +1,10 @@
 """Tables stored with one folder per sample, as CSV for the lab or as Parquet for further jobs."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Sequence
 from dataclasses import replace
-from itertools import chain
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from ratioquant.operators.measures import Running, running_count, running_sum
 from ratioquant.operators.ordered import Order
 from ratioquant.schema import CSV_HEADERS
 from ratioquant.session import hadoop_path
+from ratioquant.sources.folders import Folder
+from ratioquant.sources.sheets import TIMESTAMP_FORMAT, Sheet, as_written, export_headers
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -26,19 +28,16 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
-# On a local disk, Hadoop would put a hidden checksum beside each CSV file. That doubles the files to
-# create, and makes a file unreadable once someone has edited it. Other storage ignores these options.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 # An empty Parquet table beside the samples declares the columns and their types, which CSV cannot.
 _SCHEMA = "_schema/columns"
 _EXTRA_HEADERS = "_schema/extra_headers"
 
-# What a further column gets appended to its name if the table has a column of that name already.
-_CLASH_SUFFIX = ".1"
+# The characters that Spark escapes in the name of a partition folder, and its name for an empty value.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_line(written: Column | None = None) -> Running:
@@ -66,67 +65,40 @@ def write_arranged(
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
+    filesystem, target = hadoop_path(rows.sparkSession, path)
+    if filesystem.exists(target):
+        raise FileExistsError(path)
     ordered = rows.sortWithinPartitions("sample", *order).drop(*omit)
     declared = ordered.drop("extra_headers", "file_line")
     if file_format == "parquet":
         declared.write.partitionBy("sample").parquet(path)
     elif extra_headers is None:
-        writer = _as_csv_columns(declared).write.options(**_CSV_OPTIONS, **_NO_CHECKSUM_FILES, emptyValue="")
-        writer.partitionBy("sample").csv(path)
+        _write_csv(Sheet(ordered, export_headers(*declared.drop("sample").columns)), path)
     else:
         declared = declared.drop("extras")
-        _as_lines(ordered).write.options(**_NO_CHECKSUM_FILES, maxRecordsPerFile=0).partitionBy("sample").text(path)
-        _name_as_csv(rows.sparkSession, path)
+        _write_csv(Sheet(ordered, export_headers(*declared.drop("sample").columns), has_extras=True), path)
         extra_headers.write.parquet(f"{path}/{_EXTRA_HEADERS}")
     declared.limit(0).write.parquet(f"{path}/{_SCHEMA}")
 
 
-def _as_csv_columns(rows: DataFrame) -> DataFrame:
-    if "match_ok" in rows.columns:
-        rows = rows.withColumn("match_ok", F.when(F.col("match_ok"), "Yes").when(~F.col("match_ok"), "No"))
-    return rows.toDF(*(CSV_HEADERS.get(column, column) for column in rows.columns))
-
-
-def _as_lines(rows: DataFrame) -> DataFrame:
-    """CSV text whose header differs from sample to sample, which Spark's CSV writer cannot produce."""
-    rows = _as_csv_columns(rows)
-    fixed = [name for name in rows.columns if name not in ("sample", "extras", "extra_headers", "file_line")]
-    options = {name: str(value) for name, value in _CSV_OPTIONS.items()} | {"emptyValue": ""}
-
-    def line(start: list[Column], further: Callable[[Column], Column]) -> Column:
-        fields = F.transform("extra_headers", lambda name: _quoted(further(name)))
-        return F.concat_ws(",", F.to_csv(F.struct(*start), options), fields)
-
-    def unique(name: Column) -> Column:
-        return F.when(name.isin(fixed), F.concat(name, F.lit(_CLASH_SUFFIX))).otherwise(name)
-
-    header = F.when(F.col("file_line") == 1, line([F.lit(name) for name in fixed], unique))
-    record = line([as_column(name) for name in fixed], lambda name: F.try_element_at("extras", name))
-    return rows.select("sample", F.concat_ws("\n", header, record))
-
-
-def _name_as_csv(spark: SparkSession, path: str) -> None:
-    """Spark's text writer has no setting for the extension of the files that it has just made.
-
-    Each call waits for the storage, so many are under way at once.
-    """
-    filesystem, written = hadoop_path(spark, path)
-
-    def files_in(entry) -> list:
-        return [file.getPath() for file in filesystem.listStatus(entry.getPath())] if entry.isDirectory() else []
-
-    def rename(file) -> None:
-        if not filesystem.rename(file, file.getParent().suffix(f"/{file.getName().removesuffix('.txt')}.csv")):
-            raise OSError(f"could not give {file} the extension .csv")
-
-    with ThreadPoolExecutor() as pool:
-        files = list(chain.from_iterable(pool.map(files_in, filesystem.listStatus(written))))
-        list(pool.map(rename, files))
+def _write_csv(sheet: Sheet, path: str) -> None:
+    """Tasks give the files their final names. On storage that only Hadoop can reach, Spark's writers stand in."""
+    if folder := Folder.if_reachable(sheet.rows.sparkSession, path):
+        sheet.write(folder, F.col("sample"), _part_name)
+    elif sheet.has_extras:
+        text = F.substr(F.col("text"), F.lit(1), F.length("text") - 1)
+        lines = sheet.rows.select("sample", sheet.headed_record.alias("text")).select("sample", text)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("sample").text(path)
+    else:
+        fields = (as_written(name).alias(header) for name, header in sheet.headers.items())
+        writer = sheet.rows.select("sample", *fields).write.options(**_CSV_OPTIONS, emptyValue="")
+        writer.partitionBy("sample").csv(path)
 
 
-def _quoted(text: Column) -> Column:
-    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), "").when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+def _part_name(sample: str | None) -> str:
+    """A name that every attempt of the task arrives at."""
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", sample or _NO_VALUE)
+    return f"sample={escaped}/part-{TaskContext.get().partitionId():07d}.csv"
 
 
 def read_extra_headers(spark: SparkSession, path: str) -> DataFrame | None:

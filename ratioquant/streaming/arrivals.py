@@ -9,7 +9,8 @@ from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import KINDS
 from ratioquant.session import materialize
 from ratioquant.sources import exports
-from ratioquant.sources.files import empty_files, first_pieces, read_files, stream_names
+from ratioquant.sources.files import first_pieces, read_listed, stream_arrivals
+from ratioquant.sources.folders import Folder
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.sources.tables import write_table
 from ratioquant.streaming import commits
@@ -32,15 +33,16 @@ class ExportIngest:
     def watch(self, inbox: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """The same for the files of a folder. Move a file in only when it is complete."""
         spark = self._store.spark
+        source = Folder.at(spark, inbox)
 
         def load(arrived: DataFrame, folder: str) -> None:
-            empty = write_table(empty_files(spark, inbox), f"{folder}/empty_files")
+            empty = write_table(source.listing(spark).where(F.col("size_bytes") == 0), f"{folder}/empty_files")
             if self._store.count():
                 empty = empty.join(spark.read.parquet(f"{self._store.latest()}/empty_files"), "file_path", "anti")
-            files = read_files(spark, inbox, names=[row.file_path for row in arrived.collect()])
-            self._load(exports.name_files(files.unionByName(empty, allowMissingColumns=True), self._naming), folder)
+            files = read_listed(source, materialize(arrived.unionByName(empty)))
+            self._load(exports.name_files(files, self._naming), folder)
 
-        return commits.start(stream_names(spark, inbox, files_per_batch), self._store, load, every)
+        return commits.start(stream_arrivals(spark, inbox, files_per_batch), self._store, load, every)
 
     def table(self, name: str) -> DataFrame:
         return self._store.appended(name)

@@ -1,6 +1,7 @@
 """Looking at results and plans, and at what DuckDB makes of the same tables."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -25,6 +26,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle of the plan."""
+    inputs = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", plan_of(rows, "formatted"))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
     """The same columns, types and rows, in any order; doubles may differ by the tolerance."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

@@ -61,6 +61,14 @@ def test_flat_merged_files_are_filtered_with_the_given_factor(run, tmp_path):
     assert [row["ID #"] for row in csv_records(folder / "survivors" / "sample=lab")] == ["P_0", "F_0", "F_1"]
 
 
+def test_a_delivery_may_lie_beside_its_exports_and_be_filtered_again(run, project, tmp_path):
+    assert run("deliver", project, project, "--prefix", "EXP_", "--min-obs", "6") == project
+    assert len(list(project.glob("S 1_*.csv"))) == 6
+    assert len((project / "S 1_filtered.csv").read_text().splitlines()) == 1
+    again = run("filter", project, tmp_path / "again")
+    assert [row["lab.note"] for row in csv_records(again / "survivors" / "sample=S 1")] == ["note 10", "", ""]
+
+
 def test_ingest_loads_only_what_is_new(spark, run, project, tmp_path):
     first = run("ingest", project, tmp_path / "loaded", "--prefix", "EXP_")
     assert column(spark.read.parquet(f"{first}/peptide"), "injection") == ["009", "010", "011"]

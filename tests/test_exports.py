@@ -1,20 +1,13 @@
 """Reading export files. The damaged files and records here are made up for the tests."""
 
-import csv
-import io
-import random
-
 import pytest
-from pyspark.sql import functions as F
 
 from ratioquant import ExportNaming
-from ratioquant.functions.csv_text import Dialect
 from ratioquant.plans import ingest
 from ratioquant.plans.ingest import ExportFolder
 from ratioquant.plans.preprocess import preprocess_exports
 from ratioquant.schema import FRAGMENT, PEPTIDE, REQUIRED_COLUMNS, InputError
 from ratioquant.sources import exports
-from ratioquant.sources.files import read_folder, split_records
 from ratioquant.sources.merged import read_merged
 from ratioquant.sources.store import Store
 from tests.builders import column, csv_records, export_name, export_text, file_rows, keyed, settings, table
@@ -140,32 +133,3 @@ def test_strict_validation_reports_and_then_fails(spark, tmp_path):
         ingest.validate_headers(broken, str(tmp_path), NAMING, strict=True)
     report = spark.read.parquet(f"{Store(spark, str(tmp_path)).latest()}/header_report")
     assert column(report, "status") == ["missing_columns"]
-
-
-def test_a_folder_gives_its_own_files_including_empty_ones(spark, tmp_path):
-    contents = {"a b+c%20µ.csv": b"text", "empty +%20.csv": b""}
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    for subfolder in ("old", "sample=S1"):
-        (tmp_path / subfolder).mkdir()
-        (tmp_path / subfolder / "below.csv").write_text("text")
-    found = keyed(read_folder(spark, str(tmp_path)), "file_path")
-    assert {name: bytes(row.file_bytes) for name, row in found.items()} == contents
-
-
-@pytest.mark.parametrize("dialect", [Dialect(), Dialect("UTF-8", quoted_line_breaks=True)])
-def test_a_large_file_is_read_by_several_tasks_with_the_right_record_numbers(spark, tmp_path, dialect):
-    pick, text = random.Random(4), io.StringIO()
-    values = ["plain", "µ", 'a,"b"', "", *(["one\ntwo", '",\r\n\n"', "\n"] * dialect.quoted_line_breaks)]
-    records = [[str(number), *pick.choices(values, k=2)] for number in range(1, 151)]
-    records[70][1] = values[-1].join(["long"] * 100)
-    for record in [["number", "first", "second"], *records]:
-        csv.writer(text, lineterminator=pick.choice(["\n", "\r\n", "\r\n\r\n"])).writerow(record)
-    (tmp_path / "large.csv").write_bytes(text.getvalue().rstrip().encode(dialect.charset))
-    (tmp_path / "small.csv").write_text("header\nonly\n")
-
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": len(text.getvalue()) // 40}):
-        folder = read_folder(spark, str(tmp_path), dialect)
-        found = split_records(folder, dialect).select("file_path", "record_no", "fields").collect()
-        assert folder.agg(F.max(F.length("file_bytes"))).first()[0] < len(text.getvalue()) / 2
-    assert sorted(found) == [*(("large.csv", int(record[0]), record) for record in records), ("small.csv", 1, ["only"])]

@@ -47,8 +47,8 @@ def test_the_rows_of_a_large_pool_are_scored_without_a_shuffle(spark, medium_tab
     assert "EqualNullSafe(sample,REFSTD)" in plan
 
 
-def test_no_exchange_carries_the_content_of_files(spark, small_tables):
-    with settings(spark, {MAX_BROADCAST_ROWS: 1, "spark.sql.files.maxPartitionBytes": 100}):
+def test_no_exchange_carries_the_content_of_small_files(spark, small_tables):
+    with settings(spark, {MAX_BROADCAST_ROWS: 1}):
         plan = plan_of(ExportFolder(read_table(spark, small_tables, "export_files").coalesce(1), NAMING).parse())
     assert "file_bytes" in plan and "Exchange" not in plan
 

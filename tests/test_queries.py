@@ -33,6 +33,8 @@ ONE_PER_TOPIC = [
 # Between them, these take every path by which the library splits a group or avoids a broadcast.
 SKEW_SENSITIVE = [
     *ONE_PER_TOPIC,
+    "deliver_sample_files",
+    "absolute_protein_abundance",
     "proteins_unfiltered",
     "validate_loaded_hits",
     "match_type_crosstab",
