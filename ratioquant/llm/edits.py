@@ -4,10 +4,30 @@ import itertools
 from collections import defaultdict
 from os.path import commonprefix
 
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Spark's own function takes quadratic time whatever the budget, so it gets only strings of up to this length.
+_BUILT_IN_CHARS = 400
+
 # How many words of either string to pass over after a difference, fewest first.
 _SKIPS = sorted(itertools.product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 
 
+def are_within_edits(first: Column, second: Column, budget: Column) -> Column:
+    """Whether the distance is at most ``budget``. Only pairs with a long string leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def by_bounds(firsts: pa.Array, seconds: pa.Array, budgets: pa.Array) -> pa.Array:
+        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), budgets.to_pylist())
+        return pa.array([pair[0] is not None and within_edits(*pair) for pair in pairs], pa.bool_())
+
+    is_long = F.greatest(F.length(first), F.length(second)) > _BUILT_IN_CHARS
+    built_in = F.call_function("levenshtein", first, second, budget) >= 0
+    return F.when(is_long, by_bounds(F.when(is_long, first), F.when(is_long, second), budget)).otherwise(built_in)
+
+
 def within_edits(first: str, second: str, budget: int) -> bool:
     """Whether the distance is at most ``budget``. Cheap bounds from either side settle most pairs."""
     if abs(len(first) - len(second)) > budget:

@@ -1,80 +1,162 @@
-"""Keys that similar lines share, however far apart their fingerprints are.
+"""Keys that similar lines share even if their fingerprints are too far apart for the pigeonhole join.
 
-A band is a few weighted MinHashes of a line's words. Two lines agree in each MinHash with the
-probability of their weighted Jaccard similarity, so one of the bands agrees for 97% of the pairs at
-two thirds, which is a fifth of the words replaced, and for 99.99% at a tenth replaced.
+A band takes one character n-gram from each third of a line, by MinHash. Edits that are strewn over
+a line leave some of its bands whole, whereas a phrase or passage that two unlike lines have in
+common seldom reaches into all three thirds. Longer lines hold more of all n-grams by chance, so they
+take longer ones. These have gaps, which makes them far rarer and hardly more likely to hold a typo.
 
-Short lines may be similar without a word in common. Their keys are what remains of them when
-characters are deleted, of which two lines within their edit budget always share one.
+The shortest lines can be similar without an n-gram in common. They also have as keys what remains
+of them when characters are deleted, of which two such lines within their edit budget always share one.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import mix, offsets, piece_sums, runs
-from ratioquant.llm.characters import code_points
+from ratioquant.llm.arrays import expand, mix, offsets, piece_sums, runs
 from ratioquant.llm.workers import map_batches
-from ratioquant.session import task_count
+from ratioquant.session import materialize, max_broadcast_rows, task_count
 
 # Up to this length, a line that may differ by a fifth has only about a hundred remnants.
 SHORT_CHARS = 14
 
-_BANDS, _HASHES_PER_BAND = 16, 4
-_MULTIPLIERS = (mix(np.arange(_BANDS * _HASHES_PER_BAND)).astype(np.uint32) | 1).reshape(_BANDS, -1)
+# A line is followed by a space and by zeros, which fill the last n-grams of its fingerprint.
+PADDING = 5
 
+# Lines fall into tiers of length. The first ends here, and each further one at four times the length of the last.
+_FIRST_TIER_CHARS, _GROWTH = 40, 4
 
-def word_bands(words: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of keys per band, with a column for each non-empty piece of word hashes.
+# Per tier, the places that make an n-gram, and the number of bands. Each later tier adds a place to the last of these.
+_TIERS = (((0, 1, 2), 36), ((0, 2, 4, 5), 44), ((0, 1, 3, 5, 7), 18))
+_PARTS = 3
+_MULTIPLIERS = mix(np.arange(max(count for _, count in _TIERS) + 1)).astype(np.uint32) | 1
 
-    A word weighs the square of its length, so that the short words which all lines have seldom decide a key.
-    """
-    seeds, starts = (words >> 32).astype(np.uint32), offsets(counts)[:-1]
-    scales = -1 / np.square(lengths, dtype=np.float64)
-    bands = np.zeros((_BANDS, len(counts)), np.uint64)
-    for band, multipliers in zip(bands, _MULTIPLIERS):
-        for multiplier in multipliers:
-            waits = np.log((seeds * multiplier + 0.5) * 2.0**-32) * scales
-            band[:] = mix(band + np.minimum.reduceat(waits, starts).astype(np.float32).view(np.uint32))
-    return bands
+# A key and the length of its line travel in one number, whose lowest byte stays empty and compresses away.
+_KEY_SHIFT, _LENGTH_SHIFT, _GREATEST_LENGTH = 24, 8, 0xFFFF
+
+# Lines with a common key are sifted where they meet if they are no more than this.
+_SIFTED_GROUP = 256
+_HOT_IN_SAMPLE = 16
+
+# Whether two lines could link, judged by their fingerprints and their lengths.
+Plausible = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class Lines(NamedTuple):
+    """Normalised lines end to end, each followed by ``PADDING`` characters, and their lengths without these."""
+
+    codes: np.ndarray
+    lengths: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return offsets(self.lengths + PADDING)[:-1]
+
+    def only(self, chosen: np.ndarray) -> "Lines":
+        return Lines(self.codes[np.repeat(chosen, self.lengths + PADDING)], self.lengths[chosen])
+
+    def grams(self, places: Iterable[int]) -> np.ndarray:
+        """For each character, a 32-bit hash of those that lie so many ``places`` after it."""
+        hashes = np.zeros_like(self.codes)
+        for place in places:
+            hashes[: len(hashes) - place] ^= self.codes[place:]
+            hashes *= _MULTIPLIERS[-1]
+        return hashes ^ hashes >> 15
+
+
+def line_keys(lines: Lines, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of lines, each with one ``entry`` for ``sharing_groups``: a key together with the line's length."""
+    numbers, keys = map(np.concatenate, zip(*bands(lines, percent), *remnants(lines, percent)))
+    return numbers, entries(keys.view(np.int64), lines.lengths[numbers])
 
 
-def remnants(forms: list[str], budget: Callable[[int], int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def entries(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return keys << _KEY_SHIFT | np.minimum(lengths, _GREATEST_LENGTH) << _LENGTH_SHIFT
+
+
+def bands(lines: Lines, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of lines, each with one of its bands. A line also joins the tier of any longer one that it may match."""
+    shorter, longest, (places, count) = SHORT_CHARS, _FIRST_TIER_CHARS, _TIERS[0]
+    for tier in itertools.count(1):
+        may_link = (lines.lengths * 100 > shorter * percent) & (lines.lengths > places[-1] + 1)
+        if not may_link.any():
+            return
+        if (chosen := may_link & (lines.lengths <= longest)).any():
+            yield np.repeat(np.flatnonzero(chosen), count), _bands(lines.only(chosen), places, count).T.ravel()
+        shorter, longest = longest, longest * _GROWTH
+        places, count = _TIERS[tier] if tier < len(_TIERS) else ((*places, places[-1] + 1), count)
+
+
+def _bands(lines: Lines, places: tuple[int, ...], count: int) -> np.ndarray:
+    grams = lines.grams(places)
+    cuts = lines.starts[:, None] + (lines.lengths[:, None] + 1 - places[-1]) * np.arange(_PARTS + 1) // _PARTS
+    least = np.stack([np.minimum.reduceat(grams * multiplier, cuts.ravel()) for multiplier in _MULTIPLIERS[:count]])
+    keys = np.uint64(0)
+    for part in range(_PARTS):
+        keys = mix(keys + least[:, part :: _PARTS + 1])
+    return keys
+
+
+def remnants(lines: Lines, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of short lines, each with the hash of one of its subsequences.
 
     If the longer of two lines has ``m`` characters and they are ``k`` edits apart, they have a
     common subsequence of ``m - k``.
     """
-    codes, bounds = code_points(forms)
-    lengths = np.diff(bounds)
-    for length in np.unique(lengths).tolist():
-        numbers = np.flatnonzero(lengths == length)
-        for size in {longer - budget(longer) for longer in range(length, SHORT_CHARS + 1)}:
+    for length in np.unique(lines.lengths[lines.lengths <= SHORT_CHARS]).tolist():
+        numbers = np.flatnonzero(lines.lengths == length)
+        letters = mix(lines.codes[lines.starts[numbers, None] + np.arange(length)])
+        for size in {math.ceil(longer * percent / 100) for longer in range(length, SHORT_CHARS + 1)}:
             if size <= length:
-                keys = np.uint64(0)
-                for places in zip(*itertools.combinations(range(length), size)):
-                    keys = mix(keys + codes[bounds[numbers, None] + places])
+                keys = mix(letters @ _weights_of_subsequences(length, size))
                 yield np.repeat(numbers, keys.shape[1]), keys.ravel()
 
 
-def sharing_groups(keyed: DataFrame) -> DataFrame:
-    """``(block, simhash)`` such that any two different ``simhash`` values with a common ``key`` share a block."""
+@cache
+def _weights_of_subsequences(length: int, size: int) -> np.ndarray:
+    """A column per subsequence, in which each place that it keeps weighs by its place in the subsequence."""
+    kept = np.array(list(itertools.combinations(range(length), size)))
+    weights = np.zeros((length, len(kept)), np.uint64)
+    weights[kept, np.arange(len(kept))[:, None]] = mix(np.arange(size) << 32) | 1
+    return weights
+
+
+def sharing_groups(keyed: DataFrame, sample: DataFrame, plausible: Plausible) -> DataFrame:
+    """``(block, simhash)`` such that any two different prints with a common key share a block if ``plausible``.
+
+    Keys that are frequent in a ``sample`` of the rows become blocks as they are, without meeting in one task.
+    """
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, prints = (batch[name].to_numpy() for name in ("key", "simhash"))
-            distinct = runs(keys, prints)[0]
-            keys, prints = keys[distinct], prints[distinct]
-            sizes = runs(keys)[1]
+            is_hot, entry, prints = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            keys, lengths = entry >> _KEY_SHIFT, entry >> _LENGTH_SHIFT & _GREATEST_LENGTH
+            starts, sizes = runs(keys)
+            # A group at either end may go on in another batch.
+            unsifted = is_hot | (keys == keys[0]) | (keys == keys[-1]) | np.repeat(sizes > _SIFTED_GROUP, sizes)
+            first, step = expand(np.where(unsifted, 0, np.repeat(starts + sizes, sizes) - 1 - np.arange(len(keys))))
+            second, unsigned = first + step + 1, prints.view(np.uint64)
+            bits = np.bitwise_count(unsigned[first] ^ unsigned[second])
+            hopeful = (bits > 0) & plausible(bits, lengths[first], lengths[second])
+            partnered = np.bincount(np.concatenate([first[hopeful], second[hopeful]]), minlength=len(keys)) > 0
             # Named after its members, a group counts once however many keys they share.
-            blocks = np.repeat(piece_sums(mix(prints), sizes).view(np.int64), sizes)
-            # A group at either end may go on in another batch, so it is named after its key.
-            at_end = (keys == keys[:1]) | (keys == keys[-1:])
-            found = pa.record_batch({"block": np.where(at_end, keys, blocks), "simhash": prints})
-            yield found.filter(at_end | np.repeat(sizes > 1, sizes))
-
-    in_order = keyed.repartition(task_count(keyed.sparkSession), "key").sortWithinPartitions("key", "simhash")
+            members = runs(keys[partnered])[1]
+            blocks = np.repeat(piece_sums(mix(prints[partnered]), members).view(np.int64), members)
+            yield pa.record_batch({"block": blocks, "simhash": prints[partnered]})
+            yield pa.record_batch({"block": keys[unsifted], "simhash": prints[unsifted]})
+
+    spark, key = keyed.sparkSession, F.shiftright("entry", _KEY_SHIFT)
+    frequent = sample.groupBy(key.alias("hot_key")).count().where(F.col("count") >= _HOT_IN_SAMPLE)
+    hot = materialize(frequent.orderBy(F.desc("count"), "hot_key").limit(max_broadcast_rows(spark)))
+    marked = keyed.join(F.broadcast(hot), key == F.col("hot_key"), "left")
+    marked = marked.select(F.col("hot_key").isNotNull().alias("is_hot"), "entry", "simhash")
+    dealt_by = F.when(F.col("is_hot"), F.spark_partition_id()).otherwise(key)
+    in_order = marked.repartition(task_count(spark), dealt_by).sortWithinPartitions("entry")
     return map_batches(in_order, connect, "block bigint, simhash bigint")

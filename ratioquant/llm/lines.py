@@ -1,12 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines that are equal once normalised form a class, which its first occurrence represents. Classes
-whose SimHash fingerprints are close are found by a pigeonhole join. A few changed words move a
-fingerprint too far for that, so classes that share one of their ``linekeys`` are candidates too.
+whose SimHash fingerprints are close are found by a pigeonhole join. Many edits move a fingerprint
+too far for that, so classes that share one of their ``linekeys`` are candidates at a greater distance.
 Candidates link if their edit similarity bears that out. Of each connected group, only the first
 occurrence stays.
 
-Up to the edit check, lines travel as a few numbers. Texts are shuffled once, to be rewritten.
+Up to the edit check, lines travel as a few numbers. No pair is checked twice.
+Whole texts are shuffled once, to be rewritten.
 """
 
 from collections.abc import Iterator
@@ -17,67 +18,54 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import GOLDEN, expand, mix, piece_sums, span_hashes, spans
-from ratioquant.llm.blocks import Blocks, slice_blocks
-from ratioquant.llm.characters import LINE_FEED, SPACE, as_text, code_points, folded_text, folding
-from ratioquant.llm.edits import within_edits
-from ratioquant.llm.frames import computed_once, one_row_per_id, select_by_id, whole_row
-from ratioquant.llm.linekeys import SHORT_CHARS, remnants, sharing_groups, word_bands
+from ratioquant.llm.arrays import expand, mix, piece_sums
+from ratioquant.llm.characters import LINE_FEED, SPACE, code_points, folded_text, folding
+from ratioquant.llm.edits import are_within_edits
+from ratioquant.llm.frames import one_row_per_id, sift, whole_row, with_group_totals
+from ratioquant.llm.linekeys import PADDING, SHORT_CHARS, Lines, line_keys, sharing_groups
 from ratioquant.llm.simhash import close_groups, fingerprints
-from ratioquant.llm.workers import map_batches, text_batches
-from ratioquant.session import materialize, stage
+from ratioquant.llm.workers import map_batches, per_text, text_batches
+from ratioquant.operators.components import component_roots
+from ratioquant.operators.groups import group_by, join_dimension
+from ratioquant.session import materialize, max_group_rows, stage, task_count
 
 _ANY_DIGIT = "0"
-_LINES = "doc_id bigint, line int, simhash bigint, digest bigint, bytes int"
+_LINES = "doc_id bigint, line int, simhash bigint, digest bigint, length bigint"
+
+# One in this many documents tells which keys are hot. That changes the plan, and no result.
+_SAMPLE_EVERY = 64
+_SLICE_ROWS = 1024
 
 
 @dataclass(frozen=True)
 class LineRule:
     """Lines link if they are candidates and their edit similarity reaches ``percent``.
 
-    Candidates have fingerprints that differ in at most ``max_bits``, share a band of their words,
-    or are both short. That leaves out few similar lines, mainly those with edits in most words.
+    Candidates have fingerprints that differ in at most ``max_bits``, or in at most ``max_keyed_bits``
+    if they share a band. Two short lines need neither. What is missed are mainly lines with a
+    separate edit in more than one of every ten characters.
 
     All is taken of the normalised line: lower case, every digit read as 0, and punctuation and
-    spacing reduced to single spaces. The fingerprint is that of its distinct words; the similarity
-    is one minus the edit distance over the greater length.
+    spacing reduced to single spaces. The fingerprint is that of its distinct character 5-grams; the
+    similarity is one minus the edit distance over the greater length.
     """
 
-    max_bits: int = 5
+    max_bits: int = 6
+    max_keyed_bits: int = 27
     percent: int = 80
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_bits < 64 or not 0 < self.percent <= 100:
-            raise ValueError("max_bits must be from 0 to 63, and percent from 1 to 100")
-
-    def spanning_links(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Check the candidates of a tile, closest first, skipping those that earlier links already connect."""
-        prints_a, prints_b = (side["simhash"].to_numpy().view(np.uint64) for side in (left, right))
-        bits = np.bitwise_count(prints_a[:, None] ^ prints_b)
-        shift = 0 if right is left else len(left)
-        sides = [left] if right is left else [left, right]
-        texts = [normalised(text.decode(errors="replace")) for side in sides for text in side["text"].to_pylist()]
-        close = (bits <= self.max_bits) | _keyed_alike(texts, slice(len(left)), slice(shift, None))
-        close = np.triu(close, 1) if right is left else close
-        parent = list(range(len(texts)))
-
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        links = []
-        for first, second in np.argwhere(close)[np.argsort(bits[close], kind="stable")].tolist():
-            if root(first) != root(second + shift) and self.similar(texts[first], texts[second + shift]):
-                parent[root(first)] = root(second + shift)
-                links.append((first, second))
-        return tuple(np.array(links, np.int64).reshape(-1, 2).T)
-
-    def similar(self, first: str, second: str) -> bool:
-        return within_edits(first, second, self.budget(max(len(first), len(second))))
-
-    def budget(self, length: int) -> int:
-        return length * (100 - self.percent) // 100
+        if not 0 <= self.max_bits < self.max_keyed_bits <= 64 or not 0 < self.percent <= 100:
+            raise ValueError("0 <= max_bits < max_keyed_bits <= 64 must hold, and percent be from 1 to 100")
+
+    def plausible[Numbers](self, bits: Numbers, length: Numbers, other_length: Numbers) -> Numbers:
+        """Whether lines of these lengths, with fingerprints so many ``bits`` apart, are worth an edit check."""
+        alike = (length * 100 >= other_length * self.percent) & (other_length * 100 >= length * self.percent)
+        return alike & ((bits <= self.max_keyed_bits) | ((length <= SHORT_CHARS) & (other_length <= SHORT_CHARS)))
+
+    def similar(self, first: Column, second: Column) -> Column:
+        longer = F.greatest(F.length(first), F.length(second)).cast("bigint")
+        return are_within_edits(first, second, F.floor(longer * (100 - self.percent) / 100).cast("int"))
 
 
 def normalised(line: str) -> str:
@@ -90,132 +78,163 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     Lines end at line feeds and are numbered from 0. First means by ``doc_id``, then by line, so
     repeats within a document go too. Lines without a letter always stay, and lines that stay are
     not changed. A null text stays null and has no lines; a text that loses all its lines is empty.
-    Rows that share a ``doc_id`` are one document, with the greatest of their texts, and rows without
-    one pass through untouched.
+    Lines of any length are compared whole. Rows that share a ``doc_id`` are one document, with the
+    greatest of their texts, and rows without one pass through untouched, as do all other columns.
+    An empty table stays empty.
     """
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     lines = stage(line_prints(texts))
     classes = stage(
-        lines.where(F.col("simhash").isNotNull())
-        .groupBy("simhash", "digest", "bytes")
-        .agg(F.min(F.struct("doc_id", "line")).alias("node"), F.count("*").alias("typical"))
+        lines.groupBy("simhash", "digest", "length").agg(
+            F.min(F.struct("doc_id", "line")).alias("node"), F.count("*").alias("copies")
+        )
     )
-    absorbed = _candidate_blocks(classes, texts, rule).roots(rule.spanning_links)
+    absorbed = _roots(_candidate_blocks(classes, texts, rule), texts, rule)
 
-    def marked(places: DataFrame, stays: bool) -> DataFrame:
-        return places.select("doc_id", "line", F.lit(stays).alias("stays"))
+    def marked(places: DataFrame, count: int) -> DataFrame:
+        return places.select("doc_id", "line", F.lit(count).alias("count"))
 
-    firsts = classes.select("node.*").unionByName(lines.where(F.col("simhash").isNull()).select("doc_id", "line"))
-    listed = [F.collect_list(F.when(F.col("stays") == stays, F.col("line"))) for stays in (True, False)]
-    verdicts = marked(firsts, True).union(marked(absorbed.select("node.*"), False))
-    kept = verdicts.groupBy("doc_id").agg(F.sort_array(F.array_except(*listed)).alias("kept"))
-    return _rewritten(docs.select("doc_id", whole_row()).join(kept.hint("shuffle_hash"), "doc_id", "left"))
+    # Every line goes, unless it is the first of its class, unless that class was absorbed.
+    later = marked(lines, 1).union(marked(classes.select("node.*"), -1)).union(marked(absorbed.select("node.*"), 1))
+    removed = later.repartition("doc_id").groupBy("doc_id", "line").agg(F.sum("count").alias("goes")).where("goes > 0")
+    listed = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
+    return _rewritten(docs.select("doc_id", whole_row()).join(listed.hint("shuffle_hash"), "doc_id", "left"))
 
 
 def line_prints(texts: DataFrame) -> DataFrame:
-    """Every line's ``simhash``, null if it has no letter, with a ``digest`` and the size of its normalised form."""
+    """The ``simhash`` of every line that has a letter, with a ``digest`` and the ``length`` of its normalised form."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in text_batches(batch["text"]):
-                yield _Lines(some).described(batch["doc_id"][rows].to_numpy())
+                text, number, lines = lettered_lines(some)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows].take(text),
+                        "line": number.astype(np.int32),
+                        "simhash": _fingerprints(lines),
+                        "digest": _digests(lines),
+                        "length": lines.lengths,
+                    }
+                )
 
     return map_batches(texts, describe, _LINES)
 
 
-class _Lines:
-    """The lines of a batch of texts, as the hashes of their normalised words."""
-
-    def __init__(self, texts: list[str]):
-        raw, bounds = code_points(texts, "\n")
-        self.codes, line_ends = folding(_ANY_DIGIT).take(raw), np.flatnonzero(raw == LINE_FEED)
-        self.bounds = np.append(0, line_ends + 1)
-        self.text, self.line = expand(np.diff(np.searchsorted(line_ends, bounds)))
-        # Folding leaves nothing but spaces, one digit and letters, which follow both in code order.
-        self.lettered = lettered = np.maximum.reduceat(self.codes, self.bounds[:-1]) > ord(_ANY_DIGIT)
-
-        starts, ends = spans(self.codes != SPACE)
-        words, counts = span_hashes(self.codes, starts, ends), np.diff(np.searchsorted(starts, line_ends), prepend=0)
-        self.words, self.lengths, self.counts = words, ends - starts, counts
-        self.prints = np.zeros(len(counts), np.uint64)
-        self.prints[lettered] = fingerprints(words[np.repeat(lettered, counts)], counts[lettered])
-        self.digests = piece_sums(mix(words + expand(counts)[1].astype(np.uint64) * GOLDEN), counts)
-        self.sizes = piece_sums(self.lengths, counts) + counts
-
-    def described(self, ids: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "doc_id": ids[self.text],
-                "line": self.line.astype(np.int32),
-                "simhash": pa.array(self.prints.view(np.int64), mask=~self.lettered),
-                "digest": self.digests.view(np.int64),
-                "bytes": self.sizes.astype(np.int32),
-            }
-        )
+def lettered_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, Lines]:
+    """The lines of a batch that have a letter: the text of each, its number there, and its normalised form."""
+    raw, bounds = code_points(texts, "\n")
+    codes, ends = folding(_ANY_DIGIT).take(raw), np.flatnonzero(raw == LINE_FEED)
+    text, number = expand(np.diff(np.searchsorted(ends, bounds)))
+    starts = np.append(0, ends[:-1] + 1)
+    # Folding leaves nothing but spaces, one digit and letters, which follow both in code order.
+    lettered = np.maximum.reduceat(codes, starts) > ord(_ANY_DIGIT)
+    in_word = (codes != SPACE) & np.repeat(lettered, ends + 1 - starts)
+    kept = in_word | np.append(False, in_word[:-1])
+    spaced = np.add.reduceat(kept, starts, dtype=np.int32)[lettered]
+    padded = np.insert(codes[kept], np.repeat(np.cumsum(spaced), PADDING - 1), 0)
+    return text[lettered], number[lettered], Lines(padded, spaced.astype(np.int64) - 1)
+
 
-    def bands(self, chosen: np.ndarray) -> np.ndarray:
-        theirs = np.repeat(chosen, self.counts)
-        return word_bands(self.words[theirs], self.lengths[theirs], self.counts[chosen])
+def _fingerprints(lines: Lines) -> np.ndarray:
+    return fingerprints(lines.grams(range(PADDING))[lines.codes != 0], lines.lengths + 1).view(np.int64)
 
-    def keys(self, rule: LineRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The keys of the distinct lines that have a letter, each with its line's fingerprint."""
-        chosen = np.zeros_like(self.lettered)
-        chosen[np.unique(self.digests, return_index=True)[1]] = True
-        chosen &= self.lettered
-        bands = self.bands(chosen)
-        yield bands.ravel(), np.tile(self.prints[chosen], len(bands))
-        short = np.flatnonzero(chosen & (self.sizes - 1 <= SHORT_CHARS))
-        forms = [" ".join(as_text(self.codes[self.bounds[at] : self.bounds[at + 1]]).split()) for at in short]
-        for numbers, keys in remnants(forms, rule.budget):
-            yield keys, self.prints[short[numbers]]
+
+def _digests(lines: Lines) -> np.ndarray:
+    places = np.arange(len(lines.codes)) - np.repeat(lines.starts, lines.lengths + PADDING)
+    return piece_sums(mix(places << 32 | lines.codes), lines.lengths + PADDING).view(np.int64)
 
 
 def _line_keys(texts: DataFrame, rule: LineRule) -> DataFrame:
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, some in text_batches(batch["text"]):
-                for keys, prints in _Lines(some).keys(rule):
-                    yield pa.record_batch({"key": keys.view(np.int64), "simhash": prints.view(np.int64)})
-
-    return map_batches(texts, keyed, "key bigint, simhash bigint")
+                *_, lines = lettered_lines(some)
+                if len(lines.lengths):
+                    numbers, entries = line_keys(lines, rule.percent)
+                    yield pa.record_batch({"entry": entries, "simhash": _fingerprints(lines)[numbers]})
 
+    return map_batches(texts, keyed, "entry bigint, simhash bigint")
 
-def _keyed_alike(forms: list[str], left: slice, right: slice) -> np.ndarray:
-    """For two stretches of normalised lines, which pairs share a band or are both short."""
-    short = np.array([len(form) <= SHORT_CHARS for form in forms], bool)
-    alike = short[left, None] & short[right]
-    for band in _Lines(forms).bands(np.ones(len(forms), bool)):
-        alike |= band[left, None] == band[right]
-    return alike
 
+def _candidate_blocks(classes: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """The classes in blocks that hold every two candidates, each with its block's ``size`` and ``pivot``.
 
-def _candidate_blocks(classes: DataFrame, texts: DataFrame, rule: LineRule) -> Blocks:
-    """Blocks that hold every two classes with close fingerprints or a common key, and the text of each class in them."""
+    The pivot is the most frequent class and, among equals, the shortest: the likeliest original of the others.
+    """
     prints = stage(classes.groupBy("simhash").count())
     same_print = prints.where(F.col("count") > 1).select(F.col("simhash").alias("block"), "simhash")
-    same_key = sharing_groups(_line_keys(texts, rule))
-    groups = materialize(close_groups(prints, rule.max_bits).union(same_print).union(same_key).distinct())
-    candidates = materialize(classes.join(groups, "simhash"))
+    sample = texts.where(F.xxhash64("doc_id") % _SAMPLE_EVERY == 0)
+    same_key = materialize(sharing_groups(_line_keys(texts, rule), _line_keys(sample, rule), rule.plausible))
+    groups = close_groups(prints, rule.max_bits).union(same_print).union(same_key).distinct()
+    line = F.struct("copies", (-F.col("length")).alias("brevity"), "node", "simhash", "length")
+    members = materialize(classes.join(groups, "simhash").select("block", "node", line.alias("line")))
+    totals = with_group_totals(members, ["block"], "node", size=(F.sum, F.lit(1)), pivot=(F.max, F.col("line")))
+    return materialize(totals.where(F.col("size") > 1))
 
-    def with_text(lines: Column, one: Column) -> Column:
-        return one.withField("text", lines[one["node"]["line"]].cast("binary"))
 
-    wanted = candidates.groupBy("node.doc_id").agg(F.collect_set(F.struct("node", "simhash")).alias("wanted"))
-    fetched = computed_once(_split("text"), lambda lines: F.transform("wanted", lambda one: with_text(lines, one)))
-    payloads = select_by_id(texts, candidates.select("node.*")).join(wanted, "doc_id").select(F.inline(fetched))
-    return Blocks(slice_blocks(candidates), stage(payloads))
+def _roots(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """``(node, root)`` for each class that links connect with an earlier one.
+
+    Each member of a block is first compared with the pivot. Members that are then connected need not
+    meet each other, so a block of near copies costs linear time. The others meet the whole block, slice by slice.
+    """
+    forms = _forms(texts, members.select("node").distinct())
+    with_pivots = _pairs(members.withColumnRenamed("pivot", "other"), rule)
+    roots = component_roots(_linked(with_pivots, forms, rule))
+
+    def rooted(rows: DataFrame, line: str) -> DataFrame:
+        joined = join_dimension(rows.withColumn("node", F.col(f"{line}.node")), roots, ["node"])
+        return joined.withColumn(f"{line}_root", F.coalesce("root", "node")).drop("root")
+
+    slices = F.ceil(F.col("size") / min(_SLICE_ROWS, max_group_rows(texts.sparkSession)))
+    members = materialize(rooted(rooted(members, "pivot"), "line"))
+    stragglers = members.where(F.col("line_root") != F.col("pivot_root"))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    visiting = stragglers.select("block", every_slice, "line", "line_root")
+    visited = members.select("block", F.pmod(F.xxhash64("node"), slices), "line", "line_root")
+    visited = visited.toDF("block", "slice", "other", "other_root")
+    met = visited.repartition(task_count(texts.sparkSession), "block", "slice").join(visiting, ["block", "slice"])
+    remaining = _pairs(met.where(F.col("line_root") != F.col("other_root")), rule, done=with_pivots)
+    return component_roots(_linked(remaining, forms, rule).union(roots))
+
+
+def _pairs(met: DataFrame, rule: LineRule, done: DataFrame | None = None) -> DataFrame:
+    """The plausible ones among meetings of a ``line`` with an ``other``, each once, as ``node`` and ``neighbour``."""
+    line, other = F.col("line"), F.col("other")
+    bits = F.bit_count(line["simhash"].bitwiseXOR(other["simhash"]))
+    hopeful = met.where(rule.plausible(bits, line["length"], other["length"]) & (line["node"] != other["node"]))
+    # The more frequent class comes second, where a class with very many partners is expected.
+    pairs = hopeful.select(F.least(line, other)["node"], F.greatest(line, other)["node"]).toDF("node", "neighbour")
+    return materialize(pairs.distinct() if done is None else pairs.distinct().join(done, pairs.columns, "anti"))
+
+
+def _linked(pairs: DataFrame, forms: DataFrame, rule: LineRule) -> DataFrame:
+    with_theirs = group_by(pairs, "neighbour").lookup(pairs, forms.toDF("neighbour", "their_form"), "inner")
+    both = with_theirs.repartition(task_count(pairs.sparkSession), "node").join(forms, "node")
+    return both.where(rule.similar(F.col("form"), F.col("their_form"))).select("node", "neighbour")
+
+
+def _forms(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The normalised ``form`` of each ``node``. Hardly any other line is shuffled."""
+    wanted = materialize(nodes.withColumn("place", F.xxhash64("node")))
+    numbered = texts.select("doc_id", F.posexplode(_split("text")).alias("line", "text"))
+    lines = numbered.select(F.struct("doc_id", "line").alias("node"), "text").withColumn("place", F.xxhash64("node"))
+    fetched = sift(lines, wanted.select("place")).where("passes").select("row.*").join(wanted, "node", "semi")
+    form = per_text(texts.sparkSession, lambda some: pa.array(map(normalised, some), pa.string()), "string")
+    return stage(fetched.select("node", form.alias("form")))
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
-    lines = F.col("lines")
-    numbers = F.coalesce(F.transform(lines, lambda _, number: number), F.array().cast("array<int>"))
-    kept = F.when(F.col("doc_id").isNull(), numbers).otherwise(F.coalesce("kept", F.array().cast("array<int>")))
+    lines, none = F.col("lines"), F.array().cast("array<int>")
+    numbers, removed = F.coalesce(F.transform(lines, lambda _, number: number), none), F.coalesce("removed", none)
+    kept = F.transform(F.array_except(numbers, removed), lambda line: lines[line])
     row = (
         F.col("row")
-        .withField("text", F.when(lines.isNotNull(), F.array_join(F.transform(kept, lambda line: lines[line]), "\n")))
+        .withField("text", F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text")))
         .withField("n_lines", F.size(numbers))
-        .withField("removed_lines", F.array_except(numbers, kept))
+        .withField("removed_lines", removed)
     )
     return rows.withColumn("lines", _split("row.text")).select(row.alias("row")).select("row.*")
 

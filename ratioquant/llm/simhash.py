@@ -31,9 +31,9 @@ _CLUSTER_SHARE = 1 / 8
 
 
 def fingerprints(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The SimHash of each non-empty piece of feature hashes: a bit is set if most of its distinct features set it."""
+    """The SimHash of each non-empty piece of 32-bit features: a bit is set if most of its distinct features set it."""
     piece = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    keyed = np.sort(piece << 32 | features >> 32)
+    keyed = np.sort(piece << 32 | features)
     distinct = runs(keyed)[0]
     votes, voters = mix(keyed[distinct] << 32), runs(piece[distinct])[1]
 

@@ -65,3 +65,12 @@ def last_table_row(pattern: str, text: str, free_start: bool = False) -> list[in
         for place, offered in enumerate(text):
             row.append(min(above[place] + (wanted != offered), above[place + 1] + 1, row[place] + 1))
     return row
+
+
+def mistyped(text: str, typos: int, seed: Hashable, letters: str = string.ascii_lowercase, kinds: int = 1) -> str:
+    """The text with some characters replaced or, with three ``kinds`` of typo, also doubled up or left out."""
+    chance, characters = random.Random(str(seed)), list(text)
+    for place in chance.sample(range(len(text)), typos):
+        wrong = chance.choice(letters.replace(text[place], ""))
+        characters[place] = chance.choice([wrong, text[place] + wrong, ""][:kinds])
+    return "".join(characters)

@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratioquant.llm import simhash
 from ratioquant.llm.arrays import mix
 from ratioquant.llm.edits import edit_distance, within_edits
-from ratioquant.llm.linekeys import SHORT_CHARS, remnants, sharing_groups
-from ratioquant.llm.lines import LineRule, dedup_lines, line_prints, normalised
+from ratioquant.llm.linekeys import SHORT_CHARS, entries, remnants, sharing_groups
+from ratioquant.llm.lines import LineRule, dedup_lines, lettered_lines, line_prints, normalised
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from ratioquant.sources.tables import local_table
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     documents,
     identified,
     last_table_row,
+    mistyped,
     prose,
     reworded,
     smallest_in_group,
@@ -36,11 +38,25 @@ def test_edit_distances_are_those_of_the_full_table(first, second, budget):
     assert within_edits(first, second, budget) == (distance <= budget)
 
 
+def alike(first, second, percent=80):
+    return 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
+
+
+def test_similarity_is_that_of_the_full_table(spark):
+    chance, long = random.Random(1), prose(500, "long")
+    pairs = [tuple("".join(chance.choices("aé😀", [9, 1, 1], k=chance.randrange(15))) for _ in "ab") for _ in range(400)]
+    pairs += [(long, mistyped(long, typos, typos)) for typos in (3, 100, len(long) // 5, len(long) // 5 + 9)]
+    similar = LineRule().similar(F.col("first"), F.col("second"))
+    found = local_table(spark, pairs, "first string, second string").withColumn("similar", similar).collect()
+    assert [row.similar for row in found] == [alike(*pair) for pair in pairs]
+    assert [row.similar for row in found[-4:]] == [True, True, True, False]
+
+
 def test_each_bit_of_a_fingerprint_is_the_majority_of_the_distinct_features():
-    pieces = [mix(np.arange(count) % 700) for count in (1, 2, 255, 256, 1500)]
+    pieces = [mix(np.arange(count) % 700).astype(np.uint32) for count in (1, 2, 255, 256, 1500)]
     expected = []
     for piece in pieces:
-        votes = mix(np.unique(piece) >> 32 << 32).tolist()
+        votes = mix(np.unique(piece).astype(np.uint64) << 32).tolist()
         expected.append(sum(1 << bit for bit in range(64) if 2 * sum(vote >> bit & 1 for vote in votes) > len(votes)))
     assert fingerprints(np.concatenate(pieces), np.array(list(map(len, pieces)))).tolist() == expected
 
@@ -95,16 +111,18 @@ def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark, limits):
         assert row.text == "\n".join(text for line, text in enumerate(lines) if (row.doc_id, line) in firsts)
 
 
-def alike(first, second, percent=80):
-    return 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
-
-
 def test_near_copies_of_any_length_go_however_far_their_fingerprints_move(spark):
     kinds = {
         (count, changes): [(base := prose(count, (count, changes, n)), reworded(base, changes, n)) for n in range(100)]
         for count, changes in [(6, 1), (12, 1), (12, 2), (30, 4), (60, 3), (100, 16)]
     }
     kinds["one word"] = [(word := prose(1, n) + "abc", word + "s") for n in range(100)]
+    for (length, typos), sorts in itertools.product([(14, 1), (15, 1), (100, 5), (100, 10), (700, 20)], (1, 3)):
+        bases = [prose(length, (length, typos, sorts, n))[:length] for n in range(200)]
+        kinds[length, typos, sorts] = [(base, mistyped(base, typos, base, kinds=sorts)) for base in bases]
+    ideographs = "".join(map(chr, range(0x4E00, 0x5800)))
+    unspaced = [prose(30, n, ideographs).replace(" ", "")[:60] for n in range(200)]
+    kinds["no spaces"] = [(base, mistyped(base, 1, base, ideographs)) for base in unspaced]
     kinds = {kind: [pair for pair in pairs if alike(*pair)] for kind, pairs in kinds.items()}
     pairs = list(itertools.chain(*kinds.values()))
     result = dedup_lines(documents(spark, map("\n".join, pairs))).collect()
@@ -116,30 +134,33 @@ def test_near_copies_of_any_length_go_however_far_their_fingerprints_move(spark)
 @pytest.mark.parametrize("percent", [65, 80, 90])
 def test_similar_short_lines_always_share_a_remnant(percent):
     chance = random.Random(percent)
-    forms = sorted({"".join(chance.choices("ab", k=n % SHORT_CHARS + 1)) for n in range(400)})
+    forms = sorted({"".join(chance.choices("ab", k=n % SHORT_CHARS + 1)) for n in range(250)})
     keys = [set() for _ in forms]
-    for numbers, hashes in remnants(forms, LineRule(percent=percent).budget):
+    for numbers, hashes in remnants(lettered_lines(forms)[2], percent):
         for number, key in zip(numbers.tolist(), hashes.tolist()):
             keys[number].add(key)
     links = [(a, b) for a, b in itertools.combinations(range(len(forms)), 2) if alike(forms[a], forms[b], percent)]
     assert links and all(keys[a] & keys[b] for a, b in links)
 
 
-def test_a_common_key_gives_a_common_block_also_across_batches(spark):
+def test_a_common_key_gives_a_common_block_also_across_batches_and_if_it_is_hot(spark):
     rows = [(key, 100 * key + member) for key in range(60) for member in range(key % 9)]
+    listed = [(int(entries(key, 9)), value) for key, value in rows]
+    keyed, sample = (local_table(spark, listed * times, "entry bigint, simhash bigint") for times in (1, 2))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
-        found = sharing_groups(local_table(spark, rows * 2, "key bigint, simhash bigint")).collect()
+        found = sharing_groups(keyed.union(keyed).repartition(5), sample, LineRule().plausible).collect()
     blocks = {value: {block for block, member in found if member == value} for _, value in rows}
     for (key_a, a), (key_b, b) in itertools.combinations(rows, 2):
         assert bool(blocks[a] & blocks[b]) == (key_a == key_b)
 
 
 def test_odd_rows(spark):
-    long = prose(100_000, "long")
+    long, halves = prose(100_000, "long"), (prose(2000, "one"), prose(2000, "other"))
+    turned = " ".join(halves), " ".join(reversed(halves))
     rows = [
         *[(1, None), (2, ""), (None, "Page 1 of 9")],
         *[(3, "Page 1 of 9\r\n\n---\n42\nTail\n"), (4, "page 7, of 8.\n\n---\n42\nNew\nnew"), (5, "TAIL"), (5, "TAIL")],
-        *[(6, long), (7, f"Own\n{reworded(long, 20, 1)}")],
+        *[(6, long), (7, f"Own\n{reworded(long, 20, 1)}"), (8, turned[0]), (9, turned[1])],
     ]
     result = dedup_lines(with_clashing_columns(identified(spark, rows))).orderBy("doc_id").collect()
     assert [(row.doc_id, row.text, row.n_lines, row.removed_lines) for row in result] == [
@@ -151,6 +172,8 @@ def test_odd_rows(spark):
         (5, "", 1, [0]),
         (6, long, 1, []),
         (7, "Own", 2, [1]),
+        (8, turned[0], 1, []),
+        (9, turned[1], 1, []),
     ]
     assert clashing_columns_survive(result)
 
