@@ -11,23 +11,24 @@ partitioning. Training shuffles one vector per language and task; prediction shu
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratioquant.llm.arrays import mix, portions, runs
 from ratioquant.llm.characters import fold, folding
 from ratioquant.llm.frames import whole_row
 from ratioquant.llm.workers import map_batches, per_text, text_batches
-from ratioquant.session import materialize
+from ratioquant.session import materialize, stage
 
 UNDETERMINED = "und"
 
-# More than there are languages. A label column beyond this holds something else, and would not fit a broadcast.
-MAX_LANGUAGES = 10_000
+# The prototypes that are broadcast at a time have this many components in all, which weigh 32 MB.
+_COMPONENTS_AT_ONCE = 1 << 22
 
 # A long text is bundled this many characters, and this many distinct n-grams, at a time.
 _WINDOW = 1 << 20
@@ -87,11 +88,15 @@ class Encoder:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """One prototype of length 1 for each of the ``languages``, which are sorted."""
+    """One prototype of length 1 for each of the ``languages``, which are sorted.
+
+    If there are too many for one broadcast, the sums of the ``later`` ones stay in a stored table.
+    """
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    later: DataFrame | None = None
 
     def predict(self, texts: Sequence[str]) -> pa.StructArray:
         """The nearest language of each text, and the cosine to its prototype."""
@@ -123,12 +128,17 @@ def learn_languages(docs: DataFrame, encoder: Encoder = Encoder()) -> LanguageMo
 
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     partial = map_batches(labelled, bundle_by_language, "lang string, axis bigint, total double")
-    totals = materialize(partial.groupBy("lang", "axis").agg(F.sum("total").alias("total")))
-    if totals.count() > MAX_LANGUAGES * encoder.dimensions:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot hold languages")
+    return _first_block(materialize(partial.groupBy("lang", "axis").agg(F.sum("total").alias("total"))), encoder)
+
+
+def _first_block(totals: DataFrame, encoder: Encoder) -> LanguageModel:
+    most, later = max(_COMPONENTS_AT_ONCE // encoder.dimensions, 1), None
+    names = totals.where(F.col("axis") == 0).orderBy("lang").limit(most + 1).collect()
+    if len(names) > most:
+        totals, later = totals.where(F.col("lang") < names[-1].lang), totals.where(F.col("lang") >= names[-1].lang)
     listed = totals.toArrow().sort_by([("lang", "ascending"), ("axis", "ascending")])
     prototypes = _unit(listed["total"].to_numpy().reshape(-1, encoder.dimensions))
-    return LanguageModel(encoder, tuple(listed["lang"].unique().to_pylist()), prototypes)
+    return LanguageModel(encoder, tuple(listed["lang"].unique().to_pylist()), prototypes, later)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,11 +146,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row is judged by its whole text alone, however long. A text that is null or has no letter
     gets ``und`` and 0, as does every text if the model learned no language. Ties go to the language
-    that sorts first.
+    that sorts first. Other columns pass through, and an empty table stays empty. A model with
+    thousands of languages takes one pass over the texts for each block of them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    verdict = per_text(docs.sparkSession, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    judged = docs.select(whole_row(), verdict.alias("verdict"))
+
+    def verdict(shared: Broadcast) -> Column:
+        return per_text(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+
+    spark = docs.sparkSession
+    block = spark.sparkContext.broadcast(replace(model, later=None))
+    judged = docs.select(whole_row(), verdict(block).alias("verdict"))
+    while model.later is not None:
+        judged, model = stage(judged), _first_block(model.later, model.encoder)
+        block.destroy()
+        block = spark.sparkContext.broadcast(replace(model, later=None))
+        better = F.when(F.col("rival.score") > F.col("verdict.score"), F.col("rival")).otherwise(F.col("verdict"))
+        contested = judged.select("*", "row.text").withColumn("rival", verdict(block))
+        judged = contested.select("row", better.alias("verdict"))
     row = F.col("row").withField("lang_pred", F.col("verdict.lang_pred")).withField("score", F.col("verdict.score"))
     return judged.select(row.alias("row")).select("row.*")
 

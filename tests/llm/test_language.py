@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 
 from ratioquant.llm import language
+from ratioquant.llm.arrays import mix
 from ratioquant.llm.language import Encoder, identify_languages, learn_languages
 from ratioquant.sources.tables import local_table
 from tests.comparison import plan_of
@@ -46,6 +49,26 @@ def test_unseen_texts_get_their_language_without_a_shuffle(spark, model):
     assert "Exchange" not in plan_of(judged)
 
 
+def plain_profile(text):
+    """The sum over all trigrams of the product of their letters' sign vectors, each rotated by its place."""
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    seeds = mix(mix(np.array(list(map(ord, spaced)))))[:, None] + np.arange(32, dtype=np.uint64)
+    signs = 1.0 - 2 * np.unpackbits(mix(seeds).view(np.uint8), axis=1)
+    return (np.roll(signs[:-2], 128, axis=1) * np.roll(signs[1:-1], 64, axis=1) * signs[2:]).sum(axis=0)
+
+
+@pytest.mark.parametrize("languages_at_once", [1, 3])
+def test_verdicts_are_those_of_plain_vectors_in_blocks_of_any_size(spark, labelled, monkeypatch, languages_at_once):
+    monkeypatch.setattr(language, "_COMPONENTS_AT_ONCE", 2048 * languages_at_once)
+    rows = labelled.dropna().collect()
+    sums = {name: sum(plain_profile(row.text) for row in rows if row.lang == name) for name in ALPHABETS}
+    texts = [prose(1 + n % 5, n, letters).title() for n, letters in enumerate([*ALPHABETS.values(), "aeinrs"] * 5)]
+    for row in identify_languages(documents(spark, texts), learn_languages(labelled)).collect():
+        own = plain_profile(row.text)
+        cosines = {name: own @ total / np.linalg.norm(own) / np.linalg.norm(total) for name, total in sums.items()}
+        assert (row.lang_pred, row.score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values())))
+
+
 def test_training_ignores_partitioning_and_rows_with_nulls(labelled, model):
     again = learn_languages(labelled.repartition(3))
     assert again.languages == model.languages == ("greek", "one", "two")
