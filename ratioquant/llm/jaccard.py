@@ -141,6 +141,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
 
     A null text counts as empty, and a pair exactly at the threshold links. Rows that share a
     ``doc_id`` are one document, with the greatest of their texts; rows without one are left out.
+    Other columns play no part, whatever their names, and an empty table gives empty results.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text")).where(F.col("doc_id").isNotNull())
     profiles = stage(map_batches(texts, lambda batches: _profiles(batches, similarity), _PROFILE))

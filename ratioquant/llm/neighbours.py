@@ -77,7 +77,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     Left out are rows without an id, and vectors that are null, empty or zero or hold a null or
     non-finite component. Rows that share an id count once, with the smallest of their vectors.
-    Vectors are compared only with those of their own length.
+    Vectors are compared only with those of their own length. Other columns play no part, whatever
+    their names, and an empty table finds and offers nothing.
     """
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0)

@@ -64,6 +64,7 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add or replace ``score``, the probability of quality 1.
 
     Each row is judged by its whole text alone, so equal texts tie. A text that is null or has no word scores 0.
+    Other columns pass through, and an empty table stays empty.
     """
     return docs.withColumn("score", _score(docs.sparkSession, forest))
 

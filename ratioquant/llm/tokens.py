@@ -132,7 +132,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, table_size: int = 100_00
     """Add or replace ``n_tokens``: the number of tokens that the library gives for each row's whole text.
 
     A null text counts as empty. The broadcast table holds at most ``table_size`` pre-tokens; the
-    counts do not depend on it.
+    counts do not depend on it. A repeated row is counted each time, and an empty table stays empty.
     """
     frequent = frequent_pre_tokens(docs, tokenizer.implied_prefix, table_size) if table_size else []
     shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer, frequent))

@@ -37,6 +37,25 @@ def test_statistics_of_a_known_text():
     assert {name: features[name][1] for name in expected} == pytest.approx(expected)
 
 
+def test_each_split_is_the_best_of_an_exhaustive_search():
+    chance = np.random.default_rng(3)
+    rows = chance.integers(0, 20, (600, 4)).astype(float)
+    labels = (rows @ [3, -2, 1, 0] + chance.normal(0, 9, 600) > 19).astype(int)
+    forest = fit_forest(rows, labels, Boosting(trees=1, depth=2, feature_share=1))
+    prior = 1 / (1 + np.exp(-forest.bias))
+
+    def worth(chosen):
+        return (prior - labels[chosen]).sum() ** 2 / (chosen.sum() * prior * (1 - prior) + 1)
+
+    def best(inside):
+        splits = {(feature, at + 0.5): rows[:, feature] <= at for feature in range(4) for at in range(19)}
+        return max(splits, key=lambda split: worth(inside & splits[split]) + worth(inside & ~splits[split]))
+
+    root = best(np.ones(600, bool))
+    left = rows[:, root[0]] <= root[1]
+    assert list(zip(forest.features[0], forest.thresholds[0])) == [root, best(left), best(~left)]
+
+
 def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
     rows = np.random.default_rng(0).normal(size=(3000, 4))
     labels = ((rows[:, 0] > 0.3) != (rows[:, 1] > 0)).astype(int)
