@@ -65,22 +65,28 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     A span has the ``start`` and ``end``, in characters, of a reply and the mark that ends it. A null
     text is rendered as empty. A conversation is one row, with ``part`` 0, unless turns of it begin
     beyond ``part_chars`` characters; these go into further parts, so that no row grows without bound.
+    ``n_parts`` marks such a conversation: a reply in one of its later parts has its prompt in an earlier one.
+    Other columns play no part, whatever their names, and an empty table gives an empty one.
     """
     maximal = materialize(maximal_conversations(turns))
     role = F.coalesce("role", F.lit(template.missing_role))
     header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
     body = F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text))
+    begin = F.col("end") - F.length("piece")
+    overflows = F.floor(F.col("end") / part_chars) > F.floor(begin / part_chars)
+    cut = (overflows & (F.col("position") < F.col("n_turns"))).cast("int")
 
     def rendered(rows: DataFrame, groups: Groups) -> DataFrame:
         kept = groups.colocate(rows, maximal).where(F.col("n_turns").isNotNull())
         numbered = _numbered(_with_digests(kept), groups).withColumn("piece", F.concat(header, body))
-        return groups.running(numbered, ["position"], end=running_sum(F.length("piece")))
+        placed = groups.running(numbered, ["position"], end=running_sum(F.length("piece")))
+        return groups.attach(groups.running(placed, ["position"], cuts=running_sum(cut)), all_cuts=F.sum(cut))
 
     wanted = sift(turns.select(*_TURN), maximal.select("conv_id")).where("passes").select("row.*")
     pieces = group_by(turns.select("conv_id"), "conv_id").apply(wanted, rendered)
-    begin = F.col("end") - F.length("piece")
     reply = F.when(F.col("role") == template.trained_role, F.struct((begin + F.length(header)).alias("start"), "end"))
-    parts = pieces.groupBy("conv_id", F.floor(begin / part_chars).cast("int").alias("part"), "n_turns", "n_copies").agg(
+    numbers = {"part": (F.col("cuts") - cut).cast("int"), "n_parts": (F.col("all_cuts") + 1).cast("int")}
+    parts = pieces.withColumns(numbers).groupBy("conv_id", *numbers, "n_turns", "n_copies").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
         F.sort_array(F.collect_list(reply)).alias("spans"),
         F.min(begin).alias("begin"),

@@ -71,7 +71,8 @@ WITH turns AS (
         list({'start': stop - length(body), 'end': stop} ORDER BY position) FILTER (role = 'assistant') AS spans
     FROM placed GROUP BY conv_id
 )
-SELECT conv_id, 0 AS part, n_turns, count(*) OVER (PARTITION BY content) AS n_copies, text, coalesce(spans, []) AS spans
+SELECT conv_id, 0 AS part, 1 AS n_parts, n_turns, count(*) OVER (PARTITION BY content) AS n_copies, text,
+    coalesce(spans, []) AS spans
 FROM whole
 WHERE NOT EXISTS (
     FROM whole longer WHERE longer.n_turns > whole.n_turns AND longer.content[:whole.n_turns] = whole.content)

@@ -39,6 +39,7 @@ def test_a_very_long_conversation_comes_in_parts_that_lose_nothing(spark, any_gr
     texts = [f"{turn} " * (50_000 if turn == 7 else 5) for turn in range(40)]
     parts = sorted(format_chats(local_table(spark, alternating([texts, texts[:9]]), TURNS), part_chars=300).collect())
     assert len(parts) > 5 and {(part.conv_id, part.n_turns) for part in parts} == {(0, 40)}
+    assert [(part.part, part.n_parts) for part in parts] == [(number, len(parts)) for number in range(len(parts))]
     assert "".join(part.text for part in parts).split("\n")[1::2] == [f"{text}<|im_end|>" for text in texts]
     replies = [part.text[span.start : span.end] for part in parts for span in part.spans]
     assert replies == [f"{text}<|im_end|>\n" for text in texts[1::2]]
