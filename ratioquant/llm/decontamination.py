@@ -6,13 +6,16 @@ within the passage's edit budget. By the q-gram lemma, a stretch within ``k`` ed
 adjacent diagonals. Only bands of diagonals that reach this count are aligned, so the filter loses
 no match (Rasmussen, Stoye and Myers, "Efficient q-gram Filters", 2006).
 
-The passages are indexed and broadcast, and documents are searched where they lie.
+Each q-gram of an item is indexed once, and its passages are counted as stretches along a band. Items
+that need shorter q-grams have indexes of their own, so that they do not slow the search for the
+others. The indexes are broadcast, and documents are searched where they lie.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +32,19 @@ from ratioquant.operators.measures import running_sum
 from ratioquant.operators.ordered import running_overall
 from ratioquant.session import materialize, stage
 
-_LEAK_FIELDS = ("item_id", "passage", "start", "end", "edits")
-_LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
+_MATCH_FIELDS = {**dict.fromkeys(("item_id", "passage", "start", "end", "edits"), "bigint"), "is_short": "boolean"}
+_MATCHES = f"array<struct<{', '.join(map(': '.join, _MATCH_FIELDS.items()))}>>"
 
 # A task holds about this many shared q-grams, and aligns this many regions, at a time.
 _HITS_AT_ONCE = 1 << 20
 _REGIONS_AT_ONCE = 2048
 
-# Each character lies in up to a dozen passages, so an index of this many holds about four million q-grams.
-_INDEX_CHARS = 400_000
+# An index of this many characters takes about 130 MB.
+_INDEX_CHARS = 6_000_000
 
 # An odd multiplier near 2^32 over the golden ratio, and the bounds on the table that its hashes address.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_SLOTS_PER_GRAM, _MAX_SLOT_BITS = 16, 23
+_SLOTS_PER_GRAM, _MAX_SLOT_BITS = 16, 24
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ class LeakRule:
 
     An item is cut into equal passages of ``passage_chars`` to twice as many characters that overlap
     by half; a shorter item is one passage. A passage may differ by ``edit_percent`` of its length.
-    Items under ``min_chars`` are ignored, because innocent texts contain them too.
+    An item under ``min_chars`` is short: it must match exactly, and is reported apart from the
+    leaks, because innocent texts contain it too. With ``min_chars=1``, every item can leak.
 
     Windows of exactly ``passage_chars`` follow as further passages. They lie so close that a verbatim
     quote of that length less its edit budget, by default 58 characters, is found wherever it starts.
@@ -67,51 +71,83 @@ class LeakRule:
 
     def passages(self, text: str) -> list[str]:
         item = folded_text(text, folding())
-        if len(item) < self.min_chars:
-            return []
-        halves = 2 * max(len(item) // self.passage_chars, 1)
-        cuts = [len(item) * half // halves for half in range(halves + 1)]
-        last, stride = max(len(item) - self.passage_chars, 0), self.passage_chars * self.edit_percent // 100 + 1
-        windows = [(start, min(start + self.passage_chars, len(item))) for start in [*range(0, last, stride), last]]
-        return [item[start:end] for start, end in dict.fromkeys([*zip(cuts, cuts[2:]), *windows])]
+        return [item[start:end] for start, end in self.spans(len(item))] if item else []
+
+    def spans(self, length: int) -> list[tuple[int, int]]:
+        """The start and end of each passage of an item of this length."""
+        if length < self.min_chars:
+            return [(0, length)]
+        halves = 2 * max(length // self.passage_chars, 1)
+        cuts = [length * half // halves for half in range(halves + 1)]
+        last, stride = max(length - self.passage_chars, 0), self.passage_chars * self.edit_percent // 100 + 1
+        windows = [(start, min(start + self.passage_chars, length)) for start in [*range(0, last, stride), last]]
+        return list(dict.fromkeys([*zip(cuts, cuts[2:]), *windows]))
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
+    """Some benchmark items, in ``tiers`` of those that allow q-grams of a similar length."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
-        cut = [(item_id, *numbered) for item_id, text in items for numbered in enumerate(rule.passages(text))]
-        self.item_ids = pa.array([item_id for item_id, _, _ in cut], pa.int64())
-        self.numbers = np.array([number for _, number, _ in cut], np.int64)
-        self.codes, bounds = code_points([passage for _, _, passage in cut])
-        self.starts, self.lengths = bounds[:-1], np.diff(bounds)
-        self.budgets = self.lengths * rule.edit_percent // 100
-        self.band = int(self.budgets.max(initial=0)) + 1
-        # The longest q-gram of which the lemma still promises every passage at least one.
-        self.gram = int((self.lengths // (self.budgets + 1)).min(initial=rule.longest_gram))
-        self.needed = self.lengths + 1 - (self.budgets + 1) * self.gram
-
-        passage, place = expand(self.lengths - self.gram + 1)
-        self.slot_bits = min((_SLOTS_PER_GRAM * (len(passage) + 1)).bit_length(), _MAX_SLOT_BITS)
-        slots = self._slots(self.codes)[self.starts[passage] + place]
-        by_slot = np.argsort(slots)
-        self.first_entry = offsets(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
-        self.entry_passage, self.entry_place = passage[by_slot].astype(np.int32), place[by_slot].astype(np.int32)
+        forms = [folded_text(text, folding()) for _, text in items]
+        self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
+        self.is_short = np.array([len(form) < rule.min_chars for form in forms], bool)
+        alike = defaultdict(dict)
+        for number, (form, is_short) in enumerate(zip(forms, self.is_short)):
+            size = min(len(form), rule.longest_gram).bit_length() if is_short else len(form) >= rule.passage_chars
+            if form:
+                alike[is_short, size][number] = form
+        self.tiers = [_Tier(own, rule, 0 if is_short else rule.edit_percent) for (is_short, _), own in alike.items()]
 
     def search(self, texts: Sequence[str]) -> pa.ListArray:
-        """For each text, the closest match of every passage that it leaks; of equally close ones, the first."""
+        """For each text, the closest match of every passage that it holds; of equally close ones, the first."""
         # No alignment within a budget can bridge a gap as wide as a band, so the texts are searched as one.
-        folded = fold(texts, folding(), gap=self.band)
-        verified = [self._align(folded.codes, *regions) for regions in self._regions(folded.codes)]
-        passage, start, end, edits = np.concatenate([np.empty((4, 0), np.int64), *verified], axis=1)
+        gap = max((tier.band for tier in self.tiers), default=1)
+        folded = fold(texts, folding(), gap)
+        verified = [matches for tier in self.tiers for matches in tier.matches(folded.codes)]
+        item, passage, start, end, edits = np.concatenate([np.empty((5, 0), np.int64), *verified], axis=1)
         text = folded.text_at((start + end) // 2)
-        begin, length = folded.bounds[text], np.diff(folded.bounds)[text] - self.band
+        begin, length = folded.bounds[text], np.diff(folded.bounds)[text] - gap
         start = (folded.origin.take(start, mode="clip") - begin).clip(0, length)
         end = (folded.origin.take(end - 1, mode="clip") + 1 - begin).clip(0, length)
-        ranked = np.lexsort((end, start, edits, passage, text))
-        best = ranked[runs(text[ranked], passage[ranked])[0]]
-        found = [self.item_ids.take(passage[best]), self.numbers[passage[best]], start[best], end[best], edits[best]]
-        return nested(pa.StructArray.from_arrays(found, _LEAK_FIELDS), np.bincount(text[best], minlength=len(texts)))
+        ranked = np.lexsort((end, start, edits, passage, item, text))
+        best = ranked[runs(text[ranked], item[ranked], passage[ranked])[0]]
+        item, places = item[best], (column[best] for column in (passage, start, end, edits))
+        found = pa.StructArray.from_arrays([self.item_ids.take(item), *places, self.is_short[item]], [*_MATCH_FIELDS])
+        return nested(found, np.bincount(text[best], minlength=len(texts)))
+
+
+class _Tier:
+    """Numbered items end to end, the places of each q-gram in them, and their passages in order of their starts."""
+
+    def __init__(self, items: dict[int, str], rule: LeakRule, edit_percent: int):
+        self.codes, bounds = code_points(list(items.values()))
+        spans = list(map(cache(lambda length: np.array(rule.spans(length))), np.diff(bounds).tolist()))
+        item, number = expand(np.array(list(map(len, spans))))
+        start, end = np.concatenate(spans).T + bounds[item]
+        passages = np.array([np.array(list(items))[item], number, start, end - start], np.int32)
+        self.items, self.numbers, self.starts, self.lengths = passages[:, np.argsort(start)].copy()
+        self.budgets = self.lengths * edit_percent // 100
+        self.band, self.longest = int(self.budgets.max()) + 1, int(self.lengths.max())
+        # The longest q-gram of which the lemma still promises every passage at least one.
+        self.gram = int((self.lengths // (self.budgets + 1)).min(initial=rule.longest_gram))
+        self.fewest = int(self._needed(slice(None)).min())
+
+        self.slot_bits = min((_SLOTS_PER_GRAM * len(self.codes)).bit_length(), _MAX_SLOT_BITS)
+        slots = self._slots(self.codes)
+        self.first_entry = np.zeros((1 << self.slot_bits) + 1, np.int32)
+        np.add.at(self.first_entry, slots + 1, np.int32(1))
+        np.cumsum(self.first_entry, dtype=np.int32, out=self.first_entry)
+        self.places = np.argsort(slots).astype(np.int32)
+
+    def matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Item, passage, start, end and edits of the matches in a folded text. One may come more than once."""
+        for positions, places in self._hits(codes):
+            passage, diagonal = self._regions(positions, places)
+            for some in portions(np.ones(len(passage), int), _REGIONS_AT_ONCE):
+                yield self._align(codes, passage[some], diagonal[some])
+
+    def _needed(self, passage: np.ndarray | slice) -> np.ndarray:
+        return self.lengths[passage] + 1 - (self.budgets[passage] + 1) * self.gram
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each position. A collision adds a hit, and never takes one away."""
@@ -121,40 +157,48 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return (hashes >> 32 - self.slot_bits).astype(np.int64)
 
-    def _regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages, each with the first of ``3 * band`` diagonals that enclose a band with enough shared q-grams."""
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position in the text and the place in the items of each shared q-gram, in overlapping portions."""
         slots = self._slots(codes)
         first = self.first_entry[slots]
-        counts = self.first_entry[slots + 1] - first
-        positions = np.flatnonzero(counts)
-        reach = int(self.lengths.max(initial=0)) + self.band
-        stride = (len(codes) + 2 * reach) // self.band * self.band + self.band
+        counts = self.first_entry[1:][slots] - first
+        positions, reach = np.flatnonzero(counts), self.longest + self.band
         for window in portions(counts[positions], _HITS_AT_ONCE):
             own = positions[window.start : np.searchsorted(positions, positions[window.stop - 1] + reach)]
-            hit, entry = expand(counts[own])
-            entry += first[own][hit]
-            # Sorted like this, the hits of a passage follow each other by diagonal.
-            keys = np.sort(self.entry_passage[entry] * np.int64(stride) + own[hit] - self.entry_place[entry] + reach)
-            passage, diagonal = np.divmod(np.unique(self._band_starts(keys, stride) // self.band) * self.band, stride)
-            for some in portions(np.ones(len(passage), int), _REGIONS_AT_ONCE):
-                yield passage[some], diagonal[some] - reach - self.band
+            bounds = offsets(counts[own])
+            entries = np.arange(bounds[-1]) + np.repeat(first[own] - bounds[:-1], counts[own])
+            yield np.repeat(own, counts[own]), self.places[entries]
+
+    def _regions(self, positions: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages, each with the first of ``2 * band`` diagonals on which it has enough hits.
 
-    def _band_starts(self, keys: np.ndarray, stride: int) -> np.ndarray:
-        """The hits from which on a band as wide as the passage's budget allows holds enough hits."""
-        further = keys[int(self.needed.min()) - 1 :]
-        possible = np.flatnonzero(further - keys[: len(further)] < self.band)
-        passage = keys[possible] // stride
-        last = possible + self.needed[passage] - 1
-        enough = (last < len(keys)) & (keys.take(last, mode="clip") - keys[possible] <= self.budgets[passage])
-        return keys[possible[enough]]
+        These bands overlap by half, so one of them encloses the whole of any alignment within a budget.
+        """
+        shift, stride = len(self.codes) + self.band, len(self.codes) + self.longest
+        keys = (positions - places + shift) // self.band * stride + places
+        # Sorted like this, the hits of a band follow each other along the items.
+        keys = np.sort(np.concatenate([keys, keys - stride]))
+        further = keys[self.fewest - 1 :]
+        dense = np.flatnonzero(further - keys[: len(further)] < self.longest)
+        band, place = np.divmod(keys[dense], stride)
+
+        # Each dense stretch puts forward the passages that may reach over it, unless the one before has done so.
+        low, high = np.searchsorted(self.starts, np.array([place - self.longest, place], np.int32), "right")
+        low[1:] = np.maximum(low[1:], np.where(band[1:] == band[:-1], high[:-1], 0))
+        stretch, passage = expand(high - low)
+        band, passage = band[stretch], passage + low[stretch]
+        opening = band * stride + self.starts[passage]
+        before, through = np.searchsorted(keys, [opening, opening + self.lengths[passage] - self.gram + 1])
+        enough = through - before >= self._needed(passage)
+        return passage[enough], (band * self.band - shift + self.starts[passage])[enough]
 
     def _align(self, codes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the regions whose best banded alignment is within the budget.
+        """The matches among the regions: those whose best banded alignment is within the budget.
 
         All regions advance together, one character of their passages at a time. A cell holds
         ``edits * width + start``, so that the minimum also carries along where its alignment began.
         """
-        width, lengths = 3 * self.band, self.lengths[passage]
+        width, lengths = 2 * self.band, self.lengths[passage]
         steps, lanes = np.arange(lengths.max())[:, None], np.arange(width, dtype=np.int32)[:, None]
         wanted = self.codes.take(self.starts[passage] + steps, mode="clip")
         at = diagonal + np.arange(len(steps) + width)[:, None]
@@ -166,7 +210,8 @@ class PassageIndex:
             np.minimum(moved[:-1], cells[1:] + one_edit, out=moved[:-1])
             np.copyto(cells, np.minimum.accumulate(moved - skipping) + skipping, where=step < lengths)
         edits, start = np.divmod(cells.min(axis=0), width)
-        found = np.stack([passage, diagonal + start, diagonal + lengths + cells.argmin(axis=0), edits])
+        end = diagonal + lengths + cells.argmin(axis=0)
+        found = np.stack([self.items[passage], self.numbers[passage], diagonal + start, end, edits])
         return found[:, edits <= self.budgets[passage]]
 
 
@@ -176,29 +221,37 @@ def find_leaks(
     """Add or replace ``leaks``: the passages of ``benchmark`` (``item_id``, ``text``) in each row's whole text.
 
     A leak has the ``item_id``, the number of the ``passage``, the ``start`` and ``end`` of the match
-    in characters of the original text, and its ``edits``. Null and empty texts leak nothing, items
-    without text match nothing, and repeated items count once. Ids may be null.
+    in characters of the original text, and its ``edits``. Short items are listed in the same way in
+    ``short_matches``. Null and empty texts leak nothing, items without a letter or digit match
+    nothing, and repeated items count once. Ids may be null. Every row is searched on its own, repeated
+    and very long ones too; other columns pass through, and an empty table stays empty.
 
     One index holds about ``index_chars`` characters of the benchmark. A larger benchmark takes one
     pass over the texts for each such part, with the same result.
     """
-    found = _rows_with_leaks(docs, benchmark, rule, index_chars)
-    return found.select(F.col("row").withField("leaks", F.sort_array("leaks")).alias("row")).select("row.*")
+    row = F.col("row").withField("leaks", _listed(short=False)).withField("short_matches", _listed(short=True))
+    return _rows_with_matches(docs, benchmark, rule, index_chars).select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = _INDEX_CHARS
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    return _rows_with_leaks(docs, benchmark, rule, index_chars).where(F.size("leaks") == 0).select("row.*")
+    """The rows, unchanged, in which ``find_leaks`` finds no leak."""
+    found = _rows_with_matches(docs, benchmark, rule, index_chars)
+    return found.where(F.forall("matches", lambda match: match["is_short"])).select("row.*")
+
+
+def _listed(short: bool) -> Column:
+    own = F.filter("matches", lambda match: match["is_short"] == short)
+    return F.sort_array(F.transform(own, lambda match: match.dropFields("is_short")))
 
 
-def _rows_with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_chars: int) -> DataFrame:
+def _rows_with_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_chars: int) -> DataFrame:
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
     total_chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if total_chars <= index_chars:
-        return docs.select(whole_row(), _leaks(spark, _shared_index(items, rule)))
+        return docs.select(whole_row(), _matches(spark, _shared_index(items, rule)))
 
     placed = running_overall(items, ["item_id", "text"], so_far=running_sum(F.length("text")))
     parts = materialize(placed.withColumn("part", F.floor((F.col("so_far") - 1) / index_chars)))
@@ -206,17 +259,17 @@ def _rows_with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, inde
     findings = []
     for part in range(math.ceil(total_chars / index_chars)):
         index = _shared_index(parts.where(F.col("part") == part), rule)
-        findings.append(stage(docs.select(digest, _leaks(spark, index)).select("digest", F.inline("leaks"))))
+        findings.append(stage(docs.select(digest, _matches(spark, index)).select("digest", F.inline("matches"))))
         index.destroy()
     by_text = reduce(DataFrame.union, findings).groupBy("digest")
-    leaked = materialize(by_text.agg(F.collect_set(F.struct(*_LEAK_FIELDS)).alias("leaks")))
+    leaked = materialize(by_text.agg(F.collect_set(F.struct(*_MATCH_FIELDS)).alias("matches")))
     joined = join_dimension(docs.select(whole_row(), digest), leaked, ["digest"])
-    return joined.select("row", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
+    return joined.select("row", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
 
 
 def _shared_index(items: DataFrame, rule: LeakRule) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(PassageIndex(items.select("item_id", "text").collect(), rule))
 
 
-def _leaks(spark: SparkSession, index: Broadcast) -> Column:
-    return per_text(spark, lambda texts: index.value.search(texts), _LEAKS).alias("leaks")
+def _matches(spark: SparkSession, index: Broadcast) -> Column:
+    return per_text(spark, lambda texts: index.value.search(texts), _MATCHES).alias("matches")

@@ -179,13 +179,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is contaminated, by which benchmark items, and where."""
+    """Whether each document is contaminated, by which benchmark items, and where; and the short items it holds."""
     docs, benchmark = read_tables(spark, folder, "documents", "benchmark")
     return decontamination.find_leaks(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_distinct("leaks.item_id").alias("item_ids"),
         "leaks",
+        F.col("short_matches.item_id").alias("short_item_ids"),
     )
 
 

@@ -80,6 +80,33 @@ def test_an_item_within_its_own_budget_is_found_even_if_no_window_is():
     assert [(leak["passage"], leak["edits"]) for leak in leaks] == [(0, 7)]
 
 
+def test_short_items_are_matched_exactly_and_reported_apart(spark):
+    question = "日本で一番高い山の名前は何ですか"
+    benchmark = local_table(spark, [(1, f"{question}？"), (2, "Why?"), (3, "7"), (4, "?!")], ITEMS)
+    docs = documents(spark, [question, question.replace("山", "川"), "But WHY, and why 7?", "wh y"])
+    found = find_leaks(docs, benchmark).collect()
+    matches = [[(match.item_id, row.text[match.start : match.end]) for match in row.short_matches] for row in found]
+    assert matches == [[(1, question)], [], [(2, "WHY"), (3, "7")], []] and not any(row.leaks for row in found)
+    assert drop_contaminated(docs, benchmark).count() == 4
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark, LeakRule(min_chars=10)).collect()] == [2, 3]
+
+
+def test_a_short_item_does_not_shorten_the_q_grams_of_the_others():
+    items = [*(prose(40, n) for n in range(5)), "x" * 20, "y"]
+    long, medium, short = PassageIndex(list(enumerate(items)), LeakRule()).tiers
+    assert (long.gram, medium.gram, short.gram) == (8, 6, 1)
+    assert len(long.places) <= sum(map(len, items[:5]))
+
+
+def test_five_megabytes_of_items_take_one_scan_of_the_corpus(spark):
+    text = random.Random(1).randbytes(2_500_000).hex()
+    items = [text[start : start + 500] for start in range(0, len(text), 500)]
+    docs = documents(spark, [f"{prose(30, 1)} {items[9876][100:180]}", prose(30, 2)])
+    found = find_leaks(docs, local_table(spark, list(enumerate(items)), ITEMS))
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
+    assert [{leak.item_id for leak in row.leaks} for row in found.collect()] == [{9876}, set()]
+
+
 def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
     items = [prose(20, n) for n in range(6)]
     benchmark = local_table(spark, list(enumerate(items)), ITEMS)
