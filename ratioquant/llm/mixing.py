@@ -98,20 +98,29 @@ class Mix:
             parts["doc_id"].alias("doc_ids"), F.array_join(parts["text"], " ").alias("text")
         )
 
-    def documents(self) -> DataFrame:
-        """The mix in the columns of ``docs``: each document once for every epoch that takes from it.
+    def documents(self, with_places: bool = False) -> DataFrame:
+        """The mix in the columns of ``docs``: a row for each unbroken stretch that an epoch takes of a document.
 
-        In a source's last epoch, a document may lie partly in blocks that are not drawn. Its text
-        then holds the drawn words only, with their own white space.
+        That is the whole text, unless the document lies partly in blocks that its source's last epoch
+        does not draw. Words that were not adjacent are never joined. ``with_places`` adds or replaces
+        the stretch's ``epoch`` and its ``first_word``, both counted from 0.
         """
-        wanted = self.pieces().groupBy("doc_id", "epoch").agg(
-            (F.sum("length") == F.max("size")).alias("whole"),
-            F.sort_array(F.collect_list(F.struct("first", "length"))).alias("pieces"),
+        starts, ends = (F.sort_array(F.collect_list(edge)) for edge in ("first", F.col("first") + F.col("length")))
+        unbroken = F.zip_with(
+            F.array_except(starts, ends),
+            F.array_except(ends, starts),
+            lambda start, end: F.struct(start.alias("first"), (end - start).alias("length")),
         )
+        wanted = self.pieces().groupBy("doc_id", "epoch", "size").agg(unbroken.alias("stretches"))
+        stretches = F.col("stretches")
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
-        drawn = F.array_join(_with_texts(F.col("pieces"), spaced_words, "")["text"], "")
-        taken = F.col("row").withField("text", F.when(F.col("whole"), F.col("row.text")).otherwise(drawn))
-        rows = self.docs.select("doc_id", whole_row()).join(wanted, "doc_id")
+        whole = F.array(stretches[0].withField("text", F.col("row.text")))
+        cut = _with_texts(stretches, spaced_words, "")
+        texts = F.when(stretches[0]["length"] == F.col("size"), whole).otherwise(cut)
+        rows = self.docs.select("doc_id", whole_row()).join(wanted, "doc_id").select("row", "epoch", F.inline(texts))
+        taken = F.col("row").withField("text", F.col("text"))
+        if with_places:
+            taken = taken.withField("epoch", F.col("epoch")).withField("first_word", F.col("first"))
         return rows.select(taken.alias("row")).select("row.*")
 
 
@@ -125,6 +134,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule) -> Mix:
     Null is a source like any other. A source without a positive weight gives nothing, and one that
     is listed twice has its larger weight. Null and empty texts have size 0. Rows that share a
     ``doc_id`` are one document, with the greatest of their texts, and rows without one are left out.
+    A long text fills as many blocks as it needs, and sources that tie in size and weight get the same
+    target. Other columns play no part, whatever their names, and an empty table gives an empty mix.
     """
     docs = one_row_per_id(docs).where(F.col("doc_id").isNotNull())
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")

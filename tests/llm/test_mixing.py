@@ -74,6 +74,26 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(mix, usage, blocks):
     assert sum(len(block.text.split()) != RULE.block_words for block in blocks) <= 2 * len(WEIGHTS)
 
 
+def test_blocks_are_those_of_packing_each_source_and_cutting_out_the_drawn_indices(mix, rows, blocks):
+    packed = {source: [] for source in DOCUMENTS}
+    for placed in mix.layout.orderBy("offset").collect():
+        _, source, text = rows[placed.doc_id]
+        packed[source] += text.split()
+    slots = sorted(mix.slots.collect())
+    cut = [packed[slot.source][slot.block * RULE.block_words :][: slot.words] for slot in slots]
+    assert [block.text.split() for block in blocks] == cut
+    assert len({(slot.source, slot.epoch, slot.block) for slot in slots}) == len(slots)
+
+
+def test_every_row_is_a_longest_unbroken_stretch_of_its_document(mix, rows):
+    stretches = mix.documents(with_places=True).collect()
+    for row in stretches:
+        assert rows[row.doc_id][2].split("\n", row.first_word)[-1].startswith(row.text)
+    starts = {(row.doc_id, row.epoch, row.first_word) for row in stretches}
+    assert not starts & {(row.doc_id, row.epoch, row.first_word + len(row.text.split())) for row in stretches}
+    assert len({start[:2] for start in starts}) < len(starts) == len(stretches)
+
+
 def test_shards_are_full_and_their_counts_scatter_like_multinomial_draws(blocks):
     assert [(block.shard, block.slot) for block in blocks] == [divmod(n, 50) for n in range(len(blocks))]
     from_big = np.array([block.source == "big" for block in blocks])
