@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratioquant.llm.frames import integer_table, interval_cells, locate, row_digest, whole_row, with_offsets
+from ratioquant.operators.groups import group_by
+from ratioquant.operators.measures import running_count
 from ratioquant.session import stage, task_count
 
 _RING_BITS = 62
@@ -66,23 +68,30 @@ class _Admission(NamedTuple):
     first_slot: int
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id", scatter_repeats: bool = False) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps, replacing such columns.
 
     Every row is placed once, and the result does not depend on partitioning. Null is a key like any
     other. Rows with the same key start at the same node and queue there by a hash of ``doc_id``, so
     a key with more rows than a shard takes spreads over the following shards, and over many tasks.
-    Repeated rows get a slot each. ``rows`` is read three times, twice for the key and id only.
+    Repeated rows get a slot each, texts of any length count alike, and an empty table stays empty.
+    ``rows`` is read three times, twice for the key and id only.
+
+    With ``scatter_repeats``, rows that share a ``doc_id``, such as the epochs of a mix, are numbered and
+    placed independently instead of side by side. That takes one more shuffle.
     """
     spark = rows.sparkSession
     positions, owners = zip(*ring.nodes(spark))
     ends = [0, *(position + 1 for position in positions), 1 << _RING_BITS]
     arcs = [(arc % len(owners), *extent) for arc, extent in enumerate(itertools.pairwise(ends))]
     cells = interval_cells(integer_table(spark, arcs, ["arc", "low", "high"]), ends[-1])
-    hashed = rows.select(
-        whole_row(),
-        ring.position(F.col(key)).alias("point"),
-        F.xxhash64("doc_id", F.lit(ring.seed)).alias("ticket"),
+    keyed = rows.select(whole_row(), F.col(key).alias("key"), "doc_id")
+    # A hash passes over null, so the first row of an id lies where it would without the others.
+    repeat = [F.nullif("repeat", F.lit(1)).cast("bigint")] if scatter_repeats else []
+    hashed = (_with_repeat_numbers(keyed) if scatter_repeats else keyed).select(
+        "row",
+        ring.position(F.col("key"), *repeat).alias("point"),
+        F.xxhash64("doc_id", F.lit(ring.seed), *repeat).alias("ticket"),
         F.lit(1).alias("size"),
     )
     queued = locate(hashed, F.broadcast(cells), ends[-1])
@@ -106,6 +115,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _with_repeat_numbers(keyed: DataFrame) -> DataFrame:
+    """Equal rows may be numbered in any order. Telling them apart lets a sort divide even very many of them."""
+    told_apart = keyed.withColumns({"digest": row_digest(), "copy": F.monotonically_increasing_id()})
+    return group_by(keyed, "doc_id").running(told_apart, ["digest", "copy"], repeat=running_count())
+
+
 def _admissions(queues: Mapping[int, int], owners: Sequence[int], capacities: Sequence[int]) -> Iterator[_Admission]:
     """Move all queues on by one node at a time, so that no row is displaced by one that has come further."""
     loads = [0] * len(capacities)

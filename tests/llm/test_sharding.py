@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratioquant.llm.sharding import Ring, assign_shards, write_shards
+from ratioquant.session import MAX_GROUP_ROWS
+from tests.builders import settings
 from tests.comparison import plan_of
 from tests.llm.corpus import clashing_columns_survive, documents, identified, with_clashing_columns
 
@@ -52,6 +54,17 @@ def test_a_key_with_a_third_of_the_rows_overflows_into_further_shards(spark):
     assert len({row.shard for row in placed if row.host is None}) >= 4
 
 
+def test_the_repeats_of_a_document_can_be_placed_independently(spark):
+    twice = numbered(spark, 600).union(numbered(spark, 600))
+    rows = twice.union(spark.range(600).select(F.lit(None).cast("bigint"))).withColumn("repeat", F.lit("mine"))
+    placed = assign_shards(rows, Ring(10), scatter_repeats=True).collect()
+    assert_balanced_and_gapless(placed, 10)
+    assert Counter(row[:2] for row in placed) == Counter(map(tuple, rows.collect()))
+    assert len({(row.doc_id, row.shard) for row in placed}) > 1100
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        assert set(assign_shards(rows.repartition(3), Ring(10), scatter_repeats=True).collect()) == set(placed)
+
+
 def test_odd_rows_are_all_placed_without_python(spark):
     rows = [(None, None), (None, "x"), (1, ""), (1, ""), (1, "y"), (-2, "long " * 300_000)]
     sharded = assign_shards(with_clashing_columns(identified(spark, rows)).withColumn("shard", F.lit("old")), Ring(4))
