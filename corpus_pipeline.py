@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the one before kept, and is
 written as Parquet before the next one starts. ``sf_dir`` is the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return the columns that they were given, extra
-ones included, and an empty table stays empty.
+ones included. Every stage takes texts of any length whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py tables/ corpus/
 """
@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a document comes once per epoch that takes from it, with the words taken.
+    """Bring each source to its target: one row for each unbroken stretch that an epoch takes of a document.
 
     Null is a source of its own. Rows without an id or without words are not in the mix.
     """
@@ -52,8 +52,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or incomplete ones too, a ``shard`` and a ``slot``. Counts are at most one apart."""
-    return sharding.assign_shards(docs, TRAINING_RING)
+    """Give every row, repeated or incomplete ones too, a ``shard`` and a ``slot``. Counts are at most one apart.
+
+    The rows of one document are placed independently, so that a reader does not meet its epochs in a row.
+    """
+    return sharding.assign_shards(docs, TRAINING_RING, scatter_repeats=True)
 
 
 STAGES = [
