@@ -34,6 +34,13 @@ def row_digest() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
+def materialize_and_release(table: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the shuffles behind it now rather than at some later garbage collection."""
+    stored = materialize(table)
+    table._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of the rows that share a ``doc_id``, keep one with the greatest text. Rows without an id all stay.
 

@@ -11,18 +11,13 @@ of them when characters are deleted, of which two such lines within their edit b
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import expand, mix, offsets, piece_sums, runs
-from ratioquant.llm.workers import map_batches
-from ratioquant.session import materialize, max_broadcast_rows, task_count
+from ratioquant.llm.arrays import mix, offsets
 
 # Up to this length, a line that may differ by a fifth has only about a hundred remnants.
 SHORT_CHARS = 14
@@ -38,16 +33,6 @@ _TIERS = (((0, 1, 2), 36), ((0, 2, 4, 5), 44), ((0, 1, 3, 5, 7), 18))
 _PARTS = 3
 _MULTIPLIERS = mix(np.arange(max(count for _, count in _TIERS) + 1)).astype(np.uint32) | 1
 
-# A key and the length of its line travel in one number, whose lowest byte stays empty and compresses away.
-_KEY_SHIFT, _LENGTH_SHIFT, _GREATEST_LENGTH = 24, 8, 0xFFFF
-
-# Lines with a common key are sifted where they meet if they are no more than this.
-_SIFTED_GROUP = 256
-_HOT_IN_SAMPLE = 16
-
-# Whether two lines could link, judged by their fingerprints and their lengths.
-Plausible = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
 
 class Lines(NamedTuple):
     """Normalised lines end to end, each followed by ``PADDING`` characters, and their lengths without these."""
@@ -72,13 +57,8 @@ class Lines(NamedTuple):
 
 
 def line_keys(lines: Lines, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of lines, each with one ``entry`` for ``sharing_groups``: a key together with the line's length."""
-    numbers, keys = map(np.concatenate, zip(*bands(lines, percent), *remnants(lines, percent)))
-    return numbers, entries(keys.view(np.int64), lines.lengths[numbers])
-
-
-def entries(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return keys << _KEY_SHIFT | np.minimum(lengths, _GREATEST_LENGTH) << _LENGTH_SHIFT
+    """Numbers of lines, each with one of its 64-bit keys."""
+    return tuple(map(np.concatenate, zip(*bands(lines, percent), *remnants(lines, percent))))
 
 
 def bands(lines: Lines, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,37 +106,3 @@ def _weights_of_subsequences(length: int, size: int) -> np.ndarray:
     weights = np.zeros((length, len(kept)), np.uint64)
     weights[kept, np.arange(len(kept))[:, None]] = mix(np.arange(size) << 32) | 1
     return weights
-
-
-def sharing_groups(keyed: DataFrame, sample: DataFrame, plausible: Plausible) -> DataFrame:
-    """``(block, simhash)`` such that any two different prints with a common key share a block if ``plausible``.
-
-    Keys that are frequent in a ``sample`` of the rows become blocks as they are, without meeting in one task.
-    """
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_hot, entry, prints = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            keys, lengths = entry >> _KEY_SHIFT, entry >> _LENGTH_SHIFT & _GREATEST_LENGTH
-            starts, sizes = runs(keys)
-            # A group at either end may go on in another batch.
-            unsifted = is_hot | (keys == keys[0]) | (keys == keys[-1]) | np.repeat(sizes > _SIFTED_GROUP, sizes)
-            first, step = expand(np.where(unsifted, 0, np.repeat(starts + sizes, sizes) - 1 - np.arange(len(keys))))
-            second, unsigned = first + step + 1, prints.view(np.uint64)
-            bits = np.bitwise_count(unsigned[first] ^ unsigned[second])
-            hopeful = (bits > 0) & plausible(bits, lengths[first], lengths[second])
-            partnered = np.bincount(np.concatenate([first[hopeful], second[hopeful]]), minlength=len(keys)) > 0
-            # Named after its members, a group counts once however many keys they share.
-            members = runs(keys[partnered])[1]
-            blocks = np.repeat(piece_sums(mix(prints[partnered]), members).view(np.int64), members)
-            yield pa.record_batch({"block": blocks, "simhash": prints[partnered]})
-            yield pa.record_batch({"block": keys[unsifted], "simhash": prints[unsifted]})
-
-    spark, key = keyed.sparkSession, F.shiftright("entry", _KEY_SHIFT)
-    frequent = sample.groupBy(key.alias("hot_key")).count().where(F.col("count") >= _HOT_IN_SAMPLE)
-    hot = materialize(frequent.orderBy(F.desc("count"), "hot_key").limit(max_broadcast_rows(spark)))
-    marked = keyed.join(F.broadcast(hot), key == F.col("hot_key"), "left")
-    marked = marked.select(F.col("hot_key").isNotNull().alias("is_hot"), "entry", "simhash")
-    dealt_by = F.when(F.col("is_hot"), F.spark_partition_id()).otherwise(key)
-    in_order = marked.repartition(task_count(spark), dealt_by).sortWithinPartitions("entry")
-    return map_batches(in_order, connect, "block bigint, simhash bigint")

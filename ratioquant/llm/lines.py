@@ -10,19 +10,22 @@ Up to the edit check, lines travel as a few numbers. No pair is checked twice.
 Whole texts are shuffled once, to be rewritten.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import expand, mix, piece_sums
+from ratioquant.llm.arrays import expand
 from ratioquant.llm.characters import LINE_FEED, SPACE, code_points, folded_text, folding
 from ratioquant.llm.edits import are_within_edits
-from ratioquant.llm.frames import one_row_per_id, sift, whole_row, with_group_totals
-from ratioquant.llm.linekeys import PADDING, SHORT_CHARS, Lines, line_keys, sharing_groups
+from ratioquant.llm.frames import materialize_and_release, one_row_per_id, sift, whole_row, with_group_totals
+from ratioquant.llm.keyjoin import Entries, sharing_groups
+from ratioquant.llm.linekeys import PADDING, SHORT_CHARS, Lines, line_keys
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.llm.workers import map_batches, per_text, text_batches
 from ratioquant.operators.components import component_roots
@@ -32,8 +35,7 @@ from ratioquant.session import materialize, max_group_rows, stage, task_count
 _ANY_DIGIT = "0"
 _LINES = "doc_id bigint, line int, simhash bigint, digest bigint, length bigint"
 
-# One in this many documents tells which keys are hot. That changes the plan, and no result.
-_SAMPLE_EVERY = 64
+_USUAL_KEYS_PER_LINE = 32
 _SLICE_ROWS = 1024
 
 
@@ -90,7 +92,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
             F.min(F.struct("doc_id", "line")).alias("node"), F.count("*").alias("copies")
         )
     )
-    absorbed = _roots(_candidate_blocks(classes, texts, rule), texts, rule)
+    absorbed = _roots(_candidate_blocks(classes, texts, lines.count(), rule), texts, rule)
 
     def marked(places: DataFrame, count: int) -> DataFrame:
         return places.select("doc_id", "line", F.lit(count).alias("count"))
@@ -142,34 +144,31 @@ def _fingerprints(lines: Lines) -> np.ndarray:
 
 
 def _digests(lines: Lines) -> np.ndarray:
-    places = np.arange(len(lines.codes)) - np.repeat(lines.starts, lines.lengths + PADDING)
-    return piece_sums(mix(places << 32 | lines.codes), lines.lengths + PADDING).view(np.int64)
+    codes, stretches = memoryview(lines.codes), zip(lines.starts.tolist(), lines.lengths.tolist())
+    digests = (hashlib.blake2b(codes[start : start + length], digest_size=8).digest() for start, length in stretches)
+    return np.frombuffer(b"".join(digests), np.int64)
 
 
-def _line_keys(texts: DataFrame, rule: LineRule) -> DataFrame:
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, some in text_batches(batch["text"]):
-                *_, lines = lettered_lines(some)
-                if len(lines.lengths):
-                    numbers, entries = line_keys(lines, rule.percent)
-                    yield pa.record_batch({"entry": entries, "simhash": _fingerprints(lines)[numbers]})
-
-    return map_batches(texts, keyed, "entry bigint, simhash bigint")
+def _keyed_lines(batch: pa.RecordBatch, rule: LineRule) -> Iterator[Entries]:
+    for _, some in text_batches(batch["text"]):
+        *_, lines = lettered_lines(some)
+        if len(lines.lengths):
+            numbers, keys = line_keys(lines, rule.percent)
+            yield Entries(keys, _fingerprints(lines)[numbers], lines.lengths[numbers])
 
 
-def _candidate_blocks(classes: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+def _candidate_blocks(classes: DataFrame, texts: DataFrame, n_lines: int, rule: LineRule) -> DataFrame:
     """The classes in blocks that hold every two candidates, each with its block's ``size`` and ``pivot``.
 
     The pivot is the most frequent class and, among equals, the shortest: the likeliest original of the others.
     """
     prints = stage(classes.groupBy("simhash").count())
     same_print = prints.where(F.col("count") > 1).select(F.col("simhash").alias("block"), "simhash")
-    sample = texts.where(F.xxhash64("doc_id") % _SAMPLE_EVERY == 0)
-    same_key = materialize(sharing_groups(_line_keys(texts, rule), _line_keys(sample, rule), rule.plausible))
+    keyed, n_keys = partial(_keyed_lines, rule=rule), n_lines * _USUAL_KEYS_PER_LINE
+    same_key = materialize_and_release(sharing_groups(texts.select("text"), keyed, n_keys, rule.plausible))
     groups = close_groups(prints, rule.max_bits).union(same_print).union(same_key).distinct()
     line = F.struct("copies", (-F.col("length")).alias("brevity"), "node", "simhash", "length")
-    members = materialize(classes.join(groups, "simhash").select("block", "node", line.alias("line")))
+    members = materialize_and_release(classes.join(groups, "simhash").select("block", "node", line.alias("line")))
     totals = with_group_totals(members, ["block"], "node", size=(F.sum, F.lit(1)), pivot=(F.max, F.col("line")))
     return materialize(totals.where(F.col("size") > 1))
 

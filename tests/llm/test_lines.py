@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratioquant.llm import simhash
 from ratioquant.llm.arrays import mix
 from ratioquant.llm.edits import edit_distance, within_edits
-from ratioquant.llm.linekeys import SHORT_CHARS, entries, remnants, sharing_groups
+from ratioquant.llm.keyjoin import Entries, sharing_groups
+from ratioquant.llm.linekeys import SHORT_CHARS, remnants
 from ratioquant.llm.lines import LineRule, dedup_lines, lettered_lines, line_prints, normalised
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
@@ -143,17 +144,30 @@ def test_similar_short_lines_always_share_a_remnant(percent):
     assert links and all(keys[a] & keys[b] for a, b in links)
 
 
-def test_a_common_key_gives_a_common_block_also_across_batches_and_if_it_is_hot(spark):
+@pytest.mark.parametrize("limits", [{}, {MAX_GROUP_ROWS: 2}])
+def test_a_common_key_gives_a_common_block_also_across_batches_and_if_it_is_hot(spark, limits):
+    def entries_of(batch):
+        yield Entries(mix(batch["key"].to_numpy()), batch["simhash"].to_numpy(), np.full(len(batch), 9))
+
     rows = [(key, 100 * key + member) for key in range(60) for member in range(key % 9)]
-    listed = [(int(entries(key, 9)), value) for key, value in rows]
-    keyed, sample = (local_table(spark, listed * times, "entry bigint, simhash bigint") for times in (1, 2))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
-        found = sharing_groups(keyed.union(keyed).repartition(5), sample, LineRule().plausible).collect()
+    keyed = local_table(spark, rows * 2, "key bigint, simhash bigint").repartition(5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11, **limits}):
+        found = sharing_groups(keyed, entries_of, 50_000_000, LineRule().plausible).collect()
     blocks = {value: {block for block, member in found if member == value} for _, value in rows}
     for (key_a, a), (key_b, b) in itertools.combinations(rows, 2):
         assert bool(blocks[a] & blocks[b]) == (key_a == key_b)
 
 
+def test_the_lines_of_a_hot_key_form_one_block_without_meeting_in_one_task(spark):
+    def entries_of(batch):
+        yield Entries(mix(np.zeros(len(batch))), batch["id"].to_numpy(), np.full(len(batch), 9))
+
+    rows = spark.range(0, 4000, 1, 4).union(spark.range(4000, 4001, 1, 1))
+    found = sharing_groups(rows, entries_of, 4001, LineRule().plausible).withColumn("task", F.spark_partition_id())
+    blocks, members, tasks = zip(*found.collect())
+    assert len(set(blocks)) == 1 and set(members) == set(range(4001)) and np.bincount(tasks).max() < 1010
+
+
 def test_odd_rows(spark):
     long, halves = prose(100_000, "long"), (prose(2000, "one"), prose(2000, "other"))
     turned = " ".join(halves), " ".join(reversed(halves))
