@@ -101,7 +101,9 @@ def _resume(spark: SparkSession, arguments: Arguments) -> None:
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load the exports that have arrived in a folder since the last time, each exactly once."""
     job = ExportIngest(spark, arguments.output, arguments.naming)
-    job.watch(arguments.input, arguments.every).awaitTermination()
+    job.load_new(arguments.input, arguments.files_per_batch)
+    if arguments.every:
+        job.watch(arguments.input, arguments.every, arguments.files_per_batch).awaitTermination()
 
 
 def _fence(spark: SparkSession, arguments: Arguments) -> None:
@@ -150,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         flexible.add_argument("--tables", action="store_true", help="the input holds Parquet tables, not CSV files")
     arriving = command(_ingest, ExportNaming)
     arriving.add_argument("--every", help='keep watching at this interval, such as "5 minutes"')
+    arriving.add_argument("--files-per-batch", type=int, default=1000, help="the most files in one commit")
     fence = command(_fence, FenceRule)
     fence.add_argument("--by", nargs="+", required=True, help="columns that form the groups")
     fence.add_argument("--value", required=True, help="column to filter")

@@ -53,7 +53,7 @@ def read_listed(folder: Folder, listed: DataFrame, dialect: Dialect = Dialect())
     width = _piece_bytes(spark)
     all_bytes, large_files = listed.agg(total(size), F.count_if(size > width)).first()
     tasks = max(task_count(spark), math.ceil(all_bytes / split_bytes(spark)))
-    content = folder.lines_between("file_path", "start", "end")
+    content = folder.lines_between("file_path", "size_bytes", "start", "end")
 
     def with_text(ranges: DataFrame) -> DataFrame:
         return ranges.repartition(tasks, "file_path", "start").withColumn("text", _once(dialect.decode(content)))
@@ -71,12 +71,6 @@ def read_listed(folder: Folder, listed: DataFrame, dialect: Dialect = Dialect())
     return dealt.select(*listed.columns, F.concat(header, content).alias("file_bytes"), "records_before")
 
 
-def stream_arrivals(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
-    """The name, time and size of each file that arrives directly in a folder with any content."""
-    scan = spark.readStream.load(location, **_WHOLE_FILES, maxFilesPerTrigger=files_per_batch)
-    return _directly_in(scan, location).drop("file_bytes")
-
-
 def first_pieces(files: DataFrame) -> DataFrame:
     """One row per file."""
     return files.where(_records_before(files).isNull())

@@ -72,8 +72,11 @@ class Folder:
 
         return materialize(spark.range(0, 1, 1, 1).mapInArrow(listed, _LISTED))
 
-    def lines_between(self, name: str, start: str, end: str) -> Column:
-        """The bytes of those whole lines of a file that begin at ``start`` or later, and before ``end``."""
+    def lines_between(self, name: str, size: str, start: str, end: str) -> Column:
+        """The bytes of those whole lines of a file that begin at ``start`` or later, and before ``end``.
+
+        A file that no longer has its listed ``size`` is an error, since records would be lost or misnumbered.
+        """
 
         @F.arrow_udf("binary")
         def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -81,7 +84,7 @@ class Folder:
                 for stretch in zip(*(column.to_pylist() for column in columns)):
                     yield pa.array([self._lines(*stretch)], pa.binary())
 
-        return read(name, start, end)
+        return read(name, size, start, end)
 
     def write(self, lines: DataFrame, preamble: str = "", name_of: Callable[[str], str] = str) -> DataFrame:
         """Write each stretch of rows with one ``key`` as a file of their ``text``, and list these files.
@@ -100,7 +103,7 @@ class Folder:
         return materialize(lines.mapInArrow(written, _WRITTEN))
 
     def assemble(self, files: DataFrame) -> DataFrame:
-        """Write each ``file_path`` from its ``header`` and the bytes that follow that header in each of its ``parts``."""
+        """Write each ``file_path`` from its ``header`` and from what follows that header in each of its ``parts``."""
 
         def bodies(parts: list[str], skipped: int) -> Iterator[pa.Buffer]:
             for part in parts:
@@ -128,8 +131,10 @@ class Folder:
         finally:
             self.storage.delete_dir(f"{self.path}/{name}")
 
-    def _lines(self, name: str, start: int, end: int) -> bytes:
+    def _lines(self, name: str, size: int, start: int, end: int) -> bytes:
         with io.BufferedReader(self.storage.open_input_file(f"{self.path}/{name}")) as stream:
+            if stream.raw.size() != size:
+                raise InputError(f"{name} has changed since its folder was listed")
             if start:
                 stream.seek(start - 1)
                 stream.readline()

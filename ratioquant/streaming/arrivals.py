@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratioquant.config import ExportNaming
-from ratioquant.operators.ordered import top_per_group
+from ratioquant.operators.measures import running_count
+from ratioquant.operators.ordered import running_overall, top_per_group
 from ratioquant.schema import KINDS
 from ratioquant.session import materialize
 from ratioquant.sources import exports
-from ratioquant.sources.files import first_pieces, read_listed, stream_arrivals
+from ratioquant.sources.files import first_pieces, read_listed
 from ratioquant.sources.folders import Folder
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.sources.tables import write_table
@@ -25,24 +26,39 @@ class ExportIngest:
 
     def __init__(self, spark: SparkSession, output: str, naming: ExportNaming = ExportNaming()) -> None:
         self._store = Store(spark, output)
+        self._seen = KeyedTable(self._store, "seen", ["file_path"])
         self._naming = naming
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Load a streaming file table. One output is fed either in this way or from a folder, not in both."""
         return commits.start(exports.name_files(files, self._naming), self._store, self._load, every)
 
     def watch(self, inbox: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
-        """The same for the files of a folder. Move a file in only when it is complete."""
-        spark = self._store.spark
-        source = Folder.at(spark, inbox)
+        """Call ``load_new`` at an interval or, without one, once."""
+        return commits.repeat(self._store.spark, lambda: self.load_new(inbox, files_per_batch), every)
 
-        def load(arrived: DataFrame, folder: str) -> None:
-            empty = write_table(source.listing(spark).where(F.col("size_bytes") == 0), f"{folder}/empty_files")
-            if self._store.count():
-                empty = empty.join(spark.read.parquet(f"{self._store.latest()}/empty_files"), "file_path", "anti")
-            files = read_listed(source, materialize(arrived.unionByName(empty)))
-            self._load(exports.name_files(files, self._naming), folder)
+    def load_new(self, inbox: str, files_per_batch: int = 1000) -> int:
+        """Load the files of a folder that no commit has yet, oldest first, and return their number.
 
-        return commits.start(stream_arrivals(spark, inbox, files_per_batch), self._store, load, every)
+        What is new follows from a join of the folder's own files, empty ones too, with the stored
+        names, so the driver keeps no list. A batch commits its names together with its records.
+        Names that begin with a dot or underscore are passed over: copy a file in under such a
+        name, and rename it when it is complete.
+        """
+        spark = self._store.spark
+        source = Folder.at(spark, inbox)
+        pending = source.listing(spark).where(~F.col("file_path").rlike("^[._]"))
+        if self._store.count():
+            pending = materialize(pending.join(self._seen.read(), "file_path", "anti"))
+        if not (count := pending.count()):
+            return 0
+        queue = running_overall(pending, ["modified_at", "file_path"], place=running_count())
+        for done in range(0, count, files_per_batch):
+            batch = materialize(queue.where(F.col("place").between(done + 1, done + files_per_batch)).drop("place"))
+            with self._store.commit() as folder:
+                self._load(exports.name_files(read_listed(source, batch), self._naming), folder)
+                self._seen.merge(folder, batch.select("file_path"))
+        return count
 
     def table(self, name: str) -> DataFrame:
         return self._store.appended(name)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratioquant.session import scratch_folder
 from ratioquant.sources.store import KeyedTable, Store
 
 _STATE_ON_DISK = {
@@ -36,8 +37,18 @@ def start(
             write_batch(rows, folder)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle).start()
+    return _triggered(writer, every).foreachBatch(handle).start()
+
+
+def repeat(spark: SparkSession, job: Callable[[], object], every: str | None = None) -> StreamingQuery:
+    """Run a job that keeps its own progress as a stream: at an interval or, without one, once."""
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark))
+    return _triggered(writer, every).foreachBatch(lambda *_: job()).start()
+
+
+def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
 def start_upserts(aggregates: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:

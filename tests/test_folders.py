@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 import re
 import uuid
@@ -22,7 +23,7 @@ from ratioquant.sources.files import read_folder, split_records
 from ratioquant.sources.folders import Folder
 from ratioquant.sources.merged import FLAT_LAYOUT, FLAT_NAMING, FLAT_SUFFIXES, read_merged
 from ratioquant.sources.sample_files import write_arranged
-from ratioquant.sources.store import Store
+from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.streaming.arrivals import ExportIngest
 from tests.builders import column, export_name, export_text, file_rows, heavy, keyed, light, settings, table
 from tests.comparison import shuffled_columns
@@ -55,7 +56,7 @@ def test_a_folder_gives_its_own_files_including_empty_ones_and_enters_no_subfold
 
 @pytest.mark.parametrize("dialect", [Dialect(), Dialect("UTF-8", quoted_line_breaks=True)])
 @pytest.mark.parametrize("piece_bytes", [1, 7, 120])
-def test_a_large_file_is_read_in_pieces_with_the_right_record_numbers(spark, tmp_path, dialect, piece_bytes):
+def test_a_large_file_is_read_in_pieces_that_keep_their_numbers(spark, tmp_path, monkeypatch, dialect, piece_bytes):
     pick, text = random.Random(4), io.StringIO()
     values = ["plain", "µ", 'a,"b"', "", *(["one\ntwo", '",\r\n\n"', "\n"] * dialect.quoted_line_breaks)]
     records = [[str(number), *pick.choices(values, k=2)] for number in range(1, 151)]
@@ -66,10 +67,10 @@ def test_a_large_file_is_read_in_pieces_with_the_right_record_numbers(spark, tmp
     (tmp_path / "large.csv").write_bytes(text.getvalue().rstrip().encode(dialect.charset))
     (tmp_path / "small.csv").write_text("header\nonly\n")
 
-    with settings(spark, {SPLIT_BYTES: piece_bytes}):
-        folder = read_folder(spark, str(tmp_path), dialect)
-        found = split_records(folder, dialect).select("file_path", "record_no", "fields").collect()
-        assert folder.agg(F.max(F.length("file_bytes"))).first()[0] < len(text.getvalue()) / 2
+    monkeypatch.setattr("ratioquant.sources.files._PIECE_BYTES", piece_bytes)
+    folder = read_folder(spark, str(tmp_path), dialect)
+    found = split_records(folder, dialect).select("file_path", "record_no", "fields").collect()
+    assert folder.agg(F.max(F.length("file_bytes"))).first()[0] < len(text.getvalue()) / 2
     assert sorted(found) == [*(("large.csv", int(record[0]), record) for record in records), ("small.csv", 1, ["only"])]
 
 
@@ -89,7 +90,8 @@ def test_large_exports_are_parsed_by_several_tasks_and_no_exchange_carries_their
     kept = {name for frame in stored for name in frame.columns}
     assert moved | kept == {"file_path", "modified_at", "size_bytes", "start", "end", "header", "records_before"}
     assert not shuffled_columns(parsed) and len({(row.kind, row.task) for row in records}) > 8
-    assert sorted((row.record_no, row.ratio or row.intensity) for row in records)[::2] == [(n, n) for n in range(1, 2001)]
+    numbered = sorted((row.record_no, row.ratio or row.intensity) for row in records)
+    assert numbered[::2] == [(number, number) for number in range(1, 2001)]
     assert all(row.extras == {"lab.note": f'"{row.record_no}", µ'} for row in records if row.kind == PEPTIDE)
 
 
@@ -117,6 +119,38 @@ def test_quarantine_and_ingest_shuffle_no_line_of_a_small_file(spark, tmp_path,
     assert list(map(shuffled_columns, parsed)) == [set(), set()]
 
 
+def test_a_watched_folder_is_not_walked_and_a_failed_batch_is_loaded_later_and_once(spark, tmp_path, monkeypatch):
+    inbox, job = tmp_path / "inbox", ExportIngest(spark, str(tmp_path / "loaded"), NAMING)
+    (inbox / "old").mkdir(parents=True)
+    for link in "ab":
+        (inbox / "old" / link).symlink_to(inbox)
+    names = [export_name("S1", injection, PEPTIDE) for injection in (3, 2, 1)]
+    for age, name in enumerate([*names, ".still-being-copied"]):
+        (inbox / name).write_text(export_text(PEPTIDE, [{}]))
+        os.utime(inbox / name, (age, age))
+    merge = KeyedTable.merge
+
+    def fail_in_second_batch(table, *changes):
+        merge(table, *changes)
+        if table.store.count():
+            raise OSError("lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(KeyedTable, "merge", fail_in_second_batch)
+        job.load_new(str(inbox), files_per_batch=2)
+    assert column(job.table("ledger"), "file_path") == sorted(names[:2])
+    assert [job.load_new(str(inbox)) for _ in range(2)] == [1, 0]
+    assert column(job.table(PEPTIDE), "file_path") == sorted(names)
+
+
+def test_a_file_that_changes_after_it_was_listed_is_refused(spark, tmp_path):
+    (tmp_path / "growing.csv").write_text("header\n1\n")
+    files = read_folder(spark, str(tmp_path))
+    (tmp_path / "growing.csv").write_text("header\n1\n2\n")
+    with pytest.raises(Exception, match="growing.csv has changed"):
+        split_records(files, Dialect()).collect()
+
+
 def test_a_task_that_fails_and_runs_again_leaves_each_file_once_and_whole(spark, tmp_path):
     folder, number = Folder.at(spark, str(tmp_path)), F.col("id")
     lines = spark.range(0, 30, 1, 1).select(F.floor(number / 10).cast("string").alias("key"), number)

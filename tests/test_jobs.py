@@ -56,7 +56,9 @@ def test_a_rerun_replaces_earlier_reports(spark, tmp_path, merged):
     assert sorted(current.select("sample", "protein_entry", "num_obs").collect()) == [("S1", "A", 2), ("S1", "Z", 4)]
 
 
-@pytest.mark.parametrize("query", [steps.write_observations, steps.write_proteins, quantification.merged_csv_round_trip])
+@pytest.mark.parametrize(
+    "query", [steps.write_observations, steps.write_proteins, quantification.merged_csv_round_trip]
+)
 def test_a_query_that_writes_files_can_be_run_again_into_the_same_folder(spark, small_tables, tmp_path, query):
     with settings(spark, {OUTPUT_DIR: tmp_path}):
         first, second = (query(spark, small_tables).toArrow() for _ in range(2))
