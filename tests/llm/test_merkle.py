@@ -29,7 +29,7 @@ def corpus(spark, rows):
 
 
 def sources_of(*sizes):
-    return [(7 * row, f"s{number}", "en", row, f"text {row}") for number, size in enumerate(sizes) for row in range(size)]
+    return [(7 * row, f"s{n}", "en", row, f"text {row}") for n, size in enumerate(sizes) for row in range(size)]
 
 
 def listed(manifest):

@@ -1,5 +1,6 @@
 """The queries and the pipeline on the test tables."""
 
+import itertools
 import os
 import zlib
 from pathlib import Path
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratioquant.llm import queries
@@ -15,7 +17,7 @@ from ratioquant.session import stage
 from ratioquant.sources.tables import local_table, read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.executors import rows_around_executor_loss
-from tests.llm.corpus import clashing_columns_survive, with_clashing_columns
+from tests.llm.corpus import clashing_columns_survive, identified, prose, with_clashing_columns
 
 
 def table(folder, name):
@@ -138,6 +140,33 @@ def test_the_mix_grows_by_half_and_all_of_it_is_sharded(stages):
     assert stages["mixing"].dtypes == stages["input"].dtypes
 
 
+def test_epochs_lie_apart_and_every_text_is_a_stretch_of_its_original(stages):
+    originals = {row.doc_id: row.text for row in stages["decontamination"].collect()}
+    in_order = stages["sharding"].orderBy("shard", "slot").collect()
+    assert all(row.text in originals[row.doc_id] for row in in_order)
+    repeats = len(in_order) - len({row.doc_id for row in in_order})
+    assert sum(one.doc_id == other.doc_id for one, other in itertools.pairwise(in_order)) < repeats / 10
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", None),
+        ("near_duplicates", {1, 2, 3}),
+        ("decontamination", {1, 2, 3, 4}),
+        ("mixing", {3, 4}),
+        ("sharding", {1, 2, 3, 4}),
+    ],
+)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, small_tables, name, kept):
+    long = prose(150_000, "long")
+    docs = identified(spark, [(1, None), (2, ""), (3, long), (4, long)]).withColumn("source", F.lit("web"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables).collect()
+    ids = {row.doc_id for row in result}
+    assert ids == kept if kept else ids in (set(), {3, 4})
+    assert all(row.text in long for row in result if row.doc_id > 2)
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, small_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, small_tables, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -28,7 +28,8 @@ def turns_of(spark, conversations):
 def branching(count):
     chance = random.Random(5)
     choices = [("user", "hi"), ("user", "né 😀"), ("assistant", "hi")]
-    return {key: tuple(chance.choices(choices, k=chance.randint(1, 6))) for key in chance.sample(range(-50, 999), count)}
+    keys = chance.sample(range(-50, 999), count)
+    return {key: tuple(chance.choices(choices, k=chance.randint(1, 6))) for key in keys}
 
 
 def figures(trie):
