@@ -178,6 +178,8 @@ class _Tier:
         keys = (positions - places + shift) // self.band * stride + places
         # Sorted like this, the hits of a band follow each other along the items.
         keys = np.sort(np.concatenate([keys, keys - stride]))
+        # The lemma counts a passage's q-grams, so one that a repetitive text hits again and again counts once.
+        keys = keys[runs(keys)[0]]
         further = keys[self.fewest - 1 :]
         dense = np.flatnonzero(further - keys[: len(further)] < self.longest)
         band, place = np.divmod(keys[dense], stride)

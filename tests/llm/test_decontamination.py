@@ -98,6 +98,12 @@ def test_a_short_item_does_not_shorten_the_q_grams_of_the_others():
     assert len(long.places) <= sum(map(len, items[:5]))
 
 
+def test_a_text_that_only_repeats_a_word_of_an_item_is_not_aligned(monkeypatch):
+    monkeypatch.delattr(decontamination._Tier, "_align")
+    index = PassageIndex([(1, f"{prose(20, 1)} repeated {prose(20, 2)}")], LeakRule())
+    assert index.search(["repeated " * 500]).to_pylist() == [[]]
+
+
 def test_five_megabytes_of_items_take_one_scan_of_the_corpus(spark):
     text = random.Random(1).randbytes(2_500_000).hex()
     items = [text[start : start + 500] for start in range(0, len(text), 500)]
