@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import GOLDEN, expand, flattened, mix, nested, offsets, piece_sums, portions, runs
+from ratioquant.llm.arrays import GOLDEN, expand, mix, nested, offsets, piece_sums, portions, runs
 from ratioquant.llm.blocks import Blocks, slice_blocks
 from ratioquant.llm.characters import words_of
+from ratioquant.llm.dealing import Entries, deal, unpacked
 from ratioquant.llm.frames import one_row_per_id, select_by_id, with_group_totals
 from ratioquant.llm.workers import map_batches, text_batches
 from ratioquant.operators.groups import join_dimension
@@ -47,7 +48,6 @@ _SPARSE_SLAB_PRODUCTS = 1 << 20
 
 _PROFILE = """doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint,
     reported array<bigint>, copies array<int>"""
-_PACKED = "column_block int, doc_ids array<bigint>, entries array<int>, columns array<int>"
 _SHARED = "doc_id bigint, commonness int, leader bigint, entries bigint"
 
 
@@ -274,33 +274,23 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
     """
     hot = texts.sparkSession.sparkContext.broadcast(_hot_columns(profiles))
     entries, tasks = profiles.agg(F.sum("n_shingles")).first()[0] or 1, task_count(texts.sparkSession)
-    column_blocks = np.uint64(tasks * math.ceil(entries / tasks / _COLUMN_BLOCK_ENTRIES))
+    column_blocks = tasks * math.ceil(entries / tasks / _COLUMN_BLOCK_ENTRIES)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         hot_hashes = pd.Index(hot.value.hashes)
         for ids, matrix in _matrices(batches, similarity):
             docs, place = ids[matrix.rows], hot_hashes.get_indexer(matrix.columns.view(np.int64))
             codes = np.where(place < 0, (matrix.columns >> 33).astype(np.int32), ~place.astype(np.int32))
             spread = matrix.columns.copy()
             spread[place >= 0] = mix(docs[place >= 0])
-            blocks = (spread % column_blocks).astype(np.min_scalar_type(column_blocks))
-            order = np.argsort(blocks, kind="stable")
-            doc_starts, doc_entries = runs(blocks[order], docs[order])
-            first = order[doc_starts]
-            block_starts, block_docs = runs(blocks[first])
-            yield pa.record_batch(
-                {
-                    "column_block": blocks[first[block_starts]].astype(np.int32),
-                    "doc_ids": nested(docs[first], block_docs),
-                    "entries": nested(doc_entries.astype(np.int32), block_docs),
-                    "columns": nested(codes[order], piece_sums(doc_entries, block_docs)),
-                }
-            )
+            yield Entries((spread % column_blocks).astype(np.int32), docs, codes)
 
     def count(block: pa.Table) -> pa.Table:
-        matrix = Incidence(flattened(block["columns"])[0], flattened(block["entries"])[0])
-        codes, starts, counts, rows = matrix.by_column()
-        docs, is_hot = flattened(block["doc_ids"])[0][rows], codes < 0
+        arrived = Entries.joined(unpacked(block.to_batches()))
+        order = np.argsort(arrived.codes)
+        starts, counts = runs(arrived.codes[order])
+        codes, docs = arrived.codes[order[starts]], arrived.docs[order]
+        is_hot = codes < 0
         totals, leaders = counts.copy(), np.minimum.reduceat(docs, starts)
         totals[is_hot], leaders[is_hot] = hot.value.counts[~codes[is_hot]], hot.value.leaders[~codes[is_hot]]
         column = np.repeat(np.flatnonzero(totals > 1), counts[totals > 1])
@@ -312,8 +302,7 @@ def _shared_entries(texts: DataFrame, profiles: DataFrame, similarity: Similarit
         tally = pa.table(shared).group_by(list(shared), use_threads=False).aggregate([([], "count_all")])
         return tally.rename_columns({"count_all": "entries"})
 
-    packed = map_batches(texts, pack, _PACKED).repartitionById(tasks, "column_block")
-    return packed.groupBy("column_block").applyInArrow(count, _SHARED)
+    return deal(texts, placed, column_blocks).groupBy("block").applyInArrow(count, _SHARED)
 
 
 def _row_blocks(shared: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ratioquant.llm import jaccard
+from ratioquant.llm import dealing, jaccard
 from ratioquant.llm.jaccard import Similarity, drop_near_duplicates, incidence, jaccard_join, overlaps
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.builders import settings
@@ -49,6 +49,8 @@ def test_the_product_counts_shared_shingles():
 def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, similarity, limits):
     monkeypatch.setattr(jaccard, "_COLUMN_BLOCK_ENTRIES", 2000)
     monkeypatch.setattr(jaccard, "_HOT_FROM", 30)
+    if limits:
+        monkeypatch.setattr(dealing, "_FAN_OUT", 4)
     texts = tangled_corpus()
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     links = [
