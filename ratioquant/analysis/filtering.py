@@ -16,7 +16,7 @@ from ratioquant.functions.numeric import coefficient_of_variation, is_positive,
 from ratioquant.operators import fences
 from ratioquant.operators.fences import has_passed
 from ratioquant.operators.groups import Groups, group_by, join_dimension
-from ratioquant.operators.measures import median
+from ratioquant.operators.measures import median, running_count
 from ratioquant.operators.observations import is_fragment, source_order
 from ratioquant.operators.ordered import top_per_group
 from ratioquant.schema import POOL
@@ -156,10 +156,16 @@ def gain_from_fragments(observations: DataFrame, rule: FenceRule = FenceRule())
 def rank_rejected_ions(values: DataFrame, rule: FenceRule = FenceRule()) -> DataFrame:
     """How often the fences reject each fragment ion over all samples, ranked within its peptide.
 
-    Ranking comes after counting, when a peptide has shrunk to one row for each of its few ions.
+    Ions with equal shares have the same rank, and the ranks that they would have taken are skipped.
     """
+
+    def ranked(ions: DataFrame, peptides: Groups) -> DataFrame:
+        placed = peptides.running(ions, [F.desc("rejected_share"), "fragment_str"], place=running_count())
+        tied = peptides.refine(placed, "rejected_share")
+        return tied.attach(placed, ion_rank=F.min(F.col("place").cast("long"))).select(*ions.columns, "ion_rank")
+
     tested = _scored(values, rule).where(is_fragment() & (F.col("num_obs") >= rule.min_obs))
-    ions = (
+    ions = materialize(
         tested.dropna(subset=["peptide_seq", "fragment_str"])
         .groupBy("peptide_seq", "fragment_str")
         .agg(
@@ -169,8 +175,7 @@ def rank_rejected_ions(values: DataFrame, rule: FenceRule = FenceRule()) -> Data
         )
         .withColumn("rejected_share", F.col("rejected") / F.col("tested"))
     )
-    ions_of_peptide = Window.partitionBy("peptide_seq").orderBy(F.desc("rejected_share"))
-    return ions.withColumn("ion_rank", F.rank().over(ions_of_peptide).cast("long"))
+    return group_by(ions, "peptide_seq").apply(ions, ranked)
 
 
 def draw_for_inspection(values: DataFrame, size: int = 5, seed: int = 0, rule: FenceRule = FenceRule()) -> DataFrame:

@@ -9,7 +9,7 @@ from ratioquant.operators.groups import join_dimension
 from ratioquant.operators.measures import running_min, running_sum
 from ratioquant.operators.ordered import running_overall
 from ratioquant.operators.quality import clean_peptides, drop_decoys, is_decoy, within
-from ratioquant.operators.sequences import occurrences
+from ratioquant.operators.sequences import occurrences, with_residues
 from ratioquant.schema import ANNOTATION, POOL
 from ratioquant.session import materialize
 
@@ -38,12 +38,8 @@ def coverage(hits: DataFrame, catalog: DataFrame, rules: HitRules = HitRules())
     link = ["protein_entry", "peptide_seq"]
     trusted = drop_decoys(hits).where(within(F.col("precursor_ppm"), rules.precursor_ppm_limit))
     found = materialize(trusted.where(F.col("peptide_seq") != "").select("sample", *link).distinct())
-    located = materialize(
-        found.select(*link)
-        .distinct()
-        .join(catalog.select("protein_entry", "residues"), "protein_entry")
-        .select(*link, F.length("residues").alias("length"), occurrences("residues", "peptide_seq").alias("starts"))
-    )
+    places = F.length("residues").alias("length"), occurrences("residues", "peptide_seq").alias("starts")
+    located = materialize(with_residues(found.select(*link).distinct(), catalog).select(*link, *places))
     start, end = F.col("start"), F.col("end")
     spans = (
         join_dimension(found, located, link, "inner")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.operators.groups import join_dimension
+from ratioquant.operators.groups import group_by, join_dimension
 from ratioquant.session import materialize, task_count
 
 # Seven residues are nearly unique in a proteome, so few candidates fail the full comparison.
@@ -31,10 +31,19 @@ def proteins_containing(peptides: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("protein_entry", F.explode(F.array_distinct(all_seeds)).alias("seed"))
     )
     candidates = join_dimension(substrings, seeds.select("seed").distinct(), ["seed"], "semi").join(seeds, "seed")
-    compared = candidates.join(catalog.select("protein_entry", "residues"), "protein_entry")
+    compared = with_residues(candidates.select("protein_entry", "peptide_seq"), catalog)
     return compared.where(F.col("residues").contains(F.col("peptide_seq"))).select("peptide_seq", "protein_entry")
 
 
+def with_residues(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose ``protein_entry`` is in the catalog, each with that protein's ``residues``.
+
+    The rows of a protein with very many peptides are spread over several tasks.
+    """
+    named = materialize(rows.dropna(subset="protein_entry"))
+    return group_by(named, "protein_entry").lookup(named, catalog.select("protein_entry", "residues"), "inner")
+
+
 def _seed(text: Column, start: Column, width: Column) -> Column:
     return F.xxhash64(width, F.substring(text.cast("binary"), start, width))
 

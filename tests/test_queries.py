@@ -43,6 +43,7 @@ SKEW_SENSITIVE = [
     "fragment_evidence_gain",
     "replicate_agreement",
     "sequence_coverage",
+    "interference_prone_fragments",
 ]
 
 ROWS_FROM_NOTHING = {
