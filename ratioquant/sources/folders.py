@@ -90,17 +90,19 @@ class Folder:
         """Write each stretch of rows with one ``key`` as a file of their ``text``, and list these files.
 
         No two stretches may get the same name. A file appears whole or not at all, in place of any
-        earlier one of its name, so a task that is run again leaves nothing twice.
+        earlier one of its name, so a task that is run again leaves nothing twice. Files are drafted
+        in a ``workspace``, so an executor that dies while writing leaves nothing half done among them.
         """
 
         def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretches = itertools.chain.from_iterable(map(_stretches, batches))
             return _batches(
-                self._put(name_of(key), preamble.encode(), (text for _, text in own))
+                self._put(name_of(key), drafts, preamble.encode(), (text for _, text in own))
                 for key, own in itertools.groupby(stretches, operator.itemgetter(0))
             )
 
-        return materialize(lines.mapInArrow(written, _WRITTEN))
+        with self.workspace() as drafts:
+            return materialize(lines.mapInArrow(written, _WRITTEN))
 
     def assemble(self, files: DataFrame) -> DataFrame:
         """Write each ``file_path`` from its ``header`` and from what follows that header in each of its ``parts``."""
@@ -113,13 +115,14 @@ class Folder:
                         yield data
 
         def put(file_path: str, header: str, parts: list[str] | None) -> dict:
-            return self._put(file_path, header.encode(), bodies(parts or [], len(header.encode())))
+            return self._put(file_path, drafts, header.encode(), bodies(parts or [], len(header.encode())))
 
         def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _batches(put(**row) for batch in batches for row in batch.to_pylist())
 
         spread = files.select("file_path", "header", "parts").repartition(task_count(files.sparkSession), "file_path")
-        return materialize(spread.mapInArrow(assembled, _WRITTEN))
+        with self.workspace() as drafts:
+            return materialize(spread.mapInArrow(assembled, _WRITTEN))
 
     @contextmanager
     def workspace(self) -> Iterator[str]:
@@ -129,7 +132,9 @@ class Folder:
         try:
             yield name
         finally:
-            self.storage.delete_dir(f"{self.path}/{name}")
+            # Tasks that Spark has given up may still be writing here, which must not hide the job's outcome.
+            with suppress(OSError):
+                self.storage.delete_dir(f"{self.path}/{name}")
 
     def _lines(self, name: str, size: int, start: int, end: int) -> bytes:
         with io.BufferedReader(self.storage.open_input_file(f"{self.path}/{name}")) as stream:
@@ -141,9 +146,8 @@ class Folder:
             data = stream.read(max(end - stream.tell(), 0))
             return data if data[-1:] in (b"", b"\n") else data + stream.readline()
 
-    def _put(self, name: str, opening: bytes, contents: Iterable[pa.Buffer]) -> dict:
-        final = f"{self.path}/{name}"
-        draft = f"{posixpath.dirname(final)}/.{uuid.uuid4().hex}.tmp"
+    def _put(self, name: str, drafts: str, opening: bytes, contents: Iterable[pa.Buffer]) -> dict:
+        final, draft = f"{self.path}/{name}", f"{self.path}/{drafts}/{uuid.uuid4().hex}"
         self.storage.create_dir(posixpath.dirname(final))
         try:
             with self.storage.open_output_stream(draft) as stream:

@@ -166,6 +166,19 @@ def test_a_task_that_fails_and_runs_again_leaves_each_file_once_and_whole(spark,
     assert dict(written.collect()) == {name: len(text) for name, text in expected.items()}
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_draft_behind(spark, tmp_path):
+    class Dying(Folder):
+        def _put(self, name, drafts, opening, contents):
+            return Folder._put(self, name, drafts, opening, map(os._exit, [1]))
+
+    (tmp_path / "report").write_text("earlier")
+    folder = Folder.at(spark, str(tmp_path))
+    lines = spark.range(0, 1, 1, 1).select(F.lit("report").alias("key"), F.lit("later").alias("text"))
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        Dying(folder.storage, folder.path).write(lines, "#")
+    assert os.listdir(tmp_path) == ["report"] and (tmp_path / "report").read_text() == "earlier"
+
+
 def test_writing_more_samples_takes_no_more_calls_from_the_driver(spark, tmp_path, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, Counter()
     send = client.send_command
