@@ -1,24 +1,44 @@
 """Approximate nearest neighbours by Euclidean distance, from one pruned graph per shard.
 
 Vectors are dealt into shards of bounded size by a hash of their id, which spreads any cluster or
-group of copies evenly. Each shard builds its own graph. Queries visit every shard in blocks, the
-nodes that a beam search finds are ranked exactly, and the shards' best are merged.
+group of copies evenly. Each shard builds its own graph.
+
+For a search, shards are put together in racks that fit a task. The task loads its graphs once, and
+the queries stream past them in blocks. The nodes that a beam search finds are ranked exactly, and
+only a rack's best leave the task. The index is thus shuffled once however many queries there are,
+and a query once per rack.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratioquant.functions.numeric import total
 from ratioquant.llm.arrays import expand, flattened, nested, runs
 from ratioquant.llm.graph import Graph, GraphRule, batch_size, build_graph
+from ratioquant.llm.workers import map_batches
 from ratioquant.operators.ordered import top_per_group
 from ratioquant.session import materialize, ship_library, stage, task_count
 
-_QUERY_BLOCK_ROWS = 8192
+_SHARD_BYTES, _RACK_BYTES = 1 << 26, 1 << 28
+
+# In a task, a component is held in double and in single precision, and a row has three numbers besides its edges.
+_COMPONENT_BYTES, _EDGE_BYTES, _ROW_BYTES = 12, 4, 24
+
+# An index too small to occupy all tasks is copied to the idle ones, if each copy gets about this many queries.
+_QUERIES_PER_COPY = 8192
+
+# The shard number that queries bear, so that they sort after the nodes of their rack.
+_QUERIES = np.iinfo(np.int32).max
+
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 # Squared distances between points within this range cannot overflow single precision.
@@ -27,10 +47,14 @@ _LARGEST_COMPONENT = 1e15
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """``nodes`` has a row for every usable vector: its ``shard``, its ``node`` there, and that node's ``edges``."""
+    """``nodes`` has a row for every usable vector: its ``shard``, its ``node`` there, and that node's ``edges``.
+
+    All shards together take about ``loaded_bytes`` of memory when they are searched.
+    """
 
     nodes: DataFrame
     shards: int
+    loaded_bytes: int
 
     def search(self, queries: DataFrame, count: int = 10, beam: int | None = 128) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest rows found for each query.
@@ -39,18 +63,19 @@ class VectorIndex:
         is the exact distance in double precision, and ties go to the smaller id. A query gets all
         candidates if they are fewer than ``count``. Without a ``beam``, every row is compared.
         """
-        spark = queries.sparkSession
-        ship_library(spark)
-        asked = materialize(usable_vectors(queries))
-        blocks = max(math.ceil(asked.count() / _QUERY_BLOCK_ROWS), 1)
-        tile = ("dimension", "shard", "block")
-        visiting = asked.withColumns(
-            {"block": F.pmod(F.hash("vec_id"), F.lit(blocks)), "shard": F.explode(_below(self.shards))}
+        asked, tasks = materialize(usable_vectors(queries)), task_count(queries.sparkSession)
+        racks = min(self.shards, max(tasks, math.ceil(self.loaded_bytes / _RACK_BYTES)))
+        copies = max(min(tasks // racks, math.ceil(asked.count() / _QUERIES_PER_COPY)), 1)
+        held = self.nodes.withColumns({"rack": F.col("shard") % racks, "copy": F.explode(_below(copies))})
+        own_copy = F.pmod(F.hash("vec_id"), F.lit(copies))
+        visiting = asked.withColumns({"shard": F.lit(_QUERIES), "rack": F.explode(_below(racks)), "copy": own_copy})
+        in_order = (
+            held.unionByName(visiting, allowMissingColumns=True)
+            .repartitionById(racks * copies, F.col("rack") * copies + F.col("copy"))
+            .drop("rack", "copy")
+            .sortWithinPartitions("dimension", "shard")
         )
-        visited = self.nodes.withColumn("block", F.explode(_below(blocks)))
-        graphs, visitors = (side.repartition(task_count(spark), *tile).groupBy(*tile) for side in (visited, visiting))
-        meetings = graphs.cogroup(visitors)
-        found = meetings.applyInArrow(lambda shard, block: _search_shard(shard, block, count, beam), _FOUND)
+        found = map_batches(in_order, partial(_search_rack, count=count, beam=beam), _FOUND)
         best = top_per_group(found, ["query_id"], ["score", "vec_id"], count, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 
@@ -62,14 +87,20 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, rule: GraphRule = GraphRule(), shard_rows: int = 8192) -> VectorIndex:
-    """Index all ``usable_vectors`` in shards of about ``shard_rows``. Equal vectors of a shard share a node."""
+    """Index all ``usable_vectors`` in shards of about ``shard_rows``, or of fewer if the vectors are long.
+
+    Equal vectors of a shard share a node.
+    """
     spark = vectors.sparkSession
     ship_library(spark)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    rows, components = vectors.agg(F.count("*"), total(F.array_size("embedding"))).first()
+    loaded_bytes = components * _COMPONENT_BYTES + rows * (rule.degree * _EDGE_BYTES + _ROW_BYTES)
+    shards = max(math.ceil(rows / shard_rows), math.ceil(loaded_bytes / _SHARD_BYTES), 1)
     dealt = usable_vectors(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     by_shard = dealt.repartitionById(task_count(spark), "shard").groupBy("shard", "dimension")
     schema = ", ".join([*map(" ".join, dealt.dtypes), "node int, edges array<int>, entry boolean"])
-    return VectorIndex(stage(by_shard.applyInArrow(lambda shard: _index_shard(shard, rule), schema)), shards)
+    nodes = stage(by_shard.applyInArrow(lambda shard: _index_shard(shard, rule), schema))
+    return VectorIndex(nodes, shards, loaded_bytes)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -89,7 +120,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def _index_shard(shard: pa.Table, rule: GraphRule) -> pa.Table:
     distinct, node = np.unique(_matrix(shard), axis=0, return_inverse=True)
-    graph = build_graph(_as_points(distinct, distinct), rule)
+    graph = build_graph(_Frame.around(distinct).points(distinct), rule)
     edges = graph.edges[node]
     present = edges < len(distinct)
     return (
@@ -99,52 +130,95 @@ def _index_shard(shard: pa.Table, rule: GraphRule) -> pa.Table:
     )
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int | None) -> pa.Table:
-    results = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(shard) or not len(queries):
-        return results[0]
-    shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
-    first_row, copies = runs(shard["node"].to_numpy())
-    nodes, vec_ids, query_ids = shard.take(first_row), shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    vectors, targets = _matrix(nodes), _matrix(queries)
-    graph, target_points = _stored_graph(nodes, vectors), _as_points(targets, vectors)
+class _Frame(NamedTuple):
+    """The centre and scale of a shard, by which its graph can work in single precision and lose little."""
+
+    centre: np.ndarray
+    scale: float
+
+    @classmethod
+    def around(cls, vectors: np.ndarray) -> "_Frame":
+        centre = np.median(vectors, axis=0)
+        return cls(centre, np.median(np.abs(vectors - centre).max(axis=1)) or 1.0)
 
-    step = batch_size(vectors) if beam else 1
-    for start in range(0, len(targets), step):
+    def points(self, vectors: np.ndarray) -> np.ndarray:
+        return ((vectors - self.centre) / self.scale).clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT).astype(np.float32)
+
+
+class _Found(NamedTuple):
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+
+class _Shard:
+    """The rows of one shard and dimension, loaded for searching."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        rows = rows.sort_by([("node", "ascending"), ("vec_id", "ascending")])
+        self.vec_ids = rows["vec_id"].to_numpy()
+        self.first_row, self.copies = runs(rows["node"].to_numpy())
+        nodes = rows.take(self.first_row)
+        self.vectors = _matrix(nodes)
+        self.frame = _Frame.around(self.vectors)
+        ends, degrees = flattened(nodes["edges"])
+        edges = np.full((len(nodes) + 1, degrees.max()), len(nodes), np.int32)
+        edges[expand(degrees)] = ends
+        self.graph = Graph(self.frame.points(self.vectors), edges, np.flatnonzero(nodes["entry"].to_numpy()))
+
+    def nearest(self, query_ids: np.ndarray, targets: np.ndarray, count: int, beam: int | None) -> _Found:
+        """Candidates with their exact distances, among them the ``count`` nearest that the search reaches."""
+        size = len(self.vectors)
         if beam:
-            proposed = graph.search(target_points[start : start + step], max(beam, count + 1))[0]
+            proposed = self.graph.search(self.frame.points(targets), max(beam, count + 1))[0]
         else:
-            proposed = np.arange(len(vectors))[None]
-        query, node = start + np.nonzero(proposed < len(vectors))[0], proposed[proposed < len(vectors)]
-        score = np.linalg.norm(vectors[node] - targets[query], axis=1)
+            proposed = np.tile(np.arange(size), (len(targets), 1))
+        query, node = np.nonzero(proposed < size)[0], proposed[proposed < size]
+        score = np.linalg.norm(self.vectors[node] - targets[query], axis=1)
         # Of a node's copies, only the first few by id can be among the best, even if one is the query itself.
-        hit, copy = expand(np.minimum(copies[node], count + 1))
-        results.append(_best(query_ids[query[hit]], vec_ids[first_row[node[hit]] + copy], score[hit], count))
-    return pa.concat_tables(results)
-
-
-def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, count: int) -> pa.Table:
+        hit, copy = expand(np.minimum(self.copies[node], count + 1))
+        return _Found(query_ids[query[hit]], self.vec_ids[self.first_row[node[hit]] + copy], score[hit])
+
+
+def _search_rack(batches: Iterator[pa.RecordBatch], count: int, beam: int | None) -> Iterator[pa.RecordBatch]:
+    """For each dimension, load the shards that come first, and search them for each block of queries that follows."""
+    for _, same_dimension in itertools.groupby(_stretches(batches), lambda rows: rows["dimension"][0].as_py()):
+        shards = []
+        for number, parts in itertools.groupby(same_dimension, lambda rows: rows["shard"][0].as_py()):
+            if number != _QUERIES:
+                shards.append(_Shard(pa.Table.from_batches(parts)))
+            elif shards:
+                for block in parts:
+                    yield from _search_block(shards, block, count, beam)
+
+
+def _search_block(
+    shards: list[_Shard], queries: pa.RecordBatch, count: int, beam: int | None
+) -> Iterator[pa.RecordBatch]:
+    step = batch_size(shards[0].vectors) if beam else 1
+    for start in range(0, len(queries), step):
+        some = queries.slice(start, step)
+        query_ids, targets = some["vec_id"].to_numpy(), _matrix(some)
+        per_shard = (_best(count, shard.nearest(query_ids, targets, count, beam)) for shard in shards)
+        yield pa.record_batch(reduce(partial(_best, count), per_shard)._asdict())
+
+
+def _best(count: int, *found: _Found) -> _Found:
+    query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
     order = np.lexsort((vec_ids, scores, query_ids))
     order = order[query_ids[order] != vec_ids[order]]
     order = order[expand(runs(query_ids[order])[1])[1] < count]
-    return pa.table({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
-
-
-def _stored_graph(nodes: pa.Table, vectors: np.ndarray) -> Graph:
-    ends, degrees = flattened(nodes["edges"])
-    edges = np.full((len(nodes) + 1, degrees.max()), len(nodes), np.int32)
-    edges[expand(degrees)] = ends
-    return Graph(_as_points(vectors, vectors), edges, np.flatnonzero(nodes["entry"].to_numpy()))
+    return _Found(query_ids[order], vec_ids[order], scores[order])
 
 
-def _as_points(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
-    """Vectors in single precision for the graph, centred and scaled by the shard so that little precision is lost."""
-    centre = np.median(shard, axis=0)
-    scale = np.median(np.abs(shard - centre).max(axis=1)) or 1.0
-    return ((vectors - centre) / scale).clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT).astype(np.float32)
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the dimension or the shard changes."""
+    for batch in batches:
+        starts, lengths = runs(batch["dimension"].to_numpy(), batch["shard"].to_numpy())
+        yield from map(batch.slice, starts.tolist(), lengths.tolist())
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return flattened(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
 
 

@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratioquant.llm import neighbours
 from ratioquant.llm.graph import GraphRule, build_graph
 from ratioquant.llm.neighbours import build_index
 from ratioquant.sources.tables import local_table
+from tests.builders import settings
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -51,6 +53,44 @@ def test_shards_together_give_exact_scores_in_order(spark):
     assert [row.vec_id for row in sorted(index.search(queries.limit(1)).collect())] == list(range(3, 33, 3))
 
 
+def test_recall_over_several_full_shards(spark):
+    points = np.random.default_rng(3).normal(size=(3 * 8192, 32))
+    vectors = local_table(spark, list(enumerate(points.tolist())), VECTORS)
+    index = build_index(vectors)
+    found = {(row.query_id, row.vec_id) for row in index.search(vectors.where("vec_id % 100 = 0")).collect()}
+    nearest = {
+        (query, other)
+        for query in range(0, len(points), 100)
+        for other in np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11].tolist()
+    }
+    assert index.shards == 3 and len(found) == len(nearest) and len(found & nearest) >= 0.95 * len(nearest)
+
+
+@pytest.mark.parametrize(("shard_rows", "racks", "copies"), [(25, 4, 1), (150, 2, 2)])
+def test_copies_of_the_index_do_not_grow_with_the_queries(spark, monkeypatch, shard_rows, racks, copies):
+    def counted(rows, *arguments):
+        shuffled.update(rows.groupBy(F.col("node").isNotNull()).count().collect())
+        return map_batches(rows, *arguments)
+
+    shuffled, map_batches = {}, neighbours.map_batches
+    monkeypatch.setattr(neighbours, "map_batches", counted)
+    monkeypatch.setattr(neighbours, "task_count", lambda _: 4)
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_COPY", 10)
+    points = np.random.default_rng(4).normal(size=(300, 6))
+    vectors = local_table(spark, list(enumerate(points.tolist())), VECTORS)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        found = sorted(build_index(vectors, shard_rows=shard_rows).search(vectors, count=3).collect())
+    assert shuffled == {True: 300 * copies, False: 300 * racks}
+    nearest = np.argsort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:4]
+    assert [row.vec_id for row in found] == nearest.ravel().tolist()
+
+
+def test_long_vectors_make_smaller_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SHARD_BYTES", 100_000)
+    points = np.random.default_rng(5).normal(size=(60, 500))
+    assert build_index(local_table(spark, list(enumerate(points.tolist())), VECTORS)).shards == 4
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (3, [1e30, 0.0]), (4, [1.0, 0.0, 0.0])]
