@@ -1,31 +1,113 @@
-"""The Levenshtein distance between two strings."""
+"""The Levenshtein distance between two strings, or between those of many pairs at once."""
 
 import itertools
 from collections import defaultdict
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Spark's own function takes quadratic time whatever the budget, so it gets only strings of up to this length.
-_BUILT_IN_CHARS = 400
+from ratioquant.llm.arrays import portions
+from ratioquant.llm.characters import code_points
+from ratioquant.session import ship_library
+
+# Fewer pairs of a length than this are checked sooner one by one than together.
+_FEWEST_TOGETHER = 48
+_MOST_TOGETHER, _CHARS_TOGETHER = 4096, 1 << 20
+
+_STRIPE_ROWS = 64
 
 # How many words of either string to pass over after a difference, fewest first.
 _SKIPS = sorted(itertools.product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 
 
 def are_within_edits(first: Column, second: Column, budget: Column) -> Column:
-    """Whether the distance is at most ``budget``. Only pairs with a long string leave the JVM."""
+    """Whether the distance is at most ``budget``. Spark's own function takes quadratic time whatever the budget."""
+    ship_library(SparkSession.active())
 
     @F.arrow_udf("boolean")
-    def by_bounds(firsts: pa.Array, seconds: pa.Array, budgets: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), budgets.to_pylist())
-        return pa.array([pair[0] is not None and within_edits(*pair) for pair in pairs], pa.bool_())
-
-    is_long = F.greatest(F.length(first), F.length(second)) > _BUILT_IN_CHARS
-    built_in = F.call_function("levenshtein", first, second, budget) >= 0
-    return F.when(is_long, by_bounds(F.when(is_long, first), F.when(is_long, second), budget)).otherwise(built_in)
+    def checked(firsts: pa.Array, seconds: pa.Array, budgets: pa.Array) -> pa.Array:
+        return pa.array(each_within_edits(firsts.to_pylist(), seconds.to_pylist(), budgets.to_numpy()))
+
+    return checked(first, second, budget)
+
+
+def each_within_edits(firsts: Sequence[str], seconds: Sequence[str], budgets: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs. Those whose lengths lie between the same powers of two go together."""
+    firsts, seconds = np.array(firsts, object), np.array(seconds, object)
+    lengths = np.fromiter(map(max, map(len, firsts), map(len, seconds)), np.int64)
+    result, tiers = np.zeros(len(lengths), bool), np.frexp(lengths)[1]
+    for tier in np.unique(tiers):
+        alike = np.flatnonzero(tiers == tier)
+        for some in portions(np.maximum(lengths[alike], _CHARS_TOGETHER // _MOST_TOGETHER), _CHARS_TOGETHER):
+            pairs = alike[some]
+            if len(pairs) < _FEWEST_TOGETHER:
+                result[pairs] = list(map(within_edits, firsts[pairs], seconds[pairs], budgets[pairs].tolist()))
+            else:
+                result[pairs] = _within_band(firsts[pairs], seconds[pairs], budgets[pairs])
+    return result
+
+
+def _within_band(firsts: Sequence[str], seconds: Sequence[str], budgets: np.ndarray) -> np.ndarray:
+    """Fill all pairs' tables side by side, in stripes of 64 rows, on the diagonals that their budgets can reach.
+
+    ``steps`` holds by how much each cell of the last filled row exceeds the one to its left. A pair
+    leaves after its last row, or as soon as no cell of a row could still lead to an end within the budget.
+    """
+    (ours, heights), (theirs, widths) = _side_by_side(firsts), _side_by_side(seconds)
+    result = np.maximum(heights, widths) <= budgets
+    pairs = np.flatnonzero(~result & (abs(heights - widths) <= budgets))
+    steps, columns = np.ones((len(theirs), len(pairs)), np.int8), np.arange(1, len(theirs) + 1, dtype=np.int32)[:, None]
+    for top in itertools.count(0, _STRIPE_ROWS):
+        if not len(pairs):
+            return result
+        height, width, budget = heights[pairs], widths[pairs], budgets[pairs]
+        bottom = np.minimum(height, top + _STRIPE_ROWS)
+        behind, ahead = (budget + height - width).max() // 2, (budget + width - height).max() // 2
+        band = slice(max(top - behind, 0), top + _STRIPE_ROWS + ahead)
+        equal = _equal_rows(ours[top : top + _STRIPE_ROWS].take(pairs, 1), theirs[band].take(pairs, 1))
+        steps[band] = _steps_below(steps[band], equal, (bottom - top - 1).astype(np.uint64))
+
+        cells = bottom + steps[: band.start].sum(0, np.int32) + steps[band].cumsum(0, np.int32)
+        at_least = cells + abs(height - bottom - width + columns[band])
+        hopeful = ((at_least <= budget) & (columns[band] <= width)).any(0)
+        result[pairs] = hopeful
+        going_on = hopeful & (bottom < height)
+        pairs, steps = pairs[going_on], steps.compress(going_on, 1)
+
+
+def _side_by_side(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A column of characters for each text, with anything below its end, and the texts' lengths."""
+    codes, bounds = code_points(texts, " ")
+    lengths = np.diff(bounds).astype(np.int32) - 1
+    return codes.take(bounds[:-1] + np.arange(lengths.max())[:, None], mode="clip"), lengths
+
+
+def _equal_rows(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each of their characters, a bit for each of ours in its column that equals it. Bytes are looked up singly."""
+    own_table, equal = np.arange(ours.shape[1]) << 8, ~np.uint64(0)
+    for shift in range(0, int(max(ours.max(), theirs.max(), 1)).bit_length(), 8):
+        rows_of = np.zeros(len(own_table) << 8, np.uint64)
+        for row, places in enumerate(own_table + (ours >> shift & 0xFF)):
+            rows_of[places] |= np.uint64(1 << row)
+        equal = equal & rows_of.take(own_table + (theirs >> shift & 0xFF))
+    return equal
+
+
+def _steps_below(above: np.ndarray, equals: np.ndarray, last_row: np.ndarray) -> np.ndarray:
+    """The recurrence of ``edit_distance`` on one stripe, from the steps ``above`` it to those in its last row."""
+    rises, falls = np.full_like(last_row, ~np.uint64(0)), np.zeros_like(last_row)
+    grown, shrunk = (above > 0).astype(np.uint64), (above < 0).astype(np.uint64)
+    for equal, grew, shrank in zip(equals | shrunk, grown, shrunk):
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        up, down = falls | ~(level | rises), rises & level
+        grows, shrinks = up + up | grew, down + down | shrank
+        rises, falls = shrinks | ~(level | grows), grows & level
+        grew[:], shrank[:] = up, down
+    return ((grown >> last_row).astype(np.int8) & 1) - ((shrunk >> last_row).astype(np.int8) & 1)
 
 
 def within_edits(first: str, second: str, budget: int) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratioquant.llm import simhash
 from ratioquant.llm.arrays import mix
-from ratioquant.llm.edits import edit_distance, within_edits
+from ratioquant.llm.edits import each_within_edits, edit_distance, within_edits
 from ratioquant.llm.keyjoin import Entries, sharing_groups
 from ratioquant.llm.linekeys import SHORT_CHARS, remnants
 from ratioquant.llm.lines import LineRule, dedup_lines, lettered_lines, line_prints, normalised
@@ -39,6 +39,19 @@ def test_edit_distances_are_those_of_the_full_table(first, second, budget):
     assert within_edits(first, second, budget) == (distance <= budget)
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh ", "a\u0161\u4e61\U00010061\0"])
+def test_pairs_checked_together_pass_at_their_distance_and_fail_just_below(letters):
+    chance, pairs = random.Random(letters), [("", "")] * 60
+    for length in [*range(8), 63, 64, 65, 127, 128, 129, 200, 300] * 40:
+        first = "".join(chance.choices(letters, k=length))
+        cut, added = chance.randrange(length + 1), "".join(chance.choices(letters, k=chance.randrange(length + 2)))
+        others = [first[cut:] + added, added + first[:cut], first[:cut] + added[:3] + first[cut + 2 :], added, first]
+        pairs.append((first, chance.choice(others))[:: chance.choice([1, -1])])
+    distances = np.array([edit_distance(*pair) for pair in pairs], np.int32)
+    for budgets in (distances, np.maximum(distances - 1, 0), distances[::-1], distances * 0):
+        assert each_within_edits(*zip(*pairs), budgets).tolist() == (distances <= budgets).tolist()
+
+
 def alike(first, second, percent=80):
     return 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
 
