@@ -6,6 +6,7 @@ same holds for the remaining bits. Buckets are cut again in this way for as long
 first by Spark and then inside a task, so that keys grow with the data and no pair is lost.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import cache, reduce
 
@@ -14,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratioquant.llm.arrays import expand, mix, offsets, runs, smallest_reachable
+from ratioquant.llm.arrays import expand, mix, offsets, portions, runs, smallest_reachable
 from ratioquant.llm.blocks import whole_groups
 from ratioquant.llm.workers import map_batches
 from ratioquant.operators.groups import join_dimension
 from ratioquant.session import materialize, max_group_rows, task_count
 
 _BITS = 64
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_LOWEST_BIT_OF_EACH_NIBBLE, _LOW_NIBBLES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
+
+# The votes of about this many features stay in the processor's cache while they are counted.
+_CACHED_FEATURES = 1 << 16
 
 # A bucket of up to this many fingerprints is compared pair by pair.
 _COMPARED_DIRECTLY = 32
@@ -32,23 +36,45 @@ _CLUSTER_SHARE = 1 / 8
 
 def fingerprints(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The SimHash of each non-empty piece of 32-bit features: a bit is set if most of its distinct features set it."""
-    piece = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    keyed = np.sort(piece << 32 | features)
-    distinct = runs(keyed)[0]
-    votes, voters = mix(keyed[distinct] << 32), runs(piece[distinct])[1]
-
-    # Eight bits are counted at a time, each in a byte of its own, over stretches short enough not to overflow it.
-    stretches = (voters + 254) // 255
-    owner, stretch = expand(stretches)
-    starts = offsets(voters)[owner] + 255 * stretch
-    result = np.zeros(len(counts), np.uint64)
-    for shift in range(8):
-        partial = np.add.reduceat(votes >> shift & _LOWEST_BIT_OF_EACH_BYTE, starts).view(np.uint8).reshape(-1, 8)
-        ayes = np.add.reduceat(partial, offsets(stretches)[:-1], dtype=np.int64)
-        result |= (2 * ayes > voters[:, None]).view(np.uint64).ravel() << shift
+    bounds, result = offsets(counts), np.empty(len(counts), np.uint64)
+    for some in portions(counts, _CACHED_FEATURES):
+        result[some] = _majorities(*_votes(features[bounds[some.start] : bounds[some.stop]], counts[some]))
     return result
 
 
+def _votes(features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64 random bits for each distinct feature of each piece, and how many of these each piece has."""
+    features, bounds = features.copy(), offsets(counts)
+    for start, end in itertools.pairwise(bounds.tolist()):
+        features[start:end].sort()
+    is_new = features != np.roll(features, 1)
+    is_new[bounds[:-1]] = True
+    repeats = np.diff(np.searchsorted(np.flatnonzero(~is_new), bounds))
+    return mix(features[is_new].astype(np.uint64) << 32), counts - repeats
+
+
+def _majorities(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """The bits that most votes of each piece set.
+
+    Sixteen bits are counted at a time, each in half a byte of its own, over stretches of 15 votes.
+    Of these counts, 17 fit into a whole byte, so only one in 255 has to be added in full width.
+    """
+    short, shorts_per_piece = _stretches(voters, 15)
+    long, longs_per_piece = _stretches(shorts_per_piece, 17)
+    nibbles = np.stack([np.add.reduceat(votes >> shift & _LOWEST_BIT_OF_EACH_NIBBLE, short) for shift in range(4)])
+    in_bytes = np.add.reduceat(np.concatenate([nibbles, nibbles >> 4]) & _LOW_NIBBLES, long, axis=1)
+    partial = np.ascontiguousarray(in_bytes.T).view(np.uint8)
+    ayes = np.add.reduceat(partial, offsets(longs_per_piece)[:-1], dtype=np.int64).reshape(-1, 8, 8)
+    return np.packbits(2 * ayes > voters[:, None, None], axis=1, bitorder="little").ravel().view(np.uint64)
+
+
+def _stretches(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut pieces into stretches of at most so many elements: where these start, and how many each piece has."""
+    per_piece = (counts + most - 1) // most
+    piece, stretch = expand(per_piece)
+    return offsets(counts)[piece] + most * stretch, per_piece
+
+
 def close_groups(prints: DataFrame, distance: int) -> DataFrame:
     """``(block, simhash)`` such that any two of the distinct ``simhash`` values within ``distance`` share a block."""
 
