@@ -12,6 +12,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ _LOWEST_BIT_OF_EACH_NIBBLE, _LOW_NIBBLES = np.uint64(0x1111111111111111), np.uin
 # The votes of about this many features stay in the processor's cache while they are counted.
 _CACHED_FEATURES = 1 << 16
 
-# A bucket of up to this many fingerprints is compared pair by pair.
-_COMPARED_DIRECTLY = 32
+# A bucket of up to this many fingerprints is compared pair by pair, which costs less than cutting it again.
+_COMPARED_DIRECTLY = 256
+_COMPARED_AT_ONCE = 1024
 
 # A large bucket that keeps this share of the one it was cut from is a tight cluster, which cutting would only copy.
 _CLUSTER_SHARE = 1 / 8
@@ -137,10 +139,8 @@ def _links(
         starts, lengths = runs(values & np.uint64(wider))
         start, size = np.repeat(starts, lengths), np.repeat(lengths, lengths)
         small = size <= _COMPARED_DIRECTLY
-        first, step = expand(np.where(small, start + size - 1 - np.arange(len(values)), 0))
-        second = first + step + 1
-        close = np.flatnonzero(np.bitwise_count(values[first] ^ values[second]) <= distance)
-        yield node[first[close]], node[second[close]]
+        later = np.where(small, start + size - 1 - np.arange(len(values)), 0)
+        yield from ((node[first], node[second]) for first, second in _close_pairs(values, later, distance))
 
         tight = ~small & (size > _CLUSTER_SHARE * cut_from[order])
         yield node[tight], node[start[tight]]
@@ -148,6 +148,17 @@ def _links(
             yield from _links(values[loose], node[loose], size[loose], wider, distance)
 
 
+def _close_pairs(prints: np.ndarray, later: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of prints that are close to one of the ``later`` next ones. Shifted views spare listing all such pairs."""
+    shifted = sliding_window_view(np.append(prints, np.zeros(later.max(), prints.dtype)), len(prints))
+    for start in range(0, len(prints), _COMPARED_AT_ONCE):
+        some = slice(start, start + _COMPARED_AT_ONCE)
+        bits = np.bitwise_count(shifted[1 : later[some].max() + 1, some] ^ prints[some])
+        step, first = np.divmod(np.flatnonzero(bits <= distance), bits.shape[1])
+        wanted = step < later[start + first]
+        yield start + first[wanted], start + (first + step + 1)[wanted]
+
+
 @cache
 def _widened(mask: int, distance: int) -> list[int]:
     """The mask together with each of the ``distance + 1`` blocks into which the other bits are cut."""

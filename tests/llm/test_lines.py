@@ -75,8 +75,10 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_distinct_features():
     assert fingerprints(np.concatenate(pieces), np.array(list(map(len, pieces)))).tolist() == expected
 
 
-def test_cutting_a_bucket_again_and_again_inside_a_task_loses_no_pair(monkeypatch):
-    monkeypatch.setattr(simhash, "_COMPARED_DIRECTLY", 1)
+@pytest.mark.parametrize("compared_directly", [1, 8, 256])
+def test_cutting_a_bucket_again_and_again_inside_a_task_loses_no_pair(monkeypatch, compared_directly):
+    monkeypatch.setattr(simhash, "_COMPARED_DIRECTLY", compared_directly)
+    monkeypatch.setattr(simhash, "_COMPARED_AT_ONCE", 100)
     chance = np.random.default_rng(4)
     flips = np.uint64(1) << chance.integers(0, 64, (3, 1200), dtype=np.uint64)
     prints = np.unique(mix(np.arange(1200) % 100) ^ np.bitwise_xor.reduce(flips))
