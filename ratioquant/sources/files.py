@@ -35,12 +35,13 @@ def read_folder(
 ) -> DataFrame:
     """The files that lie directly in a folder and have one of the ``endings``. No other file is opened.
 
-    On storage that only Hadoop can reach, Spark's own scan stands in, which does not see empty files.
+    On storage that only Hadoop can reach, Spark's own scan stands in. It passes over hidden files,
+    whose names begin with a dot or underscore, and cannot tell when an empty file was modified.
     """
     wanted = F.exists(F.lit(list(endings)), lambda ending: F.col("file_path").endswith(ending))
     if folder := Folder.if_reachable(spark, location):
         return read_listed(folder, folder.listing(spark).where(wanted), dialect)
-    return _directly_in(spark.read.load(location, **_WHOLE_FILES), location).where(wanted)
+    return _scanned(spark, location).where(wanted)
 
 
 def read_listed(folder: Folder, listed: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
@@ -133,17 +134,28 @@ def _records(text: Column, dialect: Dialect, has_header: Column) -> Column:
     return F.filter(dialect.records(text), lambda record, index: ((index > 0) | ~has_header) & (record != ""))
 
 
-def _directly_in(scan: DataFrame, location: str) -> DataFrame:
-    filesystem, path = hadoop_path(scan.sparkSession, location)
-    uri = F.col("_metadata.file_path")
-    without_host = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return scan.where(F.regexp_count(without_host, F.lit("/")) == filesystem.makeQualified(path).depth() + 1).select(
-        name.alias("file_path"),
+def _scanned(spark: SparkSession, location: str) -> DataFrame:
+    """A scan gives no row for an empty file, but its index names it. The names are passed on inside the JVM."""
+    scan = spark.read.load(location, **_WHOLE_FILES)
+    filled = _directly_in(scan, F.col("_metadata.file_path"), location).select(
+        "file_path",
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )
+    index = spark.range(0, 1, 1, 1).select(F.explode(F.lit(scan._jdf.inputFiles())).alias("uri"))
+    names = _directly_in(index, F.col("uri"), location).select("file_path")
+    empty = materialize(names.join(filled.select("file_path"), "file_path", "anti"))
+    no_content = {"size_bytes": F.lit(0), "file_bytes": F.lit(b"")}
+    return filled.unionByName(empty.withColumns(no_content), allowMissingColumns=True)
+
+
+def _directly_in(files: DataFrame, uri: Column, location: str) -> DataFrame:
+    """Those files that lie in no subfolder, with their name as ``file_path``."""
+    filesystem, path = hadoop_path(files.sparkSession, location)
+    depth = F.regexp_count(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("/"))
+    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return files.where(depth == filesystem.makeQualified(path).depth() + 1).withColumn("file_path", name)
 
 
 def _with_header_and_count(pieces: DataFrame, dialect: Dialect) -> DataFrame:

@@ -202,15 +202,33 @@ def test_writing_more_samples_takes_no_more_calls_from_the_driver(spark, tmp_pat
     assert sorted(written.values()) == sorted(f"precursor.pairLtoHRatio,note\n1.0,{sample}\n" for sample in range(200))
 
 
-def test_storage_that_only_hadoop_reaches_is_read_and_written_by_spark(spark, tmp_path):
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` under a name that only Hadoop can open."""
     mount = uuid.uuid4().hex
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./lab", tmp_path.as_uri())
+    return f"viewfs://{mount}/lab"
+
+
+def test_an_empty_export_is_reported_and_keeps_its_replicate_number_on_any_storage(spark, tmp_path, mounted):
+    assert read_folder(spark, mounted).isEmpty()
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / export_name("S2", 1, PEPTIDE)).touch()
+    for injection, text in enumerate(["", export_text(PEPTIDE, [{}])], start=1):
+        (tmp_path / export_name("S 1+%20µ", injection, PEPTIDE)).write_text(text)
+    for location in (str(tmp_path), mounted):
+        manifest = ExportFolder(read_folder(spark, location), NAMING).manifest
+        found = sorted(manifest.select("sample", "replicate", "status").collect())
+        assert found == [("S 1+%20µ", 1, exports.EMPTY), ("S 1+%20µ", 2, exports.OK)]
+
+
+def test_storage_that_only_hadoop_reaches_is_read_and_written_by_spark(spark, tmp_path, mounted):
     peptides = export_text(PEPTIDE, [{"lab.note": "a,b"}], [*REQUIRED_COLUMNS[PEPTIDE], "lab.note"])
     (tmp_path / "in").mkdir()
     for kind, text in {PEPTIDE: peptides, FRAGMENT: export_text(FRAGMENT, [heavy(), light(50)])}.items():
         (tmp_path / "in" / export_name("S1", 1, kind)).write_text(text)
-    store = Store(spark, f"viewfs://{mount}/lab/out")
-    preprocess_exports(read_folder(spark, f"viewfs://{mount}/lab/in"), store.root, NAMING)
+    store = Store(spark, f"{mounted}/out")
+    preprocess_exports(read_folder(spark, f"{mounted}/in"), store.root, NAMING)
     assert read_merged(spark, store.latest(), PEPTIDE).first().extras == {"lab.note": "a,b"}
     assert read_merged(spark, store.latest(), FRAGMENT).select("pair_ratio", "match_ok").collect() == [(0.5, True)]
     with pytest.raises(InputError, match="PyArrow"):
