@@ -1,21 +1,24 @@
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratioquant.llm import simhash
-from ratioquant.llm.arrays import mix
+from ratioquant.llm import edits, simhash
+from ratioquant.llm.arrays import mix, sort_order
 from ratioquant.llm.edits import each_within_edits, edit_distance, within_edits
 from ratioquant.llm.keyjoin import Entries, sharing_groups
 from ratioquant.llm.linekeys import SHORT_CHARS, remnants
 from ratioquant.llm.lines import LineRule, dedup_lines, lettered_lines, line_prints, normalised
 from ratioquant.llm.simhash import close_groups, fingerprints
-from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from ratioquant.llm.workspace import Workspace
+from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, shared_folder
 from ratioquant.sources.tables import local_table
 from tests.builders import settings
 from tests.llm.corpus import (
@@ -52,6 +55,19 @@ def test_pairs_checked_together_pass_at_their_distance_and_fail_just_below(lette
         assert each_within_edits(*zip(*pairs), budgets).tolist() == (distances <= budgets).tolist()
 
 
+def test_near_copies_are_settled_without_filling_their_tables(monkeypatch):
+    monkeypatch.delattr(edits, "_within_band")
+    pairs = [(base := prose(100, n)[:400], mistyped(base, 3, n)) for n in range(100)]
+    assert each_within_edits(*zip(*pairs), np.full(len(pairs), 80)).all()
+
+
+@pytest.mark.parametrize("shift", [0, 48, 60])
+def test_hashes_are_put_in_order_even_if_only_their_lowest_bits_differ(shift):
+    hashes = mix(np.arange(3000)) >> shift
+    order = sort_order(hashes)
+    assert sorted(order) == list(range(3000)) and (hashes[order] == np.sort(hashes)).all()
+
+
 def alike(first, second, percent=80):
     return 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
 
@@ -183,6 +199,45 @@ def test_the_lines_of_a_hot_key_form_one_block_without_meeting_in_one_task(spark
     assert len(set(blocks)) == 1 and set(members) == set(range(4001)) and np.bincount(tasks).max() < 1010
 
 
+def test_further_rows_come_from_the_same_pass_as_the_keys(spark):
+    def entries_of(batch):
+        yield batch
+        yield Entries(mix(batch["id"].to_numpy() // 2), batch["id"].to_numpy(), np.full(len(batch), 9))
+
+    further = pa.schema({"id": pa.int64()})
+    found = sharing_groups(spark.range(0, 20, 1, 3), entries_of, 20, LineRule().plausible, further).collect()
+    assert sorted(row.id for row in found if row.block is None) == list(range(20))
+    assert sorted(row.simhash for row in found if row.block is not None) == list(range(20))
+
+
+def test_equal_fingerprints_share_a_block_within_a_task_and_across_tasks(spark):
+    once, together, apart = mix(np.arange(3)).view(np.int64).tolist()
+    parts = [[once, apart, *[together] * 500], [apart]]
+    first, second = (local_table(spark, list(zip(part)), "simhash bigint").coalesce(1) for part in parts)
+    assert set(close_groups(first.union(second), 6).collect()) == {(together, together), (apart, apart)}
+
+
+def test_many_candidates_are_worked_off_in_waves_that_lose_no_link_and_leave_no_tables(spark, monkeypatch):
+    texts = [reworded(prose(60, base), n % 5, n) for base in range(4) for n in range(10)]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if alike(normalised(texts[a]), normalised(texts[b]), 96)]
+    firsts = set(smallest_in_group(range(len(texts)), links).values())
+    planned, in_waves = [], Workspace.in_waves
+
+    def recorded(space, rows, key, waves, compute):
+        planned.append(waves)
+        return in_waves(space, rows, key, min(waves, 2), compute)
+
+    monkeypatch.setattr("ratioquant.llm.lines._LEAST_WAVE_BYTES", 1)
+    monkeypatch.setattr(Workspace, "in_waves", recorded)
+    shared = Path(shared_folder(spark))
+    tables_before = set(shared.rglob("*.parquet"))
+    result = dedup_lines(documents(spark, texts), LineRule(percent=96))
+    assert set(shared.rglob("*.parquet")) <= tables_before
+    assert {row.doc_id for row in result.collect() if row.text} == firsts and 4 < len(firsts) < len(set(texts))
+    assert len(planned) == 4 and min(planned) > 1
+
+
 def test_odd_rows(spark):
     long, halves = prose(100_000, "long"), (prose(2000, "one"), prose(2000, "other"))
     turned = " ".join(halves), " ".join(reversed(halves))
