@@ -1,20 +1,22 @@
 """Live monitoring of the instruments."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratioquant.analysis.instruments import logged_runs
 from ratioquant.config import HitRules
-from ratioquant.functions.numeric import finite, root_mean_square
+from ratioquant.functions.numeric import as_long, finite
 from ratioquant.operators.quality import is_decoy, within
 from ratioquant.schema import RUN
 from ratioquant.session import max_broadcast_rows
 from ratioquant.sources.store import KeyedTable, Store
 from ratioquant.streaming import commits
 
-_SALTS = 32
-
 
 class MassErrorMonitor:
     """Each instrument's hits, decoys and mass errors in sliding windows of acquisition time.
@@ -37,15 +39,23 @@ class MassErrorMonitor:
 
     def start(self, hits: DataFrame, injections: DataFrame, every: str | None = None) -> StreamingQuery:
         error = F.when(~is_decoy(), finite("precursor_ppm"))
+        sums = _summed_by_run(
+            hits.where(F.col("acquired_at").isNotNull()),
+            math.gcd(*(_microseconds(hits.sparkSession, duration) for duration in self._window)),
+            hits=F.lit(1).cast("long"),
+            decoys=as_long(is_decoy()),
+            outside_limit=as_long(~within(error, self._rules.precursor_ppm_limit)),
+            measured=as_long(error.isNotNull()),
+            errors=error.cast("double"),
+            squares=(error * error).cast("double"),
+        )
         figures = {
-            "hits": F.count("*"),
-            "decoys": F.count_if(is_decoy()),
-            "outside_limit": F.count_if(~within(error, self._rules.precursor_ppm_limit)),
-            "mean_ppm": F.avg(error),
-            "rms_ppm": root_mean_square(error),
+            **{name: F.sum(name) for name in ("hits", "decoys", "outside_limit")},
+            "mean_ppm": F.try_divide(F.sum("errors"), F.sum("measured")),
+            "rms_ppm": F.sqrt(F.try_divide(F.sum("squares"), F.sum("measured"))),
         }
         windows = (
-            _with_instrument(hits.where(F.col("acquired_at").isNotNull()), injections)
+            _with_instrument(sums, injections)
             .groupBy("instrument", F.window("acquired_at", *self._window))
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select("instrument", F.col("window.start").alias("window_start"), *figures)
@@ -56,11 +66,31 @@ class MassErrorMonitor:
         return self._table.read()
 
 
-def _with_instrument(hits: DataFrame, injections: DataFrame) -> DataFrame:
-    """A stream's runs cannot be counted ahead, so a log too long to broadcast is joined with a salt."""
+def _microseconds(spark: SparkSession, duration: str) -> int:
+    """A duration as windows read it: the end of the one that starts at the epoch."""
+    first = spark.range(0, 1, 1, 1).select(F.window(F.timestamp_micros("id"), duration))
+    return first.select(F.unix_micros("window.end")).first()[0]
+
+
+def _summed_by_run(hits: DataFrame, pane: int, /, **amounts: Column) -> DataFrame:
+    """Partial sums of the ``amounts`` per run and ``pane`` of so many microseconds, which starts at ``acquired_at``.
+
+    A stream cannot aggregate without keeping state, so each batch of rows is summed where it is read.
+    """
+    keys, names = [*RUN, "acquired_at"], list(amounts)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
+            yield from sums.rename_columns([*keys, *names]).to_batches()
+
+    start = F.window("acquired_at", f"{pane} microseconds")["start"].alias("acquired_at")
+    rows = hits.select(*RUN, start, *(amount.alias(name) for name, amount in amounts.items()))
+    return rows.mapInArrow(summed, rows.schema.simpleString())
+
+
+def _with_instrument(sums: DataFrame, injections: DataFrame) -> DataFrame:
+    """The join follows a count, since Spark would broadcast any log whose files are small, however long it is."""
+    is_short = injections.count() <= max_broadcast_rows(sums.sparkSession)
     runs = logged_runs(injections).select(*RUN, "instrument")
-    if injections.count() <= max_broadcast_rows(hits.sparkSession):
-        return hits.join(F.broadcast(runs), list(RUN), "left")
-    salted = hits.withColumn("salt", F.pmod(F.hash("source_row"), F.lit(_SALTS)))
-    copies = runs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*RUN, "salt"], "left")
+    return sums.join(runs.hint("broadcast" if is_short else "merge"), list(RUN), "left")

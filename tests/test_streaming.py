@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ratioquant.queries import streams
 from ratioquant.queries.inputs import NAMING
 from ratioquant.schema import FRAGMENT, KINDS, PEPTIDE
+from ratioquant.session import MAX_BROADCAST_ROWS
 from ratioquant.sources.store import Store
 from ratioquant.sources.tables import local_table, read_table, stream_table
 from ratioquant.streaming import commits
@@ -20,7 +21,7 @@ from ratioquant.streaming.fragments import FragmentCleaning, FragmentPairing
 from ratioquant.streaming.history import History
 from ratioquant.streaming.instruments import MassErrorMonitor
 from ratioquant.streaming.proteins import ProteinMoments, Requantification
-from tests.builders import START, column, export_name, export_text, file_rows, ratio_rows, table
+from tests.builders import START, column, export_name, export_text, file_rows, ratio_rows, settings, table
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
@@ -126,6 +127,28 @@ def test_late_hits_revise_their_windows(spark, feed):
     feed.expect(job.read(), streams.STREAM_MASS_ERROR_WINDOWS_SQL)
 
 
+def test_a_long_log_is_neither_copied_nor_broadcast_and_windows_stay_exact(spark, feed):
+    errors = {0: 3.0, 1: None, 2: -12.0, 3: 4.0, 4: 6.0}
+    hits = [{"acquired_at": START + timedelta(hours=hour), "precursor_ppm": ppm} for hour, ppm in errors.items()]
+    unlogged = {"replicate": 9, "db_type": "Reverse"}
+    feed.deliver("peptide_hits", table(spark, "peptide_hits", [*hits * 3, unlogged]).toArrow())
+    job = MassErrorMonitor(spark, feed.output, length="3 hours", step="2 hours")
+    with settings(spark, {MAX_BROADCAST_ROWS: 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        query = job.start(feed.stream("peptide_hits"), table(spark, "injections", [{}, {}, {"replicate": 2}]))
+        query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "Join" in plan and "Broadcast" not in plan and "Generate" not in plan
+    found = {(row[0], (row[1].timestamp() - START.timestamp()) / 3600): row[2:] for row in job.read().collect()}
+    assert found == {
+        ("MS1", -2): (3, 0, 0, 3.0, 3.0),
+        ("MS1", 0): pytest.approx((9, 0, 3, -4.5, (153 / 2) ** 0.5)),
+        ("MS1", 2): pytest.approx((9, 0, 3, -2 / 3, (196 / 3) ** 0.5)),
+        ("MS1", 4): (3, 0, 0, 6.0, 6.0),
+        (None, -2): (1, 1, 0, None, None),
+        (None, 0): (1, 1, 0, None, None),
+    }
+
+
 def test_proteins_are_judged_on_all_ratios_received(spark, feed):
     job = Requantification(spark, feed.output)
     feed.play(job.start, "merged_peptides", "merged_pairs")
