@@ -14,8 +14,8 @@ from ratioquant.llm import edits, simhash
 from ratioquant.llm.arrays import mix, sort_order
 from ratioquant.llm.edits import each_within_edits, edit_distance, within_edits
 from ratioquant.llm.keyjoin import Entries, sharing_groups
-from ratioquant.llm.linekeys import SHORT_CHARS, remnants
-from ratioquant.llm.lines import LineRule, dedup_lines, lettered_lines, line_prints, normalised
+from ratioquant.llm.linekeys import SHORT_CHARS, line_keys, remnants
+from ratioquant.llm.lines import LineRule, _printed_and_keyed, dedup_lines, lettered_lines, line_prints, normalised
 from ratioquant.llm.simhash import close_groups, fingerprints
 from ratioquant.llm.workspace import Workspace
 from ratioquant.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, shared_folder
@@ -61,6 +61,38 @@ def test_near_copies_are_settled_without_filling_their_tables(monkeypatch):
     assert each_within_edits(*zip(*pairs), np.full(len(pairs), 80)).all()
 
 
+def test_pairs_of_mixed_lengths_are_checked_together_but_for_the_longest(monkeypatch):
+    bases = [prose(length, length)[:length] for length in range(20, 1500, 25)]
+    pairs = [(base, mistyped(base[len(base) // 9 :], len(base) // 10, base)) for base in bases]
+    distances, alone = np.array([edit_distance(*pair) for pair in pairs]), []
+    monkeypatch.setattr(edits, "within_edits", lambda *pair: alone.append(pair) or within_edits(*pair))
+    assert not each_within_edits(*zip(*pairs), distances - 1).any()
+    assert len(alone) <= len(pairs) / 5
+    assert each_within_edits(*zip(*pairs), distances).all()
+
+
+def test_copies_that_are_read_together_are_fingerprinted_and_keyed_once():
+    def keys(copies):
+        batch = pa.record_batch({"doc_id": range(copies), "text": [prose(20, 1)] * copies})
+        return sum(len(part.keys) for part in _printed_and_keyed(batch, LineRule()) if isinstance(part, Entries))
+
+    assert keys(50) == keys(1) > 0
+
+
+def test_the_first_copy_stays_in_whatever_order_the_documents_are_read(spark):
+    rows = [(9, "Often\nOften"), (-4, "Own\nOther words\noften\nOFTEN"), (2, "Else\nOften")]
+    docs = identified(spark, rows).coalesce(1).union(identified(spark, [(0, "Often\nElse")]))
+    removed = {row.doc_id: row.removed_lines for row in dedup_lines(docs).collect()}
+    assert removed == {-4: [3], 0: [0], 2: [0, 1], 9: [0, 1]}
+
+
+def test_a_line_has_the_same_keys_alone_and_among_lines_of_other_lengths():
+    texts = [prose(length, length)[:length] for length in [*range(1, 200, 3), 700, 900, 3000, 100_000, 41]]
+    numbers, keys = line_keys(lettered_lines(texts)[2], 80)
+    for number, text in enumerate(texts):
+        assert sorted(keys[numbers == number]) == sorted(line_keys(lettered_lines([text])[2], 80)[1])
+
+
 @pytest.mark.parametrize("shift", [0, 48, 60])
 def test_hashes_are_put_in_order_even_if_only_their_lowest_bits_differ(shift):
     hashes = mix(np.arange(3000)) >> shift
